@@ -1,0 +1,207 @@
+"""Sending a queue: incremental loads under the ledger, and one-off sends beside it."""
+
+import logging
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewharf.functions.times import timestamp
+from tidewharf.operators.dispatch import Delivery, Sender, dispatch
+from tidewharf.operators.numbering import batch_count
+from tidewharf.plans.entities import CONTACT, Entity
+from tidewharf.plans.feed import requests
+from tidewharf.plans.feed.ledger import OPEN, Ledger, Load
+from tidewharf.plans.feed.queue import committed_before, queue_table
+from tidewharf.plans.feed.responses import body_as_json, is_acknowledgement
+from tidewharf.plans.feed.settings import feed_settings
+from tidewharf.run import Run
+from tidewharf.sources.table import Table
+
+log = logging.getLogger(__name__)
+
+# What the audit log records for a load of chunks that found nothing to send.
+EMPTY_LOAD_ROW = """
+    0L AS chunk_nbr, 0 AS record_count, '[]' AS request_json, 204 AS response_status,
+    'No records to update' AS response_json"""
+
+_AUDIT_SCHEMA = """
+    load_nbr bigint, update_id bigint, accountid string, contactid string, batch_nbr bigint,
+    wave_nbr int, chunk_nbr bigint, page_nbr bigint, first_update_id bigint, record_count int,
+    request_key string, request_json string, tries int, response_status int,
+    response_json string, row_cre_dt timestamp_ntz, row_cre_usr_id string"""
+
+
+class LoadFailed(RuntimeError):
+    """Records of a strict load were not accepted, so the load stays open."""
+
+
+def audit_log(run: Run, entity: Entity) -> Table:
+    """Every request with its response. Columns that a kind of request lacks are null."""
+    return run.table(entity.table_name("audit_log"), _AUDIT_SCHEMA)
+
+
+@dataclass(frozen=True)
+class Feed(ABC):
+    """Passes on the queue rows after the high-water mark, as one load of the ledger."""
+
+    run: Run
+    entity: Entity
+
+    @property
+    def ledger(self) -> Ledger:
+        return Ledger(self.run, self.entity)
+
+    def start(self, queue: DataFrame) -> Load:
+        """Open, deliver and close a new load. Raises `LoadInProgress` while another is open."""
+        return self._complete(self.ledger.open(queue), queue)
+
+    def resume(self, queue: DataFrame) -> Load | None:
+        """Finish the load that a stopped run left open, if any, with the rows that it had."""
+        load = self.ledger.latest()
+        return self._complete(load, queue) if load and load.load_status == OPEN else None
+
+    @abstractmethod
+    def deliver(self, load: Load, rows: DataFrame) -> None:
+        """Pass on a load's rows. What an earlier call has recorded must not be done again."""
+
+    def _complete(self, load: Load, queue: DataFrame) -> Load:
+        self.deliver(load, load.rows(queue))
+        log.info("%s load %d passed on %d rows", self.entity.name, load.load_nbr, load.row_count)
+        return self.ledger.close(load)
+
+    def _record(self, load: Load, responses: DataFrame, label: str | None = None) -> DataFrame:
+        rows = responses.withColumn("load_nbr", F.lit(load.load_nbr).cast("bigint"))
+        return audit_log(self.run, self.entity).append(self.run.stamp(rows), label or _label(load))
+
+
+@dataclass(frozen=True)
+class RecordFeed(Feed):
+    """One request per record. The load closes whatever the answers are."""
+
+    delivery: Delivery
+
+    def deliver(self, load: Load, rows: DataFrame) -> None:
+        if load.row_count:
+            self._record(load, dispatch(requests.record_requests(rows, self.entity), self.delivery))
+
+
+@dataclass(frozen=True)
+class StrictFeed(Feed):
+    """One request per record. The load closes only when every record has been acknowledged.
+
+    Until then it blocks later loads; resuming it sends just the records that are still missing.
+    """
+
+    delivery: Delivery
+
+    def deliver(self, load: Load, rows: DataFrame) -> None:
+        if not load.row_count:
+            return
+        audit, label = audit_log(self.run, self.entity), _label(load)
+        if audit.has(label):
+            logged = audit.read().where(F.col("load_nbr") == load.load_nbr)
+            rows = rows.join(logged.where(is_acknowledgement()), "update_id", "left_anti")
+            label = f"{label}-again-{audit.version}"
+        responses = dispatch(requests.record_requests(rows, self.entity), self.delivery)
+        failures = self._record(load, responses, label).where(~is_acknowledgement()).count()
+        if failures:
+            raise LoadFailed(f"{failures} records of load {load.load_nbr} were not accepted")
+
+
+@dataclass(frozen=True)
+class BatchedFeed(Feed):
+    """One request per record, in batches and in waves as wide as the delivery's parallelism.
+
+    Each record is logged once, with its last response as JSON. The load closes even if records
+    fail; they are picked up from the log later. `contexts` (`update_id`, `context`) holds values
+    that the sender needs for single updates.
+    """
+
+    delivery: Delivery
+    batch_size: int = 2000
+    contexts: DataFrame | None = None
+
+    def deliver(self, load: Load, rows: DataFrame) -> None:
+        if not load.row_count:
+            return
+        waves = requests.wave_requests(
+            rows, self.entity, self.batch_size, self.delivery.max_parallel
+        )
+        if self.contexts is not None:
+            waves = waves.join(self.contexts, "update_id", "left")
+        responses = dispatch(waves, self.delivery)
+        self._record(load, responses.withColumn("response_json", body_as_json()))
+
+
+@dataclass(frozen=True)
+class ChunkFeed(Feed):
+    """One request per chunk of records. A load without rows leaves a note in the audit log."""
+
+    delivery: Delivery
+    chunk_size: int = 200
+
+    def deliver(self, load: Load, rows: DataFrame) -> None:
+        if load.row_count:
+            chunks = requests.chunk_requests(rows, self.entity, self.chunk_size)
+            self._record(load, dispatch(chunks, self.delivery))
+        else:
+            self._record(load, self.run.spark.sql(f"SELECT {EMPTY_LOAD_ROW}"))
+
+
+class PageSend(NamedTuple):
+    pending_rows: int
+    page_count: int
+    logged: DataFrame
+
+
+def send_contact_updates(
+    run: Run, app: str, sender: Sender, max_parallel: int = 15, as_of: datetime | None = None
+) -> Load:
+    """Send the new rows of the contact queue to the application's url, one request each.
+
+    With `as_of`, the load sees only the rows that were committed before that time.
+    """
+    url = feed_settings(run.inputs["ref_codes"], CONTACT, app).url
+    queue = committed_before(queue_table(run, CONTACT).read(), as_of)
+    return RecordFeed(run, CONTACT, Delivery(sender, url, max_parallel)).start(queue)
+
+
+def resend_contact_queue(
+    run: Run, sender: Sender, url: str | None = None, max_parallel: int = 10
+) -> DataFrame:
+    """Send the whole contact queue again, each record as an array of one, ignoring the ledger."""
+    arrays = requests.record_requests(queue_table(run, CONTACT).read(), CONTACT, as_array=True)
+    responses = dispatch(arrays, Delivery(sender, url, max_parallel))
+    return audit_log(run, CONTACT).append(run.stamp(responses), run.label("resend"))
+
+
+def send_contact_pages(
+    run: Run,
+    sender: Sender,
+    url: str | None = None,
+    page_size: int = 50,
+    page_nbr: int | None = None,
+    max_parallel: int = 15,
+) -> PageSend:
+    """Send the contacts after the mark as one nested request per page and account.
+
+    With `page_nbr` only that page is sent. The mark stays, so pages keep their numbers.
+    """
+    mark = Ledger(run, CONTACT).mark()
+    pending = queue_table(run, CONTACT).read().where(F.col("row_cre_dt") > timestamp(mark))
+    pages, pending_rows = requests.page_requests(pending, page_size)
+    page_count = batch_count(pending_rows, page_size)
+    log.info("%d pending rows make %d pages", pending_rows, page_count)
+    if page_nbr is not None:
+        pages = pages.where(F.col("page_nbr") == page_nbr)
+    responses = run.stamp(dispatch(pages, Delivery(sender, url, max_parallel)))
+    label = run.label(f"pages-of-{page_size}-{'all' if page_nbr is None else page_nbr}")
+    return PageSend(pending_rows, page_count, audit_log(run, CONTACT).append(responses, label))
+
+
+def _label(load: Load) -> str:
+    return f"load-{load.load_nbr}"
