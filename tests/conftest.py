@@ -22,7 +22,7 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session", params=["sf0.01", pytest.param("odd", marks=pytest.mark.thorough)])
 def data_dir(request, data_root) -> str:
     """The sample tables, and their copy with extra nulls and repeats where there is one."""
     folder = data_root / request.param

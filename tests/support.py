@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -8,15 +9,25 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidewharf.operators.dispatch import Request, Response, Sender
+from tidewharf.plans.drills import PlannedStop
 from tidewharf.run import Run
 from tidewharf.sources.inputs import SCHEMAS
 from tidewharf.sql_text import sql_text
 
 RUN_TIME = datetime(2026, 1, 1)
+FEED_SETTINGS = [
+    {"code_set": "feed", "code": code, "name": name, "feed": {"app": "MARKETING", "url": url}}
+    for code, name, url in [
+        (1, "CONTACT", "https://crm.invalid/contact"),
+        (2, "ACCOUNT", "https://crm.invalid/account"),
+    ]
+]
 
 
 class Sandbox:
@@ -26,6 +37,8 @@ class Sandbox:
         self.spark = spark
         self.data_dir = str(folder / "data")
         self.run = Run(spark, self.data_dir, str(folder / "warehouse"), RUN_TIME)
+        self._request_notes = folder / "requests.jsonl"
+        self._request_notes.touch()
         Path(self.data_dir).mkdir()
         self.fill(**{name: [] for name in SCHEMAS})
 
@@ -42,6 +55,38 @@ class Sandbox:
         rows = [(path, at, content) for path, content in contents.items()]
         return frame(self.spark, SCHEMAS["landed_files"], rows)
 
+    def recording(self, sender: Sender) -> Sender:
+        """A sender that also notes each request for `requests_sent`."""
+        notes = self._request_notes
+
+        def send(request: Request) -> Response:
+            with notes.open("a") as file:
+                file.write(json.dumps(request) + "\n")
+            return sender(request)
+
+        return send
+
+    def requests_sent(self) -> list[Request]:
+        return [Request(*json.loads(line)) for line in self._request_notes.read_text().splitlines()]
+
+    def keys_sent(self) -> list[str]:
+        return sorted(request.key for request in self.requests_sent())
+
+
+@contextmanager
+def outage(owner: type, method: str, when=lambda *args, **kwargs: True):
+    """A block that must end because `method` fails, as if the run had been killed right there."""
+    original = getattr(owner, method)
+
+    def failing(*args, **kwargs):
+        if when(*args, **kwargs):
+            raise PlannedStop("planned outage")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planned outage"):
+        patch.setattr(owner, method, failing)
+        yield
+
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A DataFrame of tuples, or of plain values if it has one column."""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql, values
+from tests.support import FEED_SETTINGS, assert_same_rows, run_sql, values
 from tidewharf.registry import QUERIES
 from tidewharf.sql_text import has_sql
 
@@ -42,3 +42,10 @@ def check_against_sql(spark, data_dir: str, name: str) -> None:
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_sample_tables(spark, data_dir, name):
     check_against_sql(spark, data_dir, name)
+
+
+@pytest.mark.thorough
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_empty_tables(spark, sandbox, name):
+    sandbox.fill(ref_codes=FEED_SETTINGS)
+    check_against_sql(spark, sandbox.data_dir, name)

@@ -1,4 +1,4 @@
-"""Strict reading and compact writing of JSON text.
+"""Strict reading and compact writing of JSON text. The readers are given column names.
 
 Values are carried as text wherever possible: that keeps numbers and member order as they were
 written, and costs a fraction of turning a variant back into JSON.
@@ -9,8 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WITHOUT_NULLS = {"ignoreNullFields": "true"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\s*\z"
 
 # Spark's parsers stop after the first value and ignore the rest. A text is therefore checked inside
@@ -18,96 +17,101 @@ _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\s*\z"
 _END_MARK = "tidewharf_end_of_text"
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> Column:
     """Whether the whole text is one JSON value of any kind; false for null."""
-    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return F.get(F.from_json(marked, "array<string>", _STRICT), 1).eqNullSafe(_END_MARK)
+    marked = f"""concat('[', {text}, ',"{_END_MARK}"]')"""
+    return F.expr(f"get(from_json({marked}, 'array<string>', {_STRICT}), 1) <=> '{_END_MARK}'")
 
 
-def is_object(text: Column) -> Column:
+def is_object(text: str) -> Column:
     """Whether the whole text is one JSON object; false for null."""
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    values = F.from_json(marked, f"array<struct<{_END_MARK}: boolean>>", _STRICT)
-    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.get(values, 1)[_END_MARK].eqNullSafe(True) & opens_object
+    marked = f"""concat('[', {text}, ',{{"{_END_MARK}":true}}]')"""
+    values = f"from_json({marked}, 'array<struct<{_END_MARK}: boolean>>', {_STRICT})"
+    opens_object = rf"startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{')"
+    return F.expr(f"get({values}, 1).{_END_MARK} <=> true AND {opens_object}")
 
 
-def parse_object(text: Column, schema: str) -> Column:
+def parse_object(text: str, schema: str) -> Column:
     """The declared members of a text that is one JSON object, else null."""
     return F.when(is_object(text), F.from_json(text, schema))
 
 
-def array_length(document: Column, member: str) -> Column:
-    """The length of a valid object's array `member`; null if it is no array."""
-    return F.array_size(_entry_texts(document, member))
+def array_length(document: str, member: str, possible_members: Iterable[str]) -> Column:
+    """The length of the array that column `member` names in a valid object; null if it is none."""
+    return F.expr(f"array_size({_entry_texts(document, member, possible_members)})")
 
 
-def array_entries(document: Column, member: Column, possible_members: Iterable[str]) -> Column:
-    """Each entry of a valid object's array `member` as JSON text; null if it is no array.
+def array_entries(document: str, member: str, possible_members: Iterable[str]) -> Column:
+    """The JSON text of each entry of the array that column `member` names in a valid object.
 
-    Reading entries as text drops the quotes of strings, and it takes a second, typed parse to tell
-    which entries were strings. That is skipped in the usual case, where every entry looks like an
-    object and no string in the document starts with a brace.
+    Null if that member is no array. Reading entries as text drops the quotes of strings, and it
+    takes a second, typed parse to tell which entries were strings. That is skipped in the usual
+    case, where every entry looks like an object and no string in the document starts with a brace.
     """
-    texts = F.coalesce(
-        *(F.when(member == name, _entry_texts(document, name)) for name in sorted(possible_members))
-    )
-    values = _typed_member(document, member, "array<variant>")
-    brace_in_string = document.contains('"{') | document.contains('"\\u007')
-
-    def as_json(entries: Column) -> Column:
-        may_hold_strings = F.exists(entries, lambda entry: ~entry.startswith("{")) | brace_in_string
-        requoted = F.when(may_hold_strings, F.zip_with(entries, values, _quoted_if_string))
-        return F.transform(F.coalesce(requoted, entries), lambda text: F.nvl(text, F.lit("null")))
-
+    may_hold_strings = rf"""
+        exists(texts, text -> NOT startswith(text, '{{'))
+        OR contains({document}, '"{{') OR contains({document}, r'"\u007')"""
+    typed = _typed_member(document, member, "array<variant>")
+    requoted = f"zip_with(texts, {typed}, (text, value) -> {_quoted_if_string('text', 'value')})"
+    as_json = f"""
+        transform(coalesce(if({may_hold_strings}, {requoted}, NULL), texts),
+                  text -> coalesce(text, 'null'))"""
     # Passing the texts through a lambda has them parsed once, however often they are used.
-    return F.transform(F.array(texts), as_json)[0]
+    texts = _entry_texts(document, member, possible_members)
+    return F.expr(f"transform(array({texts}), texts -> {as_json})[0]")
 
 
-def member_json(document: Column, member: str, text: Column) -> Column:
-    """A member of a compact object, given as `text`, as JSON: a string gets its quotes back."""
-    may_be_string = text.isNotNull() & document.contains(f'"{member}":"')
-    value = _typed_member(document, F.lit(member), "variant")
-    return F.when(may_be_string, _quoted_if_string(text, value)).otherwise(text)
+def member_json(document: str, member: str) -> Column:
+    """A compact object's member, held as text in the column of its name, as JSON again."""
+    quoted = _quoted_if_string(member, _typed_member(document, f"'{member}'", "variant"))
+    may_be_string = f"""{member} IS NOT NULL AND contains({document}, '"{member}":"')"""
+    return F.expr(f"if({may_be_string}, {quoted}, {member})")
 
 
-def member_flag(document: Column, member: str, text: Column) -> Column:
-    """A member, given as `text`, as a boolean: true or false in any case, or a number; else null."""
-    word = F.lower(text)
-    number = F.from_json(document, f"`{member}` double")[member]
-    return F.when(word.isin("true", "false"), word == "true").when(text.rlike(_NUMBER), number != 0)
+def member_flag(document: str, member: str) -> Column:
+    """The same as a boolean: true or false in any case, or a number; else null."""
+    return F.expr(f"""
+        CASE WHEN lower({member}) IN ('true', 'false') THEN lower({member}) = 'true'
+             WHEN {member} RLIKE r'{_NUMBER}'
+             THEN from_json({document}, '{member} double').{member} != 0 END""")
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(text: str) -> Column:
     """A number given as text, to the nearest whole one with halves away from zero; else null."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("decimal(38,0)"))
+    return F.expr(f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS decimal(38, 0)), NULL)")
 
 
-def json_type(value: Column) -> Column:
+def json_type(variant: str) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = F.expr("""map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null',
-                          'ARRAY', 'array', 'OBJECT', 'object')""")
-    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
+    return F.expr(f"""
+        CASE substring_index(schema_of_variant({variant}), '<', 1)
+            WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
+            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END""")
 
 
 def compact_json(value: Column) -> Column:
     """JSON without white space and without null members."""
-    return F.to_json(value, _WITHOUT_NULLS)
+    return F.to_json(value, {"ignoreNullFields": "true"})
 
 
 def upper_case_members(columns: Iterable[str]) -> Column:
     """A struct of the columns, in the given order, under upper-case names."""
-    return F.expr(f"struct({', '.join(f'{name} AS {name.upper()}' for name in columns)})")
+    members = ", ".join(f"{name} AS {name.upper()}" for name in columns)
+    return F.expr(f"struct({members})")
 
 
-def _entry_texts(document: Column, member: str) -> Column:
-    return F.from_json(document, f"`{member}` array<string>")[member]
+def _entry_texts(document: str, member: str, possible_members: Iterable[str]) -> str:
+    cases = " ".join(
+        f"WHEN '{name}' THEN from_json({document}, '`{name}` array<string>').`{name}`"
+        for name in sorted(set(possible_members))
+    )
+    return f"CASE {member} {cases} END"
 
 
-def _typed_member(document: Column, member: Column, kind: str) -> Column:
-    return F.try_variant_get(F.try_parse_json(document), F.format_string('$["%s"]', member), kind)
+def _typed_member(document: str, member: str, kind: str) -> str:
+    path = f"""concat('$["', {member}, '"]')"""
+    return f"try_variant_get(try_parse_json({document}), {path}, '{kind}')"
 
 
-def _quoted_if_string(text: Column, value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
+def _quoted_if_string(text: str, variant: str) -> str:
+    return f"if(schema_of_variant({variant}) = 'STRING', to_json({variant}), {text})"

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.operators.joins import broadcast_if_small, lookup
-from tidewharf.sources.scratch import RowCounter, checkpoint, materialize
+from tidewharf.sources.scratch import checkpoint, counting, materialize
 
 EDGES_IN_MEMORY = 2_000_000
 
+_ENDS = ("src", "dst")
+_STAR_SCHEMA = "node bigint, centre bigint, centre_rank bigint"
+
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Label each `node` of the bigint edges (`src`, `dst`) with one node of its `component`.
@@ -32,13 +35,11 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
         ranked = edges.select(
             "src", "dst", *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in _ENDS)
         )
-        counter = RowCounter()
-        stars = ranked.mapInArrow(partial(_stars, edges_in_memory), _STAR_SCHEMA)
-        stars = materialize(stars)
+        stars = materialize(ranked.mapInArrow(partial(_stars, edges_in_memory), _STAR_SCHEMA))
         best_centre = F.min_by("centre", "centre_rank").alias("component")
-        merges.append(materialize(stars.groupBy("node").agg(best_centre)))
-        edges = checkpoint(counter.watch(_contracted(stars, merges[-1])))
-        if not counter.value:
+        merges.append(stars.groupBy("node").agg(best_centre))
+        edges, edge_count = counting(checkpoint, _contracted(stars, merges[-1]))
+        if not edge_count:
             break
 
     labels = merges.pop()
@@ -60,12 +61,11 @@ def breadth_first(edges: DataFrame, start: DataFrame) -> DataFrame:
     found = start.select("node", F.lit(0).alias("hops"), no_parent)
     for hops in count():
         is_frontier = F.col("hops") == hops
-        counter = RowCounter(is_frontier)
-        reached = checkpoint(counter.watch(found))
-        if not counter.value:
+        reached, frontier_size = counting(checkpoint, found, is_frontier)
+        if not frontier_size:
             return reached
         frontier = reached.where(is_frontier).selectExpr("node AS src")
-        steps = edges.join(broadcast_if_small(frontier, counter.value), "src", "left_semi")
+        steps = edges.join(broadcast_if_small(frontier, frontier_size), "src", "left_semi")
         found = (
             reached.unionByName(steps.withColumnRenamed("dst", "node"), allowMissingColumns=True)
             .groupBy("node")
@@ -84,28 +84,22 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     so once a pass finishes no further node, all remaining ones are in or before a loop.
     """
     paths = materialize(pointers.selectExpr("node", "target", "1L AS hops", "false AS ended"))
-    while True:
+    ended_before, ended = None, 0
+    while ended != ended_before:
         onward = paths.selectExpr(
             "node AS target", "target AS next_target", "hops AS next_hops", "ended AS next_ended"
         )
-        ends = F.coalesce("next_ended", F.lit(True))
-        counter = RowCounter(ends & ~F.col("ended"))
-        paths = materialize(
-            counter.watch(lookup(paths, onward, "target")).select(
-                "node",
-                F.coalesce("next_target", "target").alias("target"),
-                (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-                ends.alias("ended"),
-            )
+        doubled = lookup(paths, onward, "target").selectExpr(
+            "node",
+            "coalesce(next_target, target) AS target",
+            "hops + coalesce(next_hops, 0) AS hops",
+            "coalesce(next_ended, true) AS ended",
         )
-        if not counter.value:
-            return paths.selectExpr(
-                "node", "if(ended, target, NULL) AS target", "if(ended, hops, NULL) AS hops"
-            )
-
-
-_ENDS = ("src", "dst")
-_STAR_SCHEMA = "node bigint, centre bigint, centre_rank bigint"
+        ended_before = ended
+        paths, ended = counting(materialize, doubled, F.col("ended"))
+    return paths.selectExpr(
+        "node", "if(ended, target, NULL) AS target", "if(ended, hops, NULL) AS hops"
+    )
 
 
 def _contracted(stars: DataFrame, merges: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ def lookup(
     Joining on the key and its hash matches the same rows and gives the join its own shuffles.
     """
     keys = [on] if isinstance(on, str) else on
-    key_hash = F.hash(*keys)
+    types = {key: rows.schema[key].dataType.simpleString() for key in keys}
+    key_hash = F.hash(*(F.expr(f"try_cast(`{key}` AS {kind})") for key, kind in types.items()))
     return (
         rows.withColumn("_key_hash", key_hash)
         .join(dimension.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)

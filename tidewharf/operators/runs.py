@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewharf.operators.joins import broadcast_if_small, lookup
 from tidewharf.operators.numbering import SLICE, ordered_slices
-from tidewharf.sources.scratch import RowCounter, checkpoint
+from tidewharf.sources.scratch import checkpoint, counting
 
 HOT_KEY_ROWS = 50_000
 
@@ -22,13 +22,12 @@ def condense_runs(
     one window. Larger ones are cut into ordered slices, whose runs are then joined end to end.
     """
     rows = rows.select(key, *order_by, F.col(state).alias("state"))
-    counter = RowCounter()
     hot_keys = rows.groupBy(key).count().where(F.col("count") > hot_rows).select(key)
-    hot_keys = checkpoint(counter.watch(hot_keys))
-    if not counter.value:
+    hot_keys, hot_key_count = counting(checkpoint, hot_keys)
+    if not hot_key_count:
         return _runs_within(rows, [key], order_by).drop("state")
 
-    hot_keys = broadcast_if_small(hot_keys, counter.value)
+    hot_keys = broadcast_if_small(hot_keys, hot_key_count)
     ordinary = _runs_within(lookup(rows, hot_keys, key, "left_anti"), [key], order_by)
     slices = ordered_slices(lookup(rows, hot_keys, key, "left_semi"), [key, *order_by])
     hot = _join_slices(_runs_within(slices, [key, SLICE], order_by), key)

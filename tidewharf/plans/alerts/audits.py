@@ -49,7 +49,9 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
         .where(F.col("previous_dt").isNotNull())
         .withColumn("day", F.explode(F.array("snap_cre_dt", "previous_dt")))
     )
-    states = rows.selectExpr("snap_cre_dt AS day", NATURAL_KEY, "exclusion_flag <=> 'Y' AS excluded")
+    states = rows.selectExpr(
+        "snap_cre_dt AS day", NATURAL_KEY, "exclusion_flag <=> 'Y' AS excluded"
+    )
     now, before = F.col("now"), F.col("before")
     change_kind = (
         F.when(before.isNull(), "added")
@@ -71,21 +73,32 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
 
 
 def alerted_providers(alerts: DataFrame, providers: DataFrame) -> DataFrame:
-    """The providers that open alerts concern, with `alert_count` and `first_alert_date`."""
+    """The providers that open alerts concern, with `alert_count` and `first_alert_date`.
+
+    Many providers and many alerts may share a case id. Alerts that name a single case are therefore
+    counted per case before the join; only those that name several are matched one by one.
+    """
     is_open = (F.col("exclusion_flag") == "N") & F.col(NATURAL_KEY).isNotNull()
     mentions = (
         alerts.where(is_open)
         .select(NATURAL_KEY, "row_cre_dt", F.inline("refs").alias("type", "case_id"))
-        .where(F.col("type") == "PROVIDER")
+        .where((F.col("type") == "PROVIDER") & F.col("case_id").isNotNull())
         .groupBy("case_id", NATURAL_KEY)
         .agg(F.min("row_cre_dt").alias("created"))
     )
+    spanning = mentions.groupBy(NATURAL_KEY).count().where(F.col("count") > 1)
+    spanning_key = F.when(F.col("count").isNotNull(), F.col(NATURAL_KEY)).alias("spanning_key")
+    per_case = (
+        lookup(mentions, spanning, NATURAL_KEY)
+        .groupBy("case_id", spanning_key)
+        .agg(F.count_if(F.col("count").isNull()).alias("alerts"), F.min("created").alias("created"))
+    )
     cases = providers.select("provider_id", F.explode(case_ids()).alias("case_id"))
     return (
-        lookup(mentions, cases, "case_id", "inner")
+        lookup(cases, per_case, "case_id", "inner")
         .groupBy("provider_id")
         .agg(
-            F.count_distinct(NATURAL_KEY).alias("alert_count"),
+            (F.sum("alerts") + F.count_distinct("spanning_key")).alias("alert_count"),
             day_of(F.min("created")).alias("first_alert_date"),
         )
     )

@@ -5,7 +5,7 @@ between runs and between tables, so it identifies nothing.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -127,7 +127,7 @@ def take_snapshot(run: Run, keep_days: int = SNAPSHOT_DAYS) -> DataFrame:
     oldest_kept = today - timedelta(days=keep_days)
 
     def is_replaced_or_expired(day: str | None) -> bool:
-        return day is not None and (day == today.isoformat() or date.fromisoformat(day) < oldest_kept)
+        return day is not None and (day == today.isoformat() or day < oldest_kept.isoformat())
 
     rows = alert_table(run, DOWNSTREAM).read().withColumn("snap_cre_dt", F.lit(today))
     return alert_table(run, SNAPSHOT).replace_partitions(rows, also_drop=is_replaced_or_expired)

@@ -36,12 +36,15 @@ class DeclineModel:
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add `decline_probability`. Null and unseen values have no effect."""
-        rows = transactions.withColumn("logit", F.lit(math.log(self.base_rate / (1 - self.base_rate))))
+        base_logit = math.log(self.base_rate / (1 - self.base_rate))
+        rows = transactions.withColumn("logit", F.lit(base_logit))
         for factor, effects in self.effects:
             rows = lookup(rows, effects, factor).selectExpr(
                 *transactions.columns, "logit + coalesce(effect, 0) AS logit"
             )
-        return rows.selectExpr(*transactions.columns, "1 / (1 + exp(-logit)) AS decline_probability")
+        return rows.selectExpr(
+            *transactions.columns, "1 / (1 + exp(-logit)) AS decline_probability"
+        )
 
 
 class DeclineScores(NamedTuple):

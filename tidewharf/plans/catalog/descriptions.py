@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidewharf.functions.json_text import compact_json, parse_object
 from tidewharf.operators.dispatch import Delivery, Request, Response, Sender, dispatch
 from tidewharf.operators.joins import lookup
-from tidewharf.operators.numbering import batch_of, number_rows
 from tidewharf.plans.catalog.inventory import (
     SCHEMA_NAMES,
     TABLE_NAMES,
@@ -50,7 +49,7 @@ def description_rows(results: DataFrame, objects: DataFrame) -> DataFrame:
 
     An unusable result gives one row, with its content and the reason as `outcome`.
     """
-    parsed = results.withColumn("result", parse_object(F.col("content"), _RESULT_SCHEMA))
+    parsed = results.withColumn("result", parse_object("content", _RESULT_SCHEMA))
     described = parsed.selectExpr(
         "file_path",
         "content",
@@ -96,24 +95,21 @@ def load_descriptions(run: Run, files: DataFrame) -> DataFrame:
 def description_requests(objects: DataFrame, per_request: int = COLUMNS_PER_REQUEST) -> DataFrame:
     """The prompts for all describable tables, each with the `schema_batch` that it belongs to.
 
-    A wide table is asked about in several parts, so that no prompt lists more than `per_request`
-    columns.
+    The columns of a wide table are dealt out to several prompts of about `per_request` each.
     """
     tables = lookup(current_tables(objects), schema_batches(objects), SCHEMA_NAMES, "inner")
-    names = [*TABLE_NAMES, "column_name"]
-    columns = objects.where(at_level("COLUMN") & is_inventory()).select(*names).dropna().distinct()
-    numbered = number_rows(columns, names, "position").rows
-    firsts = numbered.groupBy(*TABLE_NAMES).agg(F.min("position").alias("first"))
-    part = batch_of(F.col("position") - F.col("first") + 1, per_request)
+    listed = objects.where(at_level("COLUMN") & is_inventory())
+    columns = listed.select(*TABLE_NAMES, "column_name").dropna()
+    widths = columns.groupBy(*TABLE_NAMES).agg(F.ceil(F.count("*") / per_request).alias("parts"))
     parts = (
-        lookup(numbered, firsts, TABLE_NAMES, "inner")
-        .groupBy(*TABLE_NAMES, part.alias("part"))
-        .agg(F.sort_array(F.collect_list("column_name")).alias("columns"))
+        lookup(columns, widths.where(F.col("parts") > 1), TABLE_NAMES)
+        .groupBy(*TABLE_NAMES, F.pmod(F.xxhash64("column_name"), "parts").alias("part"))
+        .agg(F.sort_array(F.collect_set("column_name")).alias("columns"))
     )
     prompt = F.struct(F.lit(INSTRUCTION).alias("instruction"), *TABLE_NAMES, "columns")
     return tables.join(parts, TABLE_NAMES, "left").select(
         F.col("batch_nbr").alias("schema_batch"),
-        F.concat_ws("/", *TABLE_NAMES, F.coalesce("part", F.lit(1))).alias("request_key"),
+        F.concat_ws("/", *TABLE_NAMES, "part").alias("request_key"),
         compact_json(prompt).alias("request_json"),
     )
 
@@ -164,6 +160,7 @@ def describe_from_names(request: Request) -> Response:
 def _append_results(run: Run, results: DataFrame) -> DataFrame:
     catalog = description_catalog(run)
     seen = catalog.read().where(F.col("entry_nbr") == 0).select("file_path")
-    rows = description_rows(results.join(seen, "file_path", "left_anti"), run.inputs["catalog_objects"])
+    unseen = results.join(seen, "file_path", "left_anti")
+    rows = description_rows(unseen, run.inputs["catalog_objects"])
     stamped = run.stamp(rows.withColumn("run_id", F.lit(run.label("descriptions"))))
     return loaded(catalog.append(stamped)).drop("content")

@@ -75,12 +75,8 @@ def coverage(objects: DataFrame) -> DataFrame:
 
 def _presence(objects: DataFrame, level: str, names: list[str], *more: Column) -> DataFrame:
     """Each object of a level, and on which sides it occurs. One grouping stands in for a join."""
-    return (
-        objects.where(at_level(level))
-        .dropna(subset=names)
-        .groupBy(*names)
-        .agg(F.bool_or(is_inventory()).alias("inventoried"), F.bool_or(is_live()).alias("live"), *more)
-    )
+    sides = (F.bool_or(is_inventory()).alias("inventoried"), F.bool_or(is_live()).alias("live"))
+    return objects.where(at_level(level)).dropna(subset=names).groupBy(*names).agg(*sides, *more)
 
 
 def _inventoried_and_live(objects: DataFrame, level: str, names: list[str]) -> DataFrame:

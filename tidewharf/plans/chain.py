@@ -6,9 +6,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from tidewharf.run import Run
+from tidewharf.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
+SUCCEEDED, FAILED = "succeeded", "failed"
+
 Jobs = Mapping[str, Callable[[Run], object]]
 
 
@@ -18,27 +21,25 @@ def run_chain(run: Run, name: str, jobs: Jobs) -> None:
     Jobs that have already succeeded at this run time are skipped. A stop can fall between a job and
     its record, so each job must be safe to repeat.
     """
-    journal = run.journal(f"{name}_log")
+    journal = _journal(run, name)
     entry = journal.latest()
-    run_time = run.at.isoformat()
-    earlier_try = next((e for e in journal.newest_first() if e["run_time"] <= run_time), None)
-    finished = earlier_try["finished"] if earlier_try and earlier_try["run_time"] == run_time else []
+    finished = {past["job"] for past in journal.newest_first() if past["outcome"] == SUCCEEDED}
     for job_name, job in jobs.items():
         if job_name in finished:
             continue
-        record = {"run_time": run_time, "job": job_name}
         try:
             job(run)
         except Exception as error:
-            failure = {"outcome": "failed", "error": str(error), "finished": finished}
-            journal.add(record | failure, after=entry)
+            journal.add({"job": job_name, "outcome": FAILED, "error": str(error)}, after=entry)
             raise
-        finished = [*finished, job_name]
-        entry = journal.add(record | {"outcome": "succeeded", "finished": finished}, after=entry)
+        entry = journal.add({"job": job_name, "outcome": SUCCEEDED}, after=entry)
         log.info("%s: %s succeeded", name, job_name)
 
 
 def chain_log(run: Run, name: str) -> DataFrame:
-    """The recorded outcomes of a chain's jobs, over all runs."""
-    schema = "run_time timestamp_ntz, job string, outcome string, error string"
-    return run.journal(f"{name}_log").read(schema)
+    """The recorded outcomes of the chain's jobs at this run time, over all starts."""
+    return _journal(run, name).read("job string, outcome string, error string")
+
+
+def _journal(run: Run, name: str) -> Journal:
+    return run.journal(f"{name}_log/{run.at:%Y%m%dT%H%M%S.%f}")

@@ -83,13 +83,30 @@ def enriched_claims(
 def role_activity(
     claims: DataFrame, providers: DataFrame, codes: DataFrame, load_date: date
 ) -> DataFrame:
-    """Each known provider's distinct claims, billers, amount and date range in each role."""
-    roles = per_role(with_transaction_date(claims.distinct(), codes, load_date))
-    summary = roles.groupBy("provider_id", "role_id").agg(
-        F.count_distinct("claim_id").alias("claim_count"),
-        F.count_distinct("billing_provider_id").alias("biller_count"),
-        money_total("billed_amount").alias("billed_amount"),
-        F.min("transaction_date").alias("first_date"),
-        F.max("transaction_date").alias("last_date"),
+    """Each known provider's distinct claims, billers, amount and date range in each role.
+
+    Most claim ids occur once, and their rows can simply be counted. Only repeated ids are carried
+    through a shuffle to be counted distinctly, so the rest is summed before it leaves its task.
+    """
+    repeated_ids = claims.groupBy("claim_id").count().where(F.col("count") > 1)
+    single = lookup(claims, repeated_ids, "claim_id", "left_anti").withColumn("once", F.lit(1))
+    repeated = lookup(claims, repeated_ids, "claim_id", "left_semi").distinct()
+    distinct_rows = single.unionByName(repeated.withColumn("once", F.lit(0)))
+
+    role = ["provider_id", "role_id"]
+    summary = (
+        per_role(with_transaction_date(distinct_rows, codes, load_date))
+        .groupBy(*role)
+        .agg(
+            F.sum("once").alias("claim_count"),
+            F.count_distinct("billing_provider_id").alias("biller_count"),
+            money_total("billed_amount").alias("billed_amount"),
+            F.min("transaction_date").alias("first_date"),
+            F.max("transaction_date").alias("last_date"),
+        )
     )
-    return summary.join(providers.select("provider_id"), "provider_id")
+    more = per_role(repeated).groupBy(*role).agg(F.count_distinct("claim_id").alias("more"))
+    counted = summary.join(more, role, "left").withColumn(
+        "claim_count", F.col("claim_count") + F.coalesce("more", F.lit(0))
+    )
+    return of_known_providers(counted.drop("more"), providers)

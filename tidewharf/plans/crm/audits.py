@@ -12,6 +12,7 @@ from tidewharf.plans.crm.records import (
     IRRELEVANT,
     RELEVANT,
     comparable,
+    fingerprint,
     in_text_form,
     mirror_rows,
     newest_mirror_rows,
@@ -41,10 +42,14 @@ def relevance_mismatches(companies: DataFrame, mirror: DataFrame) -> DataFrame:
 
 def field_differences(contacts: DataFrame, mirror: DataFrame) -> DataFrame:
     """The distinct fields in which contacts differ from their newest version, and in what way."""
-    values = comparable(CONTACT.fields)
-    matrix = in_text_form(contacts, CONTACT).select("contactid", values.alias("matrix_value"))
     newest = newest_mirror_rows(mirror, CONTACT, CONTACT.fields).select(
-        F.col("id").alias("contactid"), values.alias("mirror_value")
+        F.col("id").alias("contactid"), F.struct(*CONTACT.fields).alias("crm")
+    )
+    pairs = lookup(in_text_form(contacts, CONTACT), newest, "contactid", "inner").select(
+        "contactid",
+        F.lit(list(CONTACT.fields)).alias("field_name"),
+        comparable(CONTACT.fields).alias("matrix_value"),
+        comparable(f"crm.{name}" for name in CONTACT.fields).alias("mirror_value"),
     )
     wanted, held = F.col("matrix_value"), F.col("mirror_value")
     change_kind = (
@@ -54,9 +59,7 @@ def field_differences(contacts: DataFrame, mirror: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        lookup(matrix, newest, "contactid", "inner")
-        .where(wanted != held)
-        .withColumn("field_name", F.lit(list(CONTACT.fields)))
+        pairs.where(wanted != held)
         .select("contactid", F.inline(F.arrays_zip("field_name", "matrix_value", "mirror_value")))
         .where(wanted != held)
         .distinct()
@@ -71,7 +74,8 @@ def link_problems(companies: DataFrame, contacts: DataFrame, mirror: DataFrame)
     account_rows = accounts.select(
         F.lit(ACCOUNT.name).alias("object_type"), F.col("company_id").alias("id")
     )
-    contact_rows = lookup(contacts.where(F.col("contactid").isNotNull()), known, "accountid").select(
+    identified = contacts.where(F.col("contactid").isNotNull())
+    contact_rows = lookup(identified, known, "accountid").select(
         F.lit(CONTACT.name).alias("object_type"),
         F.col("contactid").alias("id"),
         F.col("is_known").isNull().cast("int").alias("orphan_rows"),
@@ -91,8 +95,7 @@ def link_problems(companies: DataFrame, contacts: DataFrame, mirror: DataFrame)
 
 def contact_versions(queue: DataFrame) -> DataFrame:
     """Each contact's successive states in the queue, with the time that each was valid."""
-    # A digest stands in for the 18 values, which keeps the sorted rows narrow.
-    state = F.unhex(F.sha2(F.to_json(comparable(("accountid", *CONTACT.fields))), 256))
+    state = fingerprint(("accountid", *CONTACT.fields))
     updates = queue.where(F.col("contactid").isNotNull()).withColumn("state", state)
     return condense_runs(updates, "contactid", SEND_ORDER, "state").selectExpr(
         "contactid",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewharf.functions.times import timestamp
 from tidewharf.operators.groups import first_per_group, repeat_rows
 from tidewharf.operators.joins import broadcast_if_small, lookup
-from tidewharf.plans.crm.records import IRRELEVANT, RELEVANT, comparable, in_text_form, mirror_rows
+from tidewharf.plans.crm.records import IRRELEVANT, RELEVANT, fingerprint, in_text_form, mirror_rows
 from tidewharf.plans.entities import ACCOUNT, CONTACT
 
 CONTACT_ORDER = ("contactid", "accountid", *CONTACT.fields)
@@ -31,11 +31,11 @@ def changed_accounts(companies: DataFrame, mirror: DataFrame) -> DataFrame:
         .groupBy(
             F.col("id").alias("accountid"),
             F.col("mkt_relevant").alias("crm_relevant"),
-            comparable(ACCOUNT.fields).alias("crm_values"),
+            fingerprint(ACCOUNT.fields).alias("crm_fingerprint"),
         )
         .agg(F.count("*").alias("copies"))
     )
-    differs = comparable(ACCOUNT.fields) != F.col("crm_values")
+    differs = fingerprint(ACCOUNT.fields) != F.col("crm_fingerprint")
     reason = F.when(F.col("mkt_relevant") == RELEVANT, F.when(differs, "changed")).when(
         F.col("crm_relevant") == RELEVANT, "deactivated"
     )
@@ -60,12 +60,12 @@ def changed_matches(
     """One update per contact row, company row and mirror version that differ in `fields`."""
     versions = (
         mirror_rows(mirror, CONTACT)
-        .groupBy(F.col("id").alias("contactid"), comparable(fields).alias("crm_values"))
+        .groupBy(F.col("id").alias("contactid"), fingerprint(fields).alias("crm_fingerprint"))
         .agg(F.count("*").alias("mirror_rows"))
     )
     owners = _classified(companies).groupBy("accountid").agg(F.count("*").alias("company_rows"))
     changed = lookup(in_text_form(contacts, CONTACT), versions, "contactid", "inner").where(
-        comparable(fields) != F.col("crm_values")
+        fingerprint(fields) != F.col("crm_fingerprint")
     )
     matches = lookup(changed, owners, "accountid", "inner").selectExpr(
         *CONTACT.columns, "mirror_rows * company_rows AS copies"
@@ -118,17 +118,21 @@ def _compared_contacts(contacts: DataFrame, companies: DataFrame, mirror: DataFr
     """Mirrored contacts, once per `mkt_relevant` of their company, and whether they `changed`.
 
     If a contact's versions disagree, one of them differs from any matrix row. So the mirror shrinks
-    to one row per id: the values that all versions share, or null.
+    to one row per id: the fingerprint that all versions share, or null.
     """
-    values = comparable(CONTACT.fields)
+    values = fingerprint(CONTACT.fields)
+    least, greatest = (
+        F.struct(extreme("version.high").alias("high"), extreme("version.low").alias("low"))
+        for extreme in (F.min, F.max)
+    )
     agreed = (
         mirror_rows(mirror, CONTACT)
-        .select(F.col("id").alias("contactid"), values.alias("crm_values"))
+        .select(F.col("id").alias("contactid"), values.alias("version"))
         .groupBy("contactid")
-        .agg(F.expr("if(min(crm_values) = max(crm_values), min(crm_values), NULL) AS crm_values"))
+        .agg(F.when(least == greatest, least).alias("crm_fingerprint"))
     )
     compared = lookup(in_text_form(contacts, CONTACT), agreed, "contactid", "inner").select(
-        *CONTACT.columns, (~values.eqNullSafe(F.col("crm_values"))).alias("changed")
+        *CONTACT.columns, (~values.eqNullSafe(F.col("crm_fingerprint"))).alias("changed")
     )
     relevances = _classified(companies).select("accountid", "mkt_relevant").distinct()
     return lookup(compared, relevances, "accountid", "inner")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewharf.functions.text import or_empty, trimmed
 from tidewharf.functions.times import timestamp
-from tidewharf.sources.scratch import RowCounter, checkpoint
+from tidewharf.sources.scratch import checkpoint, counting
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +42,10 @@ def predict_job_functions(
         "contactid", "title", "mkt_job_function", split_name.alias("split_name")
     )
     is_train, is_test = (F.col("split_name") == name for name in ("train", "test"))
-    training_titles = RowCounter(is_train)
     counts = titled.where(is_train | is_test).groupBy("split_name", "title", "mkt_job_function")
-    labelled = checkpoint(training_titles.watch(counts.count().withColumn("words", _words())))
-    if not training_titles.value:
+    weighted = counts.count().withColumn("words", _words())
+    labelled, training_titles = counting(checkpoint, weighted, is_train)
+    if not training_titles:
         unknown = titled.withColumn("predicted_function", F.lit(None).cast("string"))
         return JobFunctionPredictions(unknown, None)
 
@@ -64,7 +64,9 @@ def _words() -> Column:
 
 def _fit(training: DataFrame) -> PipelineModel:
     stages = [
-        StringIndexer(inputCol="mkt_job_function", outputCol="label", stringOrderType="alphabetAsc"),
+        StringIndexer(
+            inputCol="mkt_job_function", outputCol="label", stringOrderType="alphabetAsc"
+        ),
         HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
         NaiveBayes(weightCol="count", probabilityCol="", rawPredictionCol="", smoothing=0.01),
     ]

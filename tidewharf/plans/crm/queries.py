@@ -5,14 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewharf.operators.dispatch import Delivery
 from tidewharf.plans.crm import audits, job_functions, mirror, queueing, staging, sync
 from tidewharf.plans.crm.changes import CONTACT_ORDER
 from tidewharf.plans.drills import expecting
 from tidewharf.plans.entities import ACCOUNT, CONTACT, Entity
 from tidewharf.plans.feed import receivers
+from tidewharf.plans.feed.feeds import LoadFailed, audit_log
 from tidewharf.plans.feed.ledger import Ledger, LoadInProgress
-from tidewharf.plans.feed.loads import LoadFailed, audit_log
 from tidewharf.plans.feed.queue import queue_table, take_over_contact_queue
 from tidewharf.plans.feed.responses import is_acknowledgement
 from tidewharf.run import Run
@@ -68,9 +67,8 @@ def contact_stage_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage table after its batches of 5,000 have been queued and handed to the feed."""
     run = Run.scratch(spark, data_dir, SYNC_USER)
     staging.stage_contact_changes(run)
-    stage = staging.ContactStage(run)
-    stage.move_batches(staging.hand_over_to_feed(run, Delivery(receivers.check_contact)))
-    return stage.read()
+    staging.send_staged_contacts(run, receivers.check_contact)
+    return staging.ContactStage(run).read()
 
 
 def email_stage_restart(spark: SparkSession, data_dir: str, batch_size: int = 2500) -> DataFrame:

@@ -7,13 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.operators.dispatch import Delivery
+from tidewharf.operators.dispatch import Delivery, Sender
 from tidewharf.operators.numbering import batch_count, batch_of, number_rows
 from tidewharf.plans.crm.changes import CONTACT_ORDER, changed_matches
 from tidewharf.plans.crm.queueing import contact_sources
 from tidewharf.plans.entities import CONTACT
-from tidewharf.plans.feed.loads import RecordFeed
-from tidewharf.plans.feed.queue import enqueue, queue_table
+from tidewharf.plans.feed.feeds import RecordFeed
+from tidewharf.plans.feed.queue import enqueue
 from tidewharf.run import Run
 from tidewharf.sources.journal import Entry
 
@@ -76,6 +76,11 @@ class ContactStage:
             "stg_id", "batch_id", flag.alias("process_flag"), *CONTACT.columns
         )
 
+    def was_cut_short(self) -> bool:
+        """Whether any batch is flagged P or E."""
+        progress = self._progress()
+        return progress["complete_through"] < progress["moving_through"]
+
     def move_batches(self, hand_over: HandOver, batches_per_move: int = BATCHES_PER_MOVE) -> None:
         """Queue and hand over all batches that are not complete, in order, stopping at an error.
 
@@ -145,12 +150,20 @@ def stage_contact_changes(
     return ContactStage(run).reload(changed_matches(*contact_sources(run), fields), batch_size)
 
 
-def hand_over_to_feed(run: Run, delivery: Delivery) -> HandOver:
-    """A hand-over that runs the contact feed, first finishing a load that was left open."""
+def send_staged_contacts(
+    run: Run,
+    sender: Sender,
+    url: str | None = None,
+    batches_per_move: int = BATCHES_PER_MOVE,
+    max_parallel: int = 15,
+) -> None:
+    """Move the unfinished batches of the stage to the queue, running the feed after each move."""
+    feed, stage = RecordFeed(run, CONTACT, Delivery(sender, url, max_parallel)), ContactStage(run)
+    is_restart = stage.was_cut_short()
 
     def hand_over(move: Move) -> None:
-        feed, queue = RecordFeed(run, CONTACT, delivery), queue_table(run, CONTACT).read()
-        feed.resume(queue)
-        feed.start(queue)
+        if is_restart and feed.ledger.open_load():
+            feed.send(resume=True)
+        feed.send()
 
-    return hand_over
+    stage.move_batches(hand_over, batches_per_move)

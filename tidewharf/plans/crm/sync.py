@@ -1,26 +1,34 @@
-"""The whole sync in one job: find changes, queue them, send them and close the load."""
+"""The whole sync in one job: find changes, queue them, send them and close the load.
+
+`resume` finishes a load that an earlier run has left open, rather than starting a new one.
+"""
 
 from tidewharf.operators.dispatch import Delivery, Sender
 from tidewharf.plans.crm.queueing import queue_account_changes, queue_contact_changes
 from tidewharf.plans.entities import ACCOUNT, CONTACT
+from tidewharf.plans.feed.feeds import RecordFeed, StrictFeed
 from tidewharf.plans.feed.ledger import Load
-from tidewharf.plans.feed.loads import RecordFeed, StrictFeed
-from tidewharf.plans.feed.queue import queue_table
 from tidewharf.plans.feed.settings import feed_settings
 from tidewharf.run import Run
 
 
-def sync_contacts(run: Run, app: str, sender: Sender, max_parallel: int = 15) -> Load:
+def sync_contacts(
+    run: Run, app: str, sender: Sender, max_parallel: int = 15, resume: bool = False
+) -> Load:
     """Queue and send the changed contacts. Rejected ones are logged and do not hold up the load."""
     url = feed_settings(run.inputs["ref_codes"], CONTACT, app).url
-    queue_contact_changes(run)
     feed = RecordFeed(run, CONTACT, Delivery(sender, url, max_parallel))
-    return feed.start(queue_table(run, CONTACT).read())
+    if not feed.ledger.open_load():
+        queue_contact_changes(run)
+    return feed.send(resume)
 
 
-def sync_accounts(run: Run, app: str, sender: Sender, max_parallel: int = 15) -> Load:
+def sync_accounts(
+    run: Run, app: str, sender: Sender, max_parallel: int = 15, resume: bool = False
+) -> Load:
     """Queue and send the changed accounts. If any fails, the load stays open and the job fails."""
     url = feed_settings(run.inputs["ref_codes"], ACCOUNT, app).url
-    queue_account_changes(run)
     feed = StrictFeed(run, ACCOUNT, Delivery(sender, url, max_parallel))
-    return feed.start(queue_table(run, ACCOUNT).read())
+    if not feed.ledger.open_load():
+        queue_account_changes(run)
+    return feed.send(resume)

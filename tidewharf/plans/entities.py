@@ -23,3 +23,4 @@ class Entity:
 
 ACCOUNT = Entity("ACCOUNT", ("accountid",), tuple(ACCOUNT_FIELD_TYPES))
 CONTACT = Entity("CONTACT", ("accountid", "contactid"), tuple(CONTACT_FIELD_TYPES))
+ENTITIES = {entity.name: entity for entity in (ACCOUNT, CONTACT)}

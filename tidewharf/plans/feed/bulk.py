@@ -9,9 +9,8 @@ from tidewharf.functions.delimited import DOUBLED_QUOTES, split_fields, split_re
 from tidewharf.functions.json_text import parse_object
 from tidewharf.functions.text import null_if_empty, or_empty
 from tidewharf.plans.entities import CONTACT
+from tidewharf.plans.feed.feeds import Feed
 from tidewharf.plans.feed.ledger import Load
-from tidewharf.plans.feed.loads import Feed
-from tidewharf.plans.feed.queue import queue_table
 from tidewharf.run import Run
 from tidewharf.sources.csv_files import export_csv, read_csv
 from tidewharf.sources.folders import Folder
@@ -49,9 +48,9 @@ def export_folder(run: Run) -> Folder:
     return run.warehouse / "exports" / "contact_bulk"
 
 
-def export_contact_updates(run: Run) -> Load:
+def export_contact_updates(run: Run, resume: bool = False) -> Load:
     """Export the new rows of the contact queue as CSV for the bulk loader."""
-    return BulkExport(run, CONTACT).start(queue_table(run, CONTACT).read())
+    return BulkExport(run, CONTACT).send(resume)
 
 
 def exported_contacts(run: Run) -> DataFrame:
@@ -70,7 +69,7 @@ def bulk_results(files: DataFrame, logged_jobs: DataFrame | None = None) -> Data
         "content",
     )
     jobs = in_jobs.where((F.col("job_id") != "") & (F.col("file_name") == "job.json")).select(
-        "job_id", parse_object(F.col("content"), "state string")["state"].alias("state")
+        "job_id", parse_object("content", "state string")["state"].alias("state")
     )
     if logged_jobs is not None:
         jobs = jobs.join(logged_jobs.select("job_id").distinct(), "job_id", "left_anti")

@@ -1,23 +1,19 @@
-"""Sending a queue: incremental loads under the ledger, and one-off sends beside it."""
+"""The ways in which a load passes its queue rows on to the CRM."""
 
 import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.functions.times import timestamp
-from tidewharf.operators.dispatch import Delivery, Sender, dispatch
-from tidewharf.operators.numbering import batch_count
-from tidewharf.plans.entities import CONTACT, Entity
+from tidewharf.operators.dispatch import Delivery, dispatch
+from tidewharf.plans.entities import Entity
 from tidewharf.plans.feed import requests
-from tidewharf.plans.feed.ledger import OPEN, Ledger, Load
+from tidewharf.plans.feed.ledger import Ledger, Load
 from tidewharf.plans.feed.queue import committed_before, queue_table
 from tidewharf.plans.feed.responses import body_as_json, is_acknowledgement
-from tidewharf.plans.feed.settings import feed_settings
 from tidewharf.run import Run
 from tidewharf.sources.table import Table
 
@@ -55,24 +51,22 @@ class Feed(ABC):
     def ledger(self) -> Ledger:
         return Ledger(self.run, self.entity)
 
-    def start(self, queue: DataFrame) -> Load:
-        """Open, deliver and close a new load. Raises `LoadInProgress` while another is open."""
-        return self._complete(self.ledger.open(queue), queue)
+    def send(self, resume: bool = False, as_of: datetime | None = None) -> Load:
+        """Open, deliver and close a load; with `as_of`, over the rows committed before that time.
 
-    def resume(self, queue: DataFrame) -> Load | None:
-        """Finish the load that a stopped run left open, if any, with the rows that it had."""
-        load = self.ledger.latest()
-        return self._complete(load, queue) if load and load.load_status == OPEN else None
+        While another load is open this raises `LoadInProgress`, unless `resume` says that its run
+        has stopped. Then that load is finished instead, under its number and with the same rows.
+        """
+        queue = committed_before(queue_table(self.run, self.entity).read(), as_of)
+        load = (resume and self.ledger.open_load()) or self.ledger.open(queue)
+        self.deliver(load, load.rows(queue))
+        log.info("%s load %d passed on %d rows", self.entity.name, load.load_nbr, load.row_count)
+        return self.ledger.close(load)
 
     @abstractmethod
     def deliver(self, load: Load, rows: DataFrame) -> None:
         """Pass on a load's rows. What an earlier call has recorded must not be done again."""
 
-    def _complete(self, load: Load, queue: DataFrame) -> Load:
-        self.deliver(load, load.rows(queue))
-        log.info("%s load %d passed on %d rows", self.entity.name, load.load_nbr, load.row_count)
-        return self.ledger.close(load)
-
     def _record(self, load: Load, responses: DataFrame, label: str | None = None) -> DataFrame:
         rows = responses.withColumn("load_nbr", F.lit(load.load_nbr).cast("bigint"))
         return audit_log(self.run, self.entity).append(self.run.stamp(rows), label or _label(load))
@@ -152,56 +146,5 @@ class ChunkFeed(Feed):
             self._record(load, self.run.spark.sql(f"SELECT {EMPTY_LOAD_ROW}"))
 
 
-class PageSend(NamedTuple):
-    pending_rows: int
-    page_count: int
-    logged: DataFrame
-
-
-def send_contact_updates(
-    run: Run, app: str, sender: Sender, max_parallel: int = 15, as_of: datetime | None = None
-) -> Load:
-    """Send the new rows of the contact queue to the application's url, one request each.
-
-    With `as_of`, the load sees only the rows that were committed before that time.
-    """
-    url = feed_settings(run.inputs["ref_codes"], CONTACT, app).url
-    queue = committed_before(queue_table(run, CONTACT).read(), as_of)
-    return RecordFeed(run, CONTACT, Delivery(sender, url, max_parallel)).start(queue)
-
-
-def resend_contact_queue(
-    run: Run, sender: Sender, url: str | None = None, max_parallel: int = 10
-) -> DataFrame:
-    """Send the whole contact queue again, each record as an array of one, ignoring the ledger."""
-    arrays = requests.record_requests(queue_table(run, CONTACT).read(), CONTACT, as_array=True)
-    responses = dispatch(arrays, Delivery(sender, url, max_parallel))
-    return audit_log(run, CONTACT).append(run.stamp(responses), run.label("resend"))
-
-
-def send_contact_pages(
-    run: Run,
-    sender: Sender,
-    url: str | None = None,
-    page_size: int = 50,
-    page_nbr: int | None = None,
-    max_parallel: int = 15,
-) -> PageSend:
-    """Send the contacts after the mark as one nested request per page and account.
-
-    With `page_nbr` only that page is sent. The mark stays, so pages keep their numbers.
-    """
-    mark = Ledger(run, CONTACT).mark()
-    pending = queue_table(run, CONTACT).read().where(F.col("row_cre_dt") > timestamp(mark))
-    pages, pending_rows = requests.page_requests(pending, page_size)
-    page_count = batch_count(pending_rows, page_size)
-    log.info("%d pending rows make %d pages", pending_rows, page_count)
-    if page_nbr is not None:
-        pages = pages.where(F.col("page_nbr") == page_nbr)
-    responses = run.stamp(dispatch(pages, Delivery(sender, url, max_parallel)))
-    label = run.label(f"pages-of-{page_size}-{'all' if page_nbr is None else page_nbr}")
-    return PageSend(pending_rows, page_count, audit_log(run, CONTACT).append(responses, label))
-
-
 def _label(load: Load) -> str:
     return f"load-{load.load_nbr}"

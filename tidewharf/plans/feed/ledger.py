@@ -69,6 +69,10 @@ class Ledger:
     def latest(self) -> Load | None:
         return _as_load(self._journal.latest())
 
+    def open_load(self) -> Load | None:
+        load = self.latest()
+        return load if load and load.load_status == OPEN else None
+
     def mark(self) -> datetime:
         """The high-water mark: the greatest delta end of the closed loads."""
         return _mark_after(self.latest())
@@ -114,6 +118,13 @@ class Ledger:
         return closed
 
 
+def close_open_load(run: Run, entity: Entity) -> Load | None:
+    """Give up on what an open load has not delivered, so that later loads can run."""
+    ledger = Ledger(run, entity)
+    load = ledger.open_load()
+    return ledger.close(load) if load else None
+
+
 def _mark_after(load: Load | None) -> datetime:
     if load is None:
         return FIRST_MARK

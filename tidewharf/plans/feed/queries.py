@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tidewharf.operators.dispatch import Delivery
 from tidewharf.plans.drills import expecting
 from tidewharf.plans.entities import CONTACT
-from tidewharf.plans.feed import bulk, loads, monitoring, receivers, responses, retries
+from tidewharf.plans.feed import bulk, feeds, monitoring, receivers, responses, retries, sending
 from tidewharf.plans.feed.ledger import Ledger, LoadInProgress
-from tidewharf.plans.feed.queue import committed_before, take_over_contact_queue
+from tidewharf.plans.feed.queue import committed_before, queue_table, take_over_contact_queue
 from tidewharf.run import Run
 from tidewharf.sources.inputs import Inputs
 
@@ -30,36 +30,49 @@ def contact_feed_delta(
 ) -> DataFrame:
     """The audit log of two loads: one over the queue as of `first_run`, one over all of it."""
     run = _run_with_queue(spark, data_dir)
-    loads.send_contact_updates(
+    sending.send_contact_updates(
         run.at_time(first_run), app, receivers.check_contact, as_of=first_run
     )
-    loads.send_contact_updates(run, app, receivers.check_contact)
+    sending.send_contact_updates(run, app, receivers.check_contact)
     return _audit_rows(run, "update_id", "load_nbr", "request_json", "response_status")
 
 
+def contact_feed_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    app: str = "MARKETING",
+    load_time: datetime = datetime(2025, 12, 1),
+) -> DataFrame:
+    """The audit rows of sending, afterwards, what committed too late for a load at `load_time`."""
+    run = _run_with_queue(spark, data_dir)
+    sending.send_contact_updates(
+        run.at_time(load_time), app, receivers.check_contact, as_of=load_time
+    )
+    logged = sending.send_skipped_contacts(run, app, receivers.check_contact)
+    return logged.select("update_id", "request_json", "response_status")
+
+
 def contact_feed_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the queue would fare with three tries each if the CRM answered as the log says it did."""
-    run = Run.scratch(spark, data_dir)
+    run = _run_with_queue(spark, data_dir)
     delivery = Delivery(receivers.replay_statuses, retry_pauses=(0,) * (retries.MAX_TRIES - 1))
     history = receivers.logged_statuses(run.inputs["response_log"], retries.MAX_TRIES)
-    loads.BatchedFeed(run, CONTACT, delivery, contexts=history).start(run.inputs["update_queue"])
+    feeds.BatchedFeed(run, CONTACT, delivery, contexts=history).send()
     return _audit_rows(run, "update_id", "batch_nbr", "wave_nbr", "tries", "response_status")
 
 
 def contact_feed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of a load in chunks of 200 and of a second load that finds nothing."""
-    run = Run.scratch(spark, data_dir)
-    queue = run.inputs["update_queue"]
-    feed = loads.ChunkFeed(run, CONTACT, Delivery(receivers.accept_everything))
-    feed.start(queue)
-    feed.start(queue)
+    run = _run_with_queue(spark, data_dir)
+    sending.send_contact_chunks(run, receivers.accept_everything)
+    sending.send_contact_chunks(run, receivers.accept_everything)
     columns = ("record_count", "request_json", "response_status", "response_json")
     return _audit_rows(run, "load_nbr", "chunk_nbr", *columns)
 
 
 def contact_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested requests, one per page of 50 and account, in which the queue is sent."""
-    sent = loads.send_contact_pages(_run_with_queue(spark, data_dir), receivers.accept_everything)
+    sent = sending.send_contact_pages(_run_with_queue(spark, data_dir), receivers.accept_everything)
     return sent.logged.selectExpr(
         "page_nbr", "first_update_id", "accountid", "record_count AS contact_count", "request_json"
     )
@@ -67,7 +80,7 @@ def contact_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_feed_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of sending the whole queue again."""
-    logged = loads.resend_contact_queue(_run_with_queue(spark, data_dir), receivers.check_contact)
+    logged = sending.resend_contact_queue(_run_with_queue(spark, data_dir), receivers.check_contact)
     return logged.select("update_id", "request_json", "response_status")
 
 
@@ -88,19 +101,18 @@ def bulk_result_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_ledger_restart(spark: SparkSession, data_dir: str, stopped_load: int = 3) -> DataFrame:
     """The ledger after four monthly loads, one of which stops before closing and is resumed."""
-    run = Run.scratch(spark, data_dir)
-    whole_queue = run.inputs["update_queue"]
+    run = _run_with_queue(spark, data_dir)
     for load_nbr, at in enumerate(MONTHLY_RUNS, 1):
-        feed = loads.RecordFeed(run.at_time(at), CONTACT, Delivery(receivers.check_contact))
-        queue = committed_before(whole_queue, at)
+        feed = feeds.RecordFeed(run.at_time(at), CONTACT, Delivery(receivers.check_contact))
         if load_nbr == stopped_load:
+            queue = committed_before(queue_table(run, CONTACT).read(), at)
             load = feed.ledger.open(queue)
             feed.deliver(load, load.rows(queue))
             with expecting(LoadInProgress):
-                feed.start(queue)
-            feed.resume(whole_queue)
+                feed.send(as_of=at)
+            feed.send(resume=True)
         else:
-            feed.start(queue)
+            feed.send(as_of=at)
     sent = _audit_rows(run, "load_nbr").groupBy("load_nbr").agg(F.count("*").alias("sent_rows"))
     ledger = Ledger(run, CONTACT).read()
     return (
@@ -156,4 +168,4 @@ def _run_with_queue(spark: SparkSession, data_dir: str) -> Run:
 
 
 def _audit_rows(run: Run, *columns: str) -> DataFrame:
-    return loads.audit_log(run, CONTACT).read().select(*columns)
+    return feeds.audit_log(run, CONTACT).read().select(*columns)

@@ -23,36 +23,29 @@ def record_requests(rows: DataFrame, entity: Entity, as_array: bool = False) ->
 
 def wave_requests(rows: DataFrame, entity: Entity, batch_size: int, wave_size: int) -> DataFrame:
     """One request per row, in send order, in batches and waves; a wave has one row per lane."""
-    requests = rows.select(*_record_columns(entity, payload(entity)), "row_cre_dt")
     in_batch = place_in_batch(F.col("position"), batch_size)
-    return (
-        number_rows(requests, SEND_ORDER, "position")
-        .rows.withColumns(
-            {
-                "batch_nbr": batch_of(F.col("position"), batch_size),
-                "wave_nbr": batch_of(in_batch, wave_size).cast("int"),
-                "lane": (place_in_batch(in_batch, wave_size) - 1).cast("int"),
-            }
-        )
-        .drop("position", "row_cre_dt")
+    return _in_send_order(rows).rows.select(
+        *_record_columns(entity, payload(entity)),
+        batch_of(F.col("position"), batch_size).alias("batch_nbr"),
+        batch_of(in_batch, wave_size).cast("int").alias("wave_nbr"),
+        (place_in_batch(in_batch, wave_size) - 1).cast("int").alias("lane"),
     )
 
 
 def chunk_requests(rows: DataFrame, entity: Entity, chunk_size: int) -> DataFrame:
     """One request per `chunk_size` rows: the array of their payloads, in send order."""
-    entries = _in_send_order(rows, payload(entity)).rows
-    return entries.groupBy(batch_of(F.col("position"), chunk_size).alias("chunk_nbr")).agg(
-        *_group_columns(), _entries_as_array().alias("request_json")
-    )
+    chunk_nbr = batch_of(F.col("position"), chunk_size).alias("chunk_nbr")
+    body = _as_array(payload(entity)).alias("request_json")
+    return _in_send_order(rows).rows.groupBy(chunk_nbr).agg(*_group_columns(), body)
 
 
 def page_requests(rows: DataFrame, page_size: int) -> tuple[DataFrame, int]:
     """One request per page and account, with the contacts nested; and the number of queue rows."""
     contact = compact_json(upper_case_members(("contactid", *CONTACT.fields)))
-    entries, row_count = _in_send_order(rows, contact, "accountid")
+    entries, row_count = _in_send_order(rows)
     grouped = entries.groupBy(
         batch_of(F.col("position"), page_size).alias("page_nbr"), "accountid"
-    ).agg(*_group_columns(), _entries_as_array().alias("contacts"))
+    ).agg(*_group_columns(), _as_array(contact).alias("contacts"))
     account = compact_json(upper_case_members(["accountid"]))
     opening = F.nvl2("accountid", F.regexp_replace(account, r"\}\z", ","), F.lit("{"))
     body = F.concat(opening, F.lit('"contactsInfo":'), "contacts", F.lit("}"))
@@ -77,14 +70,15 @@ def _group_columns() -> list[Column]:
     ]
 
 
-def _in_send_order(rows: DataFrame, entry: Column, *columns: str) -> Numbered:
-    entries = rows.select(*SEND_ORDER, *columns, entry.alias("entry"))
-    return number_rows(entries, SEND_ORDER, "position")
+def _in_send_order(rows: DataFrame) -> Numbered:
+    """Add each row's `position`. Only the sort keys are numbered, and so written to storage."""
+    keys, row_count = number_rows(rows.select(*SEND_ORDER), SEND_ORDER, "position")
+    return Numbered(rows.join(keys.select("update_id", "position"), "update_id", "left"), row_count)
 
 
-def _entries_as_array() -> Column:
+def _as_array(entry: Column) -> Column:
     """A group's entries as one JSON array. Groups are no larger than a chunk or a page."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", "entry")))
+    in_order = F.sort_array(F.collect_list(F.struct("position", entry.alias("entry"))))
     return _bracketed(F.array_join(in_order["entry"], ","))
 
 

@@ -23,14 +23,15 @@ def is_retryable(status: Column) -> Column:
 
 def is_acknowledgement() -> Column:
     """Status 200 and an object whose own member success is the boolean true; never null."""
-    success = parse_object(F.col("response_json"), "success boolean")["success"]
+    success = parse_object("response_json", "success boolean")["success"]
     return F.col("response_status").eqNullSafe(OK) & success.eqNullSafe(True)
 
 
 def body_as_json() -> Column:
     """The response body if it is JSON, else an object that holds it under raw."""
     body = F.col("response_json")
-    return F.when(is_json(body), body).otherwise(F.to_json(F.struct(or_empty(body).alias("raw"))))
+    wrapped = F.to_json(F.struct(or_empty(body).alias("raw")))
+    return F.when(is_json("response_json"), body).otherwise(wrapped)
 
 
 def classify_responses(log: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def classify_responses(log: DataFrame) -> DataFrame:
     """
     body, kind = F.col("response_json"), F.col("body_kind")
     body_kind = (
-        F.when(~is_json(body), "raw")
+        F.when(~is_json("response_json"), "raw")
         .when(trimmed(body).startswith("{"), "object")
         .otherwise("other_json")
     )

@@ -26,11 +26,13 @@ def enrollments(providers: DataFrame, codes: DataFrame) -> DataFrame:
 
     A list is rebuilt from the list in one provider row, so it is never longer than that.
     """
-    products = providers.select("provider_id", F.inline(F.array_distinct(F.array_compact("products"))))
+    distinct_products = F.array_distinct(F.array_compact("products"))
+    products = providers.select("provider_id", F.inline(distinct_products))
     products = decode(products, codes, "product_status", "status_id", status="name")
     products = decode(products, codes, "product_line", "product_line_id", product="name")
     entry = F.struct("status", "product", F.col("last_modified").cast("date").alias("lastmodified"))
-    return products.groupBy("provider_id").agg(F.sort_array(F.collect_list(entry)).alias("enrollment"))
+    enrollment = F.sort_array(F.collect_list(entry))
+    return products.groupBy("provider_id").agg(enrollment.alias("enrollment"))
 
 
 def tax_id_sharing(providers: DataFrame) -> DataFrame:

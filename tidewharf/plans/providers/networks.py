@@ -13,7 +13,8 @@ from tidewharf.plans.providers.identity import own_bank_ids
 
 def shared_banks(providers: DataFrame, activity: DataFrame) -> DataFrame:
     """The bank accounts that several providers hold, with the card money settled to them."""
-    settled = activity.where(is_settled()).groupBy("provider_id").agg(F.sum("pymt_amt").alias("paid"))
+    paid = F.sum("pymt_amt").alias("paid")
+    settled = activity.where(is_settled()).groupBy("provider_id").agg(paid)
     holders = providers.select(
         "provider_id", clean_tax_id("tax_id").alias("tin"), own_bank_ids().alias("bank_ids")
     )

@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT provider_id, s.name AS status, p.name AS product, item.last_modified::DATE AS lastmodified
+    SELECT provider_id, s.name AS status, p.name AS product,
+        item.last_modified::DATE AS lastmodified
     FROM (SELECT DISTINCT provider_id, unnest(products) AS item FROM providers)
     LEFT JOIN ref_codes s ON s.code_set = 'product_status' AND s.code = item.status_id
     LEFT JOIN ref_codes p ON p.code_set = 'product_line' AND p.code = item.product_line_id

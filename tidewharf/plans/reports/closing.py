@@ -17,7 +17,7 @@ from tidewharf.run import Run
 from tidewharf.sources.csv_files import export_csv
 from tidewharf.sources.folders import Folder
 from tidewharf.sources.landing import read_landing_folder
-from tidewharf.sources.scratch import RowCounter
+from tidewharf.sources.scratch import counting
 
 log = logging.getLogger(__name__)
 
@@ -56,22 +56,24 @@ def publish_report(
     run: Run, name: str, summary: DataFrame, mail_group: str = MAIL_GROUP, limit: int = REPORT_ROWS
 ) -> Report:
     """Store the whole summary and write its newest `limit` rows as a file. Nothing is sent."""
-    table, counter = run.table(f"{name}_summary"), RowCounter()
-    stored = table.replace(counter.watch(summary))
-    log.info("the %s summary has %d rows", name, counter.value)
+    table = run.table(f"{name}_summary")
+    stored, row_count = counting(table.replace, summary)
+    log.info("the %s summary has %d rows", name, row_count)
     newest = stored.orderBy(F.desc("report_date"), "table_name").limit(limit)
     grid = newest.select(
         *(F.col(column).cast("string").alias(header) for column, header in GRID_HEADERS.items())
     )
     folder = export_csv(grid, run.warehouse / "exports" / name, f"report-{table.version:06d}")
     recipients = mail_recipients(run.inputs["ref_codes"]).where(F.col("group_name") == mail_group)
-    return Report(folder, recipients, counter.value)
+    return Report(folder, recipients, row_count)
 
 
 def publish_final_report(run: Run, mail_group: str = MAIL_GROUP) -> Report:
     """Report on claims by the day of receipt and on card activity by the day of arrival."""
     inputs = run.inputs
-    claims = decode(inputs["claims"], inputs["ref_codes"], "date", "received_date_key", day="date_value")
+    claims = decode(
+        inputs["claims"], inputs["ref_codes"], "date", "received_date_key", day="date_value"
+    )
     tables = {
         "claims": claims.select("day", "billed_amount"),
         "card_activity": inputs["card_activity"].select(day_of("received_at"), "pymt_amt"),

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.functions.aggregates import money, money_total
+from tidewharf.functions.aggregates import money_total
 from tidewharf.functions.times import day_of
 from tidewharf.operators.joins import lookup
 from tidewharf.plans.chain import Jobs, run_chain
@@ -58,12 +58,14 @@ class FreightSteps:
 
     def parcel_master(self) -> DataFrame:
         """Each parcel's units, returned units and goods value."""
-        totals = ("units", "returned_units", "goods_value")
-        return self._lines().groupBy(*_PARCEL).agg(*(money_total(name).alias(name) for name in totals))
+        measures = ("units", "returned_units", "goods_value")
+        totals = (_amount(F.sum(name)).alias(name) for name in measures)
+        return self._lines().groupBy(*_PARCEL).agg(*totals)
 
     def own_shipper_adjustment(self) -> DataFrame:
         """The routes that are busy enough for the own fleet, with its share of a carrier's cost."""
-        busy = self.stored("route_matrix").where(F.col("route_units") >= self.tariff.own_fleet_from_units)
+        routes = self.stored("route_matrix")
+        busy = routes.where(F.col("route_units") >= self.tariff.own_fleet_from_units)
         return busy.select(*_ROUTE, F.lit(self.tariff.own_fleet_factor).alias("fleet_factor"))
 
     def customer_charge_adjustment(self) -> DataFrame:
@@ -86,7 +88,7 @@ class FreightSteps:
             * F.coalesce("fleet_factor", F.lit(Decimal(1)))
         )
         adjusted = lookup(parcels, self.stored("own_shipper_adjustment"), _ROUTE)
-        return adjusted.select(*parcels.columns, money(cost).alias("cost"))
+        return adjusted.select(*parcels.columns, _amount(cost).alias("cost"))
 
     def standard_rate(self) -> DataFrame:
         """Each route's cost per unit; null for a route without units."""
@@ -100,7 +102,7 @@ class FreightSteps:
 
     def cost_audit(self) -> DataFrame:
         """How far each parcel's cost lies from the standard."""
-        variance = money(F.col("cost") - F.col("standard_cost")).alias("variance")
+        variance = _amount(F.col("cost") - F.col("standard_cost")).alias("variance")
         return self.stored("standard_cost").select(*_PARCEL, "cost", "standard_cost", variance)
 
     def sales_audit(self) -> DataFrame:
@@ -110,7 +112,7 @@ class FreightSteps:
         return lookup(self.stored("standard_cost"), charges, "order_id").select(
             *_PARCEL,
             charge.alias("customer_charge"),
-            money(F.col("standard_cost") - charge).alias("net_freight"),
+            _amount(F.col("standard_cost") - charge).alias("net_freight"),
         )
 
     def credit_audit(self) -> DataFrame:
@@ -124,14 +126,16 @@ class FreightSteps:
     def _lines(self) -> DataFrame:
         """All order lines; those without a supplier or service level form routes of their own."""
         inputs = self.run.inputs
-        levels = inputs["orders"].selectExpr("o_orderkey AS order_id", "o_orderpriority AS service_level")
+        levels = inputs["orders"].selectExpr(
+            "o_orderkey AS order_id", "o_orderpriority AS service_level"
+        )
         lines = inputs["lineitem"].select(
             F.col("l_orderkey").alias("order_id"),
             F.coalesce("l_suppkey", F.lit(-1)).alias("supplier_id"),
             day_of("l_shipdate").alias("ship_date"),
-            money("l_quantity").alias("units"),
-            money(F.expr("if(l_returnflag = 'R', l_quantity, 0)")).alias("returned_units"),
-            money("l_extendedprice").alias("goods_value"),
+            _amount("l_quantity").alias("units"),
+            _amount(F.expr("if(l_returnflag = 'R', l_quantity, 0)")).alias("returned_units"),
+            _amount("l_extendedprice").alias("goods_value"),
         )
         return lookup(lines, levels, "order_id").fillna("unknown", ["service_level"])
 
@@ -169,4 +173,9 @@ def run_freight_costs(run: Run, tariff: Tariff = Tariff()) -> Report:
 
 
 def _valued(units: str, price: str) -> Column:
-    return money(F.col(units).cast("decimal(18,2)") * F.col(price))
+    return _amount(F.col(units) * F.col(price))
+
+
+def _amount(value: Column | str) -> Column:
+    """A parcel's figure with two decimals, 0 for null; 18 digits are stored as a plain integer."""
+    return F.coalesce(value, F.lit(0)).cast("decimal(18,2)")

@@ -17,7 +17,9 @@ GRID_HEADERS = {
 
 def normalised_grid(files: DataFrame) -> DataFrame:
     """Each line of the files as four trimmed texts, cut or padded, without a leading header."""
-    lines = files.select("file_path", F.posexplode(split_lines(F.col("content"))).alias("nbr", "line"))
+    lines = files.select(
+        "file_path", F.posexplode(split_lines(F.col("content"))).alias("nbr", "line")
+    )
     cells = lines.withColumn("fields", split_fields(F.col("line"), DOUBLED_QUOTES)).select(
         "file_path",
         (F.col("nbr") + 1).alias("line_nbr"),

@@ -29,7 +29,8 @@ def mail_recipients(
         F.posexplode(F.array(*map(split_addresses, lists))).alias("list_nbr", "addresses"),
     ).select("*", F.posexplode("addresses").alias("place", "address"))
     in_order = ("list_nbr", "place")
-    mention = F.row_number().over(Window.partitionBy("group_name", F.lower("address")).orderBy(*in_order))
+    same_address = Window.partitionBy("group_name", F.lower("address"))
+    mention = F.row_number().over(same_address.orderBy(*in_order))
     number = F.row_number().over(Window.partitionBy("group_name").orderBy(*in_order))
     return (
         addresses.withColumn("mention", mention)

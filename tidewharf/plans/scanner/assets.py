@@ -1,9 +1,10 @@
 """The scanner's assets as a wide typed table, and as a table of current assets."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.json_text import member_flag, member_json, whole_number
@@ -77,18 +78,14 @@ class WideLoad(NamedTuple):
 
 def wide_assets(files: DataFrame) -> DataFrame:
     """One typed row per asset element. `unconverted` names the columns whose value did not fit."""
-    payload = F.col("payload")
-
-    def typed(name: str) -> Column:
-        kind, text = WIDE_COLUMNS[name], F.expr(name)
-        if kind == NUMBER:
-            return whole_number(text)
-        if kind == FLAG:
-            return member_flag(payload, name, text)
-        return member_json(payload, name, text) if kind == JSON else text
-
-    converted = [name for name, kind in WIDE_COLUMNS.items() if kind in (NUMBER, FLAG)]
-    lost = (f"if(given.{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in converted)
+    convert = {
+        TEXT: F.expr,
+        NUMBER: whole_number,
+        FLAG: partial(member_flag, "payload"),
+        JSON: partial(member_json, "payload"),
+    }
+    typed = [name for name, kind in WIDE_COLUMNS.items() if kind in (NUMBER, FLAG)]
+    lost = (f"if(given.{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in typed)
     return (
         elements(files, ["asset"], WIDE_COLUMNS)
         .select(
@@ -96,9 +93,9 @@ def wide_assets(files: DataFrame) -> DataFrame:
             "element_index",
             "file_name",
             "load_timestamp",
-            *(typed(name).alias(name) for name in WIDE_COLUMNS),
-            payload.alias("full_payload"),
-            F.struct(*converted).alias("given"),
+            *(convert[kind](name).alias(name) for name, kind in WIDE_COLUMNS.items()),
+            F.col("payload").alias("full_payload"),
+            F.struct(*typed).alias("given"),
         )
         .withColumn("unconverted", F.expr(f"array_compact(array({', '.join(lost)}))"))
         .drop("given")

@@ -1,6 +1,6 @@
 """The scanner's feeds, and how their files become one row per element."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,11 @@ class ScanFeed:
     older_root: str | None = None
     older_key: str | None = None
 
+    @property
+    def key_members(self) -> list[str]:
+        """The members that can hold the key, newest name first."""
+        return [self.key, self.older_key] if self.older_key else [self.key]
+
 
 # The scanner's feeds: the start of the file name, the root array and the key member.
 FEEDS = {
@@ -49,34 +54,38 @@ FEEDS = {
         ScanFeed("teams", "teams", "findings_teams_id"),
     )
 }
+ROOTS = {feed.root for feed in FEEDS.values()}
+
+_FEED_IN_FILE_NAME = f"^({'|'.join(sorted(FEEDS, key=len, reverse=True))})-"
+_FILE_COLUMNS = ("file_path", "file_name", "load_timestamp", "feed")
+
+
+def per_feed(values: Mapping[str, str]) -> Column:
+    """Of one SQL expression per feed, the one that belongs to the row's feed."""
+    cases = " ".join(f"WHEN '{feed}' THEN {value}" for feed, value in values.items())
+    return F.expr(f"CASE feed {cases} END")
 
 
-def routed_files(files: DataFrame, feeds: Iterable[str] | None = None) -> DataFrame:
-    """The scanner's files with `file_name` and `feed`: those of `feeds`, or else all of them."""
-    pattern = f"^({'|'.join(sorted(FEEDS, key=len, reverse=True))})-"
-    routed = files_under(files, "scanner").withColumns(
-        {"file_name": file_name(), "feed": null_if_empty(F.regexp_extract(file_name(), pattern, 1))}
+def routed_files(files: DataFrame, feeds: Sequence[str] | None = None) -> DataFrame:
+    """The files of `feeds`, or all the scanner's, with `file_name`, `feed` and its `root`."""
+    routed = (
+        files_under(files, "scanner")
+        .withColumn("file_name", file_name())
+        .withColumn("feed", null_if_empty(F.regexp_extract("file_name", _FEED_IN_FILE_NAME, 1)))
+        .withColumn("root", per_feed({name: f"'{FEEDS[name].root}'" for name in feeds or FEEDS}))
     )
-    return routed if feeds is None else routed.where(F.col("feed").isin(*feeds))
+    return routed.where(F.col("feed").isin(*feeds)) if feeds else routed
 
 
 def file_outcome() -> Column:
     """Whether a routed file can be loaded, or why not."""
     return (
         F.when(F.col("feed").isNull(), UNROUTED)
-        .when(is_object(F.col("content")), LOADED)
+        .when(is_object("content"), LOADED)
         .otherwise(MALFORMED)
     )
 
 
-def per_feed(values: dict[str, Column]) -> Column:
-    """The value that belongs to the row's feed; only that one is evaluated."""
-    chosen = F
-    for name, value in values.items():
-        chosen = chosen.when(F.expr(f"feed = '{name}'"), value)
-    return chosen
-
-
 def flatten_files(
     files: DataFrame, feeds: Sequence[str] | None = None, older_roots: bool = False
 ) -> DataFrame:
@@ -86,67 +95,49 @@ def flatten_files(
     that `outcome` and its whole content as the payload. One pass thus serves load and quarantine.
     """
     chosen = [FEEDS[name] for name in feeds or FEEDS]
-    content, entries = F.col("content"), F.col("entries")
-    rows = routed_files(files, feeds).withColumn("outcome", file_outcome())
-    rows = _with_root(rows, {feed.name: feed.root for feed in chosen})
+    is_loadable = F.col("outcome") == LOADED
+
+    def entries_under(roots: Iterable[str]) -> Column:
+        return F.when(is_loadable, array_entries("content", "root", roots))
+
+    rows = (
+        routed_files(files, feeds)
+        .withColumn("outcome", file_outcome())
+        .withColumn("entries", entries_under(feed.root for feed in chosen))
+    )
     renamed = {feed.name: feed.older_root for feed in chosen if feed.older_root}
     if older_roots and renamed:
-        rows = _with_root(rows, renamed, unless_found=True)
+        older_root = per_feed({feed: f"'{root}'" for feed, root in renamed.items()})
+        rows = rows.withColumn("root", F.nvl2("entries", "root", older_root))
+        rows = rows.withColumn("entries", F.coalesce("entries", entries_under(renamed.values())))
 
-    lacks_root = entries.isNull() & (F.col("outcome") == LOADED)
+    lacks_root = is_loadable & F.col("entries").isNull()
     return rows.select(
-        "file_path",
-        "file_name",
-        "load_timestamp",
-        "feed",
-        "root_used",
+        *_FILE_COLUMNS,
+        F.col("root").alias("root_used"),
         F.when(lacks_root, NO_ROOT).otherwise(F.col("outcome")).alias("outcome"),
-        F.posexplode(F.coalesce(entries, F.array(content))).alias("element_index", "payload"),
+        F.posexplode(F.coalesce("entries", F.array("content"))).alias("element_index", "payload"),
     )
 
 
 def elements(files: DataFrame, feeds: Sequence[str], members: Iterable[str]) -> DataFrame:
     """The feeds' elements with `members` as text; files that have none are passed over."""
-    content = F.col("content")
-    entries = _root_entries({name: FEEDS[name].root for name in feeds})
-    rows = routed_files(files, feeds).select(
-        "file_path",
-        "file_name",
-        "load_timestamp",
-        "feed",
-        F.posexplode(F.when(is_object(content), entries)).alias("element_index", "payload"),
-    )
-    return with_members(rows, members)
+    entries = array_entries("content", "root", (FEEDS[name].root for name in feeds))
+    exploded = F.posexplode(F.when(is_object("content"), entries)).alias("element_index", "payload")
+    return with_members(routed_files(files, feeds).select(*_FILE_COLUMNS, exploded), members)
 
 
-def with_members(rows: DataFrame, members: Iterable[str], source: Column | None = None) -> DataFrame:
-    """Add members of each payload as text: strings as they are, other values as compact JSON."""
+def with_members(rows: DataFrame, members: Iterable[str], source: str = "payload") -> DataFrame:
+    """Add members of each element as text: strings as they are, other values as compact JSON."""
     names = list(dict.fromkeys(members))
-    source = F.col("payload") if source is None else source
-    return rows.select("*", F.json_tuple(source, *names).alias(*names))
+    literals = ", ".join(f"'{name}'" for name in names)
+    return rows.selectExpr("*", f"json_tuple({source}, {literals}) AS ({', '.join(names)})")
 
 
 def current_elements(files: DataFrame, feed_name: str, members: Sequence[str]) -> DataFrame:
     """The feed's current element per non-null key: the key, `members` and the recency columns."""
     feed = FEEDS[feed_name]
-    key_names = [name for name in (feed.key, feed.older_key) if name]
-    rows = elements(files, [feed.name], [*key_names, *members]).select(
-        F.coalesce(*key_names).alias(feed.key), *members, *RECENCY
+    rows = elements(files, [feed.name], [*feed.key_members, *members]).select(
+        F.coalesce(*feed.key_members).alias(feed.key), *members, *RECENCY
     )
     return latest_per_key(rows.where(F.col(feed.key).isNotNull()), [feed.key], RECENCY)
-
-
-def _root_entries(roots: dict[str, str]) -> Column:
-    return array_entries(F.col("content"), _root_name(roots), set(roots.values()))
-
-
-def _root_name(roots: dict[str, str]) -> Column:
-    return per_feed({name: F.lit(root) for name, root in roots.items()})
-
-
-def _with_root(rows: DataFrame, roots: dict[str, str], unless_found: bool = False) -> DataFrame:
-    name = _root_name(roots)
-    entries = F.when(F.col("outcome") == LOADED, _root_entries(roots))
-    if unless_found:
-        name, entries = F.nvl2("entries", "root_used", name), F.coalesce("entries", entries)
-    return rows.withColumns({"root_used": name, "entries": entries})

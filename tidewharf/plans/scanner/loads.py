@@ -6,6 +6,7 @@ or the quarantined files. So all feeds and their quarantine are written in one p
 
 import logging
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tidewharf.functions.json_text import array_length
 from tidewharf.plans.scanner.feeds import (
     FEEDS,
     NO_ROOT,
-    ScanFeed,
+    ROOTS,
     elements,
     file_outcome,
     flatten_files,
@@ -57,50 +58,55 @@ def keyed_table(run: Run) -> Table:
     return run.table("scan_keyed", schema, _BY_FEED)
 
 
-def load_raw(run: Run, files: DataFrame) -> DataFrame:
+def load_raw_scans(run: Run, files: DataFrame) -> DataFrame:
     """Add the files whose path has not been seen yet, each as one document, and return them."""
     table = raw_table(run)
     unseen = routed_files(files).join(table.read().select("file_path"), "file_path", "left_anti")
-    length = per_feed(
-        {feed.name: array_length(F.col("content"), feed.root) for feed in FEEDS.values()}
-    )
+    length = array_length("content", "root", ROOTS)
     element_count = F.when(F.col("outcome") == LOADED, F.coalesce(length, F.lit(0)))
     documents = unseen.withColumn("outcome", file_outcome())
-    return table.append(documents.withColumn("element_count", element_count.cast("bigint")))
+    counted = documents.withColumn("element_count", element_count.cast("bigint"))
+    return table.append(counted.drop("root"))
 
 
 def keyed_rows(
     files: DataFrame, feeds: Sequence[str] | None = None, older_names: bool = False
 ) -> DataFrame:
     """Rows for the keyed table. With `older_names`, older roots and keys stand in where needed."""
-    chosen = [FEEDS[name] for name in feeds or FEEDS]
-
-    def key_names(feed: ScanFeed) -> list[str]:
-        return [feed.key, feed.older_key] if older_names and feed.older_key else [feed.key]
-
-    def first_present(feed: ScanFeed) -> Column:
-        return F.coalesce(*(F.expr(f"nvl2({name}, '{name}', NULL)") for name in key_names(feed)))
-
-    def if_loaded(name: str) -> Column:
-        return F.when(F.col("outcome") == LOADED, F.col(name))
-
-    members = [name for feed in chosen for name in key_names(feed)]
-    rows = flatten_files(files, feeds, older_roots=older_names)
-    return with_members(rows, [*members, *LINK_MEMBERS], if_loaded("payload")).select(
+    key_members = {
+        name: FEEDS[name].key_members if older_names else [FEEDS[name].key]
+        for name in feeds or FEEDS
+    }
+
+    def first_key(template: str) -> Column:
+        """`template` filled with the first of the feed's key members that is present."""
+        return per_feed(
+            {
+                feed: f"coalesce({', '.join(map(template.format, names))})"
+                for feed, names in key_members.items()
+            }
+        )
+
+    def if_loaded(name: str) -> str:
+        return f"if(outcome = '{LOADED}', {name}, NULL)"
+
+    members = [*chain.from_iterable(key_members.values()), *LINK_MEMBERS]
+    rows = with_members(flatten_files(files, feeds, older_names), members, if_loaded("payload"))
+    keys = {"element_key": first_key("{0}"), "key_member": first_key("nvl2({0}, '{0}', NULL)")}
+    return rows.withColumns(keys).selectExpr(
         "file_path",
         "file_name",
         "load_timestamp",
         *_BY_FEED,
-        if_loaded("element_index").alias("element_index"),
-        if_loaded("root_used").alias("root_used"),
-        per_feed({feed.name: F.coalesce(*key_names(feed)) for feed in chosen}).alias("element_key"),
-        per_feed({feed.name: first_present(feed) for feed in chosen}).alias("key_member"),
+        f"{if_loaded('element_index')} AS element_index",
+        f"{if_loaded('root_used')} AS root_used",
+        *keys,
         *LINK_MEMBERS,
         "payload",
     )
 
 
-def load_keyed(
+def load_keyed_scans(
     run: Run, files: DataFrame, feeds: Sequence[str] | None = None, older_names: bool = False
 ) -> DataFrame:
     """Replace the keyed tables of `feeds`, or of all feeds, and return the loaded elements."""
@@ -114,7 +120,7 @@ def load_keyed(
 def recover_older_roots(run: Run, files: DataFrame) -> DataFrame:
     """Reload the feeds whose root was renamed; `files_without_root` lists what is still lost."""
     renamed = [feed.name for feed in FEEDS.values() if feed.older_root]
-    return load_keyed(run, files, renamed, older_names=True)
+    return load_keyed_scans(run, files, renamed, older_names=True)
 
 
 def files_without_root(run: Run) -> DataFrame:
@@ -124,7 +130,7 @@ def files_without_root(run: Run) -> DataFrame:
 
 def repair_justification_keys(run: Run, files: DataFrame) -> tuple[DataFrame, int]:
     """Reload the justifications with the older key as a fallback; also count rows without a key."""
-    rows = load_keyed(run, files, ["justifications"], older_names=True)
+    rows = load_keyed_scans(run, files, ["justifications"], older_names=True)
     keyless = rows.where(F.col("element_key").isNull()).count()
     log.info("%d justifications still lack a key", keyless)
     return rows, keyless

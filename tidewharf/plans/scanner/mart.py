@@ -93,7 +93,7 @@ def team_backlog(files: DataFrame) -> DataFrame:
 
 def group_exposure(files: DataFrame) -> DataFrame:
     """Hosts and active findings of every level of the asset group tree; a host counts once."""
-    paths = "transform(levels, (level, depth) -> '/' || array_join(slice(levels, 1, depth + 1), '/'))"
+    paths = "transform(levels, (level, nbr) -> '/' || array_join(slice(levels, 1, nbr + 1), '/'))"
     memberships = (
         elements(files, ["assetGroups"], ["host_id", "asset_group_name"])
         .where(F.col("host_id").isNotNull())

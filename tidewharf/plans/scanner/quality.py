@@ -16,7 +16,7 @@ def key_problems(files: DataFrame) -> DataFrame:
     Each element states its own key and the keys that it points at. Grouping these statements by
     key settles all links at once, so the files are parsed once and nothing is joined.
     """
-    own_key = per_feed({feed.name: F.col(feed.key) for feed in FEEDS.values()})
+    own_key = per_feed({feed.name: feed.key for feed in FEEDS.values()})
     findings_feed = F.when(F.col("feed").isin(*_COMPLIANCE_FEEDS), "compliance-findings")
     members = [feed.key for feed in FEEDS.values()] + ["finding_key", "host_id"]
     statements = elements(files, list(FEEDS), members).select(
@@ -49,20 +49,16 @@ def key_problems(files: DataFrame) -> DataFrame:
 
 def field_profile(files: DataFrame) -> DataFrame:
     """Which members and JSON types occur under which roots, how often, and from when to when."""
-    content = F.col("content")
-    document = F.when(is_object(content), F.try_parse_json(content))
-    as_members = "map<string, variant>"
-    kept = ("feed", "load_timestamp")
+    document = F.when(is_object("content"), F.try_parse_json("content"))
+    roots = F.explode(document.try_cast("map<string, variant>"))
+    entries = F.explode(F.col("root").try_cast("array<variant>"))
+    members = F.explode(F.col("entry").try_cast("map<string, variant>"))
     return (
-        routed_files(files, FEEDS)
-        .select(*kept, F.explode(document.try_cast(as_members)).alias("root_name", "root"))
-        .select(*kept, "root_name", F.explode(F.col("root").try_cast("array<variant>")).alias("entry"))
-        .select(
-            *kept,
-            "root_name",
-            F.explode(F.col("entry").try_cast(as_members)).alias("member_name", "value"),
-        )
-        .groupBy("feed", "root_name", "member_name", json_type(F.col("value")).alias("json_type"))
+        routed_files(files, list(FEEDS))
+        .select("feed", "load_timestamp", roots.alias("root_name", "root"))
+        .select("feed", "load_timestamp", "root_name", entries.alias("entry"))
+        .select("feed", "load_timestamp", "root_name", members.alias("member_name", "value"))
+        .groupBy("feed", "root_name", "member_name", json_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("occurrences"),
             F.min("load_timestamp").alias("first_loaded"),

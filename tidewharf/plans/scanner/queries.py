@@ -15,7 +15,7 @@ _PLACE = ("file_path", "element_index")
 
 def scan_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each scanner file in the raw load."""
-    stored = loads.load_raw(Run.scratch(spark, data_dir), _files(spark, data_dir))
+    stored = loads.load_raw_scans(Run.scratch(spark, data_dir), _files(spark, data_dir))
     return stored.select(
         "file_path", "file_name", "load_timestamp", "feed", "outcome", "element_count"
     )
@@ -23,7 +23,7 @@ def scan_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elements of all ten feeds, each whole beside its keys."""
-    stored = loads.load_keyed(Run.scratch(spark, data_dir), _files(spark, data_dir))
+    stored = loads.load_keyed_scans(Run.scratch(spark, data_dir), _files(spark, data_dir))
     keys = ("element_key", "finding_key", "asset_group_name")
     return stored.select(*_PLACE, "feed", "load_timestamp", *keys, "payload")
 

@@ -25,7 +25,8 @@ SELECT file_path, element_index, file_name, load_timestamp,
     try_cast(element ->> 'asset_base_risk_score' AS DECIMAL(38, 0)) AS asset_base_risk_score,
     CASE WHEN json_type(element -> 'asset_public') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
         THEN (element ->> 'asset_public')::DOUBLE <> 0
-        ELSE CASE lower(element ->> 'asset_public') WHEN 'true' THEN true WHEN 'false' THEN false END
+        ELSE CASE lower(element ->> 'asset_public')
+            WHEN 'true' THEN true WHEN 'false' THEN false END
     END AS asset_public,
     element ->> 'asset_criticality' AS asset_criticality,
     try_cast(element ->> 'asset_data_sensitivity_score' AS DECIMAL(38, 0))
@@ -52,7 +53,8 @@ SELECT file_path, element_index, file_name, load_timestamp,
     element ->> 'image_platform_arch_variant' AS image_platform_arch_variant,
     CASE WHEN json_type(element -> 'active') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
         THEN (element ->> 'active')::DOUBLE <> 0
-        ELSE CASE lower(element ->> 'active') WHEN 'true' THEN true WHEN 'false' THEN false END
+        ELSE CASE lower(element ->> 'active')
+            WHEN 'true' THEN true WHEN 'false' THEN false END
     END AS active,
     nullif((element -> 'business_owners')::VARCHAR, 'null') AS business_owners,
     nullif((element -> 'owner_team')::VARCHAR, 'null') AS owner_team,

@@ -1,29 +1,103 @@
-"""All one-off queries by name."""
+"""Everything that the command line can start, under the name of its function."""
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 
-from pyspark.sql import DataFrame
-
-from tidewharf.plans.alerts import queries as alerts
-from tidewharf.plans.cards import queries as cards
-from tidewharf.plans.catalog import queries as catalog
-from tidewharf.plans.claims import queries as claims
-from tidewharf.plans.crm import queries as crm
-from tidewharf.plans.feed import queries as feed
-from tidewharf.plans.landing import queries as landing
-from tidewharf.plans.providers import queries as providers
-from tidewharf.plans.reports import queries as reports
-from tidewharf.plans.scanner import queries as scanner
-from tidewharf.streaming import queries as streaming
-
-_AREAS = (landing, scanner, crm, feed, alerts, cards, claims, providers, catalog, reports, streaming)
-
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for area in _AREAS
-    for name, function in vars(area).items()
-    if inspect.isfunction(function)
-    and function.__module__ == area.__name__
-    and not name.startswith("_")
-}
+from tidewharf.plans.alerts import stores
+from tidewharf.plans.catalog import comments, descriptions
+from tidewharf.plans.claims import search
+from tidewharf.plans.crm import mirror, queueing, staging, sync
+from tidewharf.plans.feed import bulk, ledger, queue, retries, sending
+from tidewharf.plans.landing import channels, database
+from tidewharf.plans.reports import closing, freight
+from tidewharf.plans.scanner import assets, loads, mart
+from tidewharf.streaming import cards, contacts, responses, scanner
+
+_AREAS = (
+    "plans.landing",
+    "plans.scanner",
+    "plans.crm",
+    "plans.feed",
+    "plans.alerts",
+    "plans.cards",
+    "plans.claims",
+    "plans.providers",
+    "plans.catalog",
+    "plans.reports",
+    "streaming",
+)
+
+
+def _by_name(*functions: Callable) -> dict[str, Callable]:
+    return {function.__name__: function for function in functions}
+
+
+def _queries_of(area: str) -> list[Callable]:
+    """The public functions that an area's `queries` module defines."""
+    module = import_module(f"tidewharf.{area}.queries")
+    return [
+        function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    ]
+
+
+QUERIES = _by_name(*(function for area in _AREAS for function in _queries_of(area)))
+
+JOBS = _by_name(
+    channels.land_channels,
+    database.extract_table,
+    loads.load_raw_scans,
+    loads.load_keyed_scans,
+    loads.recover_older_roots,
+    loads.repair_justification_keys,
+    loads.load_teams,
+    assets.load_wide_assets,
+    assets.merge_assets,
+    mart.build_exposure_mart,
+    queue.take_over_contact_queue,
+    queueing.queue_account_changes,
+    queueing.queue_contact_changes,
+    queueing.queue_contact_backfill,
+    queueing.queue_contact_trial,
+    queueing.queue_contact_sample,
+    staging.stage_contact_changes,
+    staging.send_staged_contacts,
+    sync.sync_contacts,
+    sync.sync_accounts,
+    mirror.apply_acknowledged_updates,
+    sending.send_contact_updates,
+    sending.send_contact_batches,
+    sending.send_contact_chunks,
+    sending.send_contact_pages,
+    sending.send_skipped_contacts,
+    sending.resend_contact_queue,
+    ledger.close_open_load,
+    retries.requeue_failed_updates,
+    bulk.export_contact_updates,
+    bulk.log_bulk_results,
+    stores.take_over_alerts,
+    stores.insert_new_alerts,
+    stores.upsert_alerts,
+    stores.refresh_downstream,
+    stores.take_snapshot,
+    stores.run_nightly_alerts,
+    search.find_claims,
+    search.find_watchlist_claims,
+    descriptions.load_descriptions,
+    descriptions.generate_descriptions,
+    comments.write_table_comments,
+    comments.write_column_comments,
+    closing.publish_final_report,
+    freight.run_freight_costs,
+)
+
+STREAMS = _by_name(
+    scanner.stream_scans,
+    contacts.stream_contact_changes,
+    contacts.stream_contact_feed,
+    cards.stream_card_metrics,
+    responses.stream_response_health,
+    responses.stream_answers,
+)

@@ -114,6 +114,11 @@ class Inputs:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(self.path(name))
 
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream of the files that are added to it."""
+        # As a pattern, the path may be a folder or a single file.
+        return self.spark.readStream.schema(SCHEMAS[name]).parquet(self.path(f"{{{name}}}"))
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""

@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -58,20 +58,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-class RowCounter:
-    """Counts rows while another action computes them, which saves a pass over the data."""
-
-    def __init__(self, condition: Column | None = None):
-        self._count = F.count("*") if condition is None else F.count_if(condition)
-        self._observation = Observation()
-
-    def watch(self, rows: DataFrame) -> DataFrame:
-        return rows.observe(self._observation, self._count.alias("rows"))
-
-    @property
-    def value(self) -> int:
-        """The count, once the watched rows have been computed."""
-        return self._observation.get["rows"]
+def counting(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, where: Column | None = None
+) -> tuple[DataFrame, int]:
+    """`store(rows)` and the number of rows, taken as they pass rather than by a second job."""
+    observation = Observation()
+    count = F.count("*") if where is None else F.count_if(where)
+    return store(rows.observe(observation, count.alias("rows"))), observation.get["rows"]
 
 
 def _write_and_reopen(rows: DataFrame, folder: Folder) -> DataFrame:

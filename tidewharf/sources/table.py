@@ -53,7 +53,8 @@ class Table:
     def read(self) -> DataFrame:
         state = self._journal.latest()
         if state:
-            return self._scan(state["folders"], self._schema or StructType.fromJson(state["schema"]))
+            schema = self._schema or StructType.fromJson(state["schema"])
+            return self._scan(state["folders"], schema)
         if self._schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         return no_rows(self.folder.spark, self._schema)
@@ -70,10 +71,10 @@ class Table:
         self,
         rows: DataFrame,
         label: str | None = None,
-        before_commit: Callable[[], None] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Replace all rows. `before_commit` runs after the write, and can raise to call it off."""
-        return self._write(rows, label, lambda old, new: old, before_commit)
+        """Replace all rows. `check` sees them once written, and can raise to keep the old ones."""
+        return self._write(rows, label, lambda old, new: old, check)
 
     def replace_partitions(
         self,
@@ -110,7 +111,7 @@ class Table:
         rows: DataFrame,
         label: str | None,
         superseded: Callable[[list[str], list[str]], list[str]] | None,
-        before_commit: Callable[[], None] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         state = self._journal.latest()
         folders, labels = (state["folders"], state["labels"]) if state else ([], {})
@@ -122,16 +123,17 @@ class Table:
         rows.write.parquet(
             (self.folder / write).path, partitionBy=list(self._partition_by), compression="snappy"
         )
-        if before_commit:
-            before_commit()
         written = self._partitions(write) if self._partition_by else [write]
+        stored = self._scan(written, rows.schema)
+        if check:
+            check(stored)
         if superseded:
             dropped = set(superseded(folders, written))
             folders, labels = [name for name in folders if name not in dropped], {}
         if label:
             labels = {**labels, label: written}
         self._commit(state, self._schema or rows.schema, folders + written, labels)
-        return self._scan(written, rows.schema)
+        return stored
 
     def _commit(
         self, state: Entry | None, schema: StructType, folders: list[str], labels: dict

@@ -1,5 +1,5 @@
 """Continuous versions of the jobs.
 
-No stream has a watermark, because no row may be dropped for being late. Every batch is stored
-under a label, so a batch that Spark repeats after a stop takes effect once.
+No stream has a watermark, because no row may be dropped for being late. Batches are stored in
+such a way that one which Spark repeats after a stop takes effect once.
 """

@@ -15,6 +15,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -29,7 +30,8 @@ def start_batches(
     """Call `store(rows, label)` for each batch, resuming from the progress saved under `name`.
 
     With an `interval` such as '1 minute' the stream keeps running. Without one it works off what
-    has arrived and ends.
+    has arrived and ends. If the stream has state, `store` must compute its rows even for a label
+    that it has seen, because only that saves the state.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewharf.operators.dispatch import Delivery, dispatch
+from tidewharf.operators.dispatch import Delivery, Sender
 from tidewharf.plans.crm.changes import changed_contacts
 from tidewharf.plans.entities import CONTACT
-from tidewharf.plans.feed.loads import audit_log
 from tidewharf.plans.feed.queue import enqueue, queue_table
 from tidewharf.plans.feed.requests import record_requests
+from tidewharf.plans.feed.sending import send_and_log
 from tidewharf.run import Run
 from tidewharf.streaming.batches import start_batches
 
@@ -33,7 +33,12 @@ def stream_contact_changes(
 
 
 def stream_contact_feed(
-    run: Run, queue: DataFrame, delivery: Delivery, interval: str | None = None
+    run: Run,
+    queue: DataFrame,
+    sender: Sender,
+    url: str | None = None,
+    max_parallel: int = 15,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Send every arriving queue row and log the response. Saved progress replaces the mark.
 
@@ -41,7 +46,7 @@ def stream_contact_feed(
     """
 
     def store(batch: DataFrame, label: str) -> None:
-        audit_log(run, CONTACT).append(run.stamp(dispatch(batch, delivery)), label)
+        send_and_log(run, batch, Delivery(sender, url, max_parallel), label)
 
     requests = record_requests(queue, CONTACT)
     return start_batches(run, "contact_feed", requests, store, interval=interval)

@@ -34,7 +34,10 @@ def stream_response_health(run: Run, log: DataFrame, interval: str | None = None
         F.count_if(status.between(500, 599)).alias("server_error_count"),
         F.count_if(status.isNull()).alias("exception_count"),
     )
-    store = response_health_table(run).replace
+
+    def store(all_hours: DataFrame, label: str) -> None:
+        response_health_table(run).replace(all_hours)
+
     return start_batches(run, "response_health", hourly, store, "complete", interval)
 
 

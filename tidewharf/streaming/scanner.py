@@ -10,4 +10,5 @@ from tidewharf.streaming.batches import start_batches
 
 def stream_scans(run: Run, files: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each arriving file's elements to its feed's keyed table, or quarantine the file."""
-    return start_batches(run, "scans", keyed_rows(files), keyed_table(run).append, interval=interval)
+    store = keyed_table(run).append
+    return start_batches(run, "scans", keyed_rows(files), store, interval=interval)
