@@ -3,14 +3,19 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import Sandbox
+from tests.support import EventLog, Sandbox
 from tidewharf.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def event_log(tmp_path_factory) -> EventLog:
+    return EventLog(tmp_path_factory.mktemp("events"))
+
+
+@pytest.fixture(scope="session")
+def spark(event_log):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | event_log.settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
+import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -73,6 +74,32 @@ class Sandbox:
         return sorted(request.key for request in self.requests_sent())
 
 
+class EventLog:
+    """Spark's event log, which also holds the plans of the writes and checkpoints inside a job."""
+
+    def __init__(self, folder: Path):
+        self._folder = folder
+        self.settings = {
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(folder),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+        }
+
+    @contextmanager
+    def plans(self, spark: SparkSession):
+        """A list that, after the block, holds the physical plan of each action inside it."""
+        [file] = self._folder.glob("*.inprogress")
+        listeners, plans = spark.sparkContext._jsc.sc().listenerBus(), []
+        listeners.waitUntilEmpty()
+        with file.open("rb") as events:
+            events.seek(0, os.SEEK_END)
+            yield plans
+            listeners.waitUntilEmpty()
+            starts = (line for line in events if b"SQLExecutionStart" in line[:100])
+            plans += (json.loads(line)["physicalPlanDescription"] for line in starts)
+
+
 @contextmanager
 def outage(owner: type, method: str, when=lambda *args, **kwargs: True):
     """A block that must end because `method` fails, as if the run had been killed right there."""
@@ -121,18 +148,6 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert not unexpected and not missing, f"unexpected {unexpected[:2]}, missing {missing[:2]}"
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution."""
     rows.collect()

@@ -41,7 +41,8 @@ def test_a_job_reads_a_landing_folder_and_its_table_can_be_shown(sandbox, tmp_pa
     folder.mkdir(parents=True)
     (folder / "a.csv").write_text("header\n1,Kiosk,3,4,5,6\n")
     cli.main(["job", "land_channels", *run_options(sandbox), "--landing", str(folder.parent)])
-    cli.main(["table", "channels", "--warehouse", sandbox.run.warehouse_dir])
+    for action in ("compact", "show"):
+        cli.main([action, "channels", "--warehouse", sandbox.run.warehouse_dir])
     assert "Kiosk" in capsys.readouterr().out
 
 

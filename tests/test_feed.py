@@ -2,14 +2,17 @@
 
 import json
 from datetime import datetime
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 
 from tests.support import FEED_SETTINGS, RUN_TIME, outage, values
-from tidewharf.operators.dispatch import Response
+from tidewharf.operators.dispatch import Request, Response
 from tidewharf.plans.entities import CONTACT
-from tidewharf.plans.feed import bulk, retries, sending
+from tidewharf.plans.feed import bulk, http, retries, sending
 from tidewharf.plans.feed.feeds import audit_log
 from tidewharf.plans.feed.ledger import FIRST_MARK, Ledger, LoadInProgress, close_open_load
 from tidewharf.plans.feed.queue import take_over_contact_queue
@@ -197,3 +200,20 @@ def test_the_first_usable_contact_id_of_a_refused_request_is_found(sandbox):
     log = [{"request_json": request, "response_status": 401} for request in requests]
     refused = refused_contacts(sandbox.fill(response_log=log).inputs["response_log"])
     assert values(refused, "contactid") == [None, "c1"]
+
+
+def test_the_http_sender_signs_in_again_after_a_401(monkeypatch):
+    # The tokens are made up, and no connection is opened.
+    tokens, calls = iter(["expired", "fresh"]), []
+
+    def urlopen(call, timeout):
+        calls.append((call.method, call.data, call.get_header("Idempotency-key")))
+        if call.get_header("Authorization") == "expired":
+            raise HTTPError(call.full_url, 401, "Unauthorized", {}, BytesIO(b"token expired"))
+        return addinfourl(BytesIO("é".encode()), {}, call.full_url, 200)
+
+    monkeypatch.setattr(http, "urlopen", urlopen)
+    sender = http.HttpSender(sign_in=lambda: {"Authorization": next(tokens)})
+    answers = [sender(Request("7", "{}", "https://crm.invalid/contact")) for _ in range(3)]
+    assert answers == [(401, "token expired"), (200, "é"), (200, "é")]
+    assert calls == [("PUT", b"{}", "7")] * 3

@@ -10,8 +10,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, session_settings
+from tests.support import frame
 from tidewharf.functions import delimited, json_text, text, times
+from tidewharf.session import session_settings
 
 AWKWARD_PIECES = ["a", " ", ",", '"', "\\", "\n", "\r\n", "é", "😀", "NULL", "#", "$1"]
 

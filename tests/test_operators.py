@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, frame, session_settings, values
+from tests.support import executed_plan, frame, values
 from tidewharf.operators import graphs, groups, joins, numbering
 from tidewharf.operators.dispatch import Delivery, Response, dispatch
 from tidewharf.operators.quantiles import discrete_quantiles
 from tidewharf.operators.runs import condense_runs
 from tidewharf.operators.sessions import with_session_start
+from tidewharf.session import session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -45,14 +46,14 @@ def test_equal_rows_are_numbered_by_many_tasks(spark):
     assert largest_task_share(numbered) < 0.3
 
 
-@pytest.mark.parametrize("how, combine", [("sum", sum), ("max", max)])
-def test_aggregates_over_earlier_rows(spark, how, combine):
-    amounts = [None] * 40 + random.Random(2).choices([None, *range(-50, 50)], k=160)
+def test_max_of_earlier_rows(spark):
+    choice = random.Random(2)
+    amounts = [None] * 40 + [choice.choice([None, choice.randint(-99, nbr)]) for nbr in range(160)]
     rows = frame(spark, "place int, amount bigint", enumerate(amounts))
     earlier = [[a for a in amounts[:place] if a is not None] for place in range(len(amounts))]
-    found = numbering.over_earlier_rows(rows, ["place"], how, "amount", "earlier")
-    expected = [combine(before) if before else None for before in earlier]
-    assert values(found, "place", "earlier") == list(enumerate(expected))
+    found, row_count = numbering.max_of_earlier_rows(rows, ["place"], "amount", "earlier")
+    expected = [max(before, default=None) for before in earlier]
+    assert (values(found, "place", "earlier"), row_count) == (list(enumerate(expected)), 200)
 
 
 @pytest.mark.parametrize("row_count, tiles", [(1, 1), (3, 5), (34, 2), (100, 7)])
@@ -120,7 +121,7 @@ def test_many_copies_are_made_by_many_tasks(spark):
     rows = frame(spark, "name string, copies bigint", counts.items())
     repeated = groups.repeat_rows(rows, "copies", per_block=10)
     assert Counter(values(repeated)) == counts
-    assert largest_task_share(repeated) < 2 / spark.sparkContext.defaultParallelism
+    assert largest_task_share(repeated) < 0.25
 
 
 @pytest.mark.parametrize("hot_rows", [10_000, 20])

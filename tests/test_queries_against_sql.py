@@ -1,4 +1,6 @@
-"""Every query whose result SQL can state is compared with that statement."""
+"""Every query whose result SQL can state is compared with that statement, and its plans checked."""
+
+import re
 
 import pytest
 from pyspark.sql import DataFrame
@@ -18,6 +20,17 @@ WITH_NEW_UPDATE_IDS = {
 }
 WITH_NEW_ALERT_IDS = {"alert_insert_new", "alert_replace_upsert"}
 
+UNSCALABLE_STEPS = {
+    "join without a key": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "window over the whole table": r"windowspecdefinition\(\S+ (ASC|DESC)",
+    "row-by-row Python": r"BatchEvalPython",
+}
+
+
+def unscalable_steps(plans: list[str]) -> set[str]:
+    text = "\n".join(plans)
+    return {step for step, pattern in UNSCALABLE_STEPS.items() if re.search(pattern, text)}
+
 
 def without_new_ids(name: str, result: DataFrame) -> DataFrame:
     """Check the ids that a job is free to choose, and take them out of the comparison."""
@@ -40,8 +53,17 @@ def check_against_sql(spark, data_dir: str, name: str) -> None:
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, data_dir, name):
-    check_against_sql(spark, data_dir, name)
+def test_sample_tables(spark, event_log, data_dir, name):
+    with event_log.plans(spark) as plans:
+        check_against_sql(spark, data_dir, name)
+    assert plans and not unscalable_steps(plans)
+
+
+def test_unscalable_steps_are_noticed(spark, event_log):
+    with event_log.plans(spark) as plans:
+        spark.range(3).crossJoin(spark.range(3)).count()
+        spark.range(3).selectExpr("row_number() OVER (ORDER BY id)").collect()
+    assert unscalable_steps(plans) == {"join without a key", "window over the whole table"}
 
 
 @pytest.mark.thorough

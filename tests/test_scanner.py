@@ -148,6 +148,22 @@ def test_an_older_export_never_wins_and_no_file_is_merged_twice(sandbox):
         ]
 
 
+def test_the_mart_is_the_same_from_files_and_from_the_keyed_table(sandbox):
+    issues = [(1, "Open"), (2, None), (3, "Open"), (3, "Done")]
+    issues = [{"issue_key": key, "finding_key": 7, "issue_status": state} for key, state in issues]
+    justified = export("justifications", {"justification_key": "old", "finding_key": "7"})
+    more = {
+        "scanner/externalIssues-1": export("externalIssues", *issues),
+        "scanner/justifications-1": justified,
+    }
+    files = sandbox.files(MIXED_FILES | more)
+    expected = [("7", None, None, "unknown", False, None, None, True, 2)]
+    assert values(mart.store_exposure(sandbox.run, files)) == expected
+    loads.load_keyed_scans(sandbox.run, files)
+    mart.build_exposure_mart(sandbox.run)
+    assert values(sandbox.run.table("vulnerability_exposure").read()) == expected
+
+
 def test_a_host_counts_once_on_every_level_of_its_groups(sandbox):
     groups = [(1, "/a/b"), ("1", "a//c/"), (2, "/a/ b"), (None, "/z"), (3, "/"), (3, None)]
     groups = [{"host_id": host, "asset_group_name": name} for host, name in groups]

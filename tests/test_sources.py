@@ -47,11 +47,30 @@ def test_a_write_that_fails_half_way_leaves_the_old_rows(spark, sandbox):
         "if(id < 7, id, raise_error('stop')) AS id"
     )
     with pytest.raises(PySparkException):
-        table.replace(failing, "broken")
+        table.append(failing, "broken")
     assert values(table.read()) == [0, 1, 2]
     assert not table.has("broken")
 
 
+def test_a_write_that_rests_on_a_stale_read_is_refused(spark, sandbox):
+    slow, fast = sandbox.run.table("numbers", "id bigint"), sandbox.run.table("numbers")
+    missing = spark.range(3).join(slow.read(), "id", "left_anti")
+    fast.append(spark.range(3))
+    with pytest.raises(ConcurrentRunError):
+        slow.append(missing)
+
+
+def test_compaction_keeps_rows_partitions_and_labels(spark, sandbox):
+    rows = spark.range(4).selectExpr("id", "id < 2 AS is_small")
+    table = sandbox.run.table("numbers", partition_by=("is_small",))
+    table.append(rows, "first")
+    table.append(rows, "second")
+    sandbox.run.table("numbers").compact()
+    table.append(rows, "second")
+    assert values(table.read()) == values(rows.union(rows))
+    assert len(table.read().inputFiles()) == len(table.unused_folders()) == 2
+
+
 def test_a_column_of_the_wrong_type_is_refused(spark, sandbox):
     with pytest.raises(TypeError, match="id must be string"):
         sandbox.run.table("numbers", "id string").append(spark.range(1))

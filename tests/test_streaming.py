@@ -95,7 +95,7 @@ def test_card_metrics_count_each_row_and_acceptor_once(spark, sandbox):
         (1, 202501, 2, 0, 10, 1),
         (1, 202502, 1, 1, 0, 0),
     ]
-    assert not any(spark.conf.get(key, None) for key in batches.STATE_SETTINGS)
+    assert not any(spark.conf.get(key, None) for key in batches.LARGE_STATE)
 
 
 def test_late_responses_count_in_their_own_hour(sandbox):

@@ -58,11 +58,15 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(command)
             _add_parameters(command, function)
 
-    table = kinds.add_parser("table", help="show or export a stored table")
-    table.set_defaults(action=_read_table)
-    table.add_argument("name")
-    table.add_argument("--warehouse", required=True, help="the folder of the stored tables")
-    _add_output_options(table)
+    for name, summary, action in (
+        ("show", "print or export a stored table", _show_table),
+        ("compact", "merge a table's small writes and list its unused folders", _compact_table),
+    ):
+        command = kinds.add_parser(name, help=summary)
+        command.set_defaults(action=action)
+        command.add_argument("table")
+        command.add_argument("--warehouse", required=True, help="the folder of the stored tables")
+    _add_output_options(kinds.choices["show"])
     return parser
 
 
@@ -70,8 +74,14 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(options.function(spark, options.data, **_arguments(options)), options)
 
 
-def _read_table(spark: SparkSession, options: argparse.Namespace) -> None:
-    _emit(Table(Folder(spark, options.warehouse) / options.name).read(), options)
+def _show_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    _emit(Table(Folder(spark, options.warehouse) / options.table).read(), options)
+
+
+def _compact_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = Table(Folder(spark, options.warehouse) / options.table)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 # Statuses after which another try can succeed: expired token, throttling and server trouble.
 RETRYABLE_STATUSES = (401, 429, 500, 502, 503, 504)
+UNLIMITED = 0
 
 _RESULT_SCHEMA = "tries int, response_status int, response_json string"
 
@@ -39,8 +40,9 @@ Sender = Callable[[Request], Response]
 class Delivery:
     """Where and how fast to send. The sender is pickled, and should fetch its secrets when called.
 
-    `retry_pauses` holds the seconds to wait before the second, third and further tries, and so
-    sets their number. `batch_pause` is the wait between two values of a `batch_nbr` column.
+    `max_parallel` limits the requests in flight over the whole cluster; `UNLIMITED` allows one per
+    core. `retry_pauses` holds the seconds to wait before the second, third and further tries, and
+    so sets their number. `batch_pause` is the wait between two values of a `batch_nbr` column.
     """
 
     sender: Sender
@@ -53,15 +55,17 @@ class Delivery:
 def dispatch(requests: DataFrame, delivery: Delivery) -> DataFrame:
     """Send each row's `request_json` and add `tries`, `response_status` and `response_json`.
 
-    The rows are dealt to `max_parallel` tasks that each have one request in flight: by their
-    `lane` column if they have one, else by `request_key`. A `context` column is handed to the
-    sender. An exception in the sender becomes a null status, with its message as the body.
+    A task has one request in flight at a time, so a limit is kept by dealing the rows to that many
+    tasks: by their `lane` column if they have one, else by `request_key`. A `context` column is
+    handed to the sender. An exception there becomes a null status, with its message as the body.
 
     Computing the result sends the requests, so write it once and read it from there. A task that
     is lost is sent again: delivery is at least once.
     """
     if "lane" in requests.columns:
         lanes = requests.repartitionById(delivery.max_parallel, "lane").drop("lane")
+    elif delivery.max_parallel == UNLIMITED:
+        lanes = requests
     else:
         lanes = requests.repartition(delivery.max_parallel, "request_key")
     if "batch_nbr" in lanes.columns:

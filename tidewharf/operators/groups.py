@@ -28,9 +28,8 @@ def first_per_group(
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order_by))
         return candidates.withColumn(name, place).where(F.col(name) <= limit)
 
-    spark = rows.sparkSession
-    if limit > int(spark.conf.get(_GROUP_LIMIT_SETTING)):
-        salt = F.pmod(F.xxhash64(*order_by), F.lit(spark.sparkContext.defaultParallelism))
+    if limit > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        salt = F.pmod(F.xxhash64(*order_by), F.lit(_shuffle_width(rows)))
         rows = first(rows, *keys, salt)
     return first(rows, *keys)
 
@@ -43,7 +42,11 @@ def repeat_rows(rows: DataFrame, copies: str, per_block: int = COPIES_PER_BLOCK)
     blocks = rows.withColumn(copies, F.explode(F.sequence(copies, F.lit(1), F.lit(-per_block))))
     in_block = F.least(copies, F.lit(per_block)).cast("int")
     return (
-        blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        blocks.repartition(_shuffle_width(rows))
         .withColumn(copies, F.explode(F.array_repeat(F.lit(True), in_block)))
         .drop(copies)
     )
+
+
+def _shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

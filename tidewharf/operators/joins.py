@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewharf.sources.scratch import checkpoint, counting
+
 BROADCAST_ROW_LIMIT = 500_000
 
 
@@ -39,6 +41,26 @@ def broadcast_if_small(
     return F.broadcast(rows) if row_count <= limit else rows
 
 
+def not_seen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The rows whose unique `key` is not in `seen`, for rows that are much wider than their key.
+
+    The keys are compared on their own first. If few are new, as on most runs of an incremental
+    load, the wide rows are picked out as they are scanned and are never shuffled.
+    """
+    seen = seen.select(key)
+    if seen.isEmpty():
+        return rows
+    new_keys = rows.select(key).join(seen, key, "left_anti")
+    return rows.join(broadcast_if_small(*counting(checkpoint, new_keys)), key, "left_semi")
+
+
+def narrowed_to(rows: DataFrame, column: str, keys: DataFrame, key_count: int) -> DataFrame:
+    """To shrink a shuffle: only the rows with one of the `keys` if those are few, else all."""
+    if key_count > BROADCAST_ROW_LIMIT:
+        return rows
+    return rows.join(F.broadcast(keys.toDF(column)), column, "left_semi")
+
+
 def decode(
     rows: DataFrame, codes: DataFrame, code_set: str, code: str, **columns: Column | str
 ) -> DataFrame:

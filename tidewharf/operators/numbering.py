@@ -1,4 +1,4 @@
-"""Global order without a global task: row numbers, batches, tiles and running aggregates.
+"""Global order without a global task: row numbers, batches, tiles and running maxima.
 
 A window without a partition key moves the whole table into one task. Here the rows are cut into
 ordered slices instead. Each slice is worked on by itself and is told one value about the slices
@@ -7,7 +7,7 @@ before it, so only one row per slice is ever collected or broadcast.
 
 import operator
 from collections.abc import Callable, Sequence
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +17,12 @@ from tidewharf.sources.scratch import checkpoint
 
 SLICE = "_slice"
 _PLACE = "_place"
+_CARRIED = "_carried"
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _PLACE_MASK = 2**33 - 1
 
 
-class Numbered(NamedTuple):
+class Counted(NamedTuple):
     rows: DataFrame
     row_count: int
 
@@ -36,32 +37,21 @@ def ordered_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return _sorted_slices(rows, order_by).drop(_PLACE)
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> Numbered:
+def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> Counted:
     """Number the rows from 1 without gaps, in ascending order with nulls first."""
-    sliced = _sorted_slices(rows, order_by)
-    sizes = sliced.groupBy(SLICE).agg(F.count("*").alias("total"))
-    offsets, row_count = _carried_into_slices(sizes, operator.add)
-    number = F.coalesce("_carried", F.lit(0)) + F.col(_PLACE) + 1
-    numbered = sliced.join(offsets, SLICE).select(*rows.columns, number.alias(name))
-    return Numbered(numbered, row_count or 0)
-
-
-def over_earlier_rows(
-    rows: DataFrame, order_by: Sequence[str], how: Literal["sum", "max"], value: str, name: str
-) -> DataFrame:
-    """Add the sum or maximum of `value` over all earlier rows; null if there is none."""
-    aggregate, combine = {"sum": (F.sum, operator.add), "max": (F.max, max)}[how]
-    sliced = ordered_slices(rows, order_by)
-    totals = sliced.groupBy(SLICE).agg(aggregate(value).alias("total"))
-    offsets, _ = _carried_into_slices(totals, combine)
-
-    earlier = Window.partitionBy(SLICE).orderBy(*order_by)
-    within = aggregate(value).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    carried = F.col("_carried")
-    both = within + carried if how == "sum" else F.greatest(within, carried)
-    return sliced.join(offsets, SLICE).select(
-        *rows.columns, F.coalesce(both, within, carried).alias(name)
+    sliced, row_count = _with_carried(_sorted_slices(rows, order_by), F.count("*"), operator.add)
+    number = F.coalesce(_CARRIED, F.lit(0)) + F.col(_PLACE) + 1
+    return Counted(sliced.select(*rows.columns, number.alias(name)), row_count)
+
+
+def max_of_earlier_rows(rows: DataFrame, order_by: Sequence[str], value: str, name: str) -> Counted:
+    """Add the greatest `value` of all earlier rows; null if there is none."""
+    sliced, row_count = _with_carried(ordered_slices(rows, order_by), F.max(value), max)
+    earlier = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    greatest = F.greatest(F.max(value).over(earlier), _CARRIED)
+    return Counted(sliced.select(*rows.columns, greatest.alias(name)), row_count)
 
 
 def batch_of(row_number: Column, size: int) -> Column:
@@ -102,14 +92,17 @@ def _sorted_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     )
 
 
-def _carried_into_slices(totals: DataFrame, combine: Callable) -> tuple[DataFrame, object]:
-    """From one total per slice: what the earlier slices add up to, and what all of them do."""
-    table = totals.toArrow().sort_by(SLICE)
+def _with_carried(sliced: DataFrame, total: Column, combine: Callable) -> Counted:
+    """Add what the `total` of all earlier slices combines to."""
+    per_slice = sliced.groupBy(SLICE).agg(total.alias(_CARRIED), F.count("*").alias("size"))
+    summary = per_slice.toArrow().sort_by(SLICE)
     carried, so_far = [], None
-    for total in table["total"].to_pylist():
+    for own in summary[_CARRIED].to_pylist():
         carried.append(so_far)
-        if total is not None:
-            so_far = total if so_far is None else combine(so_far, total)
-    offsets = pa.table({SLICE: table[SLICE], "_carried": pa.array(carried, table["total"].type)})
-    schema = f"{SLICE} int, _carried {totals.schema['total'].dataType.simpleString()}"
-    return F.broadcast(totals.sparkSession.createDataFrame(offsets, schema)), so_far
+        if own is not None:
+            so_far = own if so_far is None else combine(so_far, own)
+    offsets = sliced.sparkSession.createDataFrame(
+        pa.table({SLICE: summary[SLICE], _CARRIED: pa.array(carried, summary[_CARRIED].type)}),
+        per_slice.drop("size").schema.toNullable(),
+    )
+    return Counted(sliced.join(F.broadcast(offsets), SLICE), sum(summary["size"].to_pylist()))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.times import EPOCH, seconds_between, timestamp
-from tidewharf.operators.joins import lookup
-from tidewharf.operators.numbering import over_earlier_rows
+from tidewharf.operators.joins import broadcast_if_small, lookup
+from tidewharf.operators.numbering import max_of_earlier_rows
 
 
 def with_session_start(rows: DataFrame, time: str, gap: timedelta, name: str) -> DataFrame:
@@ -24,7 +24,7 @@ def with_session_start(rows: DataFrame, time: str, gap: timedelta, name: str) ->
     openings = spans.join(before, "_bucket", "left").select(
         "_bucket", F.when(opens, F.col("first")).alias("opened")
     )
-    starts = over_earlier_rows(openings, ["_bucket"], "max", "opened", "opened_before").select(
-        "_bucket", F.coalesce("opened", "opened_before").alias(name)
-    )
+    buckets, bucket_count = max_of_earlier_rows(openings, ["_bucket"], "opened", "opened_before")
+    starts = buckets.select("_bucket", F.coalesce("opened", "opened_before").alias(name))
+    starts = broadcast_if_small(starts, bucket_count)
     return lookup(rows, starts, "_bucket", "inner").drop("_bucket")

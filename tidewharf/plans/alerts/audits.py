@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tidewharf.functions.aggregates import money, money_total
 from tidewharf.functions.times import day_of
-from tidewharf.operators.joins import decode, lookup
-from tidewharf.operators.numbering import over_earlier_rows
+from tidewharf.operators.joins import broadcast_if_small, decode, lookup
+from tidewharf.operators.numbering import max_of_earlier_rows
 from tidewharf.plans.alerts.stores import DOWNSTREAM, MONITORING, NATURAL_KEY
+from tidewharf.plans.cards.metrics import settled_per_provider
 from tidewharf.plans.providers.identity import case_ids
 
 
@@ -44,11 +45,9 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     """
     rows = snapshots.dropna(subset=["snap_cre_dt", NATURAL_KEY])
     dates = rows.select("snap_cre_dt").distinct()
-    comparisons = (
-        over_earlier_rows(dates, ["snap_cre_dt"], "max", "snap_cre_dt", "previous_dt")
-        .where(F.col("previous_dt").isNotNull())
-        .withColumn("day", F.explode(F.array("snap_cre_dt", "previous_dt")))
-    )
+    dates, date_count = max_of_earlier_rows(dates, ["snap_cre_dt"], "snap_cre_dt", "previous_dt")
+    both_days = F.explode(F.array("snap_cre_dt", "previous_dt"))
+    comparisons = broadcast_if_small(dates.dropna().withColumn("day", both_days), 2 * date_count)
     states = rows.selectExpr(
         "snap_cre_dt AS day", NATURAL_KEY, "exclusion_flag <=> 'Y' AS excluded"
     )
@@ -130,3 +129,20 @@ def claims_since_first_alert(alerted: DataFrame, claims: DataFrame, codes: DataF
         .fillna(0, ["claim_count"])
         .withColumn("billed_amount", money("billed_amount"))
     )
+
+
+def ring_totals(rings: DataFrame, alerted: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per ring of several providers: how many are alerted, and the card money paid to the rest."""
+    is_alerted = F.col("alert_count").isNotNull()
+    return (
+        rings.where(F.col("ring_size") > 1)
+        .join(alerted, "provider_id", "left")
+        .join(settled_per_provider(activity), "provider_id", "left")
+        .groupBy("ring_id", "ring_size")
+        .agg(
+            F.count_if(is_alerted).alias("alerted_providers"),
+            F.min("first_alert_date").alias("first_alert_date"),
+            money_total("settled").alias("settlement_amount"),
+            money_total(F.when(~is_alerted, F.col("settled"))).alias("unalerted_amount"),
+        )
+    )

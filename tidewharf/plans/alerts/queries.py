@@ -10,6 +10,7 @@ from tidewharf.plans.alerts.build import CARD_RULE, Rule, card_alerts
 from tidewharf.plans.alerts.stores import DOWNSTREAM, MONITORING, SNAPSHOT, STORES, alert_table
 from tidewharf.plans.chain import run_chain
 from tidewharf.plans.drills import PlannedStop, expecting
+from tidewharf.plans.providers.networks import rings
 from tidewharf.run import Run
 from tidewharf.sources.inputs import Inputs
 from tidewharf.sources.scratch import materialize
@@ -88,6 +89,13 @@ def alerted_provider_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.claims_since_first_alert(alerted, inputs["claims"], inputs["ref_codes"])
 
 
+def ring_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider ring, the alerted members and the card money that flows to the others."""
+    inputs = Inputs(spark, data_dir)
+    alerted = audits.alerted_providers(_store(inputs, MONITORING), inputs["providers"])
+    return audits.ring_totals(rings(inputs["providers"]), alerted, inputs["card_activity"])
+
+
 def _store(inputs: Inputs, store: str) -> DataFrame:
     return inputs["stored_alerts"].where(F.col("store") == store)
 

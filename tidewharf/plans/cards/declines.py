@@ -14,9 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.operators.joins import lookup
+from tidewharf.operators.joins import broadcast_if_small, lookup
 from tidewharf.plans.cards.metrics import acceptor_name, is_declined
-from tidewharf.sources.scratch import checkpoint
+from tidewharf.sources.scratch import checkpoint, counting
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,8 @@ def fit_decline_model(training: DataFrame) -> DeclineModel:
     expected = F.sum(F.col("decline_probability").cast("decimal(8,7)")).cast("double")
     for factor, prior_rows in PRIOR_ROWS.items():
         effect = log_odds(F.count_if("declined"), prior_rows) - log_odds(expected, prior_rows)
-        effects = checkpoint(model.score(training).groupBy(factor).agg(effect.alias("effect")))
+        effects = model.score(training).groupBy(factor).agg(effect.alias("effect"))
+        effects = broadcast_if_small(*counting(checkpoint, effects))
         model = replace(model, effects=(*model.effects, (factor, effects)))
     return model
 

@@ -23,6 +23,11 @@ def acceptor_name() -> Column:
     return F.coalesce("merchant_name", "acceptor")
 
 
+def settled_per_provider(activity: DataFrame) -> DataFrame:
+    settled = activity.where(is_settled())
+    return settled.groupBy("provider_id").agg(F.sum("pymt_amt").alias("settled"))
+
+
 def provider_metrics(activity: DataFrame) -> DataFrame:
     """All metrics of each provider, from one pass over its activity.
 

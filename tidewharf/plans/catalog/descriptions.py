@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewharf.functions.json_text import compact_json, parse_object
 from tidewharf.operators.dispatch import Delivery, Request, Response, Sender, dispatch
-from tidewharf.operators.joins import lookup
+from tidewharf.operators.joins import lookup, not_seen
 from tidewharf.plans.catalog.inventory import (
     SCHEMA_NAMES,
     TABLE_NAMES,
@@ -160,7 +160,7 @@ def describe_from_names(request: Request) -> Response:
 def _append_results(run: Run, results: DataFrame) -> DataFrame:
     catalog = description_catalog(run)
     seen = catalog.read().where(F.col("entry_nbr") == 0).select("file_path")
-    unseen = results.join(seen, "file_path", "left_anti")
+    unseen = not_seen(results, seen, "file_path")
     rows = description_rows(unseen, run.inputs["catalog_objects"])
     stamped = run.stamp(rows.withColumn("run_id", F.lit(run.label("descriptions"))))
     return loaded(catalog.append(stamped)).drop("content")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewharf.operators.dispatch import UNLIMITED
 from tidewharf.plans.catalog import comments, descriptions, inventory
 from tidewharf.run import Run
 from tidewharf.sources.inputs import Inputs
@@ -37,7 +38,9 @@ def catalog_description_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_description_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A description of every live, inventoried table and its columns, from a stand-in model."""
     run = Run.scratch(spark, data_dir)
-    generated = descriptions.generate_descriptions(run, descriptions.describe_from_names)
+    generated = descriptions.generate_descriptions(
+        run, descriptions.describe_from_names, max_parallel=UNLIMITED
+    )
     return generated.drop(*_RUN_COLUMNS)
 
 

@@ -17,7 +17,7 @@ from tidewharf.plans.crm.records import (
     mirror_rows,
     newest_mirror_rows,
 )
-from tidewharf.plans.entities import ACCOUNT, CONTACT
+from tidewharf.plans.entities import ACCOUNT, CONTACT, ENTITIES, Entity
 from tidewharf.plans.feed.requests import SEND_ORDER
 
 
@@ -40,16 +40,16 @@ def relevance_mismatches(companies: DataFrame, mirror: DataFrame) -> DataFrame:
     return repeat_rows(pairs.where(F.col("needed_change").isNotNull()), "copies")
 
 
-def field_differences(contacts: DataFrame, mirror: DataFrame) -> DataFrame:
-    """The distinct fields in which contacts differ from their newest version, and in what way."""
-    newest = newest_mirror_rows(mirror, CONTACT, CONTACT.fields).select(
-        F.col("id").alias("contactid"), F.struct(*CONTACT.fields).alias("crm")
+def field_differences(matrix: DataFrame, mirror: DataFrame, entity: Entity) -> DataFrame:
+    """The distinct fields in which records differ from their newest version, and in what way."""
+    newest = newest_mirror_rows(mirror, entity, entity.fields).select(
+        F.col("id").alias(entity.key), F.struct(*entity.fields).alias("crm")
     )
-    pairs = lookup(in_text_form(contacts, CONTACT), newest, "contactid", "inner").select(
-        "contactid",
-        F.lit(list(CONTACT.fields)).alias("field_name"),
-        comparable(CONTACT.fields).alias("matrix_value"),
-        comparable(f"crm.{name}" for name in CONTACT.fields).alias("mirror_value"),
+    pairs = lookup(in_text_form(matrix, entity), newest, entity.key, "inner").select(
+        entity.key,
+        F.lit(list(entity.fields)).alias("field_name"),
+        comparable(entity.fields).alias("matrix_value"),
+        comparable(f"crm.{name}" for name in entity.fields).alias("mirror_value"),
     )
     wanted, held = F.col("matrix_value"), F.col("mirror_value")
     change_kind = (
@@ -60,7 +60,7 @@ def field_differences(contacts: DataFrame, mirror: DataFrame) -> DataFrame:
     )
     return (
         pairs.where(wanted != held)
-        .select("contactid", F.inline(F.arrays_zip("field_name", "matrix_value", "mirror_value")))
+        .select(entity.key, F.inline(F.arrays_zip("field_name", "matrix_value", "mirror_value")))
         .where(wanted != held)
         .distinct()
         .withColumn("change_kind", change_kind)
@@ -80,13 +80,12 @@ def link_problems(companies: DataFrame, contacts: DataFrame, mirror: DataFrame)
         F.col("contactid").alias("id"),
         F.col("is_known").isNull().cast("int").alias("orphan_rows"),
     )
+    mirrored = mirror.where(F.col("object_type").isin(*ENTITIES)).select("object_type", "id")
     counts = ("matrix_rows", "mirror_rows", "orphan_rows")
     return (
         account_rows.unionByName(contact_rows, allowMissingColumns=True)
         .withColumn("matrix_rows", F.lit(1))
-        .unionByName(
-            mirror.selectExpr("object_type", "id", "1 AS mirror_rows"), allowMissingColumns=True
-        )
+        .unionByName(mirrored.withColumn("mirror_rows", F.lit(1)), allowMissingColumns=True)
         .groupBy("object_type", "id")
         .agg(*(count_total(name).alias(name) for name in counts))
         .where("matrix_rows != 1 OR mirror_rows != 1 OR orphan_rows > 0")

@@ -87,3 +87,10 @@ def merge_survivors(mirror: DataFrame) -> DataFrame:
         "survivor_id",
         F.when(resolved, F.col("hops").cast("int")).alias("hops"),
     )
+
+
+def update_redirects(queue: DataFrame, mirror: DataFrame) -> DataFrame:
+    """Each update of a merged contact, with the record that has taken its place, if any."""
+    merged = merge_survivors(mirror).withColumnRenamed("id", "contactid")
+    redirects = lookup(queue, merged, "contactid", "inner")
+    return redirects.select("update_id", "contactid", "outcome", "survivor_id")

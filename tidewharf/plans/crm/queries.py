@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewharf.operators.dispatch import UNLIMITED
 from tidewharf.plans.crm import audits, job_functions, mirror, queueing, staging, sync
 from tidewharf.plans.crm.changes import CONTACT_ORDER
 from tidewharf.plans.drills import expecting
@@ -67,7 +68,7 @@ def contact_stage_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage table after its batches of 5,000 have been queued and handed to the feed."""
     run = Run.scratch(spark, data_dir, SYNC_USER)
     staging.stage_contact_changes(run)
-    staging.send_staged_contacts(run, receivers.check_contact)
+    staging.send_staged_contacts(run, receivers.check_contact, max_parallel=UNLIMITED)
     return staging.ContactStage(run).read()
 
 
@@ -102,7 +103,7 @@ def email_stage_restart(spark: SparkSession, data_dir: str, batch_size: int = 25
 def contact_sync_run(spark: SparkSession, data_dir: str, app: str = SYNC_APP) -> DataFrame:
     """The audit log of a whole contact sync that starts from an empty queue."""
     run = Run.scratch(spark, data_dir, SYNC_USER)
-    sync.sync_contacts(run, app, receivers.check_contact)
+    sync.sync_contacts(run, app, receivers.check_contact, max_parallel=UNLIMITED)
     return _audit_with_status(run, CONTACT).select(
         "load_nbr", "update_id", "contactid", "request_json", "response_status", "load_status"
     )
@@ -113,7 +114,7 @@ def account_sync_strict(spark: SparkSession, data_dir: str, app: str = SYNC_APP)
     run = Run.scratch(spark, data_dir, SYNC_USER)
     for _ in range(2):
         try:
-            sync.sync_accounts(run, app, receivers.check_account)
+            sync.sync_accounts(run, app, receivers.check_account, max_parallel=UNLIMITED)
         except (LoadFailed, LoadInProgress) as error:
             log.warning("the account sync failed: %s", error)
     failed = (~is_acknowledgement()).alias("failed")
@@ -125,7 +126,14 @@ def account_sync_strict(spark: SparkSession, data_dir: str, app: str = SYNC_APP)
 def contact_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field by field, why contacts differ from the CRM."""
     inputs = Inputs(spark, data_dir)
-    return audits.field_differences(inputs["contact_matrix"], inputs["crm_mirror"])
+    return audits.field_differences(inputs["contact_matrix"], inputs["crm_mirror"], CONTACT)
+
+
+def account_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field by field, why accounts differ from the CRM."""
+    inputs = Inputs(spark, data_dir)
+    accounts = inputs["company_matrix"].withColumnRenamed("company_id", ACCOUNT.key)
+    return audits.field_differences(accounts, inputs["crm_mirror"], ACCOUNT)
 
 
 def crm_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +159,12 @@ def contact_merge_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror.merge_survivors(Inputs(spark, data_dir)["crm_mirror"])
 
 
+def contact_update_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queued updates that are addressed to a merged contact, and where they should go."""
+    inputs = Inputs(spark, data_dir)
+    return mirror.update_redirects(inputs["update_queue"], inputs["crm_mirror"])
+
+
 def contact_job_function_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted job function for every contact with a title."""
     return job_functions.predict_job_functions(Inputs(spark, data_dir)["contact_matrix"]).rows

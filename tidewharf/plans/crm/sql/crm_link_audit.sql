@@ -6,7 +6,8 @@ WITH matrix AS (
         count(*) FILTER (NOT EXISTS (FROM company_matrix WHERE company_id = accountid))
     FROM contact_matrix WHERE contactid IS NOT NULL GROUP BY contactid
 ), mirror AS (
-    SELECT object_type, id, count(*) AS n FROM crm_mirror GROUP BY ALL
+    SELECT object_type, id, count(*) AS n
+    FROM crm_mirror WHERE object_type IN ('ACCOUNT', 'CONTACT') GROUP BY ALL
 )
 SELECT object_type, id, coalesce(matrix.n, 0) AS matrix_rows, coalesce(mirror.n, 0) AS mirror_rows,
     coalesce(orphans, 0) AS orphan_rows

@@ -13,6 +13,11 @@ class Entity:
     ids: tuple[str, ...]
     fields: tuple[str, ...]
 
+    @property
+    def key(self) -> str:
+        """The record's own id; any id before it names its parent."""
+        return self.ids[-1]
+
     @property
     def columns(self) -> tuple[str, ...]:
         return self.ids + self.fields

@@ -89,15 +89,14 @@ class Ledger:
         if previous and previous.load_status == OPEN:
             raise LoadInProgress(f"load {previous.load_nbr} is open since {previous.load_start}")
         mark = _mark_after(previous)
-        newest, seen_through, row_count = queue.agg(
-            F.max("row_cre_dt"),
-            F.max("committed_at"),
-            F.count_if(F.col("row_cre_dt") > timestamp(mark)),
+        pending = queue.where(F.col("row_cre_dt") > timestamp(mark))
+        newest, seen_through, row_count = pending.selectExpr(
+            "max(row_cre_dt)", "max(committed_at)", "count(*)"
         ).first()
         load = Load(
             load_nbr=previous.load_nbr + 1 if previous else 1,
             delta_start=mark,
-            delta_end=newest or self._run.at,
+            delta_end=newest or queue.agg(F.max("row_cre_dt")).first()[0] or self._run.at,
             seen_through=seen_through,
             row_count=row_count,
             load_start=self._run.at,

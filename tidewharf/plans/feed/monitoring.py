@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.times import day_of, seconds_between, timestamp
-from tidewharf.operators.joins import lookup
-from tidewharf.operators.numbering import over_earlier_rows
+from tidewharf.operators.joins import broadcast_if_small, lookup
+from tidewharf.operators.numbering import max_of_earlier_rows
 from tidewharf.operators.sessions import with_session_start
 from tidewharf.plans.feed.ledger import FIRST_MARK
 from tidewharf.plans.feed.responses import OK, UNAUTHORIZED, has_status, is_acknowledgement
@@ -57,11 +57,10 @@ def rows_missed_by_nightly_feed(queue: DataFrame) -> DataFrame:
         F.date_add(day_of("committed_at"), 1).alias("first_run"),
     )
     nights = rows.groupBy("first_run").agg(F.max("row_cre_dt").alias("newest"))
-    marks = over_earlier_rows(nights, ["first_run"], "max", "newest", "mark").select(
-        "first_run", F.coalesce("mark", timestamp(FIRST_MARK)).alias("mark_before")
-    )
+    marks, night_count = max_of_earlier_rows(nights, ["first_run"], "newest", "mark")
+    marks = marks.withColumn("mark_before", F.coalesce("mark", timestamp(FIRST_MARK)))
     return (
-        lookup(rows, marks, "first_run", "inner")
+        lookup(rows, broadcast_if_small(marks, night_count), "first_run", "inner")
         .where(F.col("row_cre_dt") <= F.col("mark_before"))
         .select(*rows.columns, "mark_before")
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewharf.operators.dispatch import Delivery
+from tidewharf.operators.dispatch import UNLIMITED, Delivery
 from tidewharf.plans.drills import expecting
 from tidewharf.plans.entities import CONTACT
 from tidewharf.plans.feed import bulk, feeds, monitoring, receivers, responses, retries, sending
@@ -64,15 +64,16 @@ def contact_feed_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_feed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of a load in chunks of 200 and of a second load that finds nothing."""
     run = _run_with_queue(spark, data_dir)
-    sending.send_contact_chunks(run, receivers.accept_everything)
-    sending.send_contact_chunks(run, receivers.accept_everything)
+    for _ in range(2):
+        sending.send_contact_chunks(run, receivers.accept_everything, max_parallel=UNLIMITED)
     columns = ("record_count", "request_json", "response_status", "response_json")
     return _audit_rows(run, "load_nbr", "chunk_nbr", *columns)
 
 
 def contact_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested requests, one per page of 50 and account, in which the queue is sent."""
-    sent = sending.send_contact_pages(_run_with_queue(spark, data_dir), receivers.accept_everything)
+    run = _run_with_queue(spark, data_dir)
+    sent = sending.send_contact_pages(run, receivers.accept_everything, max_parallel=UNLIMITED)
     return sent.logged.selectExpr(
         "page_nbr", "first_update_id", "accountid", "record_count AS contact_count", "request_json"
     )
@@ -87,8 +88,8 @@ def contact_feed_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bulk loader's files, read back after two exports of which the second finds nothing."""
     run = _run_with_queue(spark, data_dir)
-    bulk.export_contact_updates(run)
-    bulk.export_contact_updates(run)
+    for _ in range(2):
+        bulk.export_contact_updates(run)
     return bulk.exported_contacts(run)
 
 
@@ -102,8 +103,9 @@ def bulk_result_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_ledger_restart(spark: SparkSession, data_dir: str, stopped_load: int = 3) -> DataFrame:
     """The ledger after four monthly loads, one of which stops before closing and is resumed."""
     run = _run_with_queue(spark, data_dir)
+    delivery = Delivery(receivers.check_contact, max_parallel=UNLIMITED)
     for load_nbr, at in enumerate(MONTHLY_RUNS, 1):
-        feed = feeds.RecordFeed(run.at_time(at), CONTACT, Delivery(receivers.check_contact))
+        feed = feeds.RecordFeed(run.at_time(at), CONTACT, delivery)
         if load_nbr == stopped_load:
             queue = committed_before(queue_table(run, CONTACT).read(), at)
             load = feed.ledger.open(queue)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.json_text import compact_json, upper_case_members
-from tidewharf.operators.numbering import Numbered, batch_of, number_rows, place_in_batch
+from tidewharf.operators.numbering import Counted, batch_of, number_rows, place_in_batch
 from tidewharf.plans.entities import CONTACT, Entity
 
 SEND_ORDER = ("row_cre_dt", "update_id")
@@ -70,10 +70,10 @@ def _group_columns() -> list[Column]:
     ]
 
 
-def _in_send_order(rows: DataFrame) -> Numbered:
+def _in_send_order(rows: DataFrame) -> Counted:
     """Add each row's `position`. Only the sort keys are numbered, and so written to storage."""
     keys, row_count = number_rows(rows.select(*SEND_ORDER), SEND_ORDER, "position")
-    return Numbered(rows.join(keys.select("update_id", "position"), "update_id", "left"), row_count)
+    return Counted(rows.join(keys.select("update_id", "position"), "update_id", "left"), row_count)
 
 
 def _as_array(entry: Column) -> Column:

@@ -7,26 +7,24 @@ from tidewharf.functions.aggregates import money_total
 from tidewharf.functions.text import TAX_ID_DIGITS, clean_tax_id
 from tidewharf.operators.graphs import breadth_first, connected_components
 from tidewharf.operators.joins import lookup
-from tidewharf.plans.cards.metrics import is_settled
+from tidewharf.plans.cards.metrics import settled_per_provider
 from tidewharf.plans.providers.identity import own_bank_ids
 
 
 def shared_banks(providers: DataFrame, activity: DataFrame) -> DataFrame:
     """The bank accounts that several providers hold, with the card money settled to them."""
-    paid = F.sum("pymt_amt").alias("paid")
-    settled = activity.where(is_settled()).groupBy("provider_id").agg(paid)
     holders = providers.select(
         "provider_id", clean_tax_id("tax_id").alias("tin"), own_bank_ids().alias("bank_ids")
     )
     return (
-        holders.join(settled, "provider_id", "left")
+        holders.join(settled_per_provider(activity), "provider_id", "left")
         .withColumn("bank_id", F.explode("bank_ids"))
         .groupBy("bank_id")
         .agg(
             F.count("*").alias("provider_count"),
             F.count_distinct("tin").alias("tax_id_count"),
             F.min("provider_id").alias("first_provider_id"),
-            money_total("paid").alias("settlement_amount"),
+            money_total("settled").alias("settlement_amount"),
         )
         .where(F.col("provider_count") > 1)
     )

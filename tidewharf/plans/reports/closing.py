@@ -55,7 +55,7 @@ def daily_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 def publish_report(
     run: Run, name: str, summary: DataFrame, mail_group: str = MAIL_GROUP, limit: int = REPORT_ROWS
 ) -> Report:
-    """Store the whole summary and write its newest `limit` rows as a file. Nothing is sent."""
+    """Store the summary and the recipients, and write the newest rows as a file; send nothing."""
     table = run.table(f"{name}_summary")
     stored, row_count = counting(table.replace, summary)
     log.info("the %s summary has %d rows", name, row_count)
@@ -65,7 +65,7 @@ def publish_report(
     )
     folder = export_csv(grid, run.warehouse / "exports" / name, f"report-{table.version:06d}")
     recipients = mail_recipients(run.inputs["ref_codes"]).where(F.col("group_name") == mail_group)
-    return Report(folder, recipients, row_count)
+    return Report(folder, run.table(f"{name}_recipients").replace(recipients), row_count)
 
 
 def publish_final_report(run: Run, mail_group: str = MAIL_GROUP) -> Report:

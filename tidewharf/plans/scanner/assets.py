@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.json_text import member_flag, member_json, whole_number
+from tidewharf.operators.joins import not_seen
 from tidewharf.plans.scanner.feeds import RECENCY, elements, routed_files
 from tidewharf.run import Run
 from tidewharf.sources.table import Table
@@ -120,7 +121,7 @@ def merge_assets(run: Run, files: DataFrame) -> DataFrame:
     table = _merge_table(run)
     stored = table.read()
     merged_paths = stored.where(F.col("kind") == "file").select("kind", "file_path")
-    unseen = routed_files(files, ["asset"]).join(merged_paths, "file_path", "left_anti")
+    unseen = not_seen(routed_files(files, ["asset"]), merged_paths, "file_path")
     sightings = elements(unseen, ["asset"], ["asset_id", *CURRENT_MEMBERS]).selectExpr(
         "'asset' AS kind",
         "asset_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewharf.functions.json_text import array_entries, is_object
 from tidewharf.functions.text import null_if_empty
 from tidewharf.operators.groups import latest_per_key
-from tidewharf.sources.landing import LOADED, file_name, files_under
+from tidewharf.sources.landing import LOADED, file_name, files_under, loaded
 
 UNROUTED, MALFORMED, NO_ROOT = "unrouted", "malformed", "no_root"
 
@@ -120,11 +120,17 @@ def flatten_files(
     )
 
 
-def elements(files: DataFrame, feeds: Sequence[str], members: Iterable[str]) -> DataFrame:
-    """The feeds' elements with `members` as text; files that have none are passed over."""
+def elements(scans: DataFrame, feeds: Sequence[str], members: Iterable[str]) -> DataFrame:
+    """The feeds' elements with `members` as text; files that have none are passed over.
+
+    `scans` is either landed files or the keyed table, whose files need not be parsed again.
+    """
+    if "payload" in scans.columns:
+        rows = loaded(scans).where(F.col("feed").isin(*feeds))
+        return with_members(rows.select(*_FILE_COLUMNS, "element_index", "payload"), members)
     entries = array_entries("content", "root", (FEEDS[name].root for name in feeds))
     exploded = F.posexplode(F.when(is_object("content"), entries)).alias("element_index", "payload")
-    return with_members(routed_files(files, feeds).select(*_FILE_COLUMNS, exploded), members)
+    return with_members(routed_files(scans, feeds).select(*_FILE_COLUMNS, exploded), members)
 
 
 def with_members(rows: DataFrame, members: Iterable[str], source: str = "payload") -> DataFrame:
@@ -134,10 +140,10 @@ def with_members(rows: DataFrame, members: Iterable[str], source: str = "payload
     return rows.selectExpr("*", f"json_tuple({source}, {literals}) AS ({', '.join(names)})")
 
 
-def current_elements(files: DataFrame, feed_name: str, members: Sequence[str]) -> DataFrame:
+def current_elements(scans: DataFrame, feed_name: str, members: Sequence[str]) -> DataFrame:
     """The feed's current element per non-null key: the key, `members` and the recency columns."""
     feed = FEEDS[feed_name]
-    rows = elements(files, [feed.name], [*feed.key_members, *members]).select(
+    rows = elements(scans, [feed.name], [*feed.key_members, *members]).select(
         F.coalesce(*feed.key_members).alias(feed.key), *members, *RECENCY
     )
     return latest_per_key(rows.where(F.col(feed.key).isNotNull()), [feed.key], RECENCY)

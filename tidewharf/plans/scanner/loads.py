@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.json_text import array_length
+from tidewharf.operators.joins import not_seen
 from tidewharf.plans.scanner.feeds import (
     FEEDS,
     NO_ROOT,
@@ -61,7 +62,7 @@ def keyed_table(run: Run) -> Table:
 def load_raw_scans(run: Run, files: DataFrame) -> DataFrame:
     """Add the files whose path has not been seen yet, each as one document, and return them."""
     table = raw_table(run)
-    unseen = routed_files(files).join(table.read().select("file_path"), "file_path", "left_anti")
+    unseen = not_seen(routed_files(files), table.read(), "file_path")
     length = array_length("content", "root", ROOTS)
     element_count = F.when(F.col("outcome") == LOADED, F.coalesce(length, F.lit(0)))
     documents = unseen.withColumn("outcome", file_outcome())

@@ -1,4 +1,7 @@
-"""The vulnerability mart: current findings by asset, team, group and policy."""
+"""The vulnerability mart: current findings by asset, team, group and policy.
+
+`scans` stands for either the landed files or the keyed table that was loaded from them.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from tidewharf.functions.text import folded
 from tidewharf.operators.joins import lookup
 from tidewharf.operators.quantiles import discrete_quantiles
 from tidewharf.plans.scanner.feeds import RECENCY, current_elements, elements
+from tidewharf.plans.scanner.loads import keyed_table
 from tidewharf.run import Run
 
 SEVERITIES = ("critical", "high", "medium", "low", "informational")
@@ -17,10 +21,10 @@ UNKNOWN = "unknown"
 _ASSIGNMENT = ["host_id", "finding_number", "scan_type"]
 
 
-def current_findings(files: DataFrame, *members: str) -> DataFrame:
+def current_findings(scans: DataFrame, *members: str) -> DataFrame:
     """Each finding's key, `members`, normalised `severity` and whether it `is_active`."""
     severity = folded("severity")
-    return current_elements(files, "findings", [*members, "severity", "status"]).select(
+    return current_elements(scans, "findings", [*members, "severity", "status"]).select(
         "finding_key",
         *members,
         F.when(severity.isin(*SEVERITIES), severity).otherwise(UNKNOWN).alias("severity"),
@@ -28,13 +32,13 @@ def current_findings(files: DataFrame, *members: str) -> DataFrame:
     )
 
 
-def exposure(files: DataFrame) -> DataFrame:
+def exposure(scans: DataFrame) -> DataFrame:
     """One row per current finding, with its asset, justification and open tickets."""
-    findings = current_findings(files, "host_id", "finding_number")
-    justified = current_elements(files, "justifications", ["finding_key"]).selectExpr(
+    findings = current_findings(scans, "host_id", "finding_number")
+    justified = current_elements(scans, "justifications", ["finding_key"]).selectExpr(
         "finding_key", "true AS is_justified", "0 AS open_issues"
     )
-    issues = current_elements(files, "externalIssues", ["finding_key", "issue_status"]).selectExpr(
+    issues = current_elements(scans, "externalIssues", ["finding_key", "issue_status"]).selectExpr(
         "finding_key", "false AS is_justified", "if(issue_status = 'Done', 0, 1) AS open_issues"
     )
     follow_up = (
@@ -42,7 +46,7 @@ def exposure(files: DataFrame) -> DataFrame:
         .groupBy("finding_key")
         .agg(F.max("is_justified").alias("is_justified"), F.sum("open_issues").alias("open_issues"))
     )
-    assets = current_elements(files, "asset", ["asset_name", "asset_criticality"]).selectExpr(
+    assets = current_elements(scans, "asset", ["asset_name", "asset_criticality"]).selectExpr(
         "asset_id AS host_id", "asset_name", "asset_criticality"
     )
     return (
@@ -52,19 +56,24 @@ def exposure(files: DataFrame) -> DataFrame:
     )
 
 
-def build_exposure_mart(run: Run, files: DataFrame) -> DataFrame:
+def store_exposure(run: Run, scans: DataFrame) -> DataFrame:
     """Replace the curated findings table."""
-    return run.table("vulnerability_exposure").replace(exposure(files))
+    return run.table("vulnerability_exposure").replace(exposure(scans))
+
+
+def build_exposure_mart(run: Run) -> DataFrame:
+    """Replace the curated findings table with what the keyed table holds now."""
+    return store_exposure(run, keyed_table(run).read())
 
 
-def team_backlog(files: DataFrame) -> DataFrame:
+def team_backlog(scans: DataFrame) -> DataFrame:
     """Each team's assigned, active and critical findings, and the hosts with active ones.
 
     Findings are counted per assignment first, so teams and findings are never paired one by one.
     """
     active = F.col("is_active")
     counts = (
-        current_findings(files, *_ASSIGNMENT)
+        current_findings(scans, *_ASSIGNMENT)
         .groupBy(*_ASSIGNMENT)
         .agg(
             F.count("*").alias("assigned_findings"),
@@ -73,7 +82,7 @@ def team_backlog(files: DataFrame) -> DataFrame:
         )
     )
     assignments = (
-        current_elements(files, "teams", ["team_id", "team_name", *_ASSIGNMENT])
+        current_elements(scans, "teams", ["team_id", "team_name", *_ASSIGNMENT])
         .where(F.col("team_id").isNotNull())
         .groupBy("team_id", *_ASSIGNMENT)
         .agg(F.max(F.struct(*RECENCY, "team_name")).alias("latest"))
@@ -91,17 +100,17 @@ def team_backlog(files: DataFrame) -> DataFrame:
     )
 
 
-def group_exposure(files: DataFrame) -> DataFrame:
+def group_exposure(scans: DataFrame) -> DataFrame:
     """Hosts and active findings of every level of the asset group tree; a host counts once."""
     paths = "transform(levels, (level, nbr) -> '/' || array_join(slice(levels, 1, nbr + 1), '/'))"
     memberships = (
-        elements(files, ["assetGroups"], ["host_id", "asset_group_name"])
+        elements(scans, ["assetGroups"], ["host_id", "asset_group_name"])
         .where(F.col("host_id").isNotNull())
         .withColumn("levels", F.array_remove(F.split("asset_group_name", "/"), ""))
         .select(F.explode(F.expr(paths)).alias("group_path"), "host_id")
         .distinct()
     )
-    active = current_findings(files, "host_id").where("is_active")
+    active = current_findings(scans, "host_id").where("is_active")
     per_host = active.groupBy("host_id").agg(F.count("*").alias("findings"))
     return (
         lookup(memberships, per_host, "host_id")
@@ -114,11 +123,11 @@ def group_exposure(files: DataFrame) -> DataFrame:
     )
 
 
-def remediation_times(files: DataFrame) -> DataFrame:
+def remediation_times(scans: DataFrame) -> DataFrame:
     """Mean, median and 90th percentile of the days to resolution, by severity and month."""
     resolved = _iso_date("resolved")
     instances = (
-        current_elements(files, "instances-resolved", ["finding_key", "discovered", "resolved"])
+        current_elements(scans, "instances-resolved", ["finding_key", "discovered", "resolved"])
         .select(
             "finding_key",
             F.substring("resolved", 1, len("YYYY-MM")).alias("resolved_month"),
@@ -126,17 +135,17 @@ def remediation_times(files: DataFrame) -> DataFrame:
         )
         .where(F.col("days") >= 0)
     )
-    severities = current_findings(files).select("finding_key", "severity")
+    severities = current_findings(scans).select("finding_key", "severity")
     rated = lookup(instances, severities, "finding_key").fillna(UNKNOWN, ["severity"])
     return discrete_quantiles(
         rated, ["severity", "resolved_month"], "days", {"median_days": 50, "p90_days": 90}
     ).withColumnsRenamed({"row_count": "instances", "mean": "mean_days"})
 
 
-def pass_rates(files: DataFrame) -> DataFrame:
+def pass_rates(scans: DataFrame) -> DataFrame:
     """Passed and failed compliance checks per policy."""
-    checks = current_elements(files, "compliance-instances", ["finding_key", "host_id", "result"])
-    policies = current_elements(files, "compliance-findings", ["policy"]).drop(*RECENCY)
+    checks = current_elements(scans, "compliance-instances", ["finding_key", "host_id", "result"])
+    policies = current_elements(scans, "compliance-findings", ["policy"]).drop(*RECENCY)
     passed, failed = (folded("result") == word for word in ("passed", "failed"))
     return (
         lookup(checks, policies, "finding_key")

@@ -10,7 +10,7 @@ from tidewharf.plans.scanner.feeds import FEEDS, elements, per_feed, routed_file
 _COMPLIANCE_FEEDS = ("compliance-findings", "compliance-instances")
 
 
-def key_problems(files: DataFrame) -> DataFrame:
+def key_problems(scans: DataFrame) -> DataFrame:
     """Per feed: missing keys, distinct keys, and links to findings and hosts that lead nowhere.
 
     Each element states its own key and the keys that it points at. Grouping these statements by
@@ -19,7 +19,7 @@ def key_problems(files: DataFrame) -> DataFrame:
     own_key = per_feed({feed.name: feed.key for feed in FEEDS.values()})
     findings_feed = F.when(F.col("feed").isin(*_COMPLIANCE_FEEDS), "compliance-findings")
     members = [feed.key for feed in FEEDS.values()] + ["finding_key", "host_id"]
-    statements = elements(files, list(FEEDS), members).select(
+    statements = elements(scans, list(FEEDS), members).select(
         "feed",
         F.stack(
             F.lit(3),

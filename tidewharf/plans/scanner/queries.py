@@ -66,7 +66,7 @@ def asset_current_merge(
 
 def vuln_exposure_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table of current findings."""
-    return mart.build_exposure_mart(Run.scratch(spark, data_dir), _files(spark, data_dir))
+    return mart.store_exposure(Run.scratch(spark, data_dir), _files(spark, data_dir))
 
 
 def vuln_team_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

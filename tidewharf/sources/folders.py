@@ -55,17 +55,6 @@ class Folder:
         """Give a finished draft folder its final name, unless the name is taken."""
         self._rename(self, target)
 
-    def remove(self) -> None:
-        """Remove a folder that this run has made."""
-        self._fs.delete(self._location, True)
-
-    def create_temporary(self) -> None:
-        """Create the folder and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._fs.mkdirs(self._location)
-        self._fs.deleteOnExit(self._location)
-
     def _rename(self, source: Folder, target: Folder) -> None:
         if self._fs.exists(target._location) or not self._fs.rename(
             source._location, target._location
@@ -82,3 +71,15 @@ class Folder:
     @cached_property
     def _fs(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(Folder):
+    """A new folder under a name of its own, which is removed when the application ends."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, (parent / f"{prefix}-{uuid4().hex}").path)
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)

@@ -15,7 +15,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 def read_landing_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Read a tree of UTF-8 files into the layout of the landed_files table.
 
-    Paths are relative to `path`, and folder names such as `region=north` add no column.
+    Paths are relative to `path`, and folder names such as `region=north` add no column. As
+    always, Spark passes over empty files and names that start with a dot or an underscore.
     """
     reader = spark.readStream if streaming else spark.read
     files = reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)

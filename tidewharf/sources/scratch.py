@@ -3,12 +3,11 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidewharf.sources.folders import Folder
+from tidewharf.sources.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,11 +29,8 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder in the shared one, removed when the application ends."""
-    folder = shared_folder(spark) / f"tidewharf-{purpose}-{uuid4().hex}"
-    folder.create_temporary()
-    return folder
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(shared_folder(spark), f"tidewharf-{purpose}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

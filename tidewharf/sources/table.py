@@ -13,10 +13,13 @@ from pyspark.sql.types import StructType
 
 from tidewharf.sources.folders import Folder
 from tidewharf.sources.inputs import no_rows
-from tidewharf.sources.journal import Entry, Journal
+from tidewharf.sources.journal import ConcurrentRunError, Entry, Journal
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+LABELS_KEPT_BY_COMPACTION = 1000
+
+_UNWRITTEN: Entry = {"entry_nbr": 0, "schema": None, "folders": [], "labels": {}}
 
 
 class Table:
@@ -26,55 +29,62 @@ class Table:
     leaves out read as null. Without one it has the columns of its latest write.
 
     Every write returns its rows as read back from storage. A write with a `label` that the table
-    has already taken changes nothing and returns the rows of that earlier write.
+    has already taken changes nothing and returns the rows of that earlier write. A write that
+    follows a `read` raises `ConcurrentRunError` if another run has changed the table in between.
     """
 
     def __init__(
         self, folder: Folder, schema: str | None = None, partition_by: tuple[str, ...] = ()
     ):
         self.folder = folder
-        self._schema = StructType.fromDDL(schema) if schema else None
-        self._partition_by = partition_by
+        self._declared = StructType.fromDDL(schema) if schema else None
+        self._partition_by = list(partition_by)
         self._journal = Journal(folder / "versions")
+        self._version_read: int | None = None
 
     @property
     def version(self) -> int:
         """The number of changes so far."""
-        state = self._journal.latest()
-        return state["entry_nbr"] if state else 0
+        return self._state()["entry_nbr"]
 
     def exists(self) -> bool:
         return self.version > 0
 
     def has(self, label: str) -> bool:
-        state = self._journal.latest()
-        return state is not None and label in state["labels"]
+        return label in self._state()["labels"]
 
     def read(self) -> DataFrame:
-        state = self._journal.latest()
-        if state:
-            schema = self._schema or StructType.fromJson(state["schema"])
-            return self._scan(state["folders"], schema)
-        if self._schema is None:
+        state = self._state()
+        if not (self._declared or state["schema"]):
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        return no_rows(self.folder.spark, self._schema)
+        self._version_read = state["entry_nbr"]
+        return self._scan(state["folders"], self._declared or StructType.fromJson(state["schema"]))
 
     def start_from(self, path: str) -> None:
-        """Begin a new table with existing Parquet files, which stay where and as they are."""
+        """Begin a declared table with existing Parquet files, which stay where and as they are."""
         if not self.exists():
-            self._commit(None, self._schema, [Folder(self.folder.spark, path).qualified], {})
+            existing = Folder(self.folder.spark, path).qualified
+            self._commit(_UNWRITTEN, self._declared, [existing], {})
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        return self._write(rows, label, superseded=None)
+        state = self._state_to_change()
+        if label in state["labels"]:
+            return self._scan(state["labels"][label], rows.schema)
+        written = self._write(rows)
+        labels = state["labels"] | _labelled(label, written)
+        self._commit(state, rows.schema, state["folders"] + written, labels)
+        return self._scan(written, rows.schema)
 
     def replace(
-        self,
-        rows: DataFrame,
-        label: str | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, check: Callable[[DataFrame], None] = lambda stored: None
     ) -> DataFrame:
         """Replace all rows. `check` sees them once written, and can raise to keep the old ones."""
-        return self._write(rows, label, lambda old, new: old, check)
+        state = self._state_to_change()
+        written = self._write(rows)
+        stored = self._scan(written, rows.schema)
+        check(stored)
+        self._commit(state, rows.schema, written, {})
+        return stored
 
     def replace_partitions(
         self,
@@ -84,20 +94,32 @@ class Table:
     ) -> DataFrame:
         """Replace the values of the first partition column that `rows` hold; others are not read.
 
-        `also_drop` is given each remaining value as text and can take it out in the same step.
+        `also_drop` is given each remaining value as text and can take it out in the same step. Only
+        the label of the latest such write is remembered.
         """
-
-        def superseded(old: list[str], new: list[str]) -> list[str]:
-            written = {_partition_value(folder) for folder in new}
-            values = {folder: _partition_value(folder) for folder in old}
-            return [name for name, value in values.items() if value in written or also_drop(value)]
-
-        return self._write(rows, label, superseded)
+        state = self._state_to_change()
+        if label in state["labels"]:
+            return self._scan(state["labels"][label], rows.schema)
+        written = self._write(rows)
+        replaced = set(map(_partition_value, written))
+        values = {folder: _partition_value(folder) for folder in state["folders"]}
+        kept = [
+            name for name, value in values.items() if not (value in replaced or also_drop(value))
+        ]
+        self._commit(state, rows.schema, kept + written, _labelled(label, written))
+        return self._scan(written, rows.schema)
+
+    def compact(self) -> None:
+        """Rewrite many small appends as one. Recent labels are still known, but give no rows."""
+        rows, state = self.read(), self._state_to_change()
+        self._partition_by = state["partition_by"]
+        written = self._write(rows.hint("rebalance", *self._partition_by))
+        recent = list(state["labels"])[-LABELS_KEPT_BY_COMPACTION:]
+        self._commit(state, rows.schema, written, {label: [] for label in recent})
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for the storage's own retention to remove."""
-        state = self._journal.latest()
-        used = set(state["folders"]) if state else set()
+        """Folders of replaced or unfinished writes, which may be removed while no job runs."""
+        used = set(self._state()["folders"])
         unused = []
         for write in self.folder.names("write=*"):
             if any(folder.startswith(f"{write}/") for folder in used):
@@ -106,44 +128,33 @@ class Table:
                 unused.append(write)
         return [(self.folder / name).path for name in unused]
 
-    def _write(
-        self,
-        rows: DataFrame,
-        label: str | None,
-        superseded: Callable[[list[str], list[str]], list[str]] | None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        state = self._journal.latest()
-        folders, labels = (state["folders"], state["labels"]) if state else ([], {})
-        if label in labels:
-            return self._scan(labels[label], rows.schema)
+    def _state(self) -> Entry:
+        return self._journal.latest() or _UNWRITTEN
+
+    def _state_to_change(self) -> Entry:
+        state, version_read = self._state(), self._version_read
+        self._version_read = None
+        if version_read not in (None, state["entry_nbr"]):
+            raise ConcurrentRunError(f"{self.folder.path} has changed since it was read")
+        return state
 
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write the rows to a new folder; return it, or its partitions, relative to the table."""
         self._check_types(rows.schema)
         write = f"write=w{uuid4().hex}"
-        rows.write.parquet(
-            (self.folder / write).path, partitionBy=list(self._partition_by), compression="snappy"
-        )
-        written = self._partitions(write) if self._partition_by else [write]
-        stored = self._scan(written, rows.schema)
-        if check:
-            check(stored)
-        if superseded:
-            dropped = set(superseded(folders, written))
-            folders, labels = [name for name in folders if name not in dropped], {}
-        if label:
-            labels = {**labels, label: written}
-        self._commit(state, self._schema or rows.schema, folders + written, labels)
-        return stored
+        path = (self.folder / write).path
+        rows.write.parquet(path, partitionBy=self._partition_by, compression="snappy")
+        return self._partitions(write) if self._partition_by else [write]
 
-    def _commit(
-        self, state: Entry | None, schema: StructType, folders: list[str], labels: dict
-    ) -> None:
-        self._journal.add(
-            {"schema": schema.jsonValue(), "folders": folders, "labels": labels}, after=state
-        )
+    def _commit(self, state: Entry, schema: StructType, folders: list[str], labels: dict) -> None:
+        layout = {
+            "schema": (self._declared or schema).jsonValue(),
+            "partition_by": self._partition_by,
+        }
+        self._journal.add(layout | {"folders": folders, "labels": labels}, after=state)
 
     def _check_types(self, given: StructType) -> None:
-        declared = {field.name: field.dataType.simpleString() for field in self._schema or []}
+        declared = {field.name: field.dataType.simpleString() for field in self._declared or []}
         for field in given:
             found = field.dataType.simpleString()
             if declared.get(field.name, found) != found:
@@ -163,7 +174,11 @@ class Table:
         reader = self.folder.spark.read.schema(schema)
         if not any("/" in name for name in own):
             return reader.parquet(*paths)
-        return reader.option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
+        return reader.option("basePath", self.folder.path).parquet(*paths).selectExpr(*schema.names)
+
+
+def _labelled(label: str | None, folders: list[str]) -> dict[str, list[str]]:
+    return {label: folders} if label else {}
 
 
 def _partition_value(folder: str) -> str | None:

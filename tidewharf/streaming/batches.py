@@ -1,22 +1,24 @@
 """What all streams share: saved progress, labelled batches and first arrivals."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewharf.run import Run
+from tidewharf.session import session_settings
 
-# State that is never evicted must live on disk rather than on the executors' heap.
-STATE_SETTINGS = {
+# For state that grows with the data, and so must live on disk rather than on the executors' heap.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# For state that stays small, where every further partition would only add files to each batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def start_batches(
@@ -26,19 +28,20 @@ def start_batches(
     store: Callable[[DataFrame, str], object],
     output_mode: str = "append",
     interval: str | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call `store(rows, label)` for each batch, resuming from the progress saved under `name`.
 
     With an `interval` such as '1 minute' the stream keeps running. Without one it works off what
     has arrived and ends. If the stream has state, `store` must compute its rows even for a label
-    that it has seen, because only that saves the state.
+    that it has seen, because only that saves the state. `settings` apply to this stream alone.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def store_batch(rows: DataFrame, batch_id: int) -> None:
         store(rows, f"{name}-batch-{batch_id}")
 
-    with _unless_set(run.spark, STATE_SETTINGS):
+    with session_settings(run.spark, settings or {}):
         return (
             stream.writeStream.foreachBatch(store_batch)
             .outputMode(output_mode)
@@ -61,16 +64,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it lacks; a stream keeps those it was started with."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -9,7 +9,7 @@ from tidewharf.plans.cards.metrics import acceptor_name, is_declined, is_settled
 from tidewharf.run import Run
 from tidewharf.sources.scratch import checkpoint
 from tidewharf.sources.table import Table
-from tidewharf.streaming.batches import first_arrivals, start_batches
+from tidewharf.streaming.batches import LARGE_STATE, first_arrivals, start_batches
 
 _KEY = ["provider_id", "yearmonth"]
 
@@ -41,7 +41,7 @@ def stream_card_metrics(
         stored = table.read().where(F.col("yearmonth").isin(months))
         table.replace_partitions(_totals(stored.unionByName(increments)), label)
 
-    return start_batches(run, "card_metrics", facts, store, "update", interval)
+    return start_batches(run, "card_metrics", facts, store, "update", interval, LARGE_STATE)
 
 
 def _increments(facts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewharf.operators.dispatch import Delivery, Sender
+from tidewharf.operators.joins import narrowed_to
 from tidewharf.plans.crm.changes import changed_contacts
 from tidewharf.plans.entities import CONTACT
 from tidewharf.plans.feed.queue import enqueue, queue_table
@@ -23,13 +24,16 @@ def stream_contact_changes(
     """
 
     def store(batch: DataFrame, label: str) -> None:
-        changed = changed_contacts(batch, run.inputs["company_matrix"], run.inputs["crm_mirror"])
+        ids, row_count = batch.select("contactid"), batch.count()
+        mirror = narrowed_to(run.inputs["crm_mirror"], "id", ids, row_count)
+        queued = narrowed_to(queue_table(run, CONTACT).read(), "contactid", ids, row_count)
         update = F.struct(*CONTACT.columns).alias("update")
-        queued = queue_table(run, CONTACT).read().select(update).distinct()
-        new = changed.select(update).join(queued, "update", "left_anti")
+        changed = changed_contacts(batch, run.inputs["company_matrix"], mirror).select(update)
+        new = changed.join(queued.select(update).distinct(), "update", "left_anti")
         enqueue(run, CONTACT, new.select("update.*"), label)
 
-    return start_batches(run, "contact_changes", contacts, store, interval=interval)
+    rows = contacts.select(*CONTACT.columns)
+    return start_batches(run, "contact_changes", rows, store, interval=interval)
 
 
 def stream_contact_feed(

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewharf.operators.dispatch import UNLIMITED
 from tidewharf.plans.entities import CONTACT
 from tidewharf.plans.feed.feeds import audit_log
 from tidewharf.plans.feed.queue import queue_table
@@ -34,7 +35,7 @@ def contact_feed_stream(
 ) -> DataFrame:
     """The audit log of feeding the queue continuously to a stand-in receiver."""
     run = Run.scratch(spark, data_dir)
-    start = partial(contacts.stream_contact_feed, sender=check_contact)
+    start = partial(contacts.stream_contact_feed, sender=check_contact, max_parallel=UNLIMITED)
     replay(run, start, ["update_queue"], stop_at)
     return audit_log(run, CONTACT).read().select("update_id", "request_json", "response_status")
 
