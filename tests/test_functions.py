@@ -72,6 +72,30 @@ def test_no_proper_beginning_of_an_object_is_json(spark):
     assert not any(apply(spark, accepted, beginnings))
 
 
+def test_damaged_documents_are_judged_as_python_judges_them(spark):
+    whole = '{"n":1,"items":[{"a":"x\\"y","b":[1,{}]},null,"s",[2]],"z":{"ok":true}}'
+    choice, documents = random.Random(3), []
+    for _ in range(4000):
+        characters = list(whole)
+        for place in choice.sample(range(len(whole)), choice.randint(1, 2)):
+            characters[place] = choice.choice(["", whole[place]]) + choice.choice(
+                ["", *'{}[],:"x 1']
+            )
+        documents.append("".join(characters))
+
+    def judged(document: str) -> tuple[bool, list | None]:
+        try:
+            parsed = json.loads(document)
+        except ValueError:
+            return False, None
+        return True, parsed.get("items")
+
+    entries = json_text.array_entries("value", "'items'", ["items"])
+    found = apply(spark, F.struct(json_text.is_object("value"), entries), documents)
+    found = [(is_object, texts and list(map(json.loads, texts))) for is_object, texts in found]
+    assert [text for text, ours in zip(documents, found) if ours != judged(text)] == []
+
+
 def test_array_entries_come_back_as_json(spark):
     arrays = [
         [],

@@ -25,10 +25,8 @@ def is_json(text: str) -> Column:
 
 def is_object(text: str) -> Column:
     """Whether the whole text is one JSON object; false for null."""
-    marked = f"""concat('[', {text}, ',{{"{_END_MARK}":true}}]')"""
-    values = f"from_json({marked}, 'array<struct<{_END_MARK}: boolean>>', {_STRICT})"
     opens_object = rf"startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{')"
-    return F.expr(f"get({values}, 1).{_END_MARK} <=> true AND {opens_object}")
+    return F.expr(f"get({_with_end_mark(text)}, 1).{_END_MARK} <=> true AND {opens_object}")
 
 
 def parse_object(text: str, schema: str) -> Column:
@@ -36,17 +34,22 @@ def parse_object(text: str, schema: str) -> Column:
     return F.when(is_object(text), F.from_json(text, schema))
 
 
+def object_member(text: str, name: str, kind: str) -> Column:
+    """One member of a text that is one JSON object; null if it is absent or of another kind."""
+    return F.expr(_member(text, name, kind))
+
+
 def array_length(document: str, member: str, possible_members: Iterable[str]) -> Column:
-    """The length of the array that column `member` names in a valid object; null if it is none."""
+    """The length of the array that column `member` names in a whole JSON object, else null."""
     return F.expr(f"array_size({_entry_texts(document, member, possible_members)})")
 
 
 def array_entries(document: str, member: str, possible_members: Iterable[str]) -> Column:
-    """The JSON text of each entry of the array that column `member` names in a valid object.
+    """The JSON text of each entry of the array that column `member` names.
 
-    Null if that member is no array. Reading entries as text drops the quotes of strings, and it
-    takes a second, typed parse to tell which entries were strings. That is skipped in the usual
-    case, where every entry looks like an object and no string in the document starts with a brace.
+    Null unless the document is one JSON object and that member an array. Reading entries as text
+    drops the quotes of strings, and it takes a second, typed parse to tell which were strings. That
+    is skipped in the usual case: all entries look like objects, and no string starts with a brace.
     """
     may_hold_strings = rf"""
         exists(texts, text -> NOT startswith(text, '{{'))
@@ -56,9 +59,7 @@ def array_entries(document: str, member: str, possible_members: Iterable[str]) -
     as_json = f"""
         transform(coalesce(if({may_hold_strings}, {requoted}, NULL), texts),
                   text -> coalesce(text, 'null'))"""
-    # Passing the texts through a lambda has them parsed once, however often they are used.
-    texts = _entry_texts(document, member, possible_members)
-    return F.expr(f"transform(array({texts}), texts -> {as_json})[0]")
+    return F.expr(_let("texts", _entry_texts(document, member, possible_members), as_json))
 
 
 def member_json(document: str, member: str) -> Column:
@@ -100,9 +101,26 @@ def upper_case_members(columns: Iterable[str]) -> Column:
     return F.expr(f"struct({members})")
 
 
+def _with_end_mark(text: str, *members: str) -> str:
+    marked = f"""concat('[', {text}, ',{{"{_END_MARK}":true}}]')"""
+    fields = ", ".join([*members, f"{_END_MARK}: boolean"])
+    return f"from_json({marked}, 'array<struct<{fields}>>', {_STRICT})"
+
+
+def _member(text: str, name: str, kind: str) -> str:
+    """Check and read in one parse: an error either voids the member or stops short of the mark."""
+    values = _with_end_mark(text, f"`{name}`: {kind}")
+    return _let("parsed", values, f"if(get(parsed, 1).{_END_MARK}, parsed[0].`{name}`, NULL)")
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for a `value` that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _entry_texts(document: str, member: str, possible_members: Iterable[str]) -> str:
     cases = " ".join(
-        f"WHEN '{name}' THEN from_json({document}, '`{name}` array<string>').`{name}`"
+        f"WHEN '{name}' THEN {_member(document, name, 'array<string>')}"
         for name in sorted(set(possible_members))
     )
     return f"CASE {member} {cases} END"

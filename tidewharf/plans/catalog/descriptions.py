@@ -67,13 +67,8 @@ def description_rows(results: DataFrame, objects: DataFrame) -> DataFrame:
     entries = "array(struct(entry.name, entry.description)) || if(is_known, columns, array())"
     return (
         lookup(described, known, TABLE_NAMES)
-        .select(
-            "file_path",
-            *TABLE_NAMES,
-            F.expr("if(is_known, NULL, content) AS content"),
-            outcome.alias("outcome"),
-            F.posexplode(F.expr(entries)).alias("entry_nbr", "object"),
-        )
+        .withColumns({"content": F.expr("if(is_known, NULL, content)"), "outcome": outcome})
+        .selectExpr("*", f"posexplode({entries}) AS (entry_nbr, object)")
         .selectExpr(
             "file_path",
             "entry_nbr",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.delimited import DOUBLED_QUOTES, split_fields, split_records
-from tidewharf.functions.json_text import parse_object
+from tidewharf.functions.json_text import object_member
 from tidewharf.functions.text import null_if_empty, or_empty
 from tidewharf.plans.entities import CONTACT
 from tidewharf.plans.feed.feeds import Feed
@@ -69,7 +69,7 @@ def bulk_results(files: DataFrame, logged_jobs: DataFrame | None = None) -> Data
         "content",
     )
     jobs = in_jobs.where((F.col("job_id") != "") & (F.col("file_name") == "job.json")).select(
-        "job_id", parse_object("content", "state string")["state"].alias("state")
+        "job_id", object_member("content", "state", "string").alias("state")
     )
     if logged_jobs is not None:
         jobs = jobs.join(logged_jobs.select("job_id").distinct(), "job_id", "left_anti")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.functions.json_text import is_json, parse_object
+from tidewharf.functions.json_text import is_json, object_member
 from tidewharf.functions.text import null_if_empty, or_empty, trimmed
 from tidewharf.operators.dispatch import RETRYABLE_STATUSES
 
@@ -23,7 +23,7 @@ def is_retryable(status: Column) -> Column:
 
 def is_acknowledgement() -> Column:
     """Status 200 and an object whose own member success is the boolean true; never null."""
-    success = parse_object("response_json", "success boolean")["success"]
+    success = object_member("response_json", "success", "boolean")
     return F.col("response_status").eqNullSafe(OK) & success.eqNullSafe(True)
 
 
@@ -41,18 +41,19 @@ def classify_responses(log: DataFrame) -> DataFrame:
     """
     body, kind = F.col("response_json"), F.col("body_kind")
     body_kind = (
-        F.when(~is_json("response_json"), "raw")
+        F.when(F.col("is_acknowledgement"), "object")
+        .when(~is_json("response_json"), "raw")
         .when(trimmed(body).startswith("{"), "object")
         .otherwise("other_json")
     )
-    succeeded = F.from_json(body, "success boolean")["success"]
-    accepted = (kind == "other_json") | ((kind == "object") & succeeded)
+    accepted = (kind == "other_json") | F.col("is_acknowledgement")
     outcome = (
         F.when(has_status(OK), F.when(accepted, "delivered").otherwise("rejected"))
         .when(is_retryable(F.col("response_status")), "retryable")
         .otherwise("failed")
     )
-    return log.withColumn("body_kind", body_kind).select(
+    rows = log.withColumn("is_acknowledgement", is_acknowledgement())
+    return rows.withColumn("body_kind", body_kind).select(
         "update_id", "row_cre_dt", "response_status", "body_kind", outcome.alias("outcome")
     )
 

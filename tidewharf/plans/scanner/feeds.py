@@ -77,11 +77,12 @@ def routed_files(files: DataFrame, feeds: Sequence[str] | None = None) -> DataFr
     return routed.where(F.col("feed").isin(*feeds)) if feeds else routed
 
 
-def file_outcome() -> Column:
-    """Whether a routed file can be loaded, or why not."""
+def file_outcome(found: str, without_root: str) -> Column:
+    """What becomes of a routed file. Only one whose column `found` is null is parsed again."""
     return (
-        F.when(F.col("feed").isNull(), UNROUTED)
-        .when(is_object("content"), LOADED)
+        F.when(F.col(found).isNotNull(), LOADED)
+        .when(F.col("feed").isNull(), UNROUTED)
+        .when(is_object("content"), without_root)
         .otherwise(MALFORMED)
     )
 
@@ -95,27 +96,20 @@ def flatten_files(
     that `outcome` and its whole content as the payload. One pass thus serves load and quarantine.
     """
     chosen = [FEEDS[name] for name in feeds or FEEDS]
-    is_loadable = F.col("outcome") == LOADED
+    entries = array_entries("content", "root", (feed.root for feed in chosen))
+    rows = routed_files(files, feeds).withColumn("entries", entries)
 
-    def entries_under(roots: Iterable[str]) -> Column:
-        return F.when(is_loadable, array_entries("content", "root", roots))
-
-    rows = (
-        routed_files(files, feeds)
-        .withColumn("outcome", file_outcome())
-        .withColumn("entries", entries_under(feed.root for feed in chosen))
-    )
     renamed = {feed.name: feed.older_root for feed in chosen if feed.older_root}
     if older_roots and renamed:
         older_root = per_feed({feed: f"'{root}'" for feed, root in renamed.items()})
+        older_entries = array_entries("content", "root", renamed.values())
         rows = rows.withColumn("root", F.nvl2("entries", "root", older_root))
-        rows = rows.withColumn("entries", F.coalesce("entries", entries_under(renamed.values())))
+        rows = rows.withColumn("entries", F.coalesce("entries", older_entries))
 
-    lacks_root = is_loadable & F.col("entries").isNull()
-    return rows.select(
+    return rows.withColumn("outcome", file_outcome("entries", without_root=NO_ROOT)).select(
         *_FILE_COLUMNS,
+        "outcome",
         F.col("root").alias("root_used"),
-        F.when(lacks_root, NO_ROOT).otherwise(F.col("outcome")).alias("outcome"),
         F.posexplode(F.coalesce("entries", F.array("content"))).alias("element_index", "payload"),
     )
 
@@ -129,7 +123,7 @@ def elements(scans: DataFrame, feeds: Sequence[str], members: Iterable[str]) ->
         rows = loaded(scans).where(F.col("feed").isin(*feeds))
         return with_members(rows.select(*_FILE_COLUMNS, "element_index", "payload"), members)
     entries = array_entries("content", "root", (FEEDS[name].root for name in feeds))
-    exploded = F.posexplode(F.when(is_object("content"), entries)).alias("element_index", "payload")
+    exploded = F.posexplode(entries).alias("element_index", "payload")
     return with_members(routed_files(scans, feeds).select(*_FILE_COLUMNS, exploded), members)
 
 

@@ -62,12 +62,14 @@ def keyed_table(run: Run) -> Table:
 def load_raw_scans(run: Run, files: DataFrame) -> DataFrame:
     """Add the files whose path has not been seen yet, each as one document, and return them."""
     table = raw_table(run)
-    unseen = not_seen(routed_files(files), table.read(), "file_path")
-    length = array_length("content", "root", ROOTS)
-    element_count = F.when(F.col("outcome") == LOADED, F.coalesce(length, F.lit(0)))
-    documents = unseen.withColumn("outcome", file_outcome())
-    counted = documents.withColumn("element_count", element_count.cast("bigint"))
-    return table.append(counted.drop("root"))
+    element_count = F.when(F.col("outcome") == LOADED, F.coalesce("length", F.lit(0)))
+    return table.append(
+        not_seen(routed_files(files), table.read(), "file_path")
+        .withColumn("length", array_length("content", "root", ROOTS))
+        .withColumn("outcome", file_outcome("length", without_root=LOADED))
+        .withColumn("element_count", element_count.cast("bigint"))
+        .drop("root", "length")
+    )
 
 
 def keyed_rows(
