@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import values
+from tests.support import FEED_SETTINGS, values
 from tidewharf import cli
 from tidewharf.plans.entities import ACCOUNT
 from tidewharf.plans.feed.receivers import check_contact
@@ -50,3 +50,14 @@ def test_a_stream_reads_its_input_table(sandbox):
     sandbox.fill(response_log=[{"row_cre_dt": datetime(2025, 1, 1), "response_status": 200}])
     cli.main(["stream", "stream_response_health", *run_options(sandbox)])
     assert values(sandbox.run.table("response_health").read(), "ok_count") == [1]
+
+
+def test_a_refusal_is_one_line_and_the_ledger_can_be_shown(sandbox, capsys):
+    sender = "tidewharf.plans.feed.receivers:check_contact"
+    command = ["job", "send_contact_updates", *run_options(sandbox), "--sender", sender]
+    with pytest.raises(SystemExit, match="^error: MARKETING has no CONTACT feed settings$"):
+        cli.main([*command, "--app", "MARKETING"])
+    sandbox.fill(ref_codes=FEED_SETTINGS)
+    cli.main([*command, "--app", "MARKETING"])
+    cli.main(["show", "contact_load_ledger", "--warehouse", sandbox.run.warehouse_dir])
+    assert "1990-01-01" in capsys.readouterr().out

@@ -10,7 +10,8 @@ from tests.support import FEED_SETTINGS, RUN_TIME, outage, values
 from tidewharf.operators.dispatch import Response
 from tidewharf.plans.crm import changes, mirror, queries, queueing, staging, sync
 from tidewharf.plans.entities import ACCOUNT, CONTACT
-from tidewharf.plans.feed.feeds import LoadFailed, audit_log
+from tidewharf.plans.feed import retries
+from tidewharf.plans.feed.feeds import LoadFailed, audit_log, take_over_feed_history
 from tidewharf.plans.feed.ledger import FIRST_MARK, Ledger, LoadInProgress
 from tidewharf.plans.feed.queue import queue_table, take_over_contact_queue
 from tidewharf.plans.feed.receivers import check_account, check_contact
@@ -224,6 +225,7 @@ def test_merging_acknowledged_updates_again_changes_nothing(sandbox):
         update_queue=[queued(nbr, name, mkt_title="new") for nbr, name in enumerate(ids)],
         response_log=[{"update_id": nbr, **answer} for nbr in range(4)],
     )
+    take_over_feed_history(run)
     merged = mirror.apply_acknowledged_updates(run)
     assert values(merged, "id", "row_action", "mkt_title", "mkt_email") == [
         ("absent", "inserted", "new", None),
@@ -234,3 +236,17 @@ def test_merging_acknowledged_updates_again_changes_nothing(sandbox):
     stored = values(run.table("contact_mirror").read())
     assert set(values(mirror.apply_acknowledged_updates(run), "row_action")) == {"kept"}
     assert values(run.table("contact_mirror").read()) == stored
+
+
+def test_a_failed_change_is_retried_and_is_no_longer_found_once_acknowledged(ten_changes):
+    def busy_for_c7(request):
+        return Response(503, "busy") if '"c7"' in request.body else check_contact(request)
+
+    first, second, third = (ten_changes.at_time(RUN_TIME + timedelta(days)) for days in range(3))
+    sync.sync_contacts(first, "MARKETING", busy_for_c7)
+    for run, expected in ((second, ["c7"]), (third, [])):
+        retries.requeue_failed_updates(run)
+        sent = retries.send_retry_queue(run, "MARKETING", check_contact)
+        assert values(sent, "contactid") == expected
+    mirror.apply_acknowledged_updates(third)
+    assert values(queueing.queue_contact_changes(third, against_copy=True)) == []

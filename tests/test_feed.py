@@ -13,7 +13,7 @@ from tests.support import FEED_SETTINGS, RUN_TIME, outage, values
 from tidewharf.operators.dispatch import Request, Response
 from tidewharf.plans.entities import CONTACT
 from tidewharf.plans.feed import bulk, http, retries, sending
-from tidewharf.plans.feed.feeds import audit_log
+from tidewharf.plans.feed.feeds import audit_log, take_over_feed_history
 from tidewharf.plans.feed.ledger import FIRST_MARK, Ledger, LoadInProgress, close_open_load
 from tidewharf.plans.feed.queue import take_over_contact_queue
 from tidewharf.plans.feed.receivers import accept_everything
@@ -165,6 +165,7 @@ def test_an_update_is_requeued_once_per_failure(sandbox):
 
     log = [answer(1, 2, None), answer(1, 2, None), answer(2, 2, None), answer(2, 2, 200)]
     run = sandbox.fill(update_queue=[update(1, mkt_title="kept"), update(2)], response_log=log)
+    take_over_feed_history(run)
     assert values(retries.requeue_failed_updates(run), "update_id") == [1]
     assert values(retries.requeue_failed_updates(run), "update_id") == []
     sandbox.fill(response_log=[*log, answer(1, 3, 401), answer(1, 4, 503)])

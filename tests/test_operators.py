@@ -18,6 +18,11 @@ from tidewharf.operators.runs import condense_runs
 from tidewharf.operators.sessions import with_session_start
 from tidewharf.session import session_settings
 
+NO_AUTOMATIC_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(autouse=True)
 def many_tasks(spark):
@@ -73,7 +78,7 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 7) AS key", "id")
     dimension = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
     settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        **NO_AUTOMATIC_BROADCAST,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
@@ -96,7 +101,7 @@ def test_lookup_matches_like_a_join(spark):
 
 def test_only_small_tables_are_broadcast(spark):
     facts, dimension = spark.range(1000), spark.range(11)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         for limit, is_broadcast in ((11, True), (10, False)):
             joined = facts.join(joins.broadcast_if_small(dimension, limit=limit), "id")
             assert ("Broadcast" in executed_plan(joined)) == is_broadcast
@@ -226,7 +231,7 @@ def test_dispatch_keeps_to_its_limit_and_pauses_between_batches(spark):
         "string(id) AS request_key",
         "'{}' AS request_json",
         "id DIV 12 AS batch_nbr",
-        "id DIV 2 AS wave_nbr",
+        "id AS position",
         "int(id % 2) AS lane",
     )
     responses = dispatch(requests, Delivery(sender, max_parallel=2, batch_pause=0.3))

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import frame, values
+from tidewharf.errors import JobError
 from tidewharf.sources import scratch
 from tidewharf.sources.csv_files import export_csv, read_csv
 from tidewharf.sources.journal import ConcurrentRunError
@@ -20,7 +21,7 @@ from tidewharf.sources.landing import read_landing_folder
 
 def test_a_declared_table_starts_empty_and_an_undeclared_one_is_missing(sandbox):
     assert values(sandbox.run.table("numbers", "id bigint").read()) == []
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(JobError, match="nothing has been written"):
         sandbox.run.table("numbers").read()
 
 
@@ -120,7 +121,7 @@ def test_a_stage_lies_in_the_shared_folder_and_is_dropped_even_after_an_error(sp
 
 def test_a_cluster_never_gets_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(JobError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 

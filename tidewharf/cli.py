@@ -11,9 +11,10 @@ from types import NoneType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewharf.errors import JobError
 from tidewharf.plans.entities import ENTITIES, Entity
-from tidewharf.registry import JOBS, QUERIES, STREAMS
-from tidewharf.run import DEFAULT_USER, Run
+from tidewharf.registry import JOBS, QUERIES, STREAMS, VIEWS
+from tidewharf.run import DEFAULT_USER, QUERY_RUN_TIME, Run
 from tidewharf.session import build_session
 from tidewharf.sources.folders import Folder
 from tidewharf.sources.landing import read_landing_folder
@@ -37,7 +38,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tidewharf").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    options.action(spark, options)
+    try:
+        options.action(spark, options)
+    except JobError as error:
+        raise SystemExit(f"error: {error}") from error
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -75,7 +79,9 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _show_table(spark: SparkSession, options: argparse.Namespace) -> None:
-    _emit(Table(Folder(spark, options.warehouse) / options.table).read(), options)
+    run = Run(spark, data_dir="", warehouse_dir=options.warehouse, at=QUERY_RUN_TIME)
+    view = VIEWS.get(options.table)
+    _emit(view(run) if view else run.table(options.table).read(), options)
 
 
 def _compact_table(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -56,8 +56,9 @@ def dispatch(requests: DataFrame, delivery: Delivery) -> DataFrame:
     """Send each row's `request_json` and add `tries`, `response_status` and `response_json`.
 
     A task has one request in flight at a time, so a limit is kept by dealing the rows to that many
-    tasks: by their `lane` column if they have one, else by `request_key`. A `context` column is
-    handed to the sender. An exception there becomes a null status, with its message as the body.
+    tasks, by `request_key`. An exception in the sender becomes a null status, with its message as
+    the body. Three optional columns steer the sending and are not returned: `lane` picks the task,
+    `position` orders the rows within it, and `context` is handed to the sender.
 
     Computing the result sends the requests, so write it once and read it from there. A task that
     is lost is sent again: delivery is at least once.
@@ -68,8 +69,8 @@ def dispatch(requests: DataFrame, delivery: Delivery) -> DataFrame:
         lanes = requests
     else:
         lanes = requests.repartition(delivery.max_parallel, "request_key")
-    if "batch_nbr" in lanes.columns:
-        lanes = lanes.sortWithinPartitions("batch_nbr", "wave_nbr")
+    if "position" in lanes.columns:
+        lanes = lanes.sortWithinPartitions("position").drop("position")
     kept = [field for field in lanes.schema if field.name != "context"]
     schema = StructType(kept + StructType.fromDDL(_RESULT_SCHEMA).fields)
     return lanes.mapInArrow(partial(_send_lane, delivery), schema)
@@ -82,7 +83,7 @@ def _send_lane(delivery: Delivery, batches: Iterator[pa.RecordBatch]) -> Iterato
         columns = ("request_key", "request_json", "context", "batch_nbr")
         for key, body, context, batch_nbr in zip(*(_values(rows, name) for name in columns)):
             if current_batch not in (None, batch_nbr):
-                time.sleep(delivery.batch_pause)
+                _pause(delivery.batch_pause)
             current_batch = batch_nbr
             attempt, response = _send(delivery, Request(key, body, delivery.url, 1, context))
             tries.append(attempt)
@@ -105,7 +106,7 @@ def _send(delivery: Delivery, request: Request) -> tuple[int, Response]:
     for pause in delivery.retry_pauses:
         if response.status is not None and response.status not in RETRYABLE_STATUSES:
             break
-        time.sleep(pause)
+        _pause(pause)
         request = request._replace(attempt=request.attempt + 1)
         response = _try_once(delivery.sender, request)
     return request.attempt, response
@@ -116,3 +117,8 @@ def _try_once(sender: Sender, request: Request) -> Response:
         return sender(request)
     except Exception as error:
         return Response(None, json.dumps({"exception": str(error)}))
+
+
+def _pause(seconds: float) -> None:
+    if seconds:
+        time.sleep(seconds)

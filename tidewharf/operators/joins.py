@@ -1,6 +1,6 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.sources.scratch import checkpoint, counting
@@ -61,15 +61,9 @@ def narrowed_to(rows: DataFrame, column: str, keys: DataFrame, key_count: int) -
     return rows.join(F.broadcast(keys.toDF(column)), column, "left_semi")
 
 
-def decode(
-    rows: DataFrame, codes: DataFrame, code_set: str, code: str, **columns: Column | str
-) -> DataFrame:
-    """Add `columns` of the entry of `code_set` that `code` names, or nulls if there is none."""
-    entries = codes.where(F.col("code_set") == code_set).select(
-        F.col("code").alias("_code"),
-        *(
-            (F.col(value) if isinstance(value, str) else value).alias(name)
-            for name, value in columns.items()
-        ),
+def decode(rows: DataFrame, codes: DataFrame, code_set: str, code: str, **added: str) -> DataFrame:
+    """Look up the column `code` in a code set, adding its columns as `new_name="column"`."""
+    entries = codes.where(F.col("code_set") == code_set).selectExpr(
+        "code AS _code", *(f"{column} AS {name}" for name, column in added.items())
     )
-    return rows.join(entries, F.col(code) == F.col("_code"), "left").drop("_code")
+    return rows.join(entries, F.expr(f"{code} = _code"), "left").drop("_code")

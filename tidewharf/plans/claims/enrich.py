@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewharf.functions.aggregates import money_total
 from tidewharf.functions.text import clean_tax_id
-from tidewharf.operators.joins import decode, lookup
+from tidewharf.operators.joins import broadcast_if_small, decode, lookup
 from tidewharf.sources.inputs import Inputs
+from tidewharf.sources.scratch import checkpoint, counting
 
 # The roles in which a provider can appear on a claim, by role id.
 ROLE_COLUMNS = {
@@ -88,7 +89,8 @@ def role_activity(
     Most claim ids occur once, and their rows can simply be counted. Only repeated ids are carried
     through a shuffle to be counted distinctly, so the rest is summed before it leaves its task.
     """
-    repeated_ids = claims.groupBy("claim_id").count().where(F.col("count") > 1)
+    repeated_ids = claims.groupBy("claim_id").count().where(F.col("count") > 1).select("claim_id")
+    repeated_ids = broadcast_if_small(*counting(checkpoint, repeated_ids))
     single = lookup(claims, repeated_ids, "claim_id", "left_anti").withColumn("once", F.lit(1))
     repeated = lookup(claims, repeated_ids, "claim_id", "left_semi").distinct()
     distinct_rows = single.unionByName(repeated.withColumn("once", F.lit(0)))

@@ -9,18 +9,19 @@ from tidewharf.plans.claims.enrich import claim_sources
 from tidewharf.run import QUERY_RUN_TIME, Run
 from tidewharf.sources.inputs import Inputs
 
+# What is searched for when neither id is given.
 DEFAULT_SEARCH = search.Search(npi="9001234567", tax_id="070012119", since=date(2025, 3, 1))
 
 
 def claim_finder(
     spark: SparkSession,
     data_dir: str,
-    npi: str | None = DEFAULT_SEARCH.npi,
-    tax_id: str | None = DEFAULT_SEARCH.tax_id,
+    npi: str | None = None,
+    tax_id: str | None = None,
     since: date = DEFAULT_SEARCH.since,
 ) -> DataFrame:
     """The claims billed under an NPI or tax id since a date, per provider role."""
-    return search.find_claims(Run.scratch(spark, data_dir), since, npi, tax_id)
+    return search.find_claims(Run.scratch(spark, data_dir), **_search(npi, tax_id, since)._asdict())
 
 
 def claim_finder_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +32,12 @@ def claim_finder_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_finder_any_role(
     spark: SparkSession,
     data_dir: str,
-    npi: str | None = DEFAULT_SEARCH.npi,
-    tax_id: str | None = DEFAULT_SEARCH.tax_id,
+    npi: str | None = None,
+    tax_id: str | None = None,
     since: date = DEFAULT_SEARCH.since,
 ) -> DataFrame:
     """The claims on which an NPI or tax id appears in any of the five roles."""
-    sources, wanted = claim_sources(Inputs(spark, data_dir)), search.Search(npi, tax_id, since)
+    sources, wanted = claim_sources(Inputs(spark, data_dir)), _search(npi, tax_id, since)
     return search.claims_in_any_role(*sources, wanted, QUERY_RUN_TIME.date())
 
 
@@ -48,3 +49,9 @@ def claim_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_role_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's claims in each of the five roles."""
     return enrich.role_activity(*claim_sources(Inputs(spark, data_dir)), QUERY_RUN_TIME.date())
+
+
+def _search(npi: str | None, tax_id: str | None, since: date) -> search.Search:
+    if npi is None and tax_id is None:
+        return DEFAULT_SEARCH._replace(since=since)
+    return search.Search(npi, tax_id, since)

@@ -7,10 +7,13 @@ from tidewharf.functions.text import null_if_empty
 from tidewharf.operators.graphs import follow_pointers
 from tidewharf.operators.groups import latest_per_key
 from tidewharf.operators.joins import lookup
-from tidewharf.plans.crm.records import newest_mirror_rows
+from tidewharf.plans.crm.records import mirror_rows, newest_mirror_rows
 from tidewharf.plans.entities import CONTACT
+from tidewharf.plans.feed.feeds import audit_log
+from tidewharf.plans.feed.queue import queue_table
 from tidewharf.plans.feed.responses import is_acknowledgement
 from tidewharf.run import Run
+from tidewharf.sources.table import Table
 
 
 def acknowledged_updates(queue: DataFrame, log: DataFrame) -> DataFrame:
@@ -52,24 +55,40 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def mirror_copy(run: Run) -> Table:
+    """The stored copy of the mirror's current contacts."""
+    values = ", ".join(f"{name} string" for name in CONTACT.fields)
+    return run.table(
+        "contact_mirror", f"id string, systemmodstamp timestamp_ntz, isdeleted boolean, {values}"
+    )
+
+
 def apply_acknowledged_updates(run: Run) -> DataFrame:
-    """Merge acknowledged updates into the stored copy of the mirror's current contacts.
+    """Merge acknowledged updates into the copy, and return it with each `row_action`.
 
-    The copy starts as the mirror's newest rows. The result is the copy with each `row_action`.
+    The copy first takes from the mirror every contact that it lacks or holds in an older version.
     """
-    inputs = run.inputs
-    values = ", ".join(f"{name} string" for name in CONTACT.fields)
-    copy = run.table(
-        "contact_mirror", f"id string, systemmodstamp timestamp_ntz, isdeleted boolean, {values}"
+    copy = mirror_copy(run)
+    stored = copy.read()
+    replicated = mirror_rows(run.inputs["crm_mirror"], CONTACT).select(*stored.columns)
+    versions = stored.withColumn("is_stored", F.lit(True)).unionByName(
+        replicated.withColumn("is_stored", F.lit(False))
     )
-    if copy.exists():
-        current = copy.read()
-    else:
-        current = newest_mirror_rows(inputs["crm_mirror"], CONTACT, ("isdeleted", *CONTACT.fields))
-    updates = acknowledged_updates(inputs["update_queue"], inputs["response_log"])
+    current = latest_per_key(versions, ["id"], ["systemmodstamp", "is_stored"])
+    updates = acknowledged_updates(queue_table(run, CONTACT).read(), audit_log(run, CONTACT).read())
     return copy.replace(merge_updates(current, updates))
 
 
+def copy_as_mirror(run: Run) -> DataFrame:
+    """The stored copy in the mirror's layout, for change detection."""
+    return (
+        mirror_copy(run)
+        .read()
+        .withColumnsRenamed({name: f"{name}__c" for name in CONTACT.fields})
+        .withColumns({"object_type": F.lit(CONTACT.name), "masterrecordid": F.lit(None)})
+    )
+
+
 def merge_survivors(mirror: DataFrame) -> DataFrame:
     """For each merged contact: its surviving record, or that the trail is 'missing' or a 'loop'."""
     contacts = newest_mirror_rows(mirror, CONTACT, ["masterrecordid"]).select(

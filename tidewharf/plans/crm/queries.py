@@ -11,7 +11,7 @@ from tidewharf.plans.crm.changes import CONTACT_ORDER
 from tidewharf.plans.drills import expecting
 from tidewharf.plans.entities import ACCOUNT, CONTACT, Entity
 from tidewharf.plans.feed import receivers
-from tidewharf.plans.feed.feeds import LoadFailed, audit_log
+from tidewharf.plans.feed.feeds import LoadFailed, audit_log, take_over_feed_history
 from tidewharf.plans.feed.ledger import Ledger, LoadInProgress
 from tidewharf.plans.feed.queue import queue_table, take_over_contact_queue
 from tidewharf.plans.feed.responses import is_acknowledgement
@@ -151,7 +151,9 @@ def contact_update_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mirror_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mirror's current contacts after merging the acknowledged updates."""
-    return mirror.apply_acknowledged_updates(Run.scratch(spark, data_dir)).drop("isdeleted")
+    run = Run.scratch(spark, data_dir)
+    take_over_feed_history(run)
+    return mirror.apply_acknowledged_updates(run).drop("isdeleted")
 
 
 def contact_merge_survivors(spark: SparkSession, data_dir: str) -> DataFrame:

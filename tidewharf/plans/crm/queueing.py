@@ -6,6 +6,7 @@ A job that is started again with the same run time and parameters queues nothing
 from pyspark.sql import DataFrame
 
 from tidewharf.plans.crm import changes
+from tidewharf.plans.crm.mirror import copy_as_mirror
 from tidewharf.plans.entities import ACCOUNT, CONTACT
 from tidewharf.plans.feed.queue import enqueue
 from tidewharf.run import Run
@@ -23,9 +24,16 @@ def queue_account_changes(run: Run) -> DataFrame:
     return enqueue(run, ACCOUNT, updates, run.label("changes"))
 
 
-def queue_contact_changes(run: Run) -> DataFrame:
-    """Queue the contacts that differ from the CRM."""
-    updates = changes.changed_contacts(*contact_sources(run))
+def queue_contact_changes(run: Run, against_copy: bool = False) -> DataFrame:
+    """Queue the contacts that differ from the CRM.
+
+    `against_copy` compares with the stored copy of the mirror rather than with all of the mirror's
+    versions, so that a change which the CRM has acknowledged is not found again.
+    """
+    contacts, companies, mirror = contact_sources(run)
+    if against_copy:
+        mirror = copy_as_mirror(run)
+    updates = changes.changed_contacts(contacts, companies, mirror)
     return enqueue(run, CONTACT, updates, run.label("changes"))
 
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewharf.errors import JobError
 from tidewharf.operators.dispatch import Delivery, Sender
 from tidewharf.operators.numbering import batch_count, batch_of, number_rows
 from tidewharf.plans.crm.changes import CONTACT_ORDER, changed_matches
@@ -34,7 +35,7 @@ class Move(NamedTuple):
 HandOver = Callable[[Move], None]
 
 
-class BatchFailed(RuntimeError):
+class BatchFailed(JobError):
     """A batch could not be handed over. A hand-over raises it to say which batch of a move."""
 
     def __init__(self, batch_id: int, reason: str):
@@ -120,7 +121,7 @@ class ContactStage:
         if entry and entry["stage_version"] == self._table.version:
             return entry
         batches = self._table.read().agg(F.max("batch_id")).first()[0] or 0
-        return self._flags.add(self._all_new(batches), after=entry)
+        return self._all_new(batches) | {"entry_nbr": entry["entry_nbr"] if entry else 0}
 
     def _all_new(self, batches: int) -> Entry:
         return {

@@ -8,11 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewharf.errors import JobError
 from tidewharf.operators.dispatch import Delivery, dispatch
-from tidewharf.plans.entities import Entity
+from tidewharf.plans.entities import CONTACT, Entity
 from tidewharf.plans.feed import requests
 from tidewharf.plans.feed.ledger import Ledger, Load
-from tidewharf.plans.feed.queue import committed_before, queue_table
+from tidewharf.plans.feed.queue import committed_before, queue_table, take_over_contact_queue
 from tidewharf.plans.feed.responses import body_as_json, is_acknowledgement
 from tidewharf.run import Run
 from tidewharf.sources.table import Table
@@ -31,7 +32,7 @@ _AUDIT_SCHEMA = """
     response_json string, row_cre_dt timestamp_ntz, row_cre_usr_id string"""
 
 
-class LoadFailed(RuntimeError):
+class LoadFailed(JobError):
     """Records of a strict load were not accepted, so the load stays open."""
 
 
@@ -40,6 +41,12 @@ def audit_log(run: Run, entity: Entity) -> Table:
     return run.table(entity.table_name("audit_log"), _AUDIT_SCHEMA)
 
 
+def take_over_feed_history(run: Run) -> None:
+    """Start the contact queue as update_queue and its audit log as response_log."""
+    take_over_contact_queue(run)
+    audit_log(run, CONTACT).start_from(run.inputs.path("response_log"))
+
+
 @dataclass(frozen=True)
 class Feed(ABC):
     """Passes on the queue rows after the high-water mark, as one load of the ledger."""

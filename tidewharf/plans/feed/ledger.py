@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewharf.errors import JobError
 from tidewharf.functions.times import timestamp
 from tidewharf.operators.groups import latest_per_key
 from tidewharf.plans.entities import Entity
@@ -24,7 +25,7 @@ _SCHEMA = """
 _TIMES = ("delta_start", "delta_end", "seen_through", "load_start", "load_end")
 
 
-class LoadInProgress(RuntimeError):
+class LoadInProgress(JobError):
     """An earlier load is still open and must be resumed or closed first."""
 
 
@@ -87,7 +88,10 @@ class Ledger:
         entry = self._journal.latest()
         previous = _as_load(entry)
         if previous and previous.load_status == OPEN:
-            raise LoadInProgress(f"load {previous.load_nbr} is open since {previous.load_start}")
+            raise LoadInProgress(
+                f"load {previous.load_nbr} has been open since {previous.load_start}; "
+                "if its run has stopped, resume or close it"
+            )
         mark = _mark_after(previous)
         pending = queue.where(F.col("row_cre_dt") > timestamp(mark))
         newest, seen_through, row_count = pending.selectExpr(

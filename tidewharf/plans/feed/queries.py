@@ -136,7 +136,9 @@ def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_requeue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates put on the retry queue or set aside after three tries."""
-    return retries.requeue_failed_updates(Run.scratch(spark, data_dir)).select(
+    run = Run.scratch(spark, data_dir)
+    feeds.take_over_feed_history(run)
+    return retries.requeue_failed_updates(run).select(
         "update_id", "contactid", "tries", "last_status", "last_try_at", "next_step"
     )
 

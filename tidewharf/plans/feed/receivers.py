@@ -1,6 +1,7 @@
 """Stand-ins for the CRM, for dry runs of a feed. None of them opens a connection."""
 
 import json
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from tidewharf.plans.feed.retries import logged_tries
 
 _ACCEPTED = '{"success":true}'
 _REFUSED = '{"success":false}'
+# Payloads are compact and escape the quotes in their values, so a member is found without parsing.
+_ADDRESS_WITH_AT_SIGN = re.compile(r'"MKT_EMAIL":"(?:[^"\\@]++|\\.)*+@')
 
 
 def accept_everything(request: Request) -> Response:
@@ -18,10 +21,8 @@ def accept_everything(request: Request) -> Response:
 
 
 def check_contact(request: Request) -> Response:
-    """Answers 400 unless the contact, alone or in an array of one, has an id and an address."""
-    body = json.loads(request.body)
-    contact = body[0] if isinstance(body, list) else body
-    if "CONTACTID" in contact and "@" in contact.get("MKT_EMAIL", ""):
+    """Answers 400 unless the one contact in the request has an id and an address with an @."""
+    if '"CONTACTID":' in request.body and _ADDRESS_WITH_AT_SIGN.search(request.body):
         return Response(200, _ACCEPTED)
     return Response(400, _REFUSED)
 

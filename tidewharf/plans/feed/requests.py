@@ -18,7 +18,7 @@ def payload(entity: Entity) -> Column:
 def record_requests(rows: DataFrame, entity: Entity, as_array: bool = False) -> DataFrame:
     """One request per row; `as_array` wraps the payload in an array of one."""
     body = _bracketed(payload(entity)) if as_array else payload(entity)
-    return rows.select(*_record_columns(entity, body))
+    return rows.select(*_record_columns(entity, body), F.col("update_id").alias("position"))
 
 
 def wave_requests(rows: DataFrame, entity: Entity, batch_size: int, wave_size: int) -> DataFrame:
@@ -26,6 +26,7 @@ def wave_requests(rows: DataFrame, entity: Entity, batch_size: int, wave_size: i
     in_batch = place_in_batch(F.col("position"), batch_size)
     return _in_send_order(rows).rows.select(
         *_record_columns(entity, payload(entity)),
+        "position",
         batch_of(F.col("position"), batch_size).alias("batch_nbr"),
         batch_of(in_batch, wave_size).cast("int").alias("wave_nbr"),
         (place_in_batch(in_batch, wave_size) - 1).cast("int").alias("lane"),
@@ -64,6 +65,7 @@ def _record_columns(entity: Entity, body: Column) -> list[Column | str]:
 
 def _group_columns() -> list[Column]:
     return [
+        F.min("position").alias("position"),
         F.min("update_id").alias("first_update_id"),
         F.count("*").cast("int").alias("record_count"),
         F.concat_ws("-", F.min("update_id"), F.max("update_id"), F.count("*")).alias("request_key"),

@@ -1,9 +1,16 @@
-"""Picking failed sends out of the response log for another try."""
+"""Picking failed sends out of the audit log for another try."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewharf.operators.dispatch import Delivery, Sender
+from tidewharf.plans.entities import CONTACT
+from tidewharf.plans.feed.feeds import audit_log
+from tidewharf.plans.feed.queue import queue_table
+from tidewharf.plans.feed.requests import record_requests
 from tidewharf.plans.feed.responses import is_retryable
+from tidewharf.plans.feed.sending import send_and_log
+from tidewharf.plans.feed.settings import feed_settings
 from tidewharf.run import Run
 from tidewharf.sources.inputs import SCHEMAS
 from tidewharf.sources.scratch import checkpoint
@@ -52,8 +59,8 @@ def requeue_failed_updates(run: Run, max_tries: int = MAX_TRIES) -> DataFrame:
 
     An update is added once per number of tries: not by a rerun, but again after a new failure.
     """
-    inputs = run.inputs
-    failed = checkpoint(failed_updates(inputs["update_queue"], inputs["response_log"], max_tries))
+    queue, log = queue_table(run, CONTACT).read(), audit_log(run, CONTACT).read()
+    failed = checkpoint(failed_updates(queue, log, max_tries))
 
     def add(next_step: str) -> DataFrame:
         table = retry_table(run, next_step)
@@ -61,3 +68,13 @@ def requeue_failed_updates(run: Run, max_tries: int = MAX_TRIES) -> DataFrame:
         return table.append(rows.join(table.read(), ["update_id", "tries"], "left_anti"))
 
     return add("requeue").unionByName(add("exhausted"))
+
+
+def send_retry_queue(run: Run, app: str, sender: Sender, max_parallel: int = 15) -> DataFrame:
+    """Send the requeued updates that have not been tried since they were requeued."""
+    url = feed_settings(run.inputs["ref_codes"], CONTACT, app).url
+    log = audit_log(run, CONTACT).read()
+    last_tries = log.groupBy("update_id").agg(F.max("row_cre_dt").alias("last_try_at"))
+    due = retry_table(run, "requeue").read().join(last_tries, last_tries.columns, "left_semi")
+    delivery = Delivery(sender, url, max_parallel)
+    return send_and_log(run, record_requests(due, CONTACT), delivery, run.label("retries"))

@@ -5,10 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewharf.errors import JobError
 from tidewharf.plans.entities import Entity
 
 
-class FeedNotConfigured(LookupError):
+class FeedNotConfigured(JobError):
     """The application has no usable settings for the entity."""
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewharf.errors import JobError
 from tidewharf.functions.json_text import array_entries, is_object
 from tidewharf.functions.text import null_if_empty
 from tidewharf.operators.groups import latest_per_key
@@ -60,6 +61,13 @@ _FEED_IN_FILE_NAME = f"^({'|'.join(sorted(FEEDS, key=len, reverse=True))})-"
 _FILE_COLUMNS = ("file_path", "file_name", "load_timestamp", "feed")
 
 
+def feeds_named(names: Sequence[str] | None) -> list[ScanFeed]:
+    """The named feeds, or all of them if none is named."""
+    if unknown := set(names or ()) - set(FEEDS):
+        raise JobError(f"no such feed: {', '.join(sorted(unknown))}; there are {', '.join(FEEDS)}")
+    return [FEEDS[name] for name in names or FEEDS]
+
+
 def per_feed(values: Mapping[str, str]) -> Column:
     """Of one SQL expression per feed, the one that belongs to the row's feed."""
     cases = " ".join(f"WHEN '{feed}' THEN {value}" for feed, value in values.items())
@@ -68,11 +76,12 @@ def per_feed(values: Mapping[str, str]) -> Column:
 
 def routed_files(files: DataFrame, feeds: Sequence[str] | None = None) -> DataFrame:
     """The files of `feeds`, or all the scanner's, with `file_name`, `feed` and its `root`."""
+    roots = {feed.name: f"'{feed.root}'" for feed in feeds_named(feeds)}
     routed = (
         files_under(files, "scanner")
         .withColumn("file_name", file_name())
         .withColumn("feed", null_if_empty(F.regexp_extract("file_name", _FEED_IN_FILE_NAME, 1)))
-        .withColumn("root", per_feed({name: f"'{FEEDS[name].root}'" for name in feeds or FEEDS}))
+        .withColumn("root", per_feed(roots))
     )
     return routed.where(F.col("feed").isin(*feeds)) if feeds else routed
 
@@ -95,7 +104,7 @@ def flatten_files(
     A file that is unrouted, malformed or without its root array gives a single row instead, with
     that `outcome` and its whole content as the payload. One pass thus serves load and quarantine.
     """
-    chosen = [FEEDS[name] for name in feeds or FEEDS]
+    chosen = feeds_named(feeds)
     entries = array_entries("content", "root", (feed.root for feed in chosen))
     rows = routed_files(files, feeds).withColumn("entries", entries)
 
@@ -122,7 +131,7 @@ def elements(scans: DataFrame, feeds: Sequence[str], members: Iterable[str]) ->
     if "payload" in scans.columns:
         rows = loaded(scans).where(F.col("feed").isin(*feeds))
         return with_members(rows.select(*_FILE_COLUMNS, "element_index", "payload"), members)
-    entries = array_entries("content", "root", (FEEDS[name].root for name in feeds))
+    entries = array_entries("content", "root", (feed.root for feed in feeds_named(feeds)))
     exploded = F.posexplode(entries).alias("element_index", "payload")
     return with_members(routed_files(scans, feeds).select(*_FILE_COLUMNS, exploded), members)
 

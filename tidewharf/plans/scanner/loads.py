@@ -18,6 +18,7 @@ from tidewharf.plans.scanner.feeds import (
     NO_ROOT,
     ROOTS,
     elements,
+    feeds_named,
     file_outcome,
     flatten_files,
     per_feed,
@@ -77,8 +78,7 @@ def keyed_rows(
 ) -> DataFrame:
     """Rows for the keyed table. With `older_names`, older roots and keys stand in where needed."""
     key_members = {
-        name: FEEDS[name].key_members if older_names else [FEEDS[name].key]
-        for name in feeds or FEEDS
+        feed.name: feed.key_members if older_names else [feed.key] for feed in feeds_named(feeds)
     }
 
     def first_key(template: str) -> Column:
@@ -115,7 +115,7 @@ def load_keyed_scans(
     """Replace the keyed tables of `feeds`, or of all feeds, and return the loaded elements."""
     rows = keyed_rows(files, feeds, older_names)
     stored = keyed_table(run).replace_partitions(
-        rows, also_drop=lambda feed: feeds is None or feed in feeds
+        rows, also_drop=lambda feed: not feeds or feed in feeds
     )
     return loaded(stored)
 

@@ -8,7 +8,8 @@ from tidewharf.plans.alerts import stores
 from tidewharf.plans.catalog import comments, descriptions
 from tidewharf.plans.claims import search
 from tidewharf.plans.crm import mirror, queueing, staging, sync
-from tidewharf.plans.feed import bulk, ledger, queue, retries, sending
+from tidewharf.plans.entities import ACCOUNT, CONTACT
+from tidewharf.plans.feed import bulk, feeds, ledger, queue, retries, sending
 from tidewharf.plans.landing import channels, database
 from tidewharf.plans.reports import closing, freight
 from tidewharf.plans.scanner import assets, loads, mart
@@ -57,6 +58,7 @@ JOBS = _by_name(
     assets.merge_assets,
     mart.build_exposure_mart,
     queue.take_over_contact_queue,
+    feeds.take_over_feed_history,
     queueing.queue_account_changes,
     queueing.queue_contact_changes,
     queueing.queue_contact_backfill,
@@ -75,6 +77,7 @@ JOBS = _by_name(
     sending.resend_contact_queue,
     ledger.close_open_load,
     retries.requeue_failed_updates,
+    retries.send_retry_queue,
     bulk.export_contact_updates,
     bulk.log_bulk_results,
     stores.take_over_alerts,
@@ -101,3 +104,10 @@ STREAMS = _by_name(
     responses.stream_response_health,
     responses.stream_answers,
 )
+
+# The tables whose current state is put together from a journal when they are read.
+VIEWS = {
+    "account_load_ledger": lambda run: ledger.Ledger(run, ACCOUNT).read(),
+    "contact_load_ledger": lambda run: ledger.Ledger(run, CONTACT).read(),
+    "contact_stage": lambda run: staging.ContactStage(run).read(),
+}

@@ -11,6 +11,9 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # An estimate from compressed files can be far too low, so trust measured sizes further.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A speculative copy of a sending task would repeat its requests.

@@ -6,13 +6,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tidewharf.errors import JobError
 from tidewharf.sources.folders import Folder
 from tidewharf.sources.inputs import no_rows
 
 Entry = dict[str, Any]
 
 
-class ConcurrentRunError(RuntimeError):
+class ConcurrentRunError(JobError):
     """Another run wrote to the same journal first."""
 
 

@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tidewharf.errors import JobError
 from tidewharf.sources.folders import Folder
 from tidewharf.sources.inputs import no_rows
 from tidewharf.sources.journal import ConcurrentRunError, Entry, Journal
@@ -56,7 +57,7 @@ class Table:
     def read(self) -> DataFrame:
         state = self._state()
         if not (self._declared or state["schema"]):
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+            raise JobError(f"nothing has been written to {self.folder.path}")
         self._version_read = state["entry_nbr"]
         return self._scan(state["folders"], self._declared or StructType.fromJson(state["schema"]))
 
