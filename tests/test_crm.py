@@ -213,6 +213,16 @@ def test_a_strict_load_stays_open_until_its_failed_records_get_through(sandbox):
     assert (Ledger(run, ACCOUNT).mark(), queue_table(run, ACCOUNT).read().count()) == (RUN_TIME, 2)
 
 
+def test_a_lenient_account_sync_closes_its_load_despite_failures(sandbox):
+    run = sandbox.fill(
+        company_matrix=[COMPANY],
+        crm_mirror=[version("A", object_type="ACCOUNT")],
+        ref_codes=FEED_SETTINGS,
+    )
+    load = sync.sync_accounts(run, "MARKETING", check_account, lenient=True)
+    assert (load.row_count, load.load_status) == (1, 1)
+
+
 def test_merging_acknowledged_updates_again_changes_nothing(sandbox):
     ids, july = ["absent", "deleted", "newer", "stale"], datetime(2025, 7, 1)
     answer = {"response_status": 200, "response_json": '{"success":true}', "row_cre_dt": july}

@@ -15,7 +15,7 @@ from tests.support import frame, values
 from tidewharf.plans.feed.bulk import log_bulk_results
 from tidewharf.plans.feed.queries import bulk_result_log
 from tidewharf.plans.landing import database
-from tidewharf.plans.landing.channels import channel_table, land_channels
+from tidewharf.plans.landing.channels import channel_table, land_channel_folder, land_channels
 from tidewharf.plans.landing.queries import channel_csv_to_parquet
 from tidewharf.plans.reports.grids import normalised_grid
 from tidewharf.plans.reports.queries import report_grid_normalise
@@ -38,6 +38,22 @@ def test_channels_agree_with_python_csv(spark, data_dir):
     assert Counter(values(channel_csv_to_parquet(spark, data_dir))) == expected
 
 
+def test_a_folder_of_channel_files_lands_like_the_table(spark, sandbox, data_dir, tmp_path):
+    contents = landed(data_dir, "channels") | {"channels/a+b 50%.csv": "header\n1,2,3,4,5,6"}
+    for path, content in contents.items():
+        file = tmp_path / "landing" / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content.encode())
+
+    def stored() -> list:
+        return values(channel_table(sandbox.run).read().drop("ragged_record"))
+
+    land_channels(sandbox.run, sandbox.files(contents))
+    from_table = stored()
+    land_channel_folder(sandbox.run, str(tmp_path / "landing"))
+    assert stored() == from_table
+
+
 def test_ragged_channel_records_are_quarantined_and_a_rerun_replaces_the_table(sandbox):
     content = '\nA,B,C,D,E,F\n01, x ,"",NULL,a\\b,"q\\"\\\\,\r\n"\r\n\r\n1,2\n1,2,3,4,5,6,7'
     files = sandbox.files(
@@ -47,7 +63,8 @@ def test_ragged_channel_records_are_quarantined_and_a_rerun_replaces_the_table(s
     rows = land_channels(sandbox.run, files)
     assert values(rows) == [("channels/k=v/a.csv", "01", " x ", None, "NULL", "a\\b", 'q"\\,\r\n')]
     assert all(name.endswith(".snappy.parquet") for name in rows.inputFiles())
-    assert values(quarantined(channel_table(sandbox.run).read()), "file_path", "record") == [
+    set_aside = quarantined(channel_table(sandbox.run).read())
+    assert values(set_aside, "file_path", "ragged_record") == [
         ("channels/k=v/a.csv", "1,2"),
         ("channels/k=v/a.csv", "1,2,3,4,5,6,7"),
     ]

@@ -1,6 +1,8 @@
 """Every query whose result SQL can state is compared with that statement, and its plans checked."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -52,11 +54,23 @@ def check_against_sql(spark, data_dir: str, name: str) -> None:
     assert_same_rows(without_new_ids(name, result), run_sql(data_dir, name))
 
 
+@pytest.fixture(scope="module")
+def sample_run(request, spark, event_log, data_dir) -> SimpleNamespace:
+    """The selected queries, checked side by side: one alone would leave most cores idle."""
+    tests = [item for item in request.session.items if item.originalname == "test_sample_tables"]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests) or WITH_SQL
+    with event_log.plans(spark) as plans, ThreadPoolExecutor(4) as pool:
+        checks = {name: pool.submit(check_against_sql, spark, data_dir, name) for name in names}
+    return SimpleNamespace(checks=checks, plans=plans)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, event_log, data_dir, name):
-    with event_log.plans(spark) as plans:
-        check_against_sql(spark, data_dir, name)
-    assert plans and not unscalable_steps(plans)
+def test_sample_tables(sample_run, name):
+    sample_run.checks[name].result()
+
+
+def test_no_plan_has_an_unscalable_step(sample_run):
+    assert sample_run.plans and not unscalable_steps(sample_run.plans)
 
 
 def test_unscalable_steps_are_noticed(spark, event_log):

@@ -4,9 +4,9 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,9 @@ from tidewharf.sources.scratch import checkpoint, counting
 log = logging.getLogger(__name__)
 
 TRAIN_BEFORE = datetime(2024, 1, 1)
+# The model holds one weight per label and hashed word. It predicts among the commonest labels, so
+# that a long tail of mistyped ones cannot blow it up.
+MAX_LABELS = 200
 WORD_FEATURES = 2**15
 
 
@@ -63,15 +66,12 @@ def _words() -> Column:
 
 
 def _fit(training: DataFrame) -> PipelineModel:
-    stages = [
-        StringIndexer(
-            inputCol="mkt_job_function", outputCol="label", stringOrderType="alphabetAsc"
-        ),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
-        NaiveBayes(weightCol="count", probabilityCol="", rawPredictionCol="", smoothing=0.01),
-    ]
-    indexer, *classifier = Pipeline(stages=stages).fit(training).stages
-    naming = IndexToString(
-        inputCol="prediction", outputCol="predicted_function", labels=indexer.labels
-    )
-    return PipelineModel([*classifier, naming])
+    frequencies = training.groupBy("mkt_job_function").agg(F.sum("count").alias("contacts"))
+    commonest = frequencies.orderBy(F.desc("contacts"), "mkt_job_function").take(MAX_LABELS)
+    labels = [row.mkt_job_function for row in commonest]
+    indexing = StringIndexerModel.from_labels(labels, "mkt_job_function", "label", "skip")
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
+    bayes = NaiveBayes(weightCol="count", probabilityCol="", rawPredictionCol="", smoothing=0.01)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_function", labels=labels)
+    examples = hashing.transform(indexing.transform(training))
+    return PipelineModel([hashing, bayes.fit(examples), naming])

@@ -3,12 +3,12 @@
 `resume` finishes a load that an earlier run has left open, rather than starting a new one.
 """
 
-from tidewharf.operators.dispatch import Delivery, Sender
+from tidewharf.operators.dispatch import Sender
 from tidewharf.plans.crm.queueing import queue_account_changes, queue_contact_changes
 from tidewharf.plans.entities import ACCOUNT, CONTACT
 from tidewharf.plans.feed.feeds import RecordFeed, StrictFeed
 from tidewharf.plans.feed.ledger import Load
-from tidewharf.plans.feed.settings import feed_settings
+from tidewharf.plans.feed.settings import delivery_for
 from tidewharf.run import Run
 
 
@@ -16,19 +16,26 @@ def sync_contacts(
     run: Run, app: str, sender: Sender, max_parallel: int = 15, resume: bool = False
 ) -> Load:
     """Queue and send the changed contacts. Rejected ones are logged and do not hold up the load."""
-    url = feed_settings(run.inputs["ref_codes"], CONTACT, app).url
-    feed = RecordFeed(run, CONTACT, Delivery(sender, url, max_parallel))
+    feed = RecordFeed(run, CONTACT, delivery_for(run, CONTACT, app, sender, max_parallel))
     if not feed.ledger.open_load():
         queue_contact_changes(run)
     return feed.send(resume)
 
 
 def sync_accounts(
-    run: Run, app: str, sender: Sender, max_parallel: int = 15, resume: bool = False
+    run: Run,
+    app: str,
+    sender: Sender,
+    max_parallel: int = 15,
+    resume: bool = False,
+    lenient: bool = False,
 ) -> Load:
-    """Queue and send the changed accounts. If any fails, the load stays open and the job fails."""
-    url = feed_settings(run.inputs["ref_codes"], ACCOUNT, app).url
-    feed = StrictFeed(run, ACCOUNT, Delivery(sender, url, max_parallel))
+    """Queue and send the changed accounts.
+
+    If any fails, the load stays open and the job fails, unless it is told to be `lenient`.
+    """
+    delivery = delivery_for(run, ACCOUNT, app, sender, max_parallel)
+    feed = (RecordFeed if lenient else StrictFeed)(run, ACCOUNT, delivery)
     if not feed.ledger.open_load():
         queue_account_changes(run)
     return feed.send(resume)

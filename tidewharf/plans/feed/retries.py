@@ -10,7 +10,7 @@ from tidewharf.plans.feed.queue import queue_table
 from tidewharf.plans.feed.requests import record_requests
 from tidewharf.plans.feed.responses import is_retryable
 from tidewharf.plans.feed.sending import send_and_log
-from tidewharf.plans.feed.settings import feed_settings
+from tidewharf.plans.feed.settings import delivery_for
 from tidewharf.run import Run
 from tidewharf.sources.inputs import SCHEMAS
 from tidewharf.sources.scratch import checkpoint
@@ -72,9 +72,8 @@ def requeue_failed_updates(run: Run, max_tries: int = MAX_TRIES) -> DataFrame:
 
 def send_retry_queue(run: Run, app: str, sender: Sender, max_parallel: int = 15) -> DataFrame:
     """Send the requeued updates that have not been tried since they were requeued."""
-    url = feed_settings(run.inputs["ref_codes"], CONTACT, app).url
+    delivery = delivery_for(run, CONTACT, app, sender, max_parallel)
     log = audit_log(run, CONTACT).read()
     last_tries = log.groupBy("update_id").agg(F.max("row_cre_dt").alias("last_try_at"))
     due = retry_table(run, "requeue").read().join(last_tries, last_tries.columns, "left_semi")
-    delivery = Delivery(sender, url, max_parallel)
     return send_and_log(run, record_requests(due, CONTACT), delivery, run.label("retries"))

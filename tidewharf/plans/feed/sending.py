@@ -19,7 +19,7 @@ from tidewharf.plans.feed.feeds import BatchedFeed, ChunkFeed, RecordFeed, audit
 from tidewharf.plans.feed.ledger import Ledger, Load
 from tidewharf.plans.feed.queue import queue_table
 from tidewharf.plans.feed.requests import page_requests, record_requests
-from tidewharf.plans.feed.settings import feed_settings
+from tidewharf.plans.feed.settings import delivery_for
 from tidewharf.run import Run
 
 log = logging.getLogger(__name__)
@@ -43,8 +43,8 @@ def send_contact_updates(
 
     With `as_of`, the load sees only the rows that were committed before that time.
     """
-    url = feed_settings(run.inputs["ref_codes"], CONTACT, app).url
-    return RecordFeed(run, CONTACT, Delivery(sender, url, max_parallel)).send(resume, as_of)
+    delivery = delivery_for(run, CONTACT, app, sender, max_parallel)
+    return RecordFeed(run, CONTACT, delivery).send(resume, as_of)
 
 
 def send_contact_batches(
@@ -111,12 +111,12 @@ def send_skipped_contacts(run: Run, app: str, sender: Sender, max_parallel: int
 
     This is for queues that are sent record by record, since only those log every update id.
     """
-    url = feed_settings(run.inputs["ref_codes"], CONTACT, app).url
+    delivery = delivery_for(run, CONTACT, app, sender, max_parallel)
     mark = Ledger(run, CONTACT).mark()
     passed = queue_table(run, CONTACT).read().where(F.col("row_cre_dt") <= timestamp(mark))
     logged_ids = audit_log(run, CONTACT).read().select("update_id").distinct()
     requests = record_requests(passed.join(logged_ids, "update_id", "left_anti"), CONTACT)
-    return send_and_log(run, requests, Delivery(sender, url, max_parallel), run.label("skipped"))
+    return send_and_log(run, requests, delivery, run.label("skipped"))
 
 
 def send_and_log(run: Run, requests: DataFrame, delivery: Delivery, label: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.errors import JobError
+from tidewharf.operators.dispatch import Delivery, Sender
 from tidewharf.plans.entities import Entity
+from tidewharf.run import Run
 
 
 class FeedNotConfigured(JobError):
@@ -34,3 +36,8 @@ def feed_settings(codes: DataFrame, entity: Entity, app: str) -> FeedSettings:
     if not found.url:
         raise FeedNotConfigured(f"the {entity.name} feed of {app} has no url")
     return FeedSettings(**found.asDict())
+
+
+def delivery_for(run: Run, entity: Entity, app: str, sender: Sender, max_parallel: int) -> Delivery:
+    """A delivery to the url of the application's settings."""
+    return Delivery(sender, feed_settings(run.inputs["ref_codes"], entity, app).url, max_parallel)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tidewharf.functions.delimited import BACKSLASH_ESCAPES, split_fields, split_records
 from tidewharf.functions.text import null_if_empty
 from tidewharf.run import Run
-from tidewharf.sources.landing import LOADED, files_under, loaded
+from tidewharf.sources.folders import Folder
+from tidewharf.sources.landing import LOADED, files_under, loaded, read_delimited_tree
 from tidewharf.sources.table import Table
 
 # The columns of a channel file, in file order; all are text.
@@ -22,7 +23,7 @@ RAGGED = "ragged"
 
 
 def channel_records(files: DataFrame) -> DataFrame:
-    """One row per data record. One with the wrong number of fields is kept whole in `record`."""
+    """One row per data record. One with too few or many fields is kept in `ragged_record`."""
     records = (
         files_under(files, "channels")
         .select(
@@ -32,16 +33,9 @@ def channel_records(files: DataFrame) -> DataFrame:
         .where(F.col("nbr") > 0)
         .withColumn("fields", split_fields(F.col("record"), BACKSLASH_ESCAPES))
     )
-    fits = F.size("fields") == len(CHANNEL_COLUMNS)
-    return records.select(
-        "file_path",
-        *(
-            F.when(fits, null_if_empty(F.get("fields", place))).alias(name)
-            for place, name in enumerate(CHANNEL_COLUMNS)
-        ),
-        F.when(~fits, F.col("record")).alias("record"),
-        F.when(fits, LOADED).otherwise(RAGGED).alias("outcome"),
-    )
+    fields = {name: F.get("fields", place) for place, name in enumerate(CHANNEL_COLUMNS)}
+    ragged = F.when(F.size("fields") != len(CHANNEL_COLUMNS), F.col("record"))
+    return records.withColumns({**fields, "ragged_record": ragged})
 
 
 def channel_table(run: Run) -> Table:
@@ -51,4 +45,21 @@ def channel_table(run: Run) -> Table:
 
 def land_channels(run: Run, files: DataFrame) -> DataFrame:
     """Replace the channel table, and return the landed records as read back from it."""
-    return loaded(channel_table(run).replace(channel_records(files))).drop("record")
+    return _store(run, channel_records(files))
+
+
+def land_channel_folder(run: Run, landing_dir: str) -> DataFrame:
+    """Replace the channel table from the files of a landing folder, which may be of any size."""
+    landing = Folder(run.spark, landing_dir)
+    return _store(run, read_delimited_tree(landing, "channels", CHANNEL_COLUMNS))
+
+
+def _store(run: Run, records: DataFrame) -> DataFrame:
+    fits = F.col("ragged_record").isNull()
+    rows = records.select(
+        "file_path",
+        *(F.when(fits, null_if_empty(name)).alias(name) for name in CHANNEL_COLUMNS),
+        "ragged_record",
+        F.when(fits, LOADED).otherwise(RAGGED).alias("outcome"),
+    )
+    return loaded(channel_table(run).replace(rows)).drop("ragged_record")

@@ -48,6 +48,7 @@ QUERIES = _by_name(*(function for area in _AREAS for function in _queries_of(are
 
 JOBS = _by_name(
     channels.land_channels,
+    channels.land_channel_folder,
     database.extract_table,
     loads.load_raw_scans,
     loads.load_keyed_scans,

@@ -1,5 +1,7 @@
 """Landed files as rows of file_path, load_timestamp and content, and what became of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +22,34 @@ def read_landing_folder(spark: SparkSession, path: str, streaming: bool = False)
     """
     reader = spark.readStream if streaming else spark.read
     files = reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    root = Folder(spark, path).qualified.rstrip("/") + "/"
     return files.select(
-        F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
+        _relative(F.col("path"), Folder(spark, path)).alias("file_path"),
         as_utc(F.col("modificationTime")).alias("load_timestamp"),
         F.col("content").cast("string").alias("content"),
     )
 
 
+def read_delimited_tree(landing: Folder, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Stream the CSV files under a top-level folder, however large, as text `columns`.
+
+    Each file has a header, and a backslash escapes inside quotes. Rows also get their `file_path`,
+    and those with another number of fields their whole `ragged_record`.
+    """
+    schema = ", ".join(f"{name} string" for name in (*columns, "ragged_record"))
+    records = landing.spark.read.csv(
+        (landing / folder).path,
+        schema,
+        header=True,
+        escape="\\",
+        multiLine=True,
+        recursiveFileLookup=True,
+        columnNameOfCorruptRecord="ragged_record",
+    )
+    # Spark gives the path as a URI, in which a plus sign does not stand for a space.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return records.withColumn("file_path", _relative(path, landing))
+
+
 def files_under(files: DataFrame, folder: str) -> DataFrame:
     """The files of one top-level folder, at any depth."""
     return files.where(F.col("file_path").startswith(f"{folder}/"))
@@ -45,3 +67,7 @@ def loaded(rows: DataFrame) -> DataFrame:
 def quarantined(rows: DataFrame) -> DataFrame:
     """The rows that a landing job set aside, with the reason in `outcome`."""
     return rows.where(F.col("outcome") != LOADED)
+
+
+def _relative(path: Column, root: Folder) -> Column:
+    return F.substr(path, F.lit(len(root.qualified.rstrip("/") + "/") + 1))
