@@ -11,7 +11,8 @@ from tidewharf.operators.dispatch import Response
 from tidewharf.plans.crm import changes, mirror, queries, queueing, staging, sync
 from tidewharf.plans.entities import ACCOUNT, CONTACT
 from tidewharf.plans.feed import retries
-from tidewharf.plans.feed.feeds import LoadFailed, audit_log, take_over_feed_history
+from tidewharf.plans.feed.audit import audit_log, take_over_feed_history
+from tidewharf.plans.feed.feeds import LoadFailed
 from tidewharf.plans.feed.ledger import FIRST_MARK, Ledger, LoadInProgress
 from tidewharf.plans.feed.queue import queue_table, take_over_contact_queue
 from tidewharf.plans.feed.receivers import check_account, check_contact

@@ -10,15 +10,17 @@ from urllib.response import addinfourl
 import pytest
 
 from tests.support import FEED_SETTINGS, RUN_TIME, outage, values
-from tidewharf.operators.dispatch import Request, Response
+from tidewharf.operators.dispatch import Delivery, Request, Response
 from tidewharf.plans.entities import CONTACT
 from tidewharf.plans.feed import bulk, http, retries, sending
-from tidewharf.plans.feed.feeds import audit_log, take_over_feed_history
+from tidewharf.plans.feed.audit import audit_log, take_over_feed_history
+from tidewharf.plans.feed.feeds import RecordFeed
 from tidewharf.plans.feed.ledger import FIRST_MARK, Ledger, LoadInProgress, close_open_load
 from tidewharf.plans.feed.queue import take_over_contact_queue
 from tidewharf.plans.feed.receivers import accept_everything
 from tidewharf.plans.feed.responses import classify_responses, refused_contacts
 from tidewharf.plans.feed.settings import FeedNotConfigured, feed_settings
+from tidewharf.sources.journal import Journal
 from tidewharf.sources.table import Table
 
 
@@ -84,6 +86,16 @@ def test_a_stopped_load_blocks_new_ones_and_resumes_with_the_same_rows(sandbox,
     assert sandbox.keys_sent() == ["1", "2"]
 
 
+def test_a_large_load_resumes_at_the_step_that_was_cut_short(sandbox):
+    run = with_queue(sandbox, *(update(nbr) for nbr in range(5)))
+    delivery = Delivery(sandbox.recording(accept_everything), max_parallel=1, step_size=2)
+    with outage(Journal, "add", when=lambda *_, **__: "2" in sandbox.keys_sent()):
+        RecordFeed(run, CONTACT, delivery).send()
+    RecordFeed(run, CONTACT, delivery).send(resume=True)
+    assert "".join(request.key for request in sandbox.requests_sent()) == "01" + "23" + "23" + "4"
+    assert values(audit_log(run, CONTACT).read(), "update_id") == [0, 1, 2, 3, 4]
+
+
 def test_an_open_load_can_be_given_up(sandbox):
     run = with_queue(sandbox, update(1))
     with outage(Table, "append"):

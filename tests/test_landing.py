@@ -10,6 +10,7 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, values
 from tidewharf.plans.feed.bulk import log_bulk_results
@@ -138,19 +139,29 @@ def database_url(spark, tmp_path) -> str:
     return f"jdbc:derby:memory:test{uuid4().hex};create=true"
 
 
-@pytest.mark.parametrize("ids", [[None, None, -5, 3, 3, *range(40), 10**12], [7, 7], [None], []])
-def test_an_extract_copies_every_row_once(spark, sandbox, database_url, ids):
+@pytest.mark.parametrize(
+    "ids, connections",
+    [([None, -5, 3, 3, *range(40), 10**12], 4), ([7, 7], 4), ([None], 4), ([], 4), ([None, 1], 1)],
+)
+def test_an_extract_copies_every_row_once(spark, sandbox, database_url, ids, connections):
     rows = frame(spark, "ID bigint, AMOUNT decimal(12,2)", [(nbr, Decimal("1.50")) for nbr in ids])
     rows.write.jdbc(database_url, "payments")
-    copy = database.extract_table(sandbox.run, database_url, "payments", "ID", "payments", 4)
+    copy = database.extract_table(
+        sandbox.run, database_url, "payments", "ID", "payments", connections
+    )
     assert values(copy) == values(rows)
 
 
+def test_an_outlier_does_not_unbalance_the_connections(spark, database_url):
+    frame(spark, "ID bigint", [*range(99), 10**15]).write.jdbc(database_url, "numbers")
+    rows, _ = read_in_ranges(spark, DatabaseTable(database_url, "numbers", "ID"), 4)
+    sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
+    assert sizes == pytest.approx([25] * 4, abs=2)
+
+
 def test_an_extract_of_a_changing_table_is_not_published(spark, sandbox, database_url, monkeypatch):
     spark.range(100).toDF("ID").write.jdbc(database_url, "numbers")
     rows, row_count = read_in_ranges(spark, DatabaseTable(database_url, "numbers", "ID"), 4)
-    assert (rows.rdd.getNumPartitions(), row_count) == (4, 100)
-
     spark.range(1).toDF("ID").write.jdbc(database_url, "numbers", mode="append")
     monkeypatch.setattr(database, "read_in_ranges", lambda *_: (rows, row_count))
     with pytest.raises(database.ExtractIncomplete):

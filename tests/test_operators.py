@@ -113,7 +113,8 @@ def test_latest_per_key_takes_all_values_from_one_row(spark):
 
 
 @pytest.mark.parametrize("limit", [3, 1200])
-def test_first_per_group(spark, limit):
+def test_first_per_group(spark, monkeypatch, limit):
+    monkeypatch.setattr(groups, "SURVIVORS_PER_TASK", 100)
     rows = spark.range(4000).selectExpr("id >= 1000 AS is_large", "id")
     first = groups.first_per_group(rows, ["is_large"], ["id"], limit, "place")
     expected = [(False, nbr, nbr + 1) for nbr in range(min(limit, 1000))]

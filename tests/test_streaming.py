@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import outage, values
 from tidewharf.plans.entities import CONTACT
-from tidewharf.plans.feed.feeds import audit_log
+from tidewharf.plans.feed.audit import audit_log
 from tidewharf.plans.feed.queue import queue_table
 from tidewharf.plans.feed.receivers import accept_everything
 from tidewharf.plans.scanner.loads import keyed_table

@@ -43,6 +43,7 @@ class Delivery:
     `max_parallel` limits the requests in flight over the whole cluster; `UNLIMITED` allows one per
     core. `retry_pauses` holds the seconds to wait before the second, third and further tries, and
     so sets their number. `batch_pause` is the wait between two values of a `batch_nbr` column.
+    `step_size` is how many requests a limited feed sends before it logs them; keep it on a restart.
     """
 
     sender: Sender
@@ -50,6 +51,7 @@ class Delivery:
     max_parallel: int = 15
     retry_pauses: tuple[float, ...] = ()
     batch_pause: float = 0
+    step_size: int = 5_000_000
 
 
 def dispatch(requests: DataFrame, delivery: Delivery) -> DataFrame:

@@ -1,11 +1,14 @@
 """Choosing rows of a group, and restoring a group's copies, without gathering it in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COPIES_PER_BLOCK = 10_000
+SURVIVORS_PER_TASK = 500_000
+
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -21,17 +24,21 @@ def first_per_group(
 ) -> DataFrame:
     """The first `limit` of each group's distinct rows, with their place in the column `name`.
 
-    Spark applies small limits before the shuffle. For larger ones a salted pass does the same.
+    Spark applies a small limit in every task before the shuffle; for a larger one a salted pass
+    does the same. If the tasks' survivors are still too many for one task, another pass thins them.
     """
 
-    def first(candidates: DataFrame, *groups) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order_by))
+    def first(candidates: DataFrame, salts: int) -> DataFrame:
+        salt = [F.pmod(F.xxhash64(*order_by), F.lit(salts))] if salts > 1 else []
+        place = F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(*order_by))
         return candidates.withColumn(name, place).where(F.col(name) <= limit)
 
+    tasks = _shuffle_width(rows)
     if limit > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        salt = F.pmod(F.xxhash64(*order_by), F.lit(_shuffle_width(rows)))
-        rows = first(rows, *keys, salt)
-    return first(rows, *keys)
+        rows = first(rows, salts=tasks)
+    if limit * tasks > SURVIVORS_PER_TASK:
+        rows = first(rows, salts=math.isqrt(tasks))
+    return first(rows, salts=1)
 
 
 def repeat_rows(rows: DataFrame, copies: str, per_block: int = COPIES_PER_BLOCK) -> DataFrame:

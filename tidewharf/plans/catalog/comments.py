@@ -1,9 +1,14 @@
-"""Statements that put the inventory's descriptions on live tables. None of them is run here."""
+"""Statements that put descriptions on live tables.
+
+None of them is run here. Names are not quoted, so review the statements before running them.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewharf.operators.groups import latest_per_key
 from tidewharf.operators.joins import lookup
+from tidewharf.plans.catalog.descriptions import description_catalog
 from tidewharf.plans.catalog.inventory import (
     SCHEMA_NAMES,
     TABLE_NAMES,
@@ -13,6 +18,7 @@ from tidewharf.plans.catalog.inventory import (
     is_live,
 )
 from tidewharf.run import Run
+from tidewharf.sources.landing import loaded
 
 # The warehouse's syntax for comments, filled with the object's names and then the text.
 TABLE_STATEMENT = "alter table %s.%s.%s set comment = '%s';"
@@ -35,6 +41,19 @@ def column_statements(objects: DataFrame, owner: str) -> DataFrame:
     return _statements(described, tables, [*TABLE_NAMES, "column_name"], COLUMN_STATEMENT)
 
 
+def description_statements(descriptions: DataFrame) -> DataFrame:
+    """One statement per table and column of the descriptions catalog, with its newest text."""
+    names = [*TABLE_NAMES, "object_domain", "object_name"]
+    recency = ["row_cre_dt", "file_path", "entry_nbr"]
+    usable = descriptions.select(*names, *recency, "description").dropna()
+    text = _quotable(F.col("description"))
+    for_table = F.format_string(TABLE_STATEMENT, *TABLE_NAMES, text)
+    for_column = F.format_string(COLUMN_STATEMENT, *TABLE_NAMES, "object_name", text)
+    statement = F.when(F.col("object_domain") == "TABLE", for_table).otherwise(for_column)
+    newest = latest_per_key(usable, names, recency)
+    return newest.select(*names, statement.alias("comment_statement"))
+
+
 def write_table_comments(run: Run, owner: str) -> DataFrame:
     """Replace the stored statements for table comments with those for one owner."""
     statements = table_statements(run.inputs["catalog_objects"], owner)
@@ -47,6 +66,12 @@ def write_column_comments(run: Run, owner: str) -> DataFrame:
     return run.table("column_comment_statements").replace(statements)
 
 
+def write_description_comments(run: Run) -> DataFrame:
+    """Replace the stored statements that put the descriptions catalog on its objects."""
+    statements = description_statements(loaded(description_catalog(run).read()))
+    return run.table("description_comment_statements").replace(statements)
+
+
 def _described(objects: DataFrame, level: str) -> DataFrame:
     return objects.where(at_level(level) & is_inventory() & F.col("content_definition").isNotNull())
 

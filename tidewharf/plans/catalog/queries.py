@@ -44,6 +44,13 @@ def catalog_description_generate(spark: SparkSession, data_dir: str) -> DataFram
     return generated.drop(*_RUN_COLUMNS)
 
 
+def catalog_description_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements that put the descriptions from result files on their tables and columns."""
+    run = Run.scratch(spark, data_dir)
+    descriptions.load_descriptions(run, run.inputs["landed_files"])
+    return comments.write_description_comments(run)
+
+
 def catalog_table_comments(
     spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from tidewharf.operators.groups import latest_per_key
 from tidewharf.operators.joins import lookup
 from tidewharf.plans.crm.records import mirror_rows, newest_mirror_rows
 from tidewharf.plans.entities import CONTACT
-from tidewharf.plans.feed.feeds import audit_log
+from tidewharf.plans.feed.audit import audit_log
 from tidewharf.plans.feed.queue import queue_table
 from tidewharf.plans.feed.responses import is_acknowledgement
 from tidewharf.run import Run

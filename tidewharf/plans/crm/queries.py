@@ -11,7 +11,8 @@ from tidewharf.plans.crm.changes import CONTACT_ORDER
 from tidewharf.plans.drills import expecting
 from tidewharf.plans.entities import ACCOUNT, CONTACT, Entity
 from tidewharf.plans.feed import receivers
-from tidewharf.plans.feed.feeds import LoadFailed, audit_log, take_over_feed_history
+from tidewharf.plans.feed.audit import audit_log, take_over_feed_history
+from tidewharf.plans.feed.feeds import LoadFailed
 from tidewharf.plans.feed.ledger import Ledger, LoadInProgress
 from tidewharf.plans.feed.queue import queue_table, take_over_contact_queue
 from tidewharf.plans.feed.responses import is_acknowledgement
@@ -58,6 +59,13 @@ def contact_seed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return queued.select("update_id", *CONTACT.columns)
 
 
+def unauthorized_requeue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates queued for contacts that were refused with 401 and not acknowledged since."""
+    run = Run.scratch(spark, data_dir, SYNC_USER)
+    take_over_feed_history(run)
+    return queueing.queue_refused_contacts(run).select(*CONTACT.columns)
+
+
 def account_relevance_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that the CRM should activate or deactivate."""
     inputs = Inputs(spark, data_dir)

@@ -5,10 +5,14 @@ A job that is started again with the same run time and parameters queues nothing
 
 from pyspark.sql import DataFrame
 
+from tidewharf.operators.joins import lookup
 from tidewharf.plans.crm import changes
 from tidewharf.plans.crm.mirror import copy_as_mirror
+from tidewharf.plans.crm.records import in_text_form
 from tidewharf.plans.entities import ACCOUNT, CONTACT
+from tidewharf.plans.feed.audit import audit_log
 from tidewharf.plans.feed.queue import enqueue
+from tidewharf.plans.feed.responses import contacts_still_refused
 from tidewharf.run import Run
 
 
@@ -53,3 +57,10 @@ def queue_contact_sample(run: Run, sample_size: int = 100) -> DataFrame:
     """Queue every matrix row of a repeatable sample of contacts, changed or not."""
     updates = changes.sampled_contacts(run.inputs["contact_matrix"], sample_size)
     return enqueue(run, CONTACT, updates, run.label(f"sample-{sample_size}"))
+
+
+def queue_refused_contacts(run: Run) -> DataFrame:
+    """Queue the current matrix values of the contacts that an expired token has kept out."""
+    refused = contacts_still_refused(audit_log(run, CONTACT).read())
+    rows = lookup(run.inputs["contact_matrix"], refused, "contactid", "left_semi")
+    return enqueue(run, CONTACT, in_text_form(rows, CONTACT).distinct(), run.label("refused"))

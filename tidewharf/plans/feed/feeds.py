@@ -5,18 +5,18 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.errors import JobError
-from tidewharf.operators.dispatch import Delivery, dispatch
-from tidewharf.plans.entities import CONTACT, Entity
-from tidewharf.plans.feed import requests
+from tidewharf.operators.dispatch import Delivery
+from tidewharf.plans.entities import Entity
+from tidewharf.plans.feed.audit import audit_log, send_and_log
 from tidewharf.plans.feed.ledger import Ledger, Load
-from tidewharf.plans.feed.queue import committed_before, queue_table, take_over_contact_queue
+from tidewharf.plans.feed.queue import committed_before, queue_table
+from tidewharf.plans.feed.requests import chunk_requests, record_requests, wave_requests
 from tidewharf.plans.feed.responses import body_as_json, is_acknowledgement
 from tidewharf.run import Run
-from tidewharf.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -25,28 +25,11 @@ EMPTY_LOAD_ROW = """
     0L AS chunk_nbr, 0 AS record_count, '[]' AS request_json, 204 AS response_status,
     'No records to update' AS response_json"""
 
-_AUDIT_SCHEMA = """
-    load_nbr bigint, update_id bigint, accountid string, contactid string, batch_nbr bigint,
-    wave_nbr int, chunk_nbr bigint, page_nbr bigint, first_update_id bigint, record_count int,
-    request_key string, request_json string, tries int, response_status int,
-    response_json string, row_cre_dt timestamp_ntz, row_cre_usr_id string"""
-
 
 class LoadFailed(JobError):
     """Records of a strict load were not accepted, so the load stays open."""
 
 
-def audit_log(run: Run, entity: Entity) -> Table:
-    """Every request with its response. Columns that a kind of request lacks are null."""
-    return run.table(entity.table_name("audit_log"), _AUDIT_SCHEMA)
-
-
-def take_over_feed_history(run: Run) -> None:
-    """Start the contact queue as update_queue and its audit log as response_log."""
-    take_over_contact_queue(run)
-    audit_log(run, CONTACT).start_from(run.inputs.path("response_log"))
-
-
 @dataclass(frozen=True)
 class Feed(ABC):
     """Passes on the queue rows after the high-water mark, as one load of the ledger."""
@@ -64,8 +47,10 @@ class Feed(ABC):
         While another load is open this raises `LoadInProgress`, unless `resume` says that its run
         has stopped. Then that load is finished instead, under its number and with the same rows.
         """
-        queue = committed_before(queue_table(self.run, self.entity).read(), as_of)
-        load = (resume and self.ledger.open_load()) or self.ledger.open(queue)
+        queue = queue_table(self.run, self.entity).read()
+        load = self.ledger.open_load() if resume else None
+        if load is None:
+            load = self.ledger.open(committed_before(queue, as_of))
         self.deliver(load, load.rows(queue))
         log.info("%s load %d passed on %d rows", self.entity.name, load.load_nbr, load.row_count)
         return self.ledger.close(load)
@@ -74,84 +59,92 @@ class Feed(ABC):
     def deliver(self, load: Load, rows: DataFrame) -> None:
         """Pass on a load's rows. What an earlier call has recorded must not be done again."""
 
-    def _record(self, load: Load, responses: DataFrame, label: str | None = None) -> DataFrame:
-        rows = responses.withColumn("load_nbr", F.lit(load.load_nbr).cast("bigint"))
-        return audit_log(self.run, self.entity).append(self.run.stamp(rows), label or _label(load))
-
 
 @dataclass(frozen=True)
-class RecordFeed(Feed):
-    """One request per record. The load closes whatever the answers are."""
+class RequestFeed(Feed):
+    """A feed that sends requests and logs them under the load's number."""
 
     delivery: Delivery
 
+    def _send(
+        self, load: Load, requests: DataFrame, suffix: str = "", **columns: Column
+    ) -> DataFrame:
+        send_id, columns = _send_id(load) + suffix, {"load_nbr": _load_nbr(load), **columns}
+        return send_and_log(
+            self.run, self.entity, requests, self.delivery, send_id, load.row_count, **columns
+        )
+
+
+class RecordFeed(RequestFeed):
+    """One request per record. The load closes whatever the answers are."""
+
     def deliver(self, load: Load, rows: DataFrame) -> None:
         if load.row_count:
-            self._record(load, dispatch(requests.record_requests(rows, self.entity), self.delivery))
+            self._send(load, record_requests(rows, self.entity))
 
 
-@dataclass(frozen=True)
-class StrictFeed(Feed):
+class StrictFeed(RequestFeed):
     """One request per record. The load closes only when every record has been acknowledged.
 
     Until then it blocks later loads; resuming it sends just the records that are still missing.
     """
 
-    delivery: Delivery
-
     def deliver(self, load: Load, rows: DataFrame) -> None:
         if not load.row_count:
             return
-        audit, label = audit_log(self.run, self.entity), _label(load)
-        if audit.has(label):
-            logged = audit.read().where(F.col("load_nbr") == load.load_nbr)
-            rows = rows.join(logged.where(is_acknowledgement()), "update_id", "left_anti")
-            label = f"{label}-again-{audit.version}"
-        responses = dispatch(requests.record_requests(rows, self.entity), self.delivery)
-        failures = self._record(load, responses, label).where(~is_acknowledgement()).count()
-        if failures:
+        audit = audit_log(self.run, self.entity)
+        acknowledged = audit.read().where(
+            (F.col("load_nbr") == load.load_nbr) & is_acknowledgement()
+        )
+        missing = rows.join(acknowledged, "update_id", "left_anti")
+        logged = self._send(load, record_requests(missing, self.entity), f"-after-{audit.version}")
+        if failures := logged.where(~is_acknowledgement()).count():
             raise LoadFailed(f"{failures} records of load {load.load_nbr} were not accepted")
 
 
 @dataclass(frozen=True)
-class BatchedFeed(Feed):
-    """One request per record, in batches and in waves as wide as the delivery's parallelism.
+class BatchedFeed(RequestFeed):
+    """One request per record, in batches and in waves as wide as the delivery's limit.
 
     Each record is logged once, with its last response as JSON. The load closes even if records
     fail; they are picked up from the log later. `contexts` (`update_id`, `context`) holds values
     that the sender needs for single updates.
     """
 
-    delivery: Delivery
     batch_size: int = 2000
     contexts: DataFrame | None = None
 
+    def __post_init__(self) -> None:
+        if min(self.batch_size, self.delivery.max_parallel) < 1:
+            raise JobError("batches need a size and a limit on parallel requests of at least 1")
+
     def deliver(self, load: Load, rows: DataFrame) -> None:
         if not load.row_count:
             return
-        waves = requests.wave_requests(
-            rows, self.entity, self.batch_size, self.delivery.max_parallel
-        )
+        waves = wave_requests(rows, self.entity, self.batch_size, self.delivery.max_parallel)
         if self.contexts is not None:
             waves = waves.join(self.contexts, "update_id", "left")
-        responses = dispatch(waves, self.delivery)
-        self._record(load, responses.withColumn("response_json", body_as_json()))
+        self._send(load, waves, response_json=body_as_json())
 
 
 @dataclass(frozen=True)
-class ChunkFeed(Feed):
+class ChunkFeed(RequestFeed):
     """One request per chunk of records. A load without rows leaves a note in the audit log."""
 
-    delivery: Delivery
     chunk_size: int = 200
 
     def deliver(self, load: Load, rows: DataFrame) -> None:
         if load.row_count:
-            chunks = requests.chunk_requests(rows, self.entity, self.chunk_size)
-            self._record(load, dispatch(chunks, self.delivery))
+            self._send(load, chunk_requests(rows, self.entity, self.chunk_size))
         else:
-            self._record(load, self.run.spark.sql(f"SELECT {EMPTY_LOAD_ROW}"))
+            note = self.run.spark.sql(f"SELECT {EMPTY_LOAD_ROW}")
+            note = self.run.stamp(note.withColumn("load_nbr", _load_nbr(load)))
+            audit_log(self.run, self.entity).append(note, _send_id(load))
 
 
-def _label(load: Load) -> str:
+def _send_id(load: Load) -> str:
     return f"load-{load.load_nbr}"
+
+
+def _load_nbr(load: Load) -> Column:
+    return F.lit(load.load_nbr).cast("bigint")

@@ -9,6 +9,7 @@ from tidewharf.operators.dispatch import UNLIMITED, Delivery
 from tidewharf.plans.drills import expecting
 from tidewharf.plans.entities import CONTACT
 from tidewharf.plans.feed import bulk, feeds, monitoring, receivers, responses, retries, sending
+from tidewharf.plans.feed.audit import audit_log, take_over_feed_history
 from tidewharf.plans.feed.ledger import Ledger, LoadInProgress
 from tidewharf.plans.feed.queue import committed_before, queue_table, take_over_contact_queue
 from tidewharf.run import Run
@@ -137,7 +138,7 @@ def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_requeue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates put on the retry queue or set aside after three tries."""
     run = Run.scratch(spark, data_dir)
-    feeds.take_over_feed_history(run)
+    take_over_feed_history(run)
     return retries.requeue_failed_updates(run).select(
         "update_id", "contactid", "tries", "last_status", "last_try_at", "next_step"
     )
@@ -172,4 +173,4 @@ def _run_with_queue(spark: SparkSession, data_dir: str) -> Run:
 
 
 def _audit_rows(run: Run, *columns: str) -> DataFrame:
-    return feeds.audit_log(run, CONTACT).read().select(*columns)
+    return audit_log(run, CONTACT).read().select(*columns)

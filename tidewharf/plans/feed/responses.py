@@ -67,3 +67,22 @@ def refused_contacts(log: DataFrame) -> DataFrame:
     return log.where(has_status(UNAUTHORIZED)).select(
         "update_id", "row_cre_dt", contactid.alias("contactid")
     )
+
+
+def contacts_still_refused(log: DataFrame) -> DataFrame:
+    """The contacts of requests refused with 401 that no later request has got through for.
+
+    Unlike `refused_contacts`, this takes every contact of a chunk.
+    """
+    contacts = F.regexp_extract_all("request_json", F.lit(_CONTACT_ID_MEMBER))
+    last_refusal, last_success = (
+        F.max(F.when(has_status(status), F.col("row_cre_dt"))) for status in (UNAUTHORIZED, OK)
+    )
+    return (
+        log.where(has_status(UNAUTHORIZED) | is_acknowledgement())
+        .select("row_cre_dt", "response_status", F.explode(contacts).alias("contactid"))
+        .groupBy("contactid")
+        .agg((last_success.isNull() | (last_success <= last_refusal)).alias("is_refused"))
+        .where("is_refused")
+        .select("contactid")
+    )

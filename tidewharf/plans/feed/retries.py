@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.operators.dispatch import Delivery, Sender
+from tidewharf.operators.dispatch import Sender
 from tidewharf.plans.entities import CONTACT
-from tidewharf.plans.feed.feeds import audit_log
+from tidewharf.plans.feed.audit import audit_log, send_and_log
 from tidewharf.plans.feed.queue import queue_table
 from tidewharf.plans.feed.requests import record_requests
 from tidewharf.plans.feed.responses import is_retryable
-from tidewharf.plans.feed.sending import send_and_log
 from tidewharf.plans.feed.settings import delivery_for
 from tidewharf.run import Run
 from tidewharf.sources.inputs import SCHEMAS
@@ -76,4 +75,4 @@ def send_retry_queue(run: Run, app: str, sender: Sender, max_parallel: int = 15)
     log = audit_log(run, CONTACT).read()
     last_tries = log.groupBy("update_id").agg(F.max("row_cre_dt").alias("last_try_at"))
     due = retry_table(run, "requeue").read().join(last_tries, last_tries.columns, "left_semi")
-    return send_and_log(run, record_requests(due, CONTACT), delivery, run.label("retries"))
+    return send_and_log(run, CONTACT, record_requests(due, CONTACT), delivery, run.label("retries"))

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.times import timestamp
-from tidewharf.operators.dispatch import Delivery, Sender, dispatch
+from tidewharf.operators.dispatch import Delivery, Sender
 from tidewharf.operators.numbering import batch_count
 from tidewharf.plans.entities import CONTACT
-from tidewharf.plans.feed.feeds import BatchedFeed, ChunkFeed, RecordFeed, audit_log
+from tidewharf.plans.feed.audit import audit_log, send_and_log
+from tidewharf.plans.feed.feeds import BatchedFeed, ChunkFeed, RecordFeed
 from tidewharf.plans.feed.ledger import Ledger, Load
 from tidewharf.plans.feed.queue import queue_table
 from tidewharf.plans.feed.requests import page_requests, record_requests
@@ -94,7 +95,8 @@ def send_contact_pages(
     if page_nbr is not None:
         pages = pages.where(F.col("page_nbr") == page_nbr)
     label = run.label(f"pages-of-{page_size}-{'all' if page_nbr is None else page_nbr}")
-    logged = send_and_log(run, pages, Delivery(sender, url, max_parallel), label)
+    delivery = Delivery(sender, url, max_parallel)
+    logged = send_and_log(run, CONTACT, pages, delivery, label, pending_rows)
     return PageSend(pending_rows, page_count, logged)
 
 
@@ -102,8 +104,9 @@ def resend_contact_queue(
     run: Run, sender: Sender, url: str | None = None, max_parallel: int = 10
 ) -> DataFrame:
     """Send the whole contact queue again, each record as an array of one, ignoring the ledger."""
-    arrays = record_requests(queue_table(run, CONTACT).read(), CONTACT, as_array=True)
-    return send_and_log(run, arrays, Delivery(sender, url, max_parallel), run.label("resend"))
+    queue, delivery = queue_table(run, CONTACT).read(), Delivery(sender, url, max_parallel)
+    arrays = record_requests(queue, CONTACT, as_array=True)
+    return send_and_log(run, CONTACT, arrays, delivery, run.label("resend"), queue.count())
 
 
 def send_skipped_contacts(run: Run, app: str, sender: Sender, max_parallel: int = 15) -> DataFrame:
@@ -116,9 +119,4 @@ def send_skipped_contacts(run: Run, app: str, sender: Sender, max_parallel: int
     passed = queue_table(run, CONTACT).read().where(F.col("row_cre_dt") <= timestamp(mark))
     logged_ids = audit_log(run, CONTACT).read().select("update_id").distinct()
     requests = record_requests(passed.join(logged_ids, "update_id", "left_anti"), CONTACT)
-    return send_and_log(run, requests, delivery, run.label("skipped"))
-
-
-def send_and_log(run: Run, requests: DataFrame, delivery: Delivery, label: str) -> DataFrame:
-    """Send the requests and append them to the contact audit log, unless `label` already has."""
-    return audit_log(run, CONTACT).append(run.stamp(dispatch(requests, delivery)), label)
+    return send_and_log(run, CONTACT, requests, delivery, run.label("skipped"))

@@ -9,7 +9,7 @@ from tidewharf.plans.catalog import comments, descriptions
 from tidewharf.plans.claims import search
 from tidewharf.plans.crm import mirror, queueing, staging, sync
 from tidewharf.plans.entities import ACCOUNT, CONTACT
-from tidewharf.plans.feed import bulk, feeds, ledger, queue, retries, sending
+from tidewharf.plans.feed import audit, bulk, ledger, queue, retries, sending
 from tidewharf.plans.landing import channels, database
 from tidewharf.plans.reports import closing, freight
 from tidewharf.plans.scanner import assets, loads, mart
@@ -59,12 +59,13 @@ JOBS = _by_name(
     assets.merge_assets,
     mart.build_exposure_mart,
     queue.take_over_contact_queue,
-    feeds.take_over_feed_history,
+    audit.take_over_feed_history,
     queueing.queue_account_changes,
     queueing.queue_contact_changes,
     queueing.queue_contact_backfill,
     queueing.queue_contact_trial,
     queueing.queue_contact_sample,
+    queueing.queue_refused_contacts,
     staging.stage_contact_changes,
     staging.send_staged_contacts,
     sync.sync_contacts,
@@ -93,6 +94,7 @@ JOBS = _by_name(
     descriptions.generate_descriptions,
     comments.write_table_comments,
     comments.write_column_comments,
+    comments.write_description_comments,
     closing.publish_final_report,
     freight.run_freight_costs,
 )

@@ -17,8 +17,11 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# For state that stays small, where every further partition would only add files to each batch.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+
+def state_split_into(partitions: int | None) -> dict[str, str]:
+    """The setting for a stream's number of state partitions, which its first start fixes."""
+    return {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
 
 
 def start_batches(

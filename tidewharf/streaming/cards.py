@@ -9,7 +9,7 @@ from tidewharf.plans.cards.metrics import acceptor_name, is_declined, is_settled
 from tidewharf.run import Run
 from tidewharf.sources.scratch import checkpoint
 from tidewharf.sources.table import Table
-from tidewharf.streaming.batches import LARGE_STATE, first_arrivals, start_batches
+from tidewharf.streaming.batches import LARGE_STATE, first_arrivals, start_batches, state_split_into
 
 _KEY = ["provider_id", "yearmonth"]
 
@@ -22,7 +22,7 @@ def card_metrics_table(run: Run) -> Table:
 
 
 def stream_card_metrics(
-    run: Run, activity: DataFrame, interval: str | None = None
+    run: Run, activity: DataFrame, interval: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep each provider's monthly metrics current; a repeated row counts once, however late.
 
@@ -41,7 +41,8 @@ def stream_card_metrics(
         stored = table.read().where(F.col("yearmonth").isin(months))
         table.replace_partitions(_totals(stored.unionByName(increments)), label)
 
-    return start_batches(run, "card_metrics", facts, store, "update", interval, LARGE_STATE)
+    settings = LARGE_STATE | state_split_into(state_partitions)
+    return start_batches(run, "card_metrics", facts, store, "update", interval, settings)
 
 
 def _increments(facts: DataFrame) -> DataFrame:

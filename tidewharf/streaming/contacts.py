@@ -8,9 +8,9 @@ from tidewharf.operators.dispatch import Delivery, Sender
 from tidewharf.operators.joins import narrowed_to
 from tidewharf.plans.crm.changes import changed_contacts
 from tidewharf.plans.entities import CONTACT
+from tidewharf.plans.feed.audit import send_and_log
 from tidewharf.plans.feed.queue import enqueue, queue_table
 from tidewharf.plans.feed.requests import record_requests
-from tidewharf.plans.feed.sending import send_and_log
 from tidewharf.run import Run
 from tidewharf.streaming.batches import start_batches
 
@@ -50,7 +50,7 @@ def stream_contact_feed(
     """
 
     def store(batch: DataFrame, label: str) -> None:
-        send_and_log(run, batch, Delivery(sender, url, max_parallel), label)
+        send_and_log(run, CONTACT, batch, Delivery(sender, url, max_parallel), label)
 
     requests = record_requests(queue, CONTACT)
     return start_batches(run, "contact_feed", requests, store, interval=interval)

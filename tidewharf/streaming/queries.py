@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewharf.operators.dispatch import UNLIMITED
 from tidewharf.plans.entities import CONTACT
-from tidewharf.plans.feed.feeds import audit_log
+from tidewharf.plans.feed.audit import audit_log
 from tidewharf.plans.feed.queue import queue_table
 from tidewharf.plans.feed.receivers import check_contact
 from tidewharf.plans.scanner.loads import keyed_table
@@ -54,7 +54,9 @@ def card_metrics_stream(
 ) -> DataFrame:
     """Each provider's monthly card metrics, kept current as activity arrives."""
     run = Run.scratch(spark, data_dir)
-    replay(run, cards.stream_card_metrics, ["card_activity"], stop_at)
+    cores = spark.sparkContext.defaultParallelism
+    start = partial(cards.stream_card_metrics, state_partitions=cores)
+    replay(run, start, ["card_activity"], stop_at)
     return cards.card_metrics_table(run).read()
 
 

@@ -11,8 +11,9 @@ from tidewharf.operators.joins import lookup
 from tidewharf.plans.feed.responses import OK, THROTTLED, UNAUTHORIZED, has_status
 from tidewharf.run import Run
 from tidewharf.sources.table import Table
-from tidewharf.streaming.batches import SMALL_STATE, start_batches
+from tidewharf.streaming.batches import start_batches, state_split_into
 
+HOURLY_STATE_PARTITIONS = 4
 ANSWER_WITHIN = timedelta(hours=24)
 
 
@@ -38,7 +39,8 @@ def stream_response_health(run: Run, log: DataFrame, interval: str | None = None
     def store(all_hours: DataFrame, label: str) -> None:
         response_health_table(run).replace(all_hours)
 
-    return start_batches(run, "response_health", hourly, store, "complete", interval, SMALL_STATE)
+    settings = state_split_into(HOURLY_STATE_PARTITIONS)
+    return start_batches(run, "response_health", hourly, store, "complete", interval, settings)
 
 
 def answers_table(run: Run) -> Table:
