@@ -1,4 +1,4 @@
-"""Claim searches and summaries. All provider numbers are made up."""
+"""Claim searches and provider reports. All provider numbers are made up."""
 
 from datetime import date
 from decimal import Decimal
@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import values
 from tidewharf.plans.claims import queries, search
-from tidewharf.plans.providers.queries import provider_rings
+from tidewharf.plans.providers.queries import provider_enrollment, provider_rings
 
 NEW_YEAR = date(2025, 1, 1)
 
@@ -83,3 +83,11 @@ def test_placeholders_and_values_of_different_kinds_link_no_providers(spark, san
     sandbox.fill(providers=[{"provider_id": nbr, **row} for nbr, row in enumerate(identifiers, 1)])
     rings = provider_rings(spark, sandbox.data_dir)
     assert values(rings) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)]
+
+
+def test_a_very_long_product_list_is_enrolled_whole(spark, sandbox):
+    products = [{"product_line_id": nbr // 2} for nbr in range(60_000)]
+    sandbox.fill(
+        providers=[{"provider_id": 1, "products": products}], card_activity=[{"provider_id": 1}]
+    )
+    assert values(provider_enrollment(spark, sandbox.data_dir), "size(enrollment)") == [30_000]

@@ -49,7 +49,7 @@ def test_the_freight_run_stops_at_a_failure_and_then_prices_every_parcel(spark,
     with pytest.raises(AnalysisException):
         freight.run_freight_costs(run, tariff)
     assert values(chain_log(run, freight.FREIGHT_CHAIN), "job", "outcome") == [
-        ("route_matrix", "failed")
+        ("parcel_master", "failed")
     ]
 
     orders = [(1, "5-LOW"), (2, "5-LOW"), (3, "1-URGENT")]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.text import clean_tax_id
+from tidewharf.functions.times import day_of
 from tidewharf.operators.joins import decode, lookup
 
 # The source system whose case ids and alerts concern virtual cards.
@@ -24,15 +25,15 @@ def case_ids(source_system_id: int | None = None) -> Column:
 def enrollments(providers: DataFrame, codes: DataFrame) -> DataFrame:
     """The decoded, sorted `enrollment` of each provider that has products.
 
-    A list is rebuilt from the list in one provider row, so it is never longer than that.
+    A list is rebuilt from the list in one provider row, so it is never longer than that. Repeats go
+    through a hashed set, because `array_distinct` compares structs pair by pair.
     """
-    distinct_products = F.array_distinct(F.array_compact("products"))
-    products = providers.select("provider_id", F.inline(distinct_products))
-    products = decode(products, codes, "product_status", "status_id", status="name")
-    products = decode(products, codes, "product_line", "product_line_id", product="name")
-    entry = F.struct("status", "product", F.col("last_modified").cast("date").alias("lastmodified"))
-    enrollment = F.sort_array(F.collect_list(entry))
-    return products.groupBy("provider_id").agg(enrollment.alias("enrollment"))
+    products = providers.select("provider_id", F.explode(F.array_compact("products")).alias("item"))
+    products = decode(products, codes, "product_status", "item.status_id", status="name")
+    products = decode(products, codes, "product_line", "item.product_line_id", product="name")
+    entry = F.struct("status", "product", day_of("item.last_modified").alias("lastmodified"))
+    entries = F.collect_set(F.struct("item", entry.alias("entry")))["entry"]
+    return products.groupBy("provider_id").agg(F.sort_array(entries).alias("enrollment"))
 
 
 def tax_id_sharing(providers: DataFrame) -> DataFrame:

@@ -52,16 +52,17 @@ class FreightSteps:
     run: Run
     tariff: Tariff
 
-    def route_matrix(self) -> DataFrame:
-        """Each route's volume."""
-        return self._lines().groupBy(*_ROUTE).agg(money_total("units").alias("route_units"))
-
     def parcel_master(self) -> DataFrame:
         """Each parcel's units, returned units and goods value."""
         measures = ("units", "returned_units", "goods_value")
         totals = (_amount(F.sum(name)).alias(name) for name in measures)
         return self._lines().groupBy(*_PARCEL).agg(*totals)
 
+    def route_matrix(self) -> DataFrame:
+        """Each route's volume."""
+        parcels = self.stored("parcel_master")
+        return parcels.groupBy(*_ROUTE).agg(money_total("units").alias("route_units"))
+
     def own_shipper_adjustment(self) -> DataFrame:
         """The routes that are busy enough for the own fleet, with its share of a carrier's cost."""
         routes = self.stored("route_matrix")
@@ -147,8 +148,8 @@ def freight_jobs(tariff: Tariff) -> Jobs:
         run.table(f"freight_{step.__name__}").replace(step(FreightSteps(run, tariff)))
 
     steps = (
-        FreightSteps.route_matrix,
         FreightSteps.parcel_master,
+        FreightSteps.route_matrix,
         FreightSteps.own_shipper_adjustment,
         FreightSteps.customer_charge_adjustment,
         FreightSteps.parcel_cost,
