@@ -158,6 +158,8 @@ def test_a_hand_over_can_fail_in_the_middle_of_a_move(ten_changes):
     with pytest.raises(staging.BatchFailed):
         staging.ContactStage(run).move_batches(refuse_second, batches_per_move=3)
     assert flags(run) == "CEPN"
+    run.table("contact_stage").compact()
+    assert flags(run) == "CEPN"
     staging.ContactStage(run).move_batches(moves.append)
     assert [(m.first_batch, m.last_batch, m.rows.count()) for m in moves] == [(2, 3, 6), (4, 4, 1)]
     assert queue_table(run, CONTACT).read().count() == 10

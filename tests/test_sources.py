@@ -125,6 +125,18 @@ def test_a_cluster_never_gets_a_local_scratch_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("master, setting", [("local[2]", None), ("yarn", "hdfs:/shared")])
+def test_checkpoints_go_where_the_setting_says_or_to_a_new_local_folder(master, setting):
+    chosen = []
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
+    path = scratch.shared_folder(session).path
+    assert chosen == [path]
+    assert path == setting if setting else Path(path).is_dir()
+
+
 def test_rows_are_counted_even_if_the_optimiser_finds_that_there_are_none(spark):
     nothing = spark.range(5).where("id > 9").repartition(2).join(spark.range(5), "id").distinct()
     assert scratch.counting(scratch.checkpoint, nothing)[1] == 0

@@ -110,7 +110,7 @@ class ContactStage:
     def _queue_move(self, progress: Entry) -> Move:
         first, last = progress["moving_from"], progress["moving_through"]
         rows = self._table.read().where(F.col("batch_id").between(first, last)).drop("stg_id")
-        label = f"stage-{progress['stage_version']}-from-{first}"
+        label = f"stage-{progress['generation']}-from-{first}"
         queued = enqueue(self._run, CONTACT, rows, label)
         waiting = progress["complete_through"] + 1
         return Move(waiting, last, queued.where(F.col("batch_id") >= waiting))
@@ -118,14 +118,14 @@ class ContactStage:
     def _progress(self) -> Entry:
         """The current flags. A reload that stopped before it reset them counts as all new."""
         entry = self._flags.latest()
-        if entry and entry["stage_version"] == self._table.version:
+        if entry and entry["generation"] == self._table.generation:
             return entry
         batches = self._table.read().agg(F.max("batch_id")).first()[0] or 0
         return self._all_new(batches) | {"entry_nbr": entry["entry_nbr"] if entry else 0}
 
     def _all_new(self, batches: int) -> Entry:
         return {
-            "stage_version": self._table.version,
+            "generation": self._table.generation,
             "batch_count": batches,
             "complete_through": 0,
             "moving_from": 0,

@@ -20,7 +20,7 @@ from tidewharf.sources.journal import ConcurrentRunError, Entry, Journal
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 LABELS_KEPT_BY_COMPACTION = 1000
 
-_UNWRITTEN: Entry = {"entry_nbr": 0, "schema": None, "folders": [], "labels": {}}
+_UNWRITTEN: Entry = {"entry_nbr": 0, "generation": 0, "schema": None, "folders": [], "labels": {}}
 
 
 class Table:
@@ -48,6 +48,11 @@ class Table:
         """The number of changes so far."""
         return self._state()["entry_nbr"]
 
+    @property
+    def generation(self) -> int:
+        """How often all rows have been replaced; appends and compaction do not count."""
+        return self._state()["generation"]
+
     def exists(self) -> bool:
         return self.version > 0
 
@@ -84,7 +89,7 @@ class Table:
         written = self._write(rows)
         stored = self._scan(written, rows.schema)
         check(stored)
-        self._commit(state, rows.schema, written, {})
+        self._commit(state | {"generation": state["generation"] + 1}, rows.schema, written, {})
         return stored
 
     def replace_partitions(
@@ -152,7 +157,7 @@ class Table:
             "schema": (self._declared or schema).jsonValue(),
             "partition_by": self._partition_by,
         }
-        self._journal.add(layout | {"folders": folders, "labels": labels}, after=state)
+        self._journal.add(state | layout | {"folders": folders, "labels": labels}, after=state)
 
     def _check_types(self, given: StructType) -> None:
         declared = {field.name: field.dataType.simpleString() for field in self._declared or []}
