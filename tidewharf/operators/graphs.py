@@ -102,6 +102,18 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     )
 
 
+def least_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within a task: for nodes numbered from 0, the least node that the edges connect each with."""
+    centre = np.arange(node_count)
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(centre, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(centre[centre], centre):
+            centre = centre[centre]
+        left, right = centre[left], centre[right]
+    return centre
+
+
 def _contracted(stars: DataFrame, merges: DataFrame) -> DataFrame:
     """The edges that remain between the merged nodes."""
     rays = stars.where(F.col("node") != F.col("centre"))
@@ -136,12 +148,5 @@ def _stars_of(edges: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks[first_seen])
     nodes, ranks = nodes[by_rank], ranks[first_seen][by_rank]
     left, right = np.split(np.argsort(by_rank)[node_of_end], 2)
-
-    centre = np.arange(len(nodes))
-    while (apart := left != right).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(centre, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(centre[centre], centre):
-            centre = centre[centre]
-        left, right = centre[left], centre[right]
+    centre = least_connected(len(nodes), left, right)
     return pa.record_batch({"node": nodes, "centre": nodes[centre], "centre_rank": ranks[centre]})

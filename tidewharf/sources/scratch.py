@@ -1,30 +1,35 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewharf.errors import JobError
+from tidewharf.session import session_settings
 from tidewharf.sources.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a result is written, the shuffles that led to it are of no more use.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names for checkpoints.
 
-    Only a session that runs on one machine may leave it unset and get a temporary folder.
+    Only a session that runs in one process may leave it unset. It uses the application's own
+    working folder, which Spark removes when the application ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not path:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise JobError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="tidewharf-")
+        path = f"file:{SparkFiles.getRootDirectory()}/checkpoints"
     if not in_use:
         context.setCheckpointDir(path)
     return Folder(spark, path)
@@ -66,5 +71,6 @@ def counting(
 
 def _write_and_reopen(rows: DataFrame, folder: Folder) -> DataFrame:
     path = (folder / "rows").path
-    rows.write.parquet(path)
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
