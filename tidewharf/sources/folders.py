@@ -34,6 +34,10 @@ class Folder:
     def count(self, pattern: str = "*") -> int:
         return len(self._matching(pattern))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open((self / name)._location)
         try:
