@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import assert_no_python, documents, prose, with_clashing_columns, words_of
 from tests.support import frame, values
 from tidewharf.llm.fingerprints import (
+    fingerprint_texts,
     fingerprints_within,
     likeness,
-    text_fingerprint,
     with_near_count,
 )
 
@@ -46,20 +46,23 @@ def apart(one, other):
 def test_fingerprints_are_the_weighted_vote_of_the_terms(spark):
     long_text = prose(random.Random(1), 20_000)
     texts = [None, "", " \n", "Word", "a B", "of a extraordinarily longwinded 語 ÉTÉ", long_text]
-    docs = documents(spark, list(enumerate(texts)))
-    found = values(docs.select("doc_id", text_fingerprint("text")))
-    assert found == list(enumerate(map(weighted_simhash, texts)))
+    rows = [*enumerate(texts), (None, "no id"), (4, "a B"), (4, "same id, other text")]
+    found = values(fingerprint_texts(with_clashing_columns(documents(spark, rows))))
+    assert Counter(found) == Counter({(doc_id, weighted_simhash(text)) for doc_id, text in rows})
 
 
 def test_likeness_falls_as_more_of_a_text_changes(spark):
     chance, rows = random.Random(2), []
-    for _ in range(40):
+    for family in range(40):
         words = prose(chance, 200).split()
         for changed in (0, 10, 100, 200):
-            rows.append((changed, " ".join(words), " ".join(words[changed:] + [prose(chance, changed)])))
-    pairs = frame(spark, "changed int, text string, edited string", rows)
-    near = F.avg(likeness(text_fingerprint("text"), text_fingerprint("edited")))
-    same, touched, half, unrelated = (mean for _, mean in values(pairs.groupBy("changed").agg(near)))
+            rows.append((family, changed, " ".join([*words[changed:], prose(chance, changed)])))
+    texts = frame(spark, "family int, changed int, text string", rows)
+    prints = fingerprint_texts(texts, ["family", "changed"])
+    originals = prints.where("changed = 0").selectExpr("family", "fingerprint AS original")
+    near = prints.join(originals, "family").groupBy("changed")
+    means = values(near.agg(F.avg(likeness("fingerprint", "original"))))
+    same, touched, half, unrelated = (mean for _, mean in means)
     assert same == 1 and touched > 0.85 and 0.6 < half < 0.73 and 0.45 < unrelated < 0.55
 
 
@@ -85,5 +88,5 @@ def test_near_counts_include_copies_and_need_no_python(spark, event_log):
     assert_no_python(plans)
 
 
-def test_no_fingerprints_have_no_neighbours(spark):
-    assert with_near_count(frame(spark, "fingerprint bigint", [])).count() == 0
+def test_an_empty_corpus_has_no_fingerprints(spark):
+    assert with_near_count(fingerprint_texts(documents(spark, []))).count() == 0

@@ -4,14 +4,15 @@ The search follows Manku, Jain and Das Sarma, "Detecting near-duplicates for web
 A fingerprint depends on its text alone, so those of different runs and corpora can be compared.
 """
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.llm import hamming
-from tidewharf.llm.columns import div, let, words
-from tidewharf.llm.simhash import BITS, bit_votes, distance, shingles, winning_bits
+from tidewharf.llm.columns import div, exactly, words
+from tidewharf.llm.simhash import BITS, distance
 from tidewharf.operators.joins import lookup
 from tidewharf.sources.scratch import materialize
 
@@ -23,27 +24,36 @@ _BYTES_PER_WEIGHT = 7
 _MAX_WEIGHT = 3
 
 
-def text_fingerprint(text: Column | str, term_words: int = TERM_WORDS) -> Column:
-    """A text's 64-bit SimHash; 0 for a null text or one without words.
-
-    Terms are `term_words` consecutive words in lower case. Each occurrence adds its weight, from 1
-    for a short term to 3 for a long one, to the bits set in its hash and takes it from the others.
-    """
-
-    def described(term: Column) -> Column:
-        weight = F.least(div(F.octet_length(term), _BYTES_PER_WEIGHT) + 1, F.lit(_MAX_WEIGHT))
-        return F.struct(F.xxhash64(term).alias("hash"), weight.cast("int").alias("weight"))
-
-    def votes(terms: Column) -> Column:
-        def add_weight(total: Column, weight: Column) -> Column:
-            hashes = F.filter(terms, lambda term: term["weight"] == weight)["hash"]
-            return F.zip_with(total, bit_votes(hashes), lambda so_far, vote: so_far + weight * vote)
+def fingerprint_texts(
+    docs: DataFrame, ids: Sequence[str] = ("doc_id",), term_words: int = TERM_WORDS
+) -> DataFrame:
+    """The `ids` and the 64-bit `fingerprint` of each `text`; 0 if it is null or has no words.
 
-        undecided = F.array_repeat(F.lit(0).cast("bigint"), BITS)
-        return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_WEIGHT)), undecided, add_weight)
+    Terms are `term_words` consecutive words in lower case, or all words if there are fewer. Each
+    occurrence votes with its weight, from 1 for a short term to 3 for a long one: for the bits that
+    are set in its hash, and against the others. Rows that agree in ids and text give one row.
 
-    terms = shingles(words(F.lower(text)), term_words, lambda term: term)
-    return winning_bits(let(F.transform(terms, described), votes))
+    The votes are summed in the task that reads the text, so one row per text is shuffled.
+    """
+    place, all_words = F.col("place"), F.col("words")
+    term = F.concat_ws(" ", *(F.get(all_words, place + n) for n in range(term_words)))
+    weight = F.least(div(F.octet_length("term"), _BYTES_PER_WEIGHT) + 1, F.lit(_MAX_WEIGHT))
+    starts_term = place <= F.greatest(F.size(all_words) - term_words, F.lit(0))
+    wins = "2 * sum((shiftright(hash, {bit}) & 1) * weight) > sum(weight)"
+    won = " | ".join(f"if({wins.format(bit=bit)}, shiftleft(1L, {bit}), 0)" for bit in range(BITS))
+    keys = {f"id_{number}": exactly(name) for number, name in enumerate(ids)}
+    return (
+        docs.select(*keys.values(), F.xxhash64("text"), words(F.lower("text")))
+        .toDF(*keys, "text_hash", "words")
+        .select("*", F.posexplode_outer(all_words).alias("place", "word"))
+        .withColumn("term", term)
+        .withColumn("hash", F.xxhash64("term"))
+        .withColumn("weight", F.when(starts_term, weight).otherwise(0))
+        .groupBy(*keys, "text_hash")
+        .agg(F.expr(won))
+        .drop("text_hash")
+        .toDF(*ids, "fingerprint")
+    )
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -108,8 +118,9 @@ def _table_bucket(blocks: list[range], front: tuple[range, ...]) -> Column:
     """The bucket of one table: the leading bits of the fingerprint with `front` moved forward."""
     leading = hamming.mask_of()
     for block in front:
-        bits = F.col("fingerprint").bitwiseAND(hamming.mask_of(block))
-        leading = F.shiftleft(leading, len(block)).bitwiseOR(F.shiftrightunsigned(bits, block.start))
+        in_place = F.col("fingerprint").bitwiseAND(hamming.mask_of(block))
+        bits = F.shiftrightunsigned(in_place, block.start)
+        leading = F.shiftleft(leading, len(block)).bitwiseOR(bits)
     skipped = [block for block in blocks[: blocks.index(front[-1])] if block not in front]
     masks = F.array(*map(hamming.mask_of, skipped)).cast("array<bigint>")
     return hamming.bucket(hamming.mask_of(*front), leading, masks)
