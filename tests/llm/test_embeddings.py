@@ -4,7 +4,7 @@ import pytest
 from tests.llm.corpora import sample_rows, with_clashing_columns
 from tests.llm.graphs import least_reachable
 from tests.support import frame, values
-from tidewharf.llm.embeddings import PivotIndex, embedding_classes
+from tidewharf.llm.embeddings import PivotIndex, embedding_classes, link_recall
 from tidewharf.llm.queries import embedding_near_dedup
 
 VECTORS = "vec_id bigint, embedding array<float>"
@@ -41,12 +41,18 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_link(spark,
     base = units(chance.normal(size=(3000, dimensions)))
     above, below = turned(chance, base[:1000], 0.9501), turned(chance, base[1000:2000], 0.9499)
     vectors = np.vstack([base, above, below])
-    found, exact = (
-        np.array([row[1] for row in rows]) for rows in (classes(spark, vectors), brute_force(vectors))
-    )
+    found = np.array([n_links for _, n_links, *_ in classes(spark, vectors)])
+    exact = np.array([n_links for _, n_links, *_ in brute_force(vectors)])
     assert (found <= exact).all() and found.sum() >= 0.95 * exact.sum() == 0.95 * 2000
 
 
+def test_recall_is_measured_against_brute_force(spark):
+    vectors = frame(spark, VECTORS, list(enumerate([[1, 0], [1, 0.1], [1, 0.2], [0, 1], None])))
+    one_link_missed = frame(spark, "vec_id bigint, n_links bigint", enumerate([1, 2, 1, 0, 0]))
+    assert link_recall(vectors, one_link_missed) == 2 / 3
+    assert link_recall(vectors.where("vec_id > 1"), one_link_missed) is None
+
+
 def test_big_groups_copies_and_chains_match_brute_force_across_tiles(spark):
     chance = np.random.default_rng(2)
     base = units(chance.normal(size=(300, 32)))
@@ -61,7 +67,8 @@ def test_big_groups_copies_and_chains_match_brute_force_across_tiles(spark):
 
 def test_vectors_without_a_direction_link_with_nothing(spark):
     odd = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")]] * 2
-    rows = [*enumerate(odd), (20, [1, 0]), (20, [1, 0]), (21, [2, 0.1]), (22, [1, 0, 0]), (None, [1, 0])]
+    rows = [*enumerate(odd), (20, [1, 0]), (20, [1, 0]), (21, [2, 0.1])]
+    rows += [(22, [1, 0, 0]), (None, [1, 0])]
     found = values(embedding_classes(with_clashing_columns(frame(spark, VECTORS, rows))))
     assert found == [
         (None, 0, None, True),

@@ -29,7 +29,7 @@ from tidewharf.sources.scratch import materialize
 MIN_COSINE = 0.95
 
 _TILE = ("list", "low_part", "high_part")
-_ROWS_PER_RANKING = 512
+_ROWS_PER_BLOCK = 512
 _ROWS_PER_COMPARISON = 64
 
 
@@ -79,11 +79,8 @@ def embedding_classes(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
     pivots = choose_pivots(distinct, index.pivots, min_cosine)
-    nearest = materialize(
-        distinct.select("first_id", "embedding").mapInArrow(
-            partial(_nearest_pivots, pivots, index.described_by), "first_id long, nearest array<int>"
-        )
-    )
+    describe = partial(_nearest_pivots, pivots, index.described_by)
+    nearest = materialize(distinct.mapInArrow(describe, "first_id long, nearest array<int>"))
     found = materialize(
         _tiles(distinct, nearest, index).mapInArrow(
             partial(_links, index, min_cosine), "first_id long, n_links long, centre long"
@@ -101,6 +98,30 @@ def embedding_classes(
     )
 
 
+def link_recall(
+    vectors: DataFrame, classes: DataFrame, min_cosine: float = MIN_COSINE, probes: int = 2000
+) -> float | None:
+    """The share of the true links that `embedding_classes` found, judged by brute force.
+
+    At most `probes` vectors, picked by a hash, are compared with all rows, block by block. None
+    means that none of them has a link. The vectors must have one length and unique ids.
+    """
+    rows = vectors.where(_has_direction("embedding")).select("vec_id", "embedding")
+    picked = rows.select("vec_id").orderBy(F.hash("vec_id"), "vec_id").limit(probes)
+    sample = rows.join(F.broadcast(picked), "vec_id").toArrow()["embedding"].combine_chunks()
+    units = _unit_rows(sample)
+
+    def count_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            matches = np.count_nonzero(_unit_rows(block["embedding"]) @ units.T >= min_cosine)
+            yield pa.record_batch({"matches": [matches]})
+
+    matches = rows.mapInArrow(count_matches, "matches long").agg(F.sum("matches")).first()[0]
+    found = classes.join(F.broadcast(picked), "vec_id").agg(F.sum("n_links")).first()[0]
+    true_links = (matches or 0) - len(sample)
+    return found / true_links if true_links else None
+
+
 def choose_pivots(distinct: DataFrame, count: int, min_cosine: float) -> np.ndarray:
     """Unit vectors from a sample of `count` rows, no two within twice the angle of a link.
 
@@ -124,19 +145,23 @@ def _has_direction(vector: str) -> Column:
 def _nearest_pivots(
     pivots: np.ndarray, count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each vector's nearest pivots in order. Where there are too few, all share made-up far ones."""
+    """Each vector's nearest pivots in order. If there are too few, all share far stand-ins."""
+    for rows in _blocks(batches):
+        units = _unit_rows(rows["embedding"])
+        width = min(units.shape[1], pivots.shape[1])
+        far = np.broadcast_to(2.0 + np.arange(count), (len(rows), count))
+        distances = np.hstack([-(units[:, :width] @ pivots[:, :width].T), far])
+        chosen = np.argpartition(distances, count - 1, axis=1)[:, :count]
+        order = np.argsort(np.take_along_axis(distances, chosen, 1), axis=1)
+        nearest = np.int32(np.take_along_axis(chosen, order, 1)).ravel()
+        ranked = lists(np.arange(len(rows) + 1) * count, nearest)
+        yield pa.record_batch({"first_id": rows["first_id"], "nearest": ranked})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_RANKING):
-            rows = batch.slice(start, _ROWS_PER_RANKING)
-            units = _unit_rows(rows["embedding"])
-            width = min(units.shape[1], pivots.shape[1])
-            far = np.broadcast_to(2.0 + np.arange(count), (len(rows), count))
-            distances = np.hstack([-(units[:, :width] @ pivots[:, :width].T), far])
-            chosen = np.argpartition(distances, count - 1, axis=1)[:, :count]
-            order = np.argsort(np.take_along_axis(distances, chosen, 1), axis=1)
-            nearest = np.int32(np.take_along_axis(chosen, order, 1)).ravel()
-            ranked = lists(np.arange(len(rows) + 1) * count, nearest)
-            yield pa.record_batch({"first_id": rows["first_id"], "nearest": ranked})
+        for start in range(0, len(batch), _ROWS_PER_BLOCK):
+            yield batch.slice(start, _ROWS_PER_BLOCK)
 
 
 def _tiles(distinct: DataFrame, nearest: DataFrame, index: PivotIndex) -> DataFrame:
@@ -159,7 +184,8 @@ def _tiles(distinct: DataFrame, nearest: DataFrame, index: PivotIndex) -> DataFr
         .select("first_id", "copies", "embedding", "nearest", F.inline("lists"))
         .withColumn("part", F.pmod(F.xxhash64("first_id"), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"low_part": F.least("part", "other"), "high_part": F.greatest("part", "other")})
+        .withColumn("low_part", F.least("part", "other"))
+        .withColumn("high_part", F.greatest("part", "other"))
         .drop("parts", "other")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE)
