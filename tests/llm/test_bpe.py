@@ -32,7 +32,8 @@ def tokenizer():
 @pytest.fixture(scope="module")
 def expected_ids():
     ranks = read_ranks(Path(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode
+    encoding = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def test_every_short_text_splits_as_the_pattern_does():
@@ -58,7 +59,8 @@ def test_code_points_of_all_planes_have_the_class_that_tiktoken_gives_them(token
 
 def test_odd_rows_encode_with_offsets_and_decode(spark, tokenizer, expected_ids):
     one_word = "".join(random.Random(1).choices("aenrst", k=20_000))
-    texts = [None, "", "it's <|endoftext|> 語", "twice", "twice", one_word, " " * 999, "ab c" * 400_000]
+    texts = [None, "", "it's <|endoftext|> 語", "twice", "twice"]
+    texts += [one_word, " " * 999, "ab c" * 400_000]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     rows = decode(encode(docs, tokenizer), tokenizer).collect()
     assert len(rows) == len(texts)

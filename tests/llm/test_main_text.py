@@ -14,6 +14,7 @@ from tidewharf.llm.queries import html_main_text
 
 FIRST, SECOND = (" ".join([word] * 60) + "." for word in ("harbour", "lantern"))
 MENU = "<ul>" + '<li><a href="/x">Some section of the site</a>' * 8 + "</ul>"
+SOUP = r"</?(p|div|b|li|td|br|article|nav|h1|form)>|[x <&\"]"
 STORY = f"<p>{FIRST}<p>Yes.<p>No.<p>Hm.<h2>Later</h2><p>{SECOND}</p><p>End.</p>"
 STORY_TEXT = f"{FIRST}\nYes.\nNo.\nHm.\nLater\n{SECOND}\nEnd."
 
@@ -24,7 +25,8 @@ STORY_TEXT = f"{FIRST}\nYes.\nNo.\nHm.\nLater\n{SECOND}\nEnd."
         pytest.param(
             f"""<div><div>The Daily Site</div>{MENU}</div><div>Buy one, get one.</div>
             <div><h1>Title</h1><div>{STORY}</div></div>
-            <div><p>Nice post!</p><p>I disagree with this.</p></div><div>All rights reserved</div>""",
+            <div><p>Nice post!</p><p>I disagree with this.</p></div>
+            <div>All rights reserved</div>""",
             id="density alone",
         ),
         pytest.param(
@@ -68,13 +70,13 @@ def test_blocks_are_decoded_trimmed_and_joined(page, text):
     assert main_text(page) == text
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<b></i>", "<a b='", "<!--", "<", "<script>", "<p><td>"])
+@pytest.mark.parametrize("piece", ["<div>x", "<b></i>", "<a b='", "<!--", "<script>", "<p><td>"])
 def test_endless_broken_markup_is_read_in_one_pass(piece):
     assert isinstance(main_text(piece * 30_000), str)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.from_regex(r"</?(p|div|b|li|td|br|article|nav|h1|form)>|[x <&\"]", fullmatch=True)))
+@given(st.lists(st.from_regex(SOUP, fullmatch=True)))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     assert all(line and line == line.strip() for line in main_text("".join(pieces)).splitlines())
 

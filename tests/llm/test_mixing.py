@@ -5,7 +5,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import assert_no_python, documents, sample_rows, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    assert_no_python,
+    documents,
+    sample_rows,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import values
 from tidewharf.llm.mixing import (
     MixSettings,
@@ -43,7 +49,8 @@ def assert_meets_targets(report, rows):
         (doc_id, len(words_of(text))) for doc_id, text, _ in rows
     )
     for row in found:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - targets[source]) <= 0.5 for source in sizes)
@@ -78,7 +85,7 @@ def test_shards_are_full_and_mixed_and_repeat_a_block_only_in_a_new_epoch(spark,
         as_documents = values(mixed_documents(docs, mix), "text")
     assert_no_python(plans)
 
-    assert [(shard, slot) for shard, slot, *_ in blocks] == [divmod(n, 100) for n in range(len(blocks))]
+    assert [block[:2] for block in blocks] == [divmod(n, 100) for n in range(len(blocks))]
     assert sum(len(words) != 8 for *_, words in blocks) <= 5
     taken = Counter(word for *_, words in blocks for word in words)
     assert Counter(word[0] for word in taken.elements()) == {"a": 2400, "b": 4800, "c": 800}

@@ -48,7 +48,8 @@ def test_classes_match_brute_force_however_buckets_are_split(spark, bucket_rows,
 def odd_rows():
     long_text = prose(random.Random(2), 70_000)
     return [
-        *[(5, None), (3, ""), (4, " \n"), (6, "One"), (7, "oNE"), (8, "one two"), (9, "É"), (10, "é")],
+        *[(5, None), (3, ""), (4, " \n"), (6, "One"), (7, "oNE"), (8, "one two")],
+        *[(9, "É"), (10, "é")],
         *[(11, "a b c d"), (11, "a b c d"), (None, "A\tb c\nd"), (None, "only me"), (11, "other")],
         *[(12, long_text), (13, f"{long_text} end"), (14, "same same " * 127 + "same")],
     ]

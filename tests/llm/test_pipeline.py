@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
         after[name] = given = materialize(stage(spark, given, str(tmp_path)))
         assert given.dtypes == docs.dtypes or name == "bpe"
 
-    assert Counter(values(after["toxicity"], "doc_id")) == Counter(r[0] for r in clean + copies + odd)
+    harmless = Counter(doc_id for doc_id, *_ in clean + copies + odd)
+    assert Counter(values(after["toxicity"], "doc_id")) == harmless
     assert values(after["simhash_near_dedup"], "doc_id") == [*range(120), 300, 301]
     texts = dict(values(after["pii"], "doc_id", "text"))
     assert "jo.doe" not in texts[300] and all(texts[n] == text for n, text, _ in clean)

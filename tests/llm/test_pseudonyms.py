@@ -1,6 +1,5 @@
 """Every address, number and secret here is made up for the tests."""
 
-import random
 import re
 from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
@@ -27,8 +26,8 @@ LOOK_ALIKES = """4111111111111112 000-12-3456 666-12-3456 123-00-4567 192.0.2.25
 
 
 def replaced(spark, texts, secret="made up", **options):
-    docs = documents(spark, list(enumerate(texts)))
-    return [row[1:] for row in values(pseudonymize(docs, secret, **options), "doc_id", "text", "replaced")]
+    result = pseudonymize(documents(spark, list(enumerate(texts))), secret, **options)
+    return [row[1:] for row in values(result, "doc_id", "text", "replaced")]
 
 
 def shape(value):
@@ -56,7 +55,8 @@ def test_valid_values_change_within_their_format_and_can_be_restored(spark, even
     assert new["4111111111111111"] == new["4111 1111 1111 1111"].replace(" ", "")
     assert new["+1 (202) 555-0143"][-8:] == new["202-555-0143"][-8:]
     layouts = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y"]
-    assert len({datetime.strptime(new[day], form) for day, form in zip(VALID["date"], layouts)}) == 1
+    new_days = {datetime.strptime(new[day], form) for day, form in zip(VALID["date"], layouts)}
+    assert len(new_days) == 1
 
     restored = replaced(spark, list(new.values()), reverse=True)
     assert restored == [(value, [kind]) for kind, value in originals]
@@ -66,11 +66,11 @@ def test_valid_values_change_within_their_format_and_can_be_restored(spark, even
 
 def test_a_whole_domain_is_permuted(spark):
     addresses = [".".join(f"{n:04}") for n in range(10_000)]
-    days = [str(date(1900, 1, 1) + timedelta(n)) for n in random.Random(1).sample(range(73_049), 3000)]
+    days = [str(date(1900, 1, 1) + timedelta(n)) for n in range(0, 73_049, 23)]
     (new_addresses, _), (new_days, _) = replaced(spark, [" ".join(addresses), " ".join(days)])
     assert sorted(new_addresses.split()) == addresses
     assert sum(a == b for a, b in zip(addresses, new_addresses.split())) < 10
-    assert len({date.fromisoformat(day) for day in new_days.split()}) == 3000
+    assert len({date.fromisoformat(day) for day in new_days.split()}) == len(days)
 
 
 def test_look_alikes_and_odd_texts_stay_as_they_are(spark):

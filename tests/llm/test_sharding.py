@@ -53,7 +53,8 @@ def test_odd_rows_are_placed_and_written_in_slot_order(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, rows))
     placement = assign_shards(docs, ["source", "lang", "n_chars"], shards=2)
     texts = [(row[1] or "").encode() for row in rows]
-    assert values(placement, "size", "text_crc32") == sorted((len(t) + 1, zlib.crc32(t)) for t in texts)
+    measures = sorted((len(text) + 1, zlib.crc32(text)) for text in texts)
+    assert values(placement, "size", "text_crc32") == measures
 
     write_shards(docs, placement, f"{tmp_path}/shards")
     files = [pq.ParquetFile(path).read() for path in tmp_path.glob("shards/*/*.parquet")]

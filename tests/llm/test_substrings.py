@@ -63,10 +63,11 @@ def test_neighbouring_windows_mostly_share_their_anchor():
 def test_spliced_passages_are_cut_as_by_brute_force(spark, vocabulary, window):
     chance = random.Random(vocabulary)
     passages = [prose(chance, length, vocabulary) for length in (12, 13, 14, 26, 60) * 8]
-    rows = [
-        (doc_id, "\n".join(f"{prose(chance, 9, vocabulary)} {p}" for p in chance.sample(passages, 3)))
-        for doc_id in chance.sample(range(-100, 1000), 150)
-    ]
+
+    def spliced():
+        return "\n".join(f"{prose(chance, 9, vocabulary)} {p}" for p in chance.sample(passages, 3))
+
+    rows = [(doc_id, spliced()) for doc_id in chance.sample(range(-100, 1000), 150)]
     assert_matches_brute_force(documents(spark, rows).repartition(5), rows, window)
 
 

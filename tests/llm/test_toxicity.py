@@ -42,11 +42,12 @@ def test_document_labels_teach_which_sentence_offends(spark):
 
 
 def test_sentences_combine_by_noisy_or_and_are_located_in_code_points(spark):
-    docs = documents(spark, [(1, "Été 語 2.0 meh meh. “GROBNAK” you!\nFine"), (2, "meh. meh? ok")])
+    docs = documents(spark, enumerate(["Été 語 2.0 meh meh. “GROBNAK” you!\nOk", "meh. meh? a"]))
     first, second = score_toxicity(docs, MODEL).orderBy("doc_id").collect()
     assert first.score == pytest.approx(1 - 0.99 * 0.8 * 0.1)
     assert first.offending == [(20, "GROBNAK” you!", pytest.approx(0.9))]
-    assert second.score >= 0.3 and [found.sentence for found in second.offending] == ["meh.", "meh?"]
+    assert second.score >= 0.3
+    assert [found.sentence for found in second.offending] == ["meh.", "meh?"]
 
 
 def test_odd_rows_are_scored_and_only_toxic_ones_are_dropped(spark):
@@ -63,7 +64,7 @@ def test_odd_rows_are_scored_and_only_toxic_ones_are_dropped(spark):
     [
         ([], [(1, 1)]),
         ([(1, "text")], []),
-        ([(1, "text"), (1, "text"), (2, None), (None, "x")], [(1, 0), (1, 0), (2, None), (None, 1)]),
+        ([(1, "a"), (1, "a"), (2, None), (None, "x")], [(1, 0), (1, 0), (2, None), (None, 1)]),
     ],
 )
 def test_without_toxic_examples_everything_is_clean(spark, rows, labels):

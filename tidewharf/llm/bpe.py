@@ -48,7 +48,8 @@ class Tokenizer:
         if len(self._cache) > CACHED_PIECES:
             self._cache.clear()
         cached, distinct = self._cache.get, pieces.dictionary.to_numpy(zero_copy_only=False)
-        packed = Bytes.of(pa.array([cached(one) or self._merged(one) for one in distinct], "binary"))
+        merged = [cached(piece) or self._merged(piece) for piece in distinct]
+        packed = Bytes.of(pa.array(merged, pa.binary()))
         ids = lists(packed.offsets // 4, packed.data.view(np.int32)).take(pieces.indices)
         return lists(ids.offsets.to_numpy()[np.searchsorted(starts, text.offsets)], ids.values)
 

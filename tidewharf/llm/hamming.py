@@ -10,6 +10,7 @@ at least one. A `bucket` is a struct of
 """
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +92,8 @@ def dealt_blocks(bits: Column, block_count: int) -> Column:
 
 def block_edges(block_count: int) -> list[range]:
     """The bits of each of `block_count` consecutive blocks of nearly equal width."""
-    return [range(BITS * n // block_count, BITS * (n + 1) // block_count) for n in range(block_count)]
+    edges = (BITS * number // block_count for number in range(block_count + 1))
+    return [range(start, end) for start, end in pairwise(edges)]
 
 
 def mask_of(*blocks: range) -> Column:

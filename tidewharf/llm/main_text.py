@@ -47,7 +47,8 @@ def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     ]
     sums = _window_sums(lengths, blocks.window)
     # Inside what the page itself calls its article, any text is a surge.
-    surge = min(blocks.surge_share * max(sums, default=0), 1 if has_article else blocks.surge_length)
+    enough = 1 if has_article else blocks.surge_length
+    surge = min(blocks.surge_share * max(sums, default=0), enough)
     kept, taken_to = [], 0
     for start, end in _dense_stretches(lengths, sums, surge):
         if lines[start].tag != "h1":
@@ -67,7 +68,9 @@ def _window_sums(lengths: list[int], window: int) -> list[int]:
     return [before[start + window] - before[start] for start in range(len(lengths))]
 
 
-def _dense_stretches(lengths: list[int], sums: list[int], surge: float) -> Iterator[tuple[int, int]]:
+def _dense_stretches(
+    lengths: list[int], sums: list[int], surge: float
+) -> Iterator[tuple[int, int]]:
     """From the first line of each rise that reaches `surge` to where the sums dive to nothing."""
     for has_text, places in groupby(range(len(sums)), lambda place: sums[place] > 0):
         rise = list(places)

@@ -25,11 +25,12 @@ BLOCKS = BOXES | HEADINGS | frozenset(
 # Elements, and words of a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright crumbs
+    dialog disclaimer discussion foot footer gdpr header login masthead menu modal nav navbar
+    navigation newsletter notice overlay pager pagination popup promo recommended related replies
+    reply responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar trending widget widgets""".split()
 )
 # Words that make a header the article's own.
 ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -97,7 +98,7 @@ def page_lines(page: str, margin: int) -> Iterator[Line]:
 
 
 class _Reader:
-    """Reads tag soup in linear time. The flow holds texts, and None where a block starts or ends."""
+    """Reads tag soup in linear time. The flow holds texts, and None at the edges of a block."""
 
     def __init__(self):
         root = _Element("")
@@ -181,7 +182,7 @@ def _marks(tag: str, source: str) -> tuple[frozenset[str], bool]:
 
 
 def _drop_furniture(elements: list[_Element], flow: list[tuple[_Element, str | None]]) -> None:
-    """Drop what is marked as furniture, unless it turns out to wrap the page or head its article."""
+    """Drop what is marked as furniture, unless it wraps the page or heads its article."""
     _measure(elements, flow)
     for element in elements[1:]:
         furniture = element.marks & FURNITURE_TAGS | element.marks & FURNITURE_WORDS
@@ -218,6 +219,6 @@ def _mark_article(elements: list[_Element]) -> None:
         and (element.holds_headline or element.prose > elements[0].prose / 4)
     ]
     if credible:
-        best = max(credible, key=lambda one: ("article" in one.marks, one.holds_headline, one.prose))
+        best = max(credible, key=lambda e: ("article" in e.marks, e.holds_headline, e.prose))
         for element in elements[1:]:
             element.in_article = element is best or element.parent.in_article

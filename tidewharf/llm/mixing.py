@@ -146,7 +146,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     )
 
     def joined(spaced: Column) -> Column:
-        parts = F.transform("parts", lambda part: F.slice(spaced, part["start"] + 1, part["length"]))
+        parts = F.transform("parts", lambda one: F.slice(spaced, one["start"] + 1, one["length"]))
         return F.btrim(F.array_join(F.flatten(parts), ""), F.lit(" \t\n\v\f\r"))
 
     cut = let(matches(F.col("row.text"), f"{WORD}{SPACE}*"), joined)

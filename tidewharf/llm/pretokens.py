@@ -122,7 +122,8 @@ class Splitter:
         functions[is_first] = self._composed[State.ENDED, functions[is_first]]
         undecided, reach = np.flatnonzero(functions >= len(State)), 1
         while len(undecided):
-            functions[undecided] = self._composed[functions[undecided - reach], functions[undecided]]
+            earlier, own = functions[undecided - reach], functions[undecided]
+            functions[undecided] = self._composed[earlier, own]
             undecided, reach = undecided[functions[undecided] >= len(State)], 2 * reach
         return functions
 

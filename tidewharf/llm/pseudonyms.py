@@ -5,7 +5,7 @@ of an address. A Feistel network permutes such rows, and check digits are comput
 pseudonym is as valid as its original, equal values get equal pseudonyms in every document and
 every run with the same secret, different values stay different, and no table of originals exists.
 
-The secret is a literal of the query plan: hide it from logs with `spark.sql.redaction.string.regex`.
+The secret is part of the query plan: hide it from logs with `spark.sql.redaction.string.regex`.
 Whoever holds it can undo the replacement, and the cipher is not a certified FF1.
 """
 
@@ -29,6 +29,7 @@ _MONTH = "(?:January|February|March|April|May|June|July|August|September|October
 # A value must not be a part of a longer word, number or dotted sequence.
 _STARTS_ALONE = r"(?<![A-Za-z0-9])(?<![0-9][.-])"
 _ENDS_ALONE = r"(?![A-Za-z0-9]|[.-][0-9])"
+_ENDS_DATE = rf"(?:(?=T\d)|{_ENDS_ALONE})"
 
 
 @dataclass(frozen=True)
@@ -130,11 +131,11 @@ def _social_security_number(value: Column, cipher: Cipher) -> Column:
     """Area, group and serial are never zero, and the area is neither 666 nor above 899."""
 
     def skipping_666(parts: Column, step: int) -> Column:
-        return F.transform(parts, lambda n, at: n + F.when((at == 0) & (n >= 666), step).otherwise(0))
+        return F.transform(parts, lambda n, at: n + step * ((at == 0) & (n >= 666)).cast("int"))
 
     ranks = skipping_666(_numbers(value, "[0-9]+"), -1)
     parts = skipping_666(cipher.between(ranks, F.lit([1, 1, 1]), F.lit([898, 99, 9999])), 1)
-    number = let(parts, lambda parts: F.format_string("%03d-%02d-%04d", *map(parts.getItem, (0, 1, 2))))
+    number = let(parts, lambda new: F.format_string("%03d-%02d-%04d", new[0], new[1], new[2]))
     return F.when(~value.rlike("^(000|666|9)|-00-|-0000"), number)
 
 
@@ -230,7 +231,7 @@ FORMATS = (
     Format(
         "iban", r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} [A-Z]{0,3}\d{1,4})", _iban
     ),
-    Format("date", r"\d{4}-\d{2}-\d{2}", partial(_date, "yyyy-MM-dd"), rf"(?:(?=T\d)|{_ENDS_ALONE})"),
+    Format("date", r"\d{4}-\d{2}-\d{2}", partial(_date, "yyyy-MM-dd"), _ENDS_DATE),
     Format("date", r"\d{2}\.\d{2}\.\d{4}", partial(_date, "dd.MM.yyyy")),
     Format("date", r"\d{2}/\d{2}/\d{4}", partial(_date, "MM/dd/yyyy")),
     Format("date", rf"{_MONTH} [1-9]\d?, \d{{4}}", partial(_date, "MMMM d, yyyy")),

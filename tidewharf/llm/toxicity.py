@@ -107,7 +107,9 @@ def train_toxicity(
     return _fit(terms, bags.sort_by("doc_id"), training)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add each text's `score`, from 0 to 1, and its `offending` sentences.
 
     Offending are the sentences that reach `threshold` on their own, and the worst one of a document
@@ -189,7 +191,7 @@ def _fit(terms: tuple[str, ...], rows: pa.Table, training: Training) -> Toxicity
     """Maximise the penalised likelihood of the labels.
 
     The gradient of a weight is a pull from the toxic documents that are not yet explained, less a
-    push from the clean ones and the penalties. Each step scales the weight by a root of their ratio.
+    push from the clean ones and the penalties. A step scales the weight by a root of their ratio.
     """
     is_toxic = rows["toxic"].to_numpy().astype(bool)
     sentences, hit_terms = (rows[name].combine_chunks() for name in ("sentences", "terms"))
@@ -235,8 +237,8 @@ def _scores(
 
 def _quoted(text: Bytes, sentences: Sentences, chosen: np.ndarray, scores: np.ndarray) -> pa.Array:
     rows, starts, ends = sentences.row[chosen], sentences.starts[chosen], sentences.ends[chosen]
-    trailing_bytes = np.flatnonzero(text.data & 0xC0 == 0x80)
-    start, origin = (at - np.searchsorted(trailing_bytes, at) for at in (starts, text.offsets[rows]))
+    trailing = np.flatnonzero(text.data & 0xC0 == 0x80)
+    start, origin = (at - np.searchsorted(trailing, at) for at in (starts, text.offsets[rows]))
     quotes = [text.data[a:b].tobytes().decode().rstrip() for a, b in zip(starts, ends)]
     found = pa.record_batch(
         {"start": np.int32(start - origin), "sentence": pa.array(quotes, "string"), "score": scores}
