@@ -2,8 +2,12 @@
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
 last return the columns of the documents. `sf_dir` also holds the toxicity labels.
+
+    spark-submit corpus_pipeline.py --data /data --output /results/tokens
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from tidewharf.llm.mixing import mixed_documents, plan_mix
 from tidewharf.llm.near_duplicates import drop_near_duplicates
 from tidewharf.llm.pseudonyms import pseudonymized
 from tidewharf.llm.toxicity import drop_toxic, train_toxicity
+from tidewharf.session import build_session
 from tidewharf.sources.scratch import materialize
 
 
@@ -63,7 +68,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised mix.")
+    parser.add_argument("--data", required=True, help="the folder of the documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the tokens, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
