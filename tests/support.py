@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -86,18 +87,37 @@ class EventLog:
             "spark.eventLog.rolling.enabled": "false",
         }
 
-    @contextmanager
     def plans(self, spark: SparkSession):
         """A list that, after the block, holds the physical plan of each action inside it."""
+        return self._events(spark, b"SQLExecutionStart", "physicalPlanDescription")
+
+    @contextmanager
+    def work(self, spark: SparkSession):
+        """A counter that, after the block, holds the rows `read`, `shuffled` and `written`."""
+        rows = Counter()
+        with self._events(spark, b"TaskEnd", "Task Metrics") as tasks:
+            yield rows
+        for task in filter(None, tasks):
+            rows["read"] += task["Input Metrics"]["Records Read"]
+            rows["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            rows["written"] += task["Output Metrics"]["Records Written"]
+
+    @contextmanager
+    def _events(self, spark: SparkSession, kind: bytes, member: str):
         [file] = self._folder.glob("*.inprogress")
-        listeners, plans = spark.sparkContext._jsc.sc().listenerBus(), []
+        listeners, found = spark.sparkContext._jsc.sc().listenerBus(), []
         listeners.waitUntilEmpty()
         with file.open("rb") as events:
             events.seek(0, os.SEEK_END)
-            yield plans
+            yield found
             listeners.waitUntilEmpty()
-            starts = (line for line in events if b"SQLExecutionStart" in line[:100])
-            plans += (json.loads(line)["physicalPlanDescription"] for line in starts)
+            whole = (line for line in events if kind in line[:100] and line.endswith(b"\n"))
+            found += (json.loads(line).get(member) for line in whole)
+
+
+def scans_of(column: str, plans: list[str]) -> int:
+    """How many file scans of the plans read a column of this name."""
+    return sum(len(re.findall(rf"ReadSchema: .*[<,]{column}:", plan)) for plan in plans)
 
 
 @contextmanager

@@ -8,11 +8,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, values
+from tests.support import RUN_TIME, frame, values
 from tidewharf.errors import JobError
+from tidewharf.run import Run
 from tidewharf.sources import scratch
 from tidewharf.sources.csv_files import export_csv, read_csv
 from tidewharf.sources.journal import ConcurrentRunError
@@ -67,11 +69,35 @@ def test_compaction_keeps_rows_partitions_and_labels(spark, sandbox):
     table.append(rows, "first")
     table.append(rows, "second")
     sandbox.run.table("numbers").compact()
-    table.append(rows, "second")
+    assert values(table.append(rows.limit(1), "first")) == values(rows)
     assert values(table.read()) == values(rows.union(rows))
     assert len(table.read().inputFiles()) == len(table.unused_folders()) == 2
 
 
+def test_every_label_outlasts_compaction_and_an_append_writes_only_its_own_entry(spark, sandbox):
+    table, labels = sandbox.run.table("numbers"), [f"batch-{nbr}" for nbr in range(70)]
+    append = table.prepare_appends(spark.range(71), F.concat(F.lit("batch-"), "id"))
+    for label in labels:
+        append(label)
+    sizes = [path.stat().st_size for path in Path(table.folder.path).glob("versions/*.json")]
+    assert len(sizes) == 70 and max(sizes) < min(sizes) + 10
+
+    table.compact()
+    reopened = Run(spark, "", sandbox.run.warehouse_dir, RUN_TIME).table("numbers")
+    assert all(map(reopened.has, labels)) and not reopened.has("batch-70")
+    assert (values(reopened.rows_of("batch-0")), reopened.read().count()) == ([0], 70)
+
+
+def test_the_greatest_id_is_known_without_reading_the_table(spark, sandbox, event_log):
+    table = sandbox.run.table("numbers", "id bigint", id_column="id")
+    assert table.greatest_id() is None
+    for rows in (spark.range(9), spark.range(3), spark.range(5).limit(0)):
+        table.append(rows)
+    with event_log.plans(spark) as plans:
+        assert table.greatest_id() == 8
+    assert not plans
+
+
 def test_a_column_of_the_wrong_type_is_refused(spark, sandbox):
     with pytest.raises(TypeError, match="id must be string"):
         sandbox.run.table("numbers", "id string").append(spark.range(1))
@@ -126,7 +152,7 @@ def test_a_cluster_never_gets_a_local_scratch_folder():
 
 
 @pytest.mark.parametrize("master, setting", [("local[2]", None), ("yarn", "hdfs:/shared")])
-def test_checkpoints_go_where_the_setting_says_or_to_a_new_local_folder(master, setting):
+def test_checkpoints_go_to_the_shared_folder_or_the_applications_own(spark, master, setting):
     chosen = []
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
@@ -134,7 +160,7 @@ def test_checkpoints_go_where_the_setting_says_or_to_a_new_local_folder(master,
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
     path = scratch.shared_folder(session).path
     assert chosen == [path]
-    assert path == setting if setting else Path(path).is_dir()
+    assert path == setting if setting else SparkFiles.getRootDirectory() in path
 
 
 def test_rows_are_counted_even_if_the_optimiser_finds_that_there_are_none(spark):

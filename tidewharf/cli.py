@@ -16,9 +16,8 @@ from tidewharf.plans.entities import ENTITIES, Entity
 from tidewharf.registry import JOBS, QUERIES, STREAMS, VIEWS
 from tidewharf.run import DEFAULT_USER, QUERY_RUN_TIME, Run
 from tidewharf.session import build_session
-from tidewharf.sources.folders import Folder
+from tidewharf.sources.inputs import BATCH_BYTES
 from tidewharf.sources.landing import read_landing_folder
-from tidewharf.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     for kind, summary, functions, action, add_options in (
         ("query", "compute a result once", QUERIES, _run_query, _add_output_options),
         ("job", "update the warehouse's tables", JOBS, _run_job, _add_run_options),
-        ("stream", "work off arriving rows", STREAMS, _run_stream, _add_run_options),
+        ("stream", "work off arriving rows", STREAMS, _run_stream, _add_stream_options),
     ):
         kind_parser = kinds.add_parser(kind, help=summary)
         commands = kind_parser.add_subparsers(required=True, metavar="NAME")
@@ -79,34 +78,38 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _show_table(spark: SparkSession, options: argparse.Namespace) -> None:
-    run = Run(spark, data_dir="", warehouse_dir=options.warehouse, at=QUERY_RUN_TIME)
-    view = VIEWS.get(options.table)
+    run, view = _on_warehouse(spark, options), VIEWS.get(options.table)
     _emit(view(run) if view else run.table(options.table).read(), options)
 
 
 def _compact_table(spark: SparkSession, options: argparse.Namespace) -> None:
-    table = Table(Folder(spark, options.warehouse) / options.table)
+    table = _on_warehouse(spark, options).table(options.table)
     table.compact()
     print(*table.unused_folders(), sep="\n")
 
 
+def _on_warehouse(spark: SparkSession, options: argparse.Namespace) -> Run:
+    return Run(spark, data_dir="", warehouse_dir=options.warehouse, at=QUERY_RUN_TIME)
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    _start(spark, options, streaming=False)
+    _start(spark, options)
     log.info("%s has finished", options.function.__name__)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    _start(spark, options, streaming=True).awaitTermination()
+    _start(spark, options, options.batch_bytes).awaitTermination()
 
 
-def _start(spark: SparkSession, options: argparse.Namespace, streaming: bool):
+def _start(spark: SparkSession, options: argparse.Namespace, batch_bytes: int | None = None):
+    """Call a job on its tables, or with `batch_bytes` a stream on their arriving rows."""
     run = Run(spark, options.data, options.warehouse, options.run_time, options.user)
 
     def source(parameter: str) -> DataFrame:
         if parameter == "files" and options.landing:
-            return read_landing_folder(spark, options.landing, streaming)
+            return read_landing_folder(spark, options.landing, batch_bytes)
         name = _INPUT_OF_PARAMETER[parameter]
-        return run.inputs.stream(name) if streaming else run.inputs[name]
+        return run.inputs.stream(name, batch_bytes) if batch_bytes else run.inputs[name]
 
     parameters = inspect.signature(options.function).parameters
     sources = {name: source(name) for name in parameters if name in _INPUT_OF_PARAMETER}
@@ -133,6 +136,13 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--user", default=DEFAULT_USER, help="recorded in the rows written")
 
 
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    _add_run_options(command)
+    command.add_argument(
+        "--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch; default: %(default)s"
+    )
+
+
 def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
     hints = typing.get_type_hints(function)
     if "files" in hints:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from tidewharf.sources.inputs import Inputs
 from tidewharf.sources.journal import Journal
 from tidewharf.sources.scratch import scratch_folder
 from tidewharf.sources.table import Table
+from tidewharf.sources.versions import Versions
 
 # The run time of one-off queries, fixed so that their results can be reproduced.
 QUERY_RUN_TIME = datetime(2026, 1, 1)
@@ -24,8 +25,8 @@ DEFAULT_USER = "WAREHOUSE_JOB"
 class Run:
     """One execution of a job.
 
-    `at` is the logical run time in UTC. Jobs never read the clock: they stamp rows with `at`, and
-    they recognise a restart by being given the same `at` again.
+    `at` is the logical run time in UTC. Jobs stamp rows with `at` rather than with the clock's
+    time, and they recognise a restart by being given the same `at` again.
     """
 
     spark: SparkSession
@@ -33,6 +34,7 @@ class Run:
     warehouse_dir: str
     at: datetime
     user: str = DEFAULT_USER
+    _versions: dict[str, Versions] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str, user: str = DEFAULT_USER) -> Run:
@@ -52,9 +54,16 @@ class Run:
         return replace(self, at=at)
 
     def table(
-        self, name: str, schema: str | None = None, partition_by: tuple[str, ...] = ()
+        self,
+        name: str,
+        schema: str | None = None,
+        partition_by: tuple[str, ...] = (),
+        id_column: str | None = None,
     ) -> Table:
-        return Table(self.warehouse / name, schema, partition_by)
+        """A table of the warehouse. The run remembers how far it has read the table's journal."""
+        folder = self.warehouse / name
+        versions = self._versions.setdefault(folder.path, Versions(Journal(folder / "versions")))
+        return Table(folder, versions, schema, partition_by, id_column)
 
     def journal(self, name: str) -> Journal:
         return Journal(self.warehouse / name)

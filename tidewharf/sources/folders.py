@@ -31,8 +31,8 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._matching(pattern))
 
-    def count(self, pattern: str = "*") -> int:
-        return len(self._matching(pattern))
+    def holds(self, name: str) -> bool:
+        return self._fs.exists((self / name)._location)
 
     def size(self) -> int:
         """The bytes of all files in and below the folder."""

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A stream works off a backlog in batches of about this size, each with a commit of its own.
+BATCH_BYTES = 1 << 30
+
 # The marketing fields that are kept in step with the CRM, in table order, with their matrix types.
 ACCOUNT_FIELD_TYPES = {
     "mkt_website": "string",
@@ -89,6 +92,14 @@ SCHEMAS = {
         origin string, object_level string, database_name string, schema_name string,
         table_name string, column_name string, content_definition string, table_type string,
         table_owner string, deleted timestamp_ntz""",
+    "freight_parcels": """
+        parcel_id bigint, recorded_at timestamp_ntz, doc_type string, depot_id bigint,
+        dest_area string, service string, ship_date date, weight_grams int, own_shipper boolean,
+        customer_charge decimal(12,2)""",
+    "freight_routes": """
+        route_id bigint, depot_id bigint, dest_area string, valid_from date, zone_nbr int""",
+    "freight_tariffs": """
+        tariff_id bigint, service string, zone_nbr int, max_grams int, price decimal(12,2)""",
     "landed_files": "file_path string, load_timestamp timestamp_ntz, content string",
     "ref_codes": """
         code_set string, code bigint, name string, date_value date,
@@ -114,10 +125,11 @@ class Inputs:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(self.path(name))
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The table as a stream of the files that are added to it."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
         # As a pattern, the path may be a folder or a single file.
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(self.path(f"{{{name}}}"))
+        return reader.schema(SCHEMAS[name]).parquet(self.path(f"{{{name}}}"))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -30,8 +30,9 @@ class Journal:
     def latest(self) -> Entry | None:
         return next(self.newest_first(), None)
 
-    def newest_first(self) -> Iterator[Entry]:
-        for entry_nbr in range(self.folder.count("*.json"), 0, -1):
+    def newest_first(self, after: int = 0) -> Iterator[Entry]:
+        """The entries whose number is above `after`."""
+        for entry_nbr in range(self._last_entry_nbr(after), after, -1):
             yield json.loads(self.folder.read_text(_file_name(entry_nbr)))
 
     def add(self, values: Entry, after: Entry | None) -> Entry:
@@ -51,6 +52,18 @@ class Journal:
             return no_rows(spark, schema)
         return spark.read.schema(schema).json(self.folder.path, mode="FAILFAST")
 
+    def _last_entry_nbr(self, at_least: int) -> int:
+        """Found by doubling and halving, since listing a long journal would take ever longer."""
+        last, step = at_least, 1
+        while self._has(last + step):
+            last, step = last + step, 2 * step
+        while step := step // 2:
+            last += step * self._has(last + step)
+        return last
+
+    def _has(self, entry_nbr: int) -> bool:
+        return self.folder.holds(_file_name(entry_nbr))
+
 
 def _file_name(entry_nbr: int) -> str:
     return f"{entry_nbr:010d}.json"

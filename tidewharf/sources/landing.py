@@ -14,13 +14,16 @@ LOADED = "loaded"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_landing_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, path: str, batch_bytes: int | None = None
+) -> DataFrame:
     """Read a tree of UTF-8 files into the layout of the landed_files table.
 
     Paths are relative to `path`, and folder names such as `region=north` add no column. As
-    always, Spark passes over empty files and names that start with a dot or an underscore.
+    always, Spark passes over empty files and names that start with a dot or an underscore. With
+    `batch_bytes`, the files are a stream whose batches have about that size.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes) if batch_bytes else spark.read
     files = reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     return files.select(
         _relative(F.col("path"), Folder(spark, path)).alias("file_path"),

@@ -1,26 +1,28 @@
 """Parquet tables that a stop never leaves half written and a restart never appends to twice.
 
-Spark writes each change to a new folder. A journal entry that lists the table's folders then makes
-it visible in one step. Nothing is overwritten or deleted, so a table can be rebuilt from itself.
+Spark writes each change to a new folder. A journal entry that names the folder then makes it
+visible in one step. Nothing is overwritten or deleted, so a table can be rebuilt from itself.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewharf.errors import JobError
 from tidewharf.sources.folders import Folder
 from tidewharf.sources.inputs import no_rows
-from tidewharf.sources.journal import ConcurrentRunError, Entry, Journal
+from tidewharf.sources.journal import ConcurrentRunError, Entry
+from tidewharf.sources.versions import Versions
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-LABELS_KEPT_BY_COMPACTION = 1000
 
-_UNWRITTEN: Entry = {"entry_nbr": 0, "generation": 0, "schema": None, "folders": [], "labels": {}}
+# Every row is stored with the label of its write, by which it can be found after compaction.
+_LABEL = "_label"
 
 
 class Table:
@@ -35,129 +37,173 @@ class Table:
     """
 
     def __init__(
-        self, folder: Folder, schema: str | None = None, partition_by: tuple[str, ...] = ()
+        self,
+        folder: Folder,
+        versions: Versions,
+        schema: str | None = None,
+        partition_by: tuple[str, ...] = (),
+        id_column: str | None = None,
     ):
         self.folder = folder
+        self._versions = versions
         self._declared = StructType.fromDDL(schema) if schema else None
         self._partition_by = list(partition_by)
-        self._journal = Journal(folder / "versions")
+        self._id_column = id_column
         self._version_read: int | None = None
 
     @property
     def version(self) -> int:
         """The number of changes so far."""
-        return self._state()["entry_nbr"]
+        return self._versions.refreshed().number
 
     @property
     def generation(self) -> int:
         """How often all rows have been replaced; appends and compaction do not count."""
-        return self._state()["generation"]
+        return self._versions.refreshed().latest["generation"]
 
     def exists(self) -> bool:
         return self.version > 0
 
-    def has(self, label: str) -> bool:
-        return label in self._state()["labels"]
+    def has(self, label: str | None) -> bool:
+        return label in self._versions.refreshed().folders_of_label
 
     def read(self) -> DataFrame:
-        state = self._state()
-        if not (self._declared or state["schema"]):
-            raise JobError(f"nothing has been written to {self.folder.path}")
-        self._version_read = state["entry_nbr"]
-        return self._scan(state["folders"], self._declared or StructType.fromJson(state["schema"]))
+        self._version_read = self.version
+        return self._scan(self._versions.folders, self._schema())
+
+    def greatest_id(self) -> int | None:
+        """The greatest of the `id_column`. Only files taken over by `start_from` are read."""
+        self._version_read = self.version
+        known = [self._versions.latest["greatest_id"]]
+        if outside := [name for name in self._versions.folders if not _is_own(name)]:
+            known += self._scan(outside, self._schema()).agg(F.max(self._id_column)).first()
+        return _greatest(*known)
 
     def start_from(self, path: str) -> None:
         """Begin a declared table with existing Parquet files, which stay where and as they are."""
         if not self.exists():
-            existing = Folder(self.folder.spark, path).qualified
-            self._commit(_UNWRITTEN, self._declared, [existing], {})
+            existing = {"folders": [Folder(self.folder.spark, path).qualified]}
+            self._commit(self._versions.latest, existing | self._layout(self._declared))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        state = self._state_to_change()
-        if label in state["labels"]:
-            return self._scan(state["labels"][label], rows.schema)
-        written = self._write(rows)
-        labels = state["labels"] | _labelled(label, written)
-        self._commit(state, rows.schema, state["folders"] + written, labels)
-        return self._scan(written, rows.schema)
+        before = self._entry_to_change()
+        if label in self._versions.folders_of_label:
+            return self.rows_of(label, rows.schema)
+        written = self._write(rows, before, F.lit(label))
+        self._commit(before, written, [label] if label else [])
+        return self._scan(written["folders"], rows.schema)
+
+    def prepare_appends(self, rows: DataFrame, label: Column) -> Callable[[str], DataFrame]:
+        """Write the rows of many labels in one job; the function returned appends those of one.
+
+        Labels must be plain names. Rows whose label is never given do not become part of the table.
+        """
+        expected = self._entry_to_change()
+        written = self._write(rows, expected, label, by_label=True)
+        folders = {_partition_value(folder): folder for folder in written["folders"]}
+
+        def append(name: str) -> DataFrame:
+            nonlocal expected
+            if not self.has(name):
+                self._commit(expected, written | {"folders": [folders[name]]}, [name])
+                expected = self._versions.latest
+            return self.rows_of(name, rows.schema)
+
+        return append
+
+    def rows_of(self, label: str, schema: StructType | None = None) -> DataFrame:
+        """The rows that were appended under a label."""
+        folders = self._versions.refreshed().folders_of_label[label]
+        labelled = self._scan(folders, _with_label(schema or self._schema()))
+        return labelled.where(F.col(_LABEL) == label).drop(_LABEL)
 
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], None] = lambda stored: None
     ) -> DataFrame:
         """Replace all rows. `check` sees them once written, and can raise to keep the old ones."""
-        state = self._state_to_change()
-        written = self._write(rows)
-        stored = self._scan(written, rows.schema)
+        before = self._entry_to_change()
+        written = self._write(rows, before, F.lit(None))
+        stored = self._scan(written["folders"], rows.schema)
         check(stored)
-        self._commit(state | {"generation": state["generation"] + 1}, rows.schema, written, {})
+        self._commit(before, written | {"generation": before["generation"] + 1}, is_complete=True)
         return stored
 
     def replace_partitions(
-        self,
-        rows: DataFrame,
-        label: str | None = None,
-        also_drop: Callable[[str | None], bool] = lambda value: False,
+        self, rows: DataFrame, also_drop: Callable[[str | None], bool] = lambda value: False
     ) -> DataFrame:
         """Replace the values of the first partition column that `rows` hold; others are not read.
 
-        `also_drop` is given each remaining value as text and can take it out in the same step. Only
-        the label of the latest such write is remembered.
+        `also_drop` is given each remaining value as text and can take it out in the same step.
         """
-        state = self._state_to_change()
-        if label in state["labels"]:
-            return self._scan(state["labels"][label], rows.schema)
-        written = self._write(rows)
-        replaced = set(map(_partition_value, written))
-        values = {folder: _partition_value(folder) for folder in state["folders"]}
+        before = self._entry_to_change()
+        written = self._write(rows, before, F.lit(None))
+        replaced = set(map(_partition_value, written["folders"]))
+        values = {folder: _partition_value(folder) for folder in self._versions.folders}
         kept = [
             name for name, value in values.items() if not (value in replaced or also_drop(value))
         ]
-        self._commit(state, rows.schema, kept + written, _labelled(label, written))
-        return self._scan(written, rows.schema)
+        changes = written | {"folders": kept + written["folders"]}
+        self._commit(before, changes, list(self._versions.folders_of_label), is_complete=True)
+        return self._scan(written["folders"], rows.schema)
 
     def compact(self) -> None:
-        """Rewrite many small appends as one. Recent labels are still known, but give no rows."""
-        rows, state = self.read(), self._state_to_change()
-        self._partition_by = state["partition_by"]
-        written = self._write(rows.hint("rebalance", *self._partition_by))
-        recent = list(state["labels"])[-LABELS_KEPT_BY_COMPACTION:]
-        self._commit(state, rows.schema, written, {label: [] for label in recent})
+        """Rewrite many small appends as one. Every label stays known and still gives its rows."""
+        before, schema = self._entry_to_change(), self._schema()
+        self._partition_by = before["partition_by"]
+        rows = self._scan(self._versions.folders, _with_label(schema))
+        written = self._write(rows.hint("rebalance", *self._partition_by), before, F.col(_LABEL))
+        self._commit(before, written, list(self._versions.folders_of_label), is_complete=True)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which may be removed while no job runs."""
-        used = set(self._state()["folders"])
+        used = set(self._versions.refreshed().folders)
+        used_in_part = {folder.partition("/")[0] for folder in used if "/" in folder}
         unused = []
         for write in self.folder.names("write=*"):
-            if any(folder.startswith(f"{write}/") for folder in used):
-                unused += [name for name in self._partitions(write) if name not in used]
-            elif write not in used:
-                unused.append(write)
+            names = self._partitions(write) if write in used_in_part else [write]
+            unused += [name for name in names if name not in used]
         return [(self.folder / name).path for name in unused]
 
-    def _state(self) -> Entry:
-        return self._journal.latest() or _UNWRITTEN
+    def _schema(self) -> StructType:
+        stored = self._versions.latest["schema"]
+        if not (self._declared or stored):
+            raise JobError(f"nothing has been written to {self.folder.path}")
+        return self._declared or StructType.fromJson(stored)
+
+    def _layout(self, schema: StructType) -> Entry:
+        columns = self._declared or schema
+        return {"schema": columns.jsonValue(), "partition_by": self._partition_by}
 
-    def _state_to_change(self) -> Entry:
-        state, version_read = self._state(), self._version_read
-        self._version_read = None
-        if version_read not in (None, state["entry_nbr"]):
+    def _entry_to_change(self) -> Entry:
+        version_read, self._version_read = self._version_read, None
+        if version_read not in (None, self.version):
             raise ConcurrentRunError(f"{self.folder.path} has changed since it was read")
-        return state
+        return self._versions.latest
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write the rows to a new folder; return it, or its partitions, relative to the table."""
+    def _write(
+        self, rows: DataFrame, before: Entry, label: Column, by_label: bool = False
+    ) -> Entry:
+        """Write the rows to a new folder, and describe it or its partitions for the journal."""
         self._check_types(rows.schema)
+        layout, ids = self._layout(rows.drop(_LABEL).schema), Observation()
+        rows, partition_by = rows.withColumn(_LABEL, label.cast("string")), self._partition_by
+        if by_label:
+            rows, partition_by = rows.withColumn("append", label), ["append"]
+        if self._id_column:
+            rows = rows.observe(ids, F.max(self._id_column).alias("greatest"))
         write = f"write=w{uuid4().hex}"
         path = (self.folder / write).path
-        rows.write.parquet(path, partitionBy=self._partition_by, compression="snappy")
-        return self._partitions(write) if self._partition_by else [write]
-
-    def _commit(self, state: Entry, schema: StructType, folders: list[str], labels: dict) -> None:
-        layout = {
-            "schema": (self._declared or schema).jsonValue(),
-            "partition_by": self._partition_by,
+        rows.write.parquet(path, partitionBy=partition_by, compression="snappy")
+        greatest = ids.get["greatest"] if self._id_column else None
+        return layout | {
+            "folders": self._partitions(write) if partition_by else [write],
+            "greatest_id": _greatest(before["greatest_id"], greatest),
         }
-        self._journal.add(state | layout | {"folders": folders, "labels": labels}, after=state)
+
+    def _commit(
+        self, before: Entry, changes: Entry, labels: Sequence[str] = (), is_complete: bool = False
+    ) -> None:
+        self._versions.add(changes | {"labels": labels, "is_complete": is_complete}, before)
 
     def _check_types(self, given: StructType) -> None:
         declared = {field.name: field.dataType.simpleString() for field in self._declared or []}
@@ -174,17 +220,23 @@ class Table:
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self.folder.spark, schema)
-        own = [name for name in folders if name.startswith("write=")]
-        outside = [name for name in folders if not name.startswith("write=")]
-        paths = outside + [(self.folder / name).path for name in own]
+        paths = [(self.folder / name).path if _is_own(name) else name for name in folders]
         reader = self.folder.spark.read.schema(schema)
-        if not any("/" in name for name in own):
+        if not (self._partition_by or self._versions.latest["partition_by"]):
             return reader.parquet(*paths)
         return reader.option("basePath", self.folder.path).parquet(*paths).selectExpr(*schema.names)
 
 
-def _labelled(label: str | None, folders: list[str]) -> dict[str, list[str]]:
-    return {label: folders} if label else {}
+def _is_own(folder: str) -> bool:
+    return folder.startswith("write=")
+
+
+def _with_label(schema: StructType) -> StructType:
+    return StructType([*schema]).add(_LABEL, "string")
+
+
+def _greatest(*ids: int | None) -> int | None:
+    return max((value for value in ids if value is not None), default=None)
 
 
 def _partition_value(folder: str) -> str | None:
