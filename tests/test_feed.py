@@ -96,6 +96,27 @@ def test_a_large_load_resumes_at_the_step_that_was_cut_short(sandbox):
     assert values(audit_log(run, CONTACT).read(), "update_id") == [0, 1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("rows_at_first", [10, 11])
+def test_a_resend_restarted_across_the_step_size_logs_each_update_once(sandbox, rows_at_first):
+    for row_count, step_size in ((rows_at_first, 10), (12, 10), (12, 4)):
+        run = with_queue(sandbox, *map(update, range(row_count)))
+        sending.resend_contact_queue(run, sandbox.recording(accept_everything), step_size=step_size)
+    assert values(audit_log(run, CONTACT).read(), "update_id") == list(range(rows_at_first))
+    assert len(sandbox.keys_sent()) == rows_at_first
+
+
+def test_pages_keep_their_rows_when_the_queue_grows_before_a_restart(sandbox):
+    def send_pages(*updates):
+        run, sender = with_queue(sandbox, *updates), sandbox.recording(accept_everything)
+        return sending.send_contact_pages(run, sender, page_size=2, step_size=2)
+
+    pending = [update(nbr, created=5) for nbr in range(1, 6)]
+    with outage(Table, "append", when=lambda *_: len(sandbox.keys_sent()) == 2):
+        send_pages(*pending)
+    sent = send_pages(update(0, created=1, committed=9), *pending, update(6, created=5))
+    assert sandbox.keys_sent() == values(sent.logged, "request_key") == ["1-2-2", "3-4-2", "5-5-1"]
+
+
 def test_an_open_load_can_be_given_up(sandbox):
     run = with_queue(sandbox, update(1))
     with outage(Table, "append"):

@@ -42,8 +42,8 @@ class Delivery:
 
     `max_parallel` limits the requests in flight over the whole cluster; `UNLIMITED` allows one per
     core. `retry_pauses` holds the seconds to wait before the second, third and further tries, and
-    so sets their number. `batch_pause` is the wait between two values of a `batch_nbr` column.
-    `step_size` is how many requests a limited feed sends before it logs them; keep it on a restart.
+    so sets their number. `step_size` is how many requests are sent before they are logged.
+    `batch_pause` is the wait between two steps, and between two values of a `batch_nbr` column.
     """
 
     sender: Sender
@@ -78,6 +78,11 @@ def dispatch(requests: DataFrame, delivery: Delivery) -> DataFrame:
     return lanes.mapInArrow(partial(_send_lane, delivery), schema)
 
 
+def pause(seconds: float) -> None:
+    if seconds:
+        time.sleep(seconds)
+
+
 def _send_lane(delivery: Delivery, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current_batch = None
     for rows in batches:
@@ -85,7 +90,7 @@ def _send_lane(delivery: Delivery, batches: Iterator[pa.RecordBatch]) -> Iterato
         columns = ("request_key", "request_json", "context", "batch_nbr")
         for key, body, context, batch_nbr in zip(*(_values(rows, name) for name in columns)):
             if current_batch not in (None, batch_nbr):
-                _pause(delivery.batch_pause)
+                pause(delivery.batch_pause)
             current_batch = batch_nbr
             attempt, response = _send(delivery, Request(key, body, delivery.url, 1, context))
             tries.append(attempt)
@@ -105,10 +110,10 @@ def _values(rows: pa.RecordBatch, name: str) -> list:
 
 def _send(delivery: Delivery, request: Request) -> tuple[int, Response]:
     response = _try_once(delivery.sender, request)
-    for pause in delivery.retry_pauses:
+    for seconds in delivery.retry_pauses:
         if response.status is not None and response.status not in RETRYABLE_STATUSES:
             break
-        _pause(pause)
+        pause(seconds)
         request = request._replace(attempt=request.attempt + 1)
         response = _try_once(delivery.sender, request)
     return request.attempt, response
@@ -119,8 +124,3 @@ def _try_once(sender: Sender, request: Request) -> Response:
         return sender(request)
     except Exception as error:
         return Response(None, json.dumps({"exception": str(error)}))
-
-
-def _pause(seconds: float) -> None:
-    if seconds:
-        time.sleep(seconds)

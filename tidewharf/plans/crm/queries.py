@@ -1,19 +1,22 @@
 """One-off runs of the CRM sync's jobs and reports. Requests go to stand-in receivers."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewharf.operators.dispatch import UNLIMITED
+from tidewharf.operators.joins import broadcast_if_small, lookup
 from tidewharf.plans.crm import audits, job_functions, mirror, queueing, staging, sync
 from tidewharf.plans.crm.changes import CONTACT_ORDER
-from tidewharf.plans.drills import expecting
+from tidewharf.plans.drills import PlannedStop, expecting
 from tidewharf.plans.entities import ACCOUNT, CONTACT, Entity
 from tidewharf.plans.feed import receivers
 from tidewharf.plans.feed.audit import audit_log, take_over_feed_history
 from tidewharf.plans.feed.feeds import LoadFailed
 from tidewharf.plans.feed.ledger import Ledger, LoadInProgress
+from tidewharf.plans.feed.progress import Progress, ProgressLog, open_load_progress
 from tidewharf.plans.feed.queue import queue_table, take_over_contact_queue
 from tidewharf.plans.feed.responses import is_acknowledgement
 from tidewharf.run import Run
@@ -24,6 +27,14 @@ log = logging.getLogger(__name__)
 SYNC_APP = "MARKETING"
 SYNC_USER = "MARKETING_DEVELOPER"
 
+_send_stage_at_once = partial(
+    staging.send_staged_contacts,
+    sender=receivers.check_contact,
+    max_parallel=UNLIMITED,
+    part_pause=0,
+    batch_pause=0,
+)
+
 
 def account_change_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queued updates of changed and deactivated accounts."""
@@ -76,24 +87,39 @@ def contact_stage_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage table after its batches of 5,000 have been queued and handed to the feed."""
     run = Run.scratch(spark, data_dir, SYNC_USER)
     staging.stage_contact_changes(run)
-    staging.send_staged_contacts(run, receivers.check_contact, max_parallel=UNLIMITED)
+    _send_stage_at_once(run, part_size=staging.BATCH_SIZE)
     return staging.ContactStage(run).read()
 
 
+def staged_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The progress of sending the stage in parts, with a stop after the first and a resumption."""
+    run = Run.scratch(spark, data_dir, SYNC_USER)
+
+    def stop(progress: Progress) -> None:
+        raise PlannedStop(f"stopped after part {progress.part_nbr} for a restart drill")
+
+    if staging.stage_contact_changes(run):
+        with expecting(staging.BatchFailed):
+            _send_stage_at_once(run, on_progress=stop)
+        open_load_progress(run, CONTACT)
+        _send_stage_at_once(run)
+    return ProgressLog(run, CONTACT).read()
+
+
 def email_stage_restart(spark: SparkSession, data_dir: str, batch_size: int = 2500) -> DataFrame:
     """Per batch of e-mail changes: its flags after the middle batch fails and after the restart."""
     run = Run.scratch(spark, data_dir, SYNC_USER)
     middle = (staging.stage_contact_changes(run, batch_size, ["mkt_email"]) + 1) // 2
 
-    def fail_in_the_middle(move: staging.Move) -> None:
-        if move.last_batch >= middle:
-            raise staging.BatchFailed(middle, "stopped for a restart drill")
+    def fail_in_the_middle(batch: staging.Batch) -> None:
+        if batch.batch_id == middle:
+            raise PlannedStop("stopped for a restart drill")
 
     if middle:
         with expecting(staging.BatchFailed):
-            staging.ContactStage(run).move_batches(fail_in_the_middle, batches_per_move=middle)
+            staging.ContactStage(run).move_batches(fail_in_the_middle)
     stopped = staging.ContactStage(run).read()
-    staging.ContactStage(run).move_batches(lambda move: None)
+    staging.ContactStage(run).move_batches(lambda batch: None)
     finished = staging.ContactStage(run).read()
 
     batches = stopped.groupBy("batch_id").agg(
@@ -181,5 +207,7 @@ def contact_job_function_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _audit_with_status(run: Run, entity: Entity) -> DataFrame:
-    statuses = Ledger(run, entity).read().select("load_nbr", "load_status")
-    return audit_log(run, entity).read().join(statuses, "load_nbr")
+    ledger = Ledger(run, entity)
+    load_count = last.load_nbr if (last := ledger.latest()) else 0
+    statuses = broadcast_if_small(ledger.read().select("load_nbr", "load_status"), load_count)
+    return lookup(audit_log(run, entity).read(), statuses, "load_nbr", "inner")

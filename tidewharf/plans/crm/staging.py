@@ -8,35 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.errors import JobError
-from tidewharf.operators.dispatch import Delivery, Sender
+from tidewharf.functions.times import timestamp
+from tidewharf.operators.dispatch import Delivery, Sender, pause
 from tidewharf.operators.numbering import batch_count, batch_of, number_rows
 from tidewharf.plans.crm.changes import CONTACT_ORDER, changed_matches
 from tidewharf.plans.crm.queueing import contact_sources
 from tidewharf.plans.entities import CONTACT
 from tidewharf.plans.feed.feeds import RecordFeed
-from tidewharf.plans.feed.queue import enqueue
+from tidewharf.plans.feed.progress import Progress
+from tidewharf.plans.feed.queue import enqueue_in_batches
 from tidewharf.run import Run
 from tidewharf.sources.journal import Entry
 
 log = logging.getLogger(__name__)
 
 NEW, PROCESSING, COMPLETE, ERROR = "N", "P", "C", "E"
-BATCHES_PER_MOVE = 10_000
+BATCH_SIZE = 5000
+# Seconds for which the CRM is left alone between two batches, and between two parts of one.
+COOL_DOWN = 120
 
 
-class Move(NamedTuple):
-    """Consecutive batches that have just been queued, with their queue rows."""
+class Batch(NamedTuple):
+    """A batch that has just been queued, with its queue rows."""
 
-    first_batch: int
-    last_batch: int
+    batch_id: int
     rows: DataFrame
 
 
-HandOver = Callable[[Move], None]
-
-
 class BatchFailed(JobError):
-    """A batch could not be handed over. A hand-over raises it to say which batch of a move."""
+    """A batch could not be queued or handed over, and is flagged E."""
 
     def __init__(self, batch_id: int, reason: str):
         super().__init__(f"batch {batch_id} failed: {reason}")
@@ -69,51 +69,38 @@ class ContactStage:
         progress, batch = self._progress(), F.col("batch_id")
         flag = (
             F.when(batch <= progress["complete_through"], COMPLETE)
-            .when(batch == progress["failed_batch"], ERROR)
-            .when(batch <= progress["moving_through"], PROCESSING)
+            .when(batch == progress["complete_through"] + 1, progress["next_flag"])
             .otherwise(NEW)
         )
         return self._table.read().select(
             "stg_id", "batch_id", flag.alias("process_flag"), *CONTACT.columns
         )
 
-    def was_cut_short(self) -> bool:
-        """Whether any batch is flagged P or E."""
-        progress = self._progress()
-        return progress["complete_through"] < progress["moving_through"]
+    def move_batches(self, hand_over: Callable[[Batch], object], batch_pause: float = 0) -> None:
+        """Queue and hand over the batches that are not complete, one by one, stopping at an error.
 
-    def move_batches(self, hand_over: HandOver, batches_per_move: int = BATCHES_PER_MOVE) -> None:
-        """Queue and hand over all batches that are not complete, in order, stopping at an error.
-
-        Many batches are moved by one Spark job, since a job per batch would leave a cluster idle.
-        A restart begins with the move that was cut short, whose rows are queued only once.
+        One Spark job writes the queue rows of all of them, but a batch only enters the queue when
+        its turn has come. A restart begins with the batch that was cut short, and queues it once.
         """
-        progress = self._progress()
-        while (done := progress["complete_through"]) < progress["batch_count"]:
-            if done < progress["moving_through"]:
-                progress = self._record(progress, failed_batch=None, error=None)
-            else:
-                last = min(done + batches_per_move, progress["batch_count"])
-                progress = self._record(progress, moving_from=done + 1, moving_through=last)
+        progress, queue_batch = self._progress(), None
+        first = progress["complete_through"] + 1
+        for batch_id in range(first, progress["batch_count"] + 1):
+            if batch_id > first:
+                pause(batch_pause)
+            progress = self._record(progress, next_flag=PROCESSING, error=None)
             try:
-                hand_over(self._queue_move(progress))
-            except BatchFailed as error:
-                self._record_failure(progress, error)
-                raise
+                queue_batch = queue_batch or self._prepare_queueing(first)
+                hand_over(Batch(batch_id, queue_batch(batch_id)))
             except Exception as error:
-                failure = BatchFailed(done + 1, str(error))
-                self._record_failure(progress, failure)
-                raise failure from error
-            progress = self._record(progress, complete_through=progress["moving_through"])
-            log.info("batches %d to %d are complete", done + 1, progress["complete_through"])
-
-    def _queue_move(self, progress: Entry) -> Move:
-        first, last = progress["moving_from"], progress["moving_through"]
-        rows = self._table.read().where(F.col("batch_id").between(first, last)).drop("stg_id")
-        label = f"stage-{progress['generation']}-from-{first}"
-        queued = enqueue(self._run, CONTACT, rows, label)
-        waiting = progress["complete_through"] + 1
-        return Move(waiting, last, queued.where(F.col("batch_id") >= waiting))
+                self._record(progress, next_flag=ERROR, error=str(error))
+                raise BatchFailed(batch_id, str(error)) from error
+            progress = self._record(progress, complete_through=batch_id, next_flag=NEW)
+            log.info("batch %d of %d is complete", batch_id, progress["batch_count"])
+
+    def _prepare_queueing(self, first_batch: int) -> Callable[[int], DataFrame]:
+        waiting = self._table.read().where(F.col("batch_id") >= first_batch)
+        name = f"stage-{self._table.generation}"
+        return enqueue_in_batches(self._run, CONTACT, waiting, "stg_id", first_batch, name)
 
     def _progress(self) -> Entry:
         """The current flags. A reload that stopped before it reset them counts as all new."""
@@ -128,24 +115,16 @@ class ContactStage:
             "generation": self._table.generation,
             "batch_count": batches,
             "complete_through": 0,
-            "moving_from": 0,
-            "moving_through": 0,
-            "failed_batch": None,
+            "next_flag": NEW,
             "error": None,
         }
 
     def _record(self, progress: Entry, **changes) -> Entry:
         return self._flags.add(progress | changes, after=progress)
 
-    def _record_failure(self, progress: Entry, failure: BatchFailed) -> None:
-        batch_id = failure.batch_id
-        self._record(
-            progress, complete_through=batch_id - 1, failed_batch=batch_id, error=str(failure)
-        )
-
 
 def stage_contact_changes(
-    run: Run, batch_size: int = 5000, fields: Sequence[str] = CONTACT.fields
+    run: Run, batch_size: int = BATCH_SIZE, fields: Sequence[str] = CONTACT.fields
 ) -> int:
     """Reload the stage with the contacts that differ in `fields`; return the number of batches."""
     return ContactStage(run).reload(changed_matches(*contact_sources(run), fields), batch_size)
@@ -155,16 +134,30 @@ def send_staged_contacts(
     run: Run,
     sender: Sender,
     url: str | None = None,
-    batches_per_move: int = BATCHES_PER_MOVE,
     max_parallel: int = 15,
+    part_size: int = 2000,
+    part_pause: float = COOL_DOWN,
+    batch_pause: float = COOL_DOWN,
+    on_progress: Callable[[Progress], object] | None = None,
 ) -> None:
-    """Move the unfinished batches of the stage to the queue, running the feed after each move."""
-    feed, stage = RecordFeed(run, CONTACT, Delivery(sender, url, max_parallel)), ContactStage(run)
-    is_restart = stage.was_cut_short()
+    """Queue the unfinished batches of the stage and send each as a load of its own, in parts.
 
-    def hand_over(move: Move) -> None:
-        if is_restart and feed.ledger.open_load():
+    A load is closed, whatever the answers, before the next batch is queued. A restart resumes an
+    open load after its last recorded part; `open_load_progress` tells whether one is due.
+    """
+    delivery = Delivery(sender, url, max_parallel, batch_pause=part_pause, step_size=part_size)
+    feed, is_caught_up = RecordFeed(run, CONTACT, delivery, on_progress=on_progress), False
+
+    def hand_over(batch: Batch) -> None:
+        nonlocal is_caught_up
+        if is_caught_up:
+            feed.send_newest(batch.rows)
+            return
+        covered_through = timestamp(feed.ledger.covered_through())
+        if not batch.rows.where(F.col("row_cre_dt") > covered_through).isEmpty():
+            feed.send()
+            is_caught_up = True
+        elif feed.ledger.open_load():
             feed.send(resume=True)
-        feed.send()
 
-    stage.move_batches(hand_over, batches_per_move)
+    ContactStage(run).move_batches(hand_over, batch_pause)

@@ -1,15 +1,19 @@
 """The audit log, and sending requests so that each is logged exactly once."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.operators.dispatch import UNLIMITED, Delivery, dispatch
+from tidewharf.operators.dispatch import Delivery, dispatch, pause
 from tidewharf.operators.numbering import number_rows
 from tidewharf.plans.entities import CONTACT, Entity
 from tidewharf.plans.feed.queue import take_over_contact_queue
 from tidewharf.run import Run
+from tidewharf.sources.journal import Entry
 from tidewharf.sources.scratch import materialize
 from tidewharf.sources.table import Table
 
@@ -20,6 +24,14 @@ _SCHEMA = """
     response_json string, row_cre_dt timestamp_ntz, row_cre_usr_id string"""
 
 
+class Step(NamedTuple):
+    """One step of a send, with its audit rows."""
+
+    send_id: str
+    step_nbr: int
+    logged: DataFrame
+
+
 def audit_log(run: Run, entity: Entity) -> Table:
     """Every request with its response. Columns that a kind of request lacks are null."""
     return run.table(entity.table_name("audit_log"), _SCHEMA)
@@ -38,30 +50,44 @@ def send_and_log(
     delivery: Delivery,
     send_id: str,
     at_most: int | None = None,
+    after_step: Callable[[Step], object] = lambda step: None,
     **columns: Column,
 ) -> DataFrame:
     """Send and log the requests, with `columns` added, except those logged under `send_id` before.
 
-    A limit on parallel requests makes for few, long tasks. So if there may be more requests than
-    the delivery's step size, going by `at_most`, they are sent and logged step by step. A stop or a
-    lost executor then repeats no more than one step.
+    They are sent and logged in steps of the delivery's step size, in order of their `position`, so
+    that a stop or a lost executor repeats no more than one step. The first start records where the
+    steps end, and restarts keep to that. Knowing that there are `at_most` so many saves a count.
     """
-    audit = audit_log(run, entity)
 
-    def send(step: DataFrame, label: str) -> DataFrame:
+    def find_step_ends() -> Entry:
+        limit = requests.count() if at_most is None else at_most
+        return {"ends": _ends(requests, delivery.step_size) if limit > delivery.step_size else []}
+
+    audit, position = audit_log(run, entity), F.col("position")
+    ends = as_at_first_start(run, entity, f"{send_id}-steps", find_step_ends)["ends"]
+    if ends:
+        requests = materialize(requests.repartitionByRange(position))
+    for step_nbr, (after, through) in enumerate(pairwise([None, *ends, None]), 1):
+        step = requests if after is None else requests.where(position > after)
+        step = step if through is None else step.where(position <= through)
+        label = f"{send_id}-step-{step_nbr}"
+        if step_nbr > 1 and not audit.has(label):
+            pause(delivery.batch_pause)
         responses = dispatch(step, delivery).withColumns({"send_id": F.lit(send_id), **columns})
-        return audit.append(run.stamp(responses), label)
+        logged = audit.append(run.stamp(responses), label)
+        after_step(Step(send_id, step_nbr, logged))
+    return audit.read().where(F.col("send_id") == send_id) if ends else logged
+
 
-    if delivery.max_parallel == UNLIMITED or at_most is None or at_most <= delivery.step_size:
-        return send(requests, send_id)
-    for step_nbr, step in enumerate(_steps(requests, delivery.step_size), 1):
-        send(step, f"{send_id}-step-{step_nbr}-of-size-{delivery.step_size}")
-    return audit.read().where(F.col("send_id") == send_id)
+def as_at_first_start(run: Run, entity: Entity, name: str, decide: Callable[[], Entry]) -> Entry:
+    """What `decide` gave when a send was first started, which is the only time that it is asked."""
+    journal = run.journal(f"{entity.table_name('sends')}/{re.sub(r'[^A-Za-z0-9]', '-', name)}")
+    return journal.latest() or journal.add(decide(), after=None)
 
 
-def _steps(requests: DataFrame, size: int) -> Iterator[DataFrame]:
-    """The requests in order of their `position`, cut in the same places on every start."""
-    numbered, request_count = number_rows(requests, ["position"], "nbr")
-    outbox = materialize(numbered)
-    for first in range(1, request_count + 1, size):
-        yield outbox.where(F.col("nbr").between(first, first + size - 1)).drop("nbr")
+def _ends(requests: DataFrame, size: int) -> list[int]:
+    """The last position of every step but the last one."""
+    numbered, request_count = number_rows(requests.select("position"), ["position"], "nbr")
+    is_end = (F.col("nbr") % size == 0) & (F.col("nbr") < request_count)
+    return sorted(row.position for row in numbered.where(is_end).collect())

@@ -2,7 +2,8 @@
 
 import logging
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from tidewharf.errors import JobError
 from tidewharf.operators.dispatch import Delivery
 from tidewharf.plans.entities import Entity
-from tidewharf.plans.feed.audit import audit_log, send_and_log
+from tidewharf.plans.feed.audit import Step, audit_log, send_and_log
 from tidewharf.plans.feed.ledger import Ledger, Load
+from tidewharf.plans.feed.progress import Progress, ProgressLog
 from tidewharf.plans.feed.queue import committed_before, queue_table
 from tidewharf.plans.feed.requests import chunk_requests, record_requests, wave_requests
 from tidewharf.plans.feed.responses import body_as_json, is_acknowledgement
@@ -51,27 +53,49 @@ class Feed(ABC):
         load = self.ledger.open_load() if resume else None
         if load is None:
             load = self.ledger.open(committed_before(queue, as_of))
-        self.deliver(load, load.rows(queue))
-        log.info("%s load %d passed on %d rows", self.entity.name, load.load_nbr, load.row_count)
-        return self.ledger.close(load)
+        return self._finish(load, queue)
+
+    def send_newest(self, rows: DataFrame) -> Load:
+        """Send a load without reading the queue, if `rows` are known to be all after the mark."""
+        return self._finish(self.ledger.open(rows), rows)
 
     @abstractmethod
     def deliver(self, load: Load, rows: DataFrame) -> None:
         """Pass on a load's rows. What an earlier call has recorded must not be done again."""
 
+    def _finish(self, load: Load, queue: DataFrame) -> Load:
+        self.deliver(load, load.rows(queue))
+        log.info("%s load %d passed on %d rows", self.entity.name, load.load_nbr, load.row_count)
+        return self.ledger.close(load)
+
 
 @dataclass(frozen=True)
 class RequestFeed(Feed):
-    """A feed that sends requests and logs them under the load's number."""
+    """A feed that sends requests, and logs them and its progress under the load's number."""
 
     delivery: Delivery
+    on_progress: Callable[[Progress], object] | None = field(default=None, kw_only=True)
 
     def _send(
         self, load: Load, requests: DataFrame, suffix: str = "", **columns: Column
     ) -> DataFrame:
-        send_id, columns = _send_id(load) + suffix, {"load_nbr": _load_nbr(load), **columns}
+        progress_log = ProgressLog(self.run, self.entity)
+
+        def record(step: Step) -> None:
+            progress = progress_log.record(load.load_nbr, step, load.row_count)
+            if progress and self.on_progress:
+                self.on_progress(progress)
+
         return send_and_log(
-            self.run, self.entity, requests, self.delivery, send_id, load.row_count, **columns
+            self.run,
+            self.entity,
+            requests,
+            self.delivery,
+            _send_id(load) + suffix,
+            at_most=load.row_count,
+            after_step=record,
+            load_nbr=_load_nbr(load),
+            **columns,
         )
 
 
@@ -97,7 +121,8 @@ class StrictFeed(RequestFeed):
             (F.col("load_nbr") == load.load_nbr) & is_acknowledgement()
         )
         missing = rows.join(acknowledged, "update_id", "left_anti")
-        logged = self._send(load, record_requests(missing, self.entity), f"-after-{audit.version}")
+        rest = replace(load, row_count=missing.count())
+        logged = self._send(rest, record_requests(missing, self.entity), f"-after-{audit.version}")
         if failures := logged.where(~is_acknowledgement()).count():
             raise LoadFailed(f"{failures} records of load {load.load_nbr} were not accepted")
 

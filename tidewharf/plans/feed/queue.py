@@ -1,17 +1,20 @@
 """The stored queues of updates that wait to be sent."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.times import timestamp
-from tidewharf.operators.surrogates import ids_above, new_ids
+from tidewharf.operators.surrogates import ids_above
 from tidewharf.plans.entities import CONTACT, Entity
 from tidewharf.plans.feed.ledger import Ledger
 from tidewharf.run import Run
 from tidewharf.sources.table import Table
 
+_TICK = timedelta(microseconds=1)
+
 
 def queue_table(run: Run, entity: Entity) -> Table:
     """An entity's queue. `reason` and `batch_id` are filled by the jobs that have one."""
@@ -20,6 +23,7 @@ def queue_table(run: Run, entity: Entity) -> Table:
         entity.table_name("queue"),
         f"""update_id bigint, {values}, row_cre_dt timestamp_ntz, row_cre_usr_id string,
             committed_at timestamp_ntz, reason string, batch_id bigint""",
+        id_column="update_id",
     )
 
 
@@ -31,15 +35,35 @@ def take_over_contact_queue(run: Run) -> None:
 def enqueue(run: Run, entity: Entity, updates: DataFrame, label: str) -> DataFrame:
     """Append `updates` under new ids, once per `label`, and return them as queued."""
     queue = queue_table(run, entity)
-    mark = Ledger(run, entity).covered_through()
-    if run.at <= mark:
-        # A run can queue again after the feed has run. The mark must not hide those rows.
-        run = run.at_time(mark + timedelta(microseconds=1))
-    ids = new_ids(queue.read(), "update_id") if queue.exists() else ids_above(None)
-    numbered = updates.select(ids.alias("update_id"), "*")
-    return queue.append(run.stamp(numbered).withColumn("committed_at", timestamp(run.at)), label)
+    ids = ids_above(queue.greatest_id())
+    return queue.append(_as_queued(run, entity, updates, ids, F.lit(0)), label)
+
+
+def enqueue_in_batches(
+    run: Run, entity: Entity, updates: DataFrame, order: str, first_batch: int, name: str
+) -> Callable[[int], DataFrame]:
+    """Write updates that have a `batch_id` in one job; the function returned queues one batch.
+
+    Their ids follow the positive numbers in the column `order`. Each batch is created a microsecond
+    after the one before it, so that it lies beyond the mark of that one's load.
+    """
+    queue, batch = queue_table(run, entity), F.col("batch_id")
+    ids = F.col(order) + max(queue.greatest_id() or 0, 0)
+    rows = _as_queued(run, entity, updates, ids, batch - first_batch).drop(order)
+    append = queue.prepare_appends(rows, F.concat(F.lit(f"{name}-batch-"), batch))
+    return lambda batch_id: append(f"{name}-batch-{batch_id}")
 
 
 def committed_before(queue: DataFrame, moment: datetime | None) -> DataFrame:
     """The queue as readers saw it at `moment`; all of it for None."""
     return queue.where(F.col("committed_at") < timestamp(moment)) if moment else queue
+
+
+def _as_queued(
+    run: Run, entity: Entity, updates: DataFrame, ids: Column, ticks_later: Column
+) -> DataFrame:
+    # A run can queue again after the feed has run. The mark must not hide those rows.
+    earliest = max(run.at, Ledger(run, entity).covered_through() + _TICK)
+    created = timestamp(earliest) + F.lit(_TICK) * ticks_later
+    numbered = run.stamp(updates.select(ids.alias("update_id"), "*"))
+    return numbered.withColumns({"row_cre_dt": created, "committed_at": created})

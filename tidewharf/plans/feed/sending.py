@@ -15,13 +15,14 @@ from tidewharf.functions.times import timestamp
 from tidewharf.operators.dispatch import Delivery, Sender
 from tidewharf.operators.numbering import batch_count
 from tidewharf.plans.entities import CONTACT
-from tidewharf.plans.feed.audit import audit_log, send_and_log
+from tidewharf.plans.feed.audit import as_at_first_start, audit_log, send_and_log
 from tidewharf.plans.feed.feeds import BatchedFeed, ChunkFeed, RecordFeed
 from tidewharf.plans.feed.ledger import Ledger, Load
 from tidewharf.plans.feed.queue import queue_table
 from tidewharf.plans.feed.requests import page_requests, record_requests
 from tidewharf.plans.feed.settings import delivery_for
 from tidewharf.run import Run
+from tidewharf.sources.journal import Entry
 
 log = logging.getLogger(__name__)
 
@@ -82,31 +83,40 @@ def send_contact_pages(
     page_size: int = 50,
     page_nbr: int | None = None,
     max_parallel: int = 15,
+    step_size: int = Delivery.step_size,
 ) -> PageSend:
     """Send the rows after the mark as one nested request per page and account.
 
-    With `page_nbr` only that page is sent. The mark stays, so pages keep their numbers.
+    With `page_nbr` only that page is sent. The mark stays, so pages keep their numbers. A restart
+    finishes the rows that were pending at the first start.
     """
-    mark = Ledger(run, CONTACT).mark()
-    pending = queue_table(run, CONTACT).read().where(F.col("row_cre_dt") > timestamp(mark))
+    label = run.label(f"pages-of-{page_size}-{'all' if page_nbr is None else page_nbr}")
+    pending, _ = _queue_at_first_start(run, label, Ledger(run, CONTACT).mark())
     pages, pending_rows = page_requests(pending, page_size)
     page_count = batch_count(pending_rows, page_size)
     log.info("%d pending rows make %d pages", pending_rows, page_count)
     if page_nbr is not None:
         pages = pages.where(F.col("page_nbr") == page_nbr)
-    label = run.label(f"pages-of-{page_size}-{'all' if page_nbr is None else page_nbr}")
-    delivery = Delivery(sender, url, max_parallel)
+    delivery = Delivery(sender, url, max_parallel, step_size=step_size)
     logged = send_and_log(run, CONTACT, pages, delivery, label, pending_rows)
     return PageSend(pending_rows, page_count, logged)
 
 
 def resend_contact_queue(
-    run: Run, sender: Sender, url: str | None = None, max_parallel: int = 10
+    run: Run,
+    sender: Sender,
+    url: str | None = None,
+    max_parallel: int = 10,
+    step_size: int = Delivery.step_size,
 ) -> DataFrame:
-    """Send the whole contact queue again, each record as an array of one, ignoring the ledger."""
-    queue, delivery = queue_table(run, CONTACT).read(), Delivery(sender, url, max_parallel)
+    """Send the whole contact queue again, each record as an array of one, ignoring the ledger.
+
+    A restart finishes the rows that the queue held at the first start.
+    """
+    label, delivery = run.label("resend"), Delivery(sender, url, max_parallel, step_size=step_size)
+    queue, row_count = _queue_at_first_start(run, label)
     arrays = record_requests(queue, CONTACT, as_array=True)
-    return send_and_log(run, CONTACT, arrays, delivery, run.label("resend"), queue.count())
+    return send_and_log(run, CONTACT, arrays, delivery, label, row_count)
 
 
 def send_skipped_contacts(run: Run, app: str, sender: Sender, max_parallel: int = 15) -> DataFrame:
@@ -120,3 +130,24 @@ def send_skipped_contacts(run: Run, app: str, sender: Sender, max_parallel: int
     logged_ids = audit_log(run, CONTACT).read().select("update_id").distinct()
     requests = record_requests(passed.join(logged_ids, "update_id", "left_anti"), CONTACT)
     return send_and_log(run, CONTACT, requests, delivery, run.label("skipped"))
+
+
+def _queue_at_first_start(
+    run: Run, send_id: str, mark: datetime = datetime.min
+) -> tuple[DataFrame, int]:
+    """The queue rows after `mark` that a send saw when it was first started, and their number."""
+    queue = queue_table(run, CONTACT).read()
+
+    def find_bounds() -> Entry:
+        bounds = queue.where(F.col("row_cre_dt") > timestamp(mark)).selectExpr(
+            "max(update_id) AS last_id", "max(committed_at) AS last_commit", "count(*) AS row_count"
+        )
+        return bounds.first().asDict() | {"mark": mark}
+
+    bounds = as_at_first_start(run, CONTACT, f"{send_id}-rows", find_bounds)
+    rows = queue.where(
+        (F.col("row_cre_dt") > F.lit(bounds["mark"]).cast("timestamp_ntz"))
+        & (F.col("committed_at") <= F.lit(bounds["last_commit"]).cast("timestamp_ntz"))
+        & (F.col("update_id") <= F.lit(bounds["last_id"]))
+    )
+    return rows, bounds["row_count"]
