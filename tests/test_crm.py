@@ -1,5 +1,6 @@
 """Change detection, queues, staging and the sync. All contacts and accounts are made up."""
 
+import json
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -10,16 +11,22 @@ from tests.support import FEED_SETTINGS, RUN_TIME, outage, values
 from tidewharf.operators.dispatch import Response
 from tidewharf.plans.crm import changes, mirror, queries, queueing, staging, sync
 from tidewharf.plans.entities import ACCOUNT, CONTACT
-from tidewharf.plans.feed import retries
+from tidewharf.plans.feed import audit, retries
 from tidewharf.plans.feed.audit import audit_log, take_over_feed_history
 from tidewharf.plans.feed.feeds import LoadFailed
 from tidewharf.plans.feed.ledger import FIRST_MARK, Ledger, LoadInProgress
+from tidewharf.plans.feed.progress import ProgressLog, open_load_progress
 from tidewharf.plans.feed.queue import queue_table, take_over_contact_queue
 from tidewharf.plans.feed.receivers import check_account, check_contact
 from tidewharf.plans.feed.settings import FeedNotConfigured
 from tidewharf.sources.journal import Journal
 
 JUNE = datetime(2025, 6, 1)
+# Two made-up titles that are crafted to have the same XXH64 hash.
+COLLIDING = (
+    "000P}ac0xxxxxxxxxxxxxxxxxxxxxxxx0000v1pGxxxxxxxxxxxxxxxxxxxxxxxx",
+    "D2y0!601xxxxxxxxxxxxxxxxxxxxxxxx00000A00xxxxxxxxxxxxxxxxxxxxxxxx",
+)
 COMPANY = {"company_id": "A", "mkt_relevant": "1"}
 
 
@@ -61,6 +68,7 @@ def test_what_counts_as_a_changed_contact(sandbox):
         "same: not mirrored": ({"mkt_title": "x"}, []),
         "changed: number format": ({"mkt_prediction_c": 7}, [{"mkt_prediction_c__c": "7.0"}]),
         "changed: space": ({"mkt_title": "x"}, [{"mkt_title__c": "x "}]),
+        "changed: same hash": ({"mkt_title": COLLIDING[0]}, [{"mkt_title__c": COLLIDING[1]}]),
         "changed: other field": ({"mkt_email": "x"}, [{"mkt_title__c": "x"}]),
         "changed: one version": ({}, [{}, {"mkt_title__c": "old", "isdeleted": True}]),
     }
@@ -132,53 +140,68 @@ def test_stage_flags_follow_the_batches_through_a_failure_and_a_restart(ten_chan
     assert staging.stage_contact_changes(run, batch_size=3) == 4
     assert flags(run) == "NNNN"
 
-    def hand_over(move):
-        seen.append((flags(run), move.rows.count()))
-        if len(seen) == 2:
+    def hand_over(batch):
+        seen.append((flags(run), batch.rows.count()))
+        if len(seen) == 3:
             raise ConnectionError("the feed is down")
 
-    with pytest.raises(staging.BatchFailed, match="batch 2 failed: the feed is down"):
-        staging.ContactStage(run).move_batches(hand_over, batches_per_move=1)
-    assert (flags(run), queue_table(run, CONTACT).read().count()) == ("CENN", 6)
+    with pytest.raises(staging.BatchFailed, match="batch 3 failed: the feed is down"):
+        staging.ContactStage(run).move_batches(hand_over)
+    assert flags(run) == "CCEN"
+    assert values(queue_table(run, CONTACT).read(), "batch_id") == [1, 1, 1, 2, 2, 2, 3, 3, 3]
 
+    for table in ("contact_stage", "contact_queue"):
+        run.table(table).compact()
     staging.ContactStage(run).move_batches(hand_over)
-    assert seen == [("PNNN", 3), ("CPNN", 3), ("CPNN", 3), ("CCPP", 4)]
+    assert seen == [("PNNN", 3), ("CPNN", 3), ("CCPN", 3), ("CCPN", 3), ("CCCP", 1)]
     assert flags(run) == "CCCC"
-    queue = values(queue_table(run, CONTACT).read(), "contactid", "batch_id")
-    assert queue == [(f"c{nbr}", nbr // 3 + 1) for nbr in range(10)]
+    queue = values(queue_table(run, CONTACT).read(), "update_id", "contactid", "batch_id")
+    assert [row[1:] for row in queue] == [(f"c{nbr}", nbr // 3 + 1) for nbr in range(10)]
+    assert len({row[0] for row in queue}) == 10
 
 
-def test_a_hand_over_can_fail_in_the_middle_of_a_move(ten_changes):
-    run, moves = ten_changes, []
-    staging.stage_contact_changes(run, batch_size=3)
-
-    def refuse_second(move):
-        raise staging.BatchFailed(2, "refused")
-
-    with pytest.raises(staging.BatchFailed):
-        staging.ContactStage(run).move_batches(refuse_second, batches_per_move=3)
-    assert flags(run) == "CEPN"
-    run.table("contact_stage").compact()
-    assert flags(run) == "CEPN"
-    staging.ContactStage(run).move_batches(moves.append)
-    assert [(m.first_batch, m.last_batch, m.rows.count()) for m in moves] == [(2, 3, 6), (4, 4, 1)]
-    assert queue_table(run, CONTACT).read().count() == 10
-
+def test_a_reload_that_stops_before_its_flags_are_reset_counts_as_new(ten_changes):
     def holds_flags(journal, *_, **__):
         return journal.folder.path.endswith("flags")
 
+    staging.stage_contact_changes(ten_changes, batch_size=3)
+    staging.ContactStage(ten_changes).move_batches(lambda batch: None)
     with outage(Journal, "add", when=holds_flags):
-        staging.stage_contact_changes(run, batch_size=5)
-    assert flags(run) == "NN"
+        staging.stage_contact_changes(ten_changes, batch_size=5)
+    assert flags(ten_changes) == "NN"
+
+
+@pytest.mark.parametrize(
+    "stop_in, parts_recorded",
+    [((Ledger, "open"), None), ((ProgressLog, "record"), 0), ((Ledger, "close"), 2)],
+)
+def test_each_staged_batch_is_one_load_whose_parts_are_sent_once(
+    sandbox, ten_changes, stop_in, parts_recorded
+):
+    run, sender = ten_changes, sandbox.recording(check_contact)
+    staging.stage_contact_changes(run, batch_size=7)
+    with outage(*stop_in):
+        staging.send_staged_contacts(run, sender, part_size=4, part_pause=0, batch_pause=0)
+    progress = open_load_progress(run, CONTACT)
+    assert (progress and progress.part_nbr) == parts_recorded
+
+    staging.send_staged_contacts(run, sender, part_size=4, part_pause=0, batch_pause=0)
+    assert len(sandbox.keys_sent()) == len(set(sandbox.keys_sent())) == 10
+    assert values(ProgressLog(run, CONTACT).read().drop("recorded_at")) == [
+        (1, 1, 4, 0, 3),
+        (1, 2, 7, 0, 0),
+        (2, 1, 3, 0, 0),
+    ]
+    assert open_load_progress(run, CONTACT) is None
 
 
-def test_the_feed_sends_every_staged_move_once_despite_a_stop(sandbox, ten_changes):
-    staging.stage_contact_changes(ten_changes, batch_size=5)
-    sender = sandbox.recording(check_contact)
-    with outage(Ledger, "close"):
-        staging.send_staged_contacts(ten_changes, sender, batches_per_move=1)
-    staging.send_staged_contacts(ten_changes, sender, batches_per_move=1)
-    assert len(sandbox.keys_sent()) == len(set(sandbox.keys_sent())) == 10
+def test_the_crm_is_left_alone_between_parts_and_between_batches(ten_changes, monkeypatch):
+    pauses = []
+    for module in (staging, audit):
+        monkeypatch.setattr(module, "pause", pauses.append)
+    staging.stage_contact_changes(ten_changes, batch_size=7)
+    staging.send_staged_contacts(ten_changes, check_contact, part_size=4, part_pause=5)
+    assert pauses == [5, 120]
 
 
 def test_the_email_drill_fails_the_middle_batch(spark, sandbox, ten_changes):
@@ -263,3 +286,57 @@ def test_a_failed_change_is_retried_and_is_no_longer_found_once_acknowledged(ten
         assert values(sent, "contactid") == expected
     mirror.apply_acknowledged_updates(third)
     assert values(queueing.queue_contact_changes(third, against_copy=True)) == []
+
+
+def test_contacts_refused_with_401_are_queued_unless_acknowledged_since(spark, sandbox):
+    def logged(day, status, *ids):
+        return {
+            "request_json": json.dumps([{"CONTACTID": name} for name in ids]),
+            "response_status": status,
+            "response_json": json.dumps({"success": status == 200}),
+            "row_cre_dt": JUNE + timedelta(day),
+        }
+
+    names = ["before", "failed", "refused", "since"]
+    sandbox.fill(
+        contact_matrix=[contact(name, mkt_prediction_c=7) for name in names] * 2,
+        response_log=[
+            logged(1, 200, "before"),
+            logged(2, 401, "before", "refused", "since", "unknown"),
+            logged(2, 500, "failed"),
+            logged(3, 200, "since"),
+        ],
+    )
+    requeued = queries.unauthorized_requeue(spark, sandbox.data_dir)
+    assert values(requeued, "contactid", "mkt_prediction_c") == [("before", "7"), ("refused", "7")]
+
+
+def test_account_fields_are_compared_with_the_newest_version(spark, sandbox):
+    wanted = {"mkt_website": "a.example", "mkt_nps": 7, "mkt_account_vert": "Care"}
+    held = {"mkt_nps__c": "7.0", "mkt_account_vert__c": "care", "mkt_segmentation_1__c": "old"}
+    sandbox.fill(
+        company_matrix=[COMPANY | wanted] * 2 + [COMPANY | {"company_id": "not mirrored"}],
+        crm_mirror=[
+            version("A", object_type="ACCOUNT", mkt_relevant__c="1", **held),
+            version("A", object_type="ACCOUNT", systemmodstamp=JUNE - timedelta(1)),
+        ],
+    )
+    assert values(queries.account_field_changes(spark, sandbox.data_dir)) == [
+        ("A", "mkt_account_vert", "Care", "care", "changed"),
+        ("A", "mkt_nps", "7", "7.0", "number_format"),
+        ("A", "mkt_segmentation_1", "", "old", "cleared"),
+        ("A", "mkt_website", "a.example", "", "filled"),
+    ]
+
+
+def test_updates_of_merged_contacts_are_redirected_to_the_survivor(spark, sandbox):
+    merged_into = {"a": "b", "b": "kept", "kept": None, "lost": "gone", "self": "self"}
+    sandbox.fill(
+        crm_mirror=[version(name, masterrecordid=master) for name, master in merged_into.items()],
+        update_queue=[queued(nbr, name) for nbr, name in enumerate(["a", "kept", "lost", "self"])],
+    )
+    assert values(queries.contact_update_redirects(spark, sandbox.data_dir)) == [
+        (0, "a", "resolved", "kept"),
+        (2, "lost", "missing", None),
+        (3, "self", "loop", None),
+    ]

@@ -83,6 +83,17 @@ def test_job_functions_come_from_training_titles_alone(spark, sandbox):
         assert set(values(predicted, "predicted_function")) == expected
 
 
+def test_every_one_of_many_job_functions_can_be_predicted(sandbox):
+    sandbox.fill(
+        contact_matrix=[
+            {"title": f"Head of area{nbr}", "mkt_job_function": f"F{nbr}", "create_date": created}
+            for nbr in range(300)
+            for created in (datetime(2020, 1, 1), None)
+        ]
+    )
+    assert predict_job_functions(sandbox.run.inputs["contact_matrix"]).test_accuracy == 1
+
+
 def test_declines_are_ranked_and_calibrated_on_later_months(spark, data_dir):
     scores = declines.score_later_months(Inputs(spark, data_dir)["card_activity"])
     declined, probability = map(

@@ -12,7 +12,6 @@ from tidewharf.plans.crm.records import (
     IRRELEVANT,
     RELEVANT,
     comparable,
-    fingerprint,
     in_text_form,
     mirror_rows,
     newest_mirror_rows,
@@ -94,7 +93,7 @@ def link_problems(companies: DataFrame, contacts: DataFrame, mirror: DataFrame)
 
 def contact_versions(queue: DataFrame) -> DataFrame:
     """Each contact's successive states in the queue, with the time that each was valid."""
-    state = fingerprint(("accountid", *CONTACT.fields))
+    state = comparable(("accountid", *CONTACT.fields))
     updates = queue.where(F.col("contactid").isNotNull()).withColumn("state", state)
     return condense_runs(updates, "contactid", SEND_ORDER, "state").selectExpr(
         "contactid",

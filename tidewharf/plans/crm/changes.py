@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewharf.functions.times import timestamp
 from tidewharf.operators.groups import first_per_group, repeat_rows
 from tidewharf.operators.joins import broadcast_if_small, lookup
-from tidewharf.plans.crm.records import IRRELEVANT, RELEVANT, fingerprint, in_text_form, mirror_rows
+from tidewharf.plans.crm.records import IRRELEVANT, RELEVANT, comparable, in_text_form, mirror_rows
 from tidewharf.plans.entities import ACCOUNT, CONTACT
 
 CONTACT_ORDER = ("contactid", "accountid", *CONTACT.fields)
@@ -31,11 +31,11 @@ def changed_accounts(companies: DataFrame, mirror: DataFrame) -> DataFrame:
         .groupBy(
             F.col("id").alias("accountid"),
             F.col("mkt_relevant").alias("crm_relevant"),
-            fingerprint(ACCOUNT.fields).alias("crm_fingerprint"),
+            comparable(ACCOUNT.fields).alias("crm_values"),
         )
         .agg(F.count("*").alias("copies"))
     )
-    differs = fingerprint(ACCOUNT.fields) != F.col("crm_fingerprint")
+    differs = comparable(ACCOUNT.fields) != F.col("crm_values")
     reason = F.when(F.col("mkt_relevant") == RELEVANT, F.when(differs, "changed")).when(
         F.col("crm_relevant") == RELEVANT, "deactivated"
     )
@@ -47,10 +47,34 @@ def changed_accounts(companies: DataFrame, mirror: DataFrame) -> DataFrame:
 
 def changed_contacts(contacts: DataFrame, companies: DataFrame, mirror: DataFrame) -> DataFrame:
     """The distinct updates for contacts of classified companies that differ from any version."""
-    compared = _compared_contacts(contacts, companies, mirror)
+    return contacts_differing(contacts, company_relevances(companies), agreed_values(mirror))
+
+
+def contacts_differing(contacts: DataFrame, relevances: DataFrame, agreed: DataFrame) -> DataFrame:
+    """The same from `company_relevances` and `agreed_values`, for callers that keep those."""
+    compared = _compared_contacts(contacts, relevances, agreed)
     return compared.where("changed").select(*CONTACT.columns).distinct()
 
 
+def company_relevances(companies: DataFrame) -> DataFrame:
+    """Each `accountid` with every `mkt_relevant` that marketing has given it."""
+    return _classified(companies).select("accountid", "mkt_relevant").distinct()
+
+
+def agreed_values(mirror: DataFrame) -> DataFrame:
+    """Each mirrored `contactid` with the `crm_values` that all its versions share, or null.
+
+    If a contact's versions disagree, one of them differs from any matrix row.
+    """
+    least, greatest = F.min("version"), F.max("version")
+    return (
+        mirror_rows(mirror, CONTACT)
+        .select(F.col("id").alias("contactid"), comparable(CONTACT.fields).alias("version"))
+        .groupBy("contactid")
+        .agg(F.when(least == greatest, least).alias("crm_values"))
+    )
+
+
 def changed_matches(
     contacts: DataFrame,
     companies: DataFrame,
@@ -60,12 +84,12 @@ def changed_matches(
     """One update per contact row, company row and mirror version that differ in `fields`."""
     versions = (
         mirror_rows(mirror, CONTACT)
-        .groupBy(F.col("id").alias("contactid"), fingerprint(fields).alias("crm_fingerprint"))
+        .groupBy(F.col("id").alias("contactid"), comparable(fields).alias("crm_values"))
         .agg(F.count("*").alias("mirror_rows"))
     )
     owners = _classified(companies).groupBy("accountid").agg(F.count("*").alias("company_rows"))
     changed = lookup(in_text_form(contacts, CONTACT), versions, "contactid", "inner").where(
-        fingerprint(fields) != F.col("crm_fingerprint")
+        comparable(fields) != F.col("crm_values")
     )
     matches = lookup(changed, owners, "accountid", "inner").selectExpr(
         *CONTACT.columns, "mirror_rows * company_rows AS copies"
@@ -110,29 +134,13 @@ def _classified(companies: DataFrame) -> DataFrame:
 
 def _initial_load(contacts: DataFrame, companies: DataFrame, mirror: DataFrame) -> DataFrame:
     """First loads send the contacts of irrelevant companies whether or not they have changed."""
-    compared = _compared_contacts(contacts, companies, mirror)
+    compared = _compared_contacts(contacts, company_relevances(companies), agreed_values(mirror))
     return compared.where(F.col("changed") | (F.col("mkt_relevant") == IRRELEVANT))
 
 
-def _compared_contacts(contacts: DataFrame, companies: DataFrame, mirror: DataFrame) -> DataFrame:
-    """Mirrored contacts, once per `mkt_relevant` of their company, and whether they `changed`.
-
-    If a contact's versions disagree, one of them differs from any matrix row. So the mirror shrinks
-    to one row per id: the fingerprint that all versions share, or null.
-    """
-    values = fingerprint(CONTACT.fields)
-    least, greatest = (
-        F.struct(extreme("version.high").alias("high"), extreme("version.low").alias("low"))
-        for extreme in (F.min, F.max)
-    )
-    agreed = (
-        mirror_rows(mirror, CONTACT)
-        .select(F.col("id").alias("contactid"), values.alias("version"))
-        .groupBy("contactid")
-        .agg(F.when(least == greatest, least).alias("crm_fingerprint"))
-    )
-    compared = lookup(in_text_form(contacts, CONTACT), agreed, "contactid", "inner").select(
-        *CONTACT.columns, (~values.eqNullSafe(F.col("crm_fingerprint"))).alias("changed")
-    )
-    relevances = _classified(companies).select("accountid", "mkt_relevant").distinct()
-    return lookup(compared, relevances, "accountid", "inner")
+def _compared_contacts(contacts: DataFrame, relevances: DataFrame, agreed: DataFrame) -> DataFrame:
+    """Mirrored contacts, once per `mkt_relevant` of their company, and whether they `changed`."""
+    changed = ~comparable(CONTACT.fields).eqNullSafe(F.col("crm_values"))
+    compared = lookup(in_text_form(contacts, CONTACT), agreed, "contactid", "inner")
+    flagged = compared.select(*CONTACT.columns, changed.alias("changed"))
+    return lookup(flagged, relevances, "accountid", "inner")

@@ -4,23 +4,18 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.text import or_empty, trimmed
 from tidewharf.functions.times import timestamp
-from tidewharf.sources.scratch import checkpoint, counting
+from tidewharf.operators.joins import lookup
+from tidewharf.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 TRAIN_BEFORE = datetime(2024, 1, 1)
-# The model holds one weight per label and hashed word. It predicts among the commonest labels, so
-# that a long tail of mistyped ones cannot blow it up.
-MAX_LABELS = 200
-WORD_FEATURES = 2**15
+SMOOTHING = 0.01
 
 
 class JobFunctionPredictions(NamedTuple):
@@ -44,34 +39,54 @@ def predict_job_functions(
     titled = contacts.where(trimmed("title") != "").select(
         "contactid", "title", "mkt_job_function", split_name.alias("split_name")
     )
-    is_train, is_test = (F.col("split_name") == name for name in ("train", "test"))
-    counts = titled.where(is_train | is_test).groupBy("split_name", "title", "mkt_job_function")
-    weighted = counts.count().withColumn("words", _words())
-    labelled, training_titles = counting(checkpoint, weighted, is_train)
-    if not training_titles:
-        unknown = titled.withColumn("predicted_function", F.lit(None).cast("string"))
-        return JobFunctionPredictions(unknown, None)
-
-    model = _fit(labelled.where(is_train))
+    counts = materialize(titled.groupBy("split_name", "title", "mkt_job_function").count())
+    training, testing = (counts.where(F.col("split_name") == name) for name in ("train", "test"))
+    per_title = materialize(_predict(training, counts.select("title").distinct()))
+
     is_right = F.col("predicted_function") == F.col("mkt_job_function")
     share_right = F.try_divide(F.sum(is_right.cast("int") * F.col("count")), F.sum("count"))
-    accuracy = model.transform(labelled.where(is_test)).agg(share_right).first()[0]
+    accuracy = lookup(testing, per_title, "title").agg(share_right).first()[0]
     log.info("accuracy of job functions on the test rows: %s", accuracy)
-    predicted = model.transform(titled.withColumn("words", _words()))
-    return JobFunctionPredictions(predicted.select(*titled.columns, "predicted_function"), accuracy)
+    predicted = lookup(titled, per_title, "title").select(*titled.columns, "predicted_function")
+    return JobFunctionPredictions(predicted, accuracy)
 
 
 def _words() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
-def _fit(training: DataFrame) -> PipelineModel:
-    frequencies = training.groupBy("mkt_job_function").agg(F.sum("count").alias("contacts"))
-    commonest = frequencies.orderBy(F.desc("contacts"), "mkt_job_function").take(MAX_LABELS)
-    labels = [row.mkt_job_function for row in commonest]
-    indexing = StringIndexerModel.from_labels(labels, "mkt_job_function", "label", "skip")
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
-    bayes = NaiveBayes(weightCol="count", probabilityCol="", rawPredictionCol="", smoothing=0.01)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_function", labels=labels)
-    examples = hashing.transform(indexing.transform(training))
-    return PipelineModel([hashing, bayes.fit(examples), naming])
+def _predict(training: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each title's likeliest label among those seen with one of its words, else the commonest.
+
+    The model is a table of counts per word and label, so neither is limited in number.
+    """
+    label, count = F.col("mkt_job_function").alias("label"), F.col("count")
+    seen = materialize(
+        training.select(label, count, F.explode(_words()).alias("word"))
+        .groupBy("word", "label")
+        .agg(F.sum(count).alias("together"))
+    )
+    labels = training.groupBy(label).agg(
+        F.sum(count).alias("contacts"), F.sum(count * F.size(_words())).alias("words")
+    )
+    commonest = labels.agg(F.min_by("label", F.struct(-F.col("contacts"), "label"))).first()[0]
+    vocabulary = seen.select("word").distinct()
+
+    title_words = titles.withColumn("word", F.explode(_words()))
+    known = lookup(title_words, vocabulary, "word", "left_semi").groupBy("title").count()
+    # Summed as decimals, so that the order of a title's words cannot tip a tie.
+    evidence = F.log1p(F.col("together") / SMOOTHING).cast("decimal(14,10)")
+    matched = (
+        lookup(title_words, seen, "word", "inner")
+        .groupBy("title", "label")
+        .agg(F.sum(evidence).alias("evidence"))
+    )
+    cost_per_word = F.log(F.col("words") / SMOOTHING + vocabulary.count())
+    score = F.log("contacts") + F.col("evidence") - count * cost_per_word
+    best = (
+        lookup(lookup(matched, known, "title"), labels, "label")
+        .groupBy("title")
+        .agg(F.min_by("label", F.struct(-score, "label")).alias("best"))
+    )
+    predicted = F.coalesce("best", F.lit(commonest)).alias("predicted_function")
+    return titles.join(best, "title", "left").select("title", predicted)

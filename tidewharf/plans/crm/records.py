@@ -34,19 +34,6 @@ def newest_mirror_rows(mirror: DataFrame, entity: Entity, columns: Iterable[str]
 
 
 def comparable(fields: Iterable[str]) -> Column:
-    """Text fields as an array in which null has become empty text."""
-    return F.expr(f"array({_null_as_empty(fields)})")
-
-
-def fingerprint(fields: Iterable[str]) -> Column:
-    """128 bits (`high`, `low`) that stand for the text fields; null equals empty text.
-
-    Shuffling these in place of the fields shrinks the mirror to about a sixth. Equal values always
-    get equal fingerprints, and the chance that two different ones do is 2^-128.
-    """
-    values = _null_as_empty(fields)
-    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
-
-
-def _null_as_empty(fields: Iterable[str]) -> str:
-    return ", ".join(f"coalesce({name}, '')" for name in fields)
+    """Text fields as an array in which null has become empty text; it compares exactly."""
+    values = ", ".join(f"coalesce({name}, '')" for name in fields)
+    return F.expr(f"array({values})")
