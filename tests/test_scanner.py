@@ -3,8 +3,11 @@
 import json
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import values
-from tidewharf.plans.scanner import assets, loads, mart, quality
+from tidewharf.plans.scanner import assets, loads, mart, quality, trend
 from tidewharf.sources.landing import loaded, quarantined
 
 MIXED_FILES = {
@@ -203,3 +206,60 @@ def test_the_field_profile_names_every_json_type(sandbox):
     profile = quality.field_profile(sandbox.files({"scanner/teams-1": content}))
     expected = [("other", kind, kind) for kind in sorted(kinds)]
     assert values(profile, "root_name", "member_name", "json_type") == expected
+
+
+def test_the_field_profile_counts_a_repeated_member_and_entries_stay_json(sandbox):
+    files = sandbox.files({"scanner/teams-1": '{"teams": [{"a": 1, "a": "~"}, "[x]"]}'})
+    profile = values(quality.field_profile(files), "member_name", "json_type", "occurrences")
+    assert profile == [("a", "number", 1), ("a", "string", 1)]
+    assert values(loads.load_teams(sandbox.run, files), "payload") == ['"[x]"', '{"a":1,"a":"~"}']
+
+
+@pytest.mark.thorough
+def test_a_file_of_140_megabytes_is_profiled(sandbox):
+    entry = json.dumps({"note": "x" * 1000}) + ","
+    content = F.concat("content", F.repeat(F.lit(entry), 140_000), F.lit("null]}"))
+    start = sandbox.files({"scanner/teams-1": '{"teams": ['}).repartition(1)
+    profile = quality.field_profile(start.withColumn("content", content))
+    assert values(profile, "member_name", "occurrences") == [("note", 140_000)]
+
+
+def test_numbers_keep_all_their_digits_from_file_to_table(sandbox):
+    element = (
+        '{"asset_id":1.50,"scan_date_timestamp":12345678901234567890.5,"asset_public":1e-400,'
+        '"finding_count_low":2.4999999999999999999,"asset_name":"v 1.10, \\"2.0]",'
+        '"asset_info":{"at":[1735689600.123456789,-0.00010,1E+3]}}'
+    )
+    files = sandbox.files({"scanner/asset-1": f'{{"assets": [{element} , 0.10 ]}}'})
+    keyed = loads.load_keyed_scans(sandbox.run, files)
+    assert values(keyed, "element_key", "payload") == [(None, "0.10"), ("1.50", element)]
+    wide = assets.wide_assets(files).where("element_index = 0").first()
+    assert (wide.scan_date_timestamp, wide.finding_count_low) == (12345678901234567891, 2)
+    assert (wide.asset_public, wide.asset_name) == (True, 'v 1.10, "2.0]')
+    assert wide.asset_info == '{"at":[1735689600.123456789,-0.00010,1E+3]}'
+
+
+def test_the_backlog_trend_carries_findings_through_the_months(sandbox):
+    def month(nbr: int, *findings: tuple):
+        members = ("finding_key", "host_id", "severity", "status")
+        content = export("findings", *(dict(zip(members, finding)) for finding in findings))
+        return sandbox.files({f"scanner/findings-{nbr}": content}, datetime(2025, nbr, 1))
+
+    january = month(1, ("a", "h", "low", "active"), ("a", "h", "High", " Active"))
+    february = month(2, ("b", "h", "high", "active"), ("c", None, "odd", "active"))
+    april = month(4, ("a", "h", "low", "active"), ("b", "g", "high", "active"))
+    june = month(6, ("b", "g", "high", "closed"))
+    files = january.union(february).union(april).union(june).union(month(7, (None, "h")))
+    found = trend.store_backlog_trend(sandbox.run, files)
+    assert found.count() == 4 * 6
+    assert [row for row in values(found) if any(row[2:])] == [
+        ("2025-01", "high", 1, 1, 1, 0),
+        ("2025-02", "high", 2, 1, 1, 0),
+        ("2025-02", "unknown", 1, 0, 1, 0),
+        ("2025-04", "high", 1, 1, 0, 1),
+        ("2025-04", "low", 1, 1, 1, 0),
+        ("2025-04", "unknown", 1, 0, 0, 0),
+        ("2025-06", "high", 0, 0, 0, 1),
+        ("2025-06", "low", 1, 1, 0, 0),
+        ("2025-06", "unknown", 1, 0, 0, 0),
+    ]

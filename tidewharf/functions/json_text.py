@@ -1,10 +1,12 @@
 """Strict reading and compact writing of JSON text. The readers are given column names.
 
-Values are carried as text wherever possible: that keeps numbers and member order as they were
-written, and costs a fraction of turning a variant back into JSON.
+Values are carried as text, which keeps member order and has no limit on size. Spark's parsers would
+still round fractions to doubles and hide whether a value was a string. So fractions are wrapped in
+strings while a text is parsed, and strings are marked where their kind matters.
 """
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +18,13 @@ _NUMBER = r"^\s*+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]{1,3})?\s*\z"
 # an array, where the parser only reaches this mark in second place if the text is a single value.
 _END_MARK = "tidewharf_end_of_text"
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
+_STRING_MARK = "~"
+# Random, so that no string of the data can pass for a wrapped fraction.
+_FRACTION_MARK = f"#{uuid4().hex[:16]}#"
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,\]}])"
+_UP_TO_FRACTION = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}|-?[0-9]++(?![.eE]))*+)({_FRACTION})'
+
 
 def is_json(text: str) -> Column:
     """Whether the whole text is one JSON value of any kind; false for null."""
@@ -48,33 +57,69 @@ def array_entries(document: str, member: str, possible_members: Iterable[str]) -
     """The JSON text of each entry of the array that column `member` names.
 
     Null unless the document is one JSON object and that member an array. Reading entries as text
-    drops the quotes of strings, and it takes a second, typed parse to tell which were strings. That
-    is skipped in the usual case: all entries look like objects, and no string starts with a brace.
+    drops the quotes of strings, and it takes a second, marked parse to tell which were strings.
+    It is skipped if, as usual, all entries look like objects and no string starts with a brace.
     """
+    possible_members = set(possible_members)
     may_hold_strings = rf"""
         exists(texts, text -> NOT startswith(text, '{{'))
         OR contains({document}, '"{{') OR contains({document}, r'"\u007')"""
-    typed = _typed_member(document, member, "array<variant>")
-    requoted = f"zip_with(texts, {typed}, (text, value) -> {_quoted_if_string('text', 'value')})"
+    marked = _entry_texts("source", member, possible_members, _STRING_MARK)
+    marked = _let("source", with_marked_strings(document), marked)
+    entry = f"if(startswith(marked, '{_STRING_MARK}'), {_quoted('text')}, text)"
+    requoted = f"zip_with(texts, {marked}, (text, marked) -> {entry})"
     as_json = f"""
-        transform(coalesce(if({may_hold_strings}, {requoted}, NULL), texts),
-                  text -> coalesce(text, 'null'))"""
-    return F.expr(_let("texts", _entry_texts(document, member, possible_members), as_json))
+        transform(if({may_hold_strings}, {requoted}, texts),
+                  text -> coalesce({with_fractions_unwrapped("text")}, 'null'))"""
+    texts = _entry_texts("wrapped", member, possible_members)
+    return F.expr(_let("texts", _let("wrapped", with_fractions_wrapped(document), texts), as_json))
+
+
+def with_fractions_wrapped(text: str) -> str:
+    """SQL for a JSON text whose numbers with a point or an exponent are safe from rounding."""
+    wrapped = f"""regexp_replace({text}, r'{_UP_TO_FRACTION}', '$1"{_FRACTION_MARK}$2"')"""
+    return rf"if({text} RLIKE r'[:,\[]\s*+-?[0-9]++[.eE]', {wrapped}, {text})"
+
+
+def with_fractions_unwrapped(value: str) -> str:
+    """SQL for a value read as text from such a JSON text, with its numbers as they were written."""
+    restored = f"""regexp_replace({value}, '"?{_FRACTION_MARK}([^"]++)"?', '$1')"""
+    return f"if(contains({value}, '{_FRACTION_MARK}'), {restored}, {value})"
+
+
+def with_marked_strings(text: str) -> str:
+    """SQL for a JSON text whose strings, member names too, all start with one more character."""
+    return f"""regexp_replace({text}, r'"({_STRING_BODY})', '"{_STRING_MARK}$1')"""
 
 
-def member_json(document: str, member: str) -> Column:
-    """A compact object's member, held as text in the column of its name, as JSON again."""
-    quoted = _quoted_if_string(member, _typed_member(document, f"'{member}'", "variant"))
-    may_be_string = f"""{member} IS NOT NULL AND contains({document}, '"{member}":"')"""
-    return F.expr(f"if({may_be_string}, {quoted}, {member})")
+def unmarked(name: str) -> Column:
+    return F.substr(name, F.lit(len(_STRING_MARK) + 1))
 
 
-def member_flag(document: str, member: str) -> Column:
+def string_members(document: str, members: Iterable[str]) -> Column:
+    """Those of a compact object's `members` whose value is a string; it is parsed at most once."""
+    names = list(members)
+    fields = ", ".join(f"`{_STRING_MARK}{name}` string" for name in names)
+    found = ", ".join(
+        f"if(startswith(marked.`{_STRING_MARK}{name}`, '{_STRING_MARK}'), '{name}', NULL)"
+        for name in names
+    )
+    parsed = f"from_json({with_marked_strings(document)}, '{fields}')"
+    strings = _let("marked", parsed, f"array_compact(array({found}))")
+    return F.expr(f"""if({document} RLIKE '"({"|".join(names)})":"', {strings}, array())""")
+
+
+def member_json(strings: str, member: str) -> Column:
+    """A member, held as text in the column of its name, as JSON again; see `string_members`."""
+    return F.expr(f"if(array_contains({strings}, '{member}'), {_quoted(member)}, {member})")
+
+
+def member_flag(strings: str, member: str) -> Column:
     """The same as a boolean: true or false in any case, or a number; else null."""
     return F.expr(f"""
         CASE WHEN lower({member}) IN ('true', 'false') THEN lower({member}) = 'true'
-             WHEN {member} RLIKE r'{_NUMBER}'
-             THEN from_json({document}, '{member} double').{member} != 0 END""")
+             WHEN {member} RLIKE r'{_NUMBER}' AND NOT array_contains({strings}, '{member}')
+             THEN {member} RLIKE '^[-0.]*+[1-9]' END""")
 
 
 def whole_number(text: str) -> Column:
@@ -82,12 +127,13 @@ def whole_number(text: str) -> Column:
     return F.expr(f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS decimal(38, 0)), NULL)")
 
 
-def json_type(variant: str) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
+def json_type(marked: str) -> Column:
+    """The JSON type of a value that was read as text from a text `with_marked_strings`."""
     return F.expr(f"""
-        CASE substring_index(schema_of_variant({variant}), '<', 1)
-            WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
-            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END""")
+        CASE coalesce(left({marked}, 1), '')
+            WHEN '{_STRING_MARK}' THEN 'string' WHEN '' THEN 'null' WHEN '[' THEN 'array'
+            WHEN '{{' THEN 'object' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+            ELSE 'number' END""")
 
 
 def compact_json(value: Column) -> Column:
@@ -118,18 +164,15 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _entry_texts(document: str, member: str, possible_members: Iterable[str]) -> str:
+def _entry_texts(
+    document: str, member: str, possible_members: Iterable[str], mark: str = ""
+) -> str:
     cases = " ".join(
-        f"WHEN '{name}' THEN {_member(document, name, 'array<string>')}"
+        f"WHEN '{name}' THEN {_member(document, mark + name, 'array<string>')}"
         for name in sorted(set(possible_members))
     )
     return f"CASE {member} {cases} END"
 
 
-def _typed_member(document: str, member: str, kind: str) -> str:
-    path = f"""concat('$["', {member}, '"]')"""
-    return f"try_variant_get(try_parse_json({document}), {path}, '{kind}')"
-
-
-def _quoted_if_string(text: str, variant: str) -> str:
-    return f"if(schema_of_variant({variant}) = 'STRING', to_json({variant}), {text})"
+def _quoted(text: str) -> str:
+    return f"btrim(to_json(array({text})), '[]')"

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.functions.json_text import member_flag, member_json, whole_number
+from tidewharf.functions.json_text import member_flag, member_json, string_members, whole_number
 from tidewharf.operators.joins import not_seen
 from tidewharf.plans.scanner.feeds import RECENCY, elements, routed_files
 from tidewharf.run import Run
@@ -82,13 +82,15 @@ def wide_assets(files: DataFrame) -> DataFrame:
     convert = {
         TEXT: F.expr,
         NUMBER: whole_number,
-        FLAG: partial(member_flag, "payload"),
-        JSON: partial(member_json, "payload"),
+        FLAG: partial(member_flag, "strings"),
+        JSON: partial(member_json, "strings"),
     }
     typed = [name for name, kind in WIDE_COLUMNS.items() if kind in (NUMBER, FLAG)]
+    by_kind_of_value = [name for name, kind in WIDE_COLUMNS.items() if kind in (FLAG, JSON)]
     lost = (f"if(given.{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in typed)
     return (
         elements(files, ["asset"], WIDE_COLUMNS)
+        .withColumn("strings", string_members("payload", by_kind_of_value))
         .select(
             "file_path",
             "element_index",

@@ -2,12 +2,18 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.errors import JobError
-from tidewharf.functions.json_text import array_entries, is_object
+from tidewharf.functions.json_text import (
+    array_entries,
+    is_object,
+    with_fractions_unwrapped,
+    with_fractions_wrapped,
+)
 from tidewharf.functions.text import null_if_empty
 from tidewharf.operators.groups import latest_per_key
 from tidewharf.sources.landing import LOADED, file_name, files_under, loaded
@@ -140,13 +146,22 @@ def with_members(rows: DataFrame, members: Iterable[str], source: str = "payload
     """Add members of each element as text: strings as they are, other values as compact JSON."""
     names = list(dict.fromkeys(members))
     literals = ", ".join(f"'{name}'" for name in names)
-    return rows.selectExpr("*", f"json_tuple({source}, {literals}) AS ({', '.join(names)})")
+    read = f"json_tuple({with_fractions_wrapped(source)}, {literals}) AS ({', '.join(names)})"
+    as_written = (f"{with_fractions_unwrapped(name)} AS {name}" for name in names)
+    return rows.selectExpr("*", read).selectExpr(*rows.columns, *as_written)
 
 
 def current_elements(scans: DataFrame, feed_name: str, members: Sequence[str]) -> DataFrame:
     """The feed's current element per non-null key: the key, `members` and the recency columns."""
-    feed = FEEDS[feed_name]
-    rows = elements(scans, [feed.name], [*feed.key_members, *members]).select(
-        F.coalesce(*feed.key_members).alias(feed.key), *members, *RECENCY
-    )
-    return latest_per_key(rows.where(F.col(feed.key).isNotNull()), [feed.key], RECENCY)
+    current = current_elements_of_feeds(scans, {feed_name: members})
+    return current.select(F.col("key").alias(FEEDS[feed_name].key), *members, *RECENCY)
+
+
+def current_elements_of_feeds(scans: DataFrame, members: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The same for several feeds in one pass: `feed`, `key`, all members and the recency."""
+    feeds = feeds_named(list(members))
+    key = per_feed({feed.name: f"coalesce({', '.join(feed.key_members)})" for feed in feeds})
+    wanted = list(dict.fromkeys(chain(*members.values())))
+    rows = elements(scans, list(members), chain(*(feed.key_members for feed in feeds), wanted))
+    keyed = rows.select("feed", key.alias("key"), *wanted, *RECENCY).dropna(subset="key")
+    return latest_per_key(keyed, ["feed", "key"], RECENCY)

@@ -10,49 +10,65 @@ from tidewharf.functions.aggregates import count_total
 from tidewharf.functions.text import folded
 from tidewharf.operators.joins import lookup
 from tidewharf.operators.quantiles import discrete_quantiles
-from tidewharf.plans.scanner.feeds import RECENCY, current_elements, elements
+from tidewharf.plans.scanner.feeds import (
+    RECENCY,
+    current_elements,
+    current_elements_of_feeds,
+    elements,
+)
 from tidewharf.plans.scanner.loads import keyed_table
 from tidewharf.run import Run
+from tidewharf.sources.scratch import materialize
 
 SEVERITIES = ("critical", "high", "medium", "low", "informational")
 UNKNOWN = "unknown"
 
 # A team is assigned the findings that agree with one of its elements in these members.
 _ASSIGNMENT = ["host_id", "finding_number", "scan_type"]
+_EXPOSURE_MEMBERS = {
+    "findings": ["host_id", "finding_number", "severity", "status"],
+    "justifications": ["finding_key"],
+    "externalIssues": ["finding_key", "issue_status"],
+    "asset": ["asset_name", "asset_criticality"],
+}
+
+
+def known_severity() -> Column:
+    severity = folded("severity")
+    return F.when(severity.isin(*SEVERITIES), severity).otherwise(UNKNOWN).alias("severity")
+
+
+def is_active() -> Column:
+    return folded("status").eqNullSafe("active").alias("is_active")
 
 
 def current_findings(scans: DataFrame, *members: str) -> DataFrame:
     """Each finding's key, `members`, normalised `severity` and whether it `is_active`."""
-    severity = folded("severity")
-    return current_elements(scans, "findings", [*members, "severity", "status"]).select(
-        "finding_key",
-        *members,
-        F.when(severity.isin(*SEVERITIES), severity).otherwise(UNKNOWN).alias("severity"),
-        folded("status").eqNullSafe("active").alias("is_active"),
-    )
+    findings = current_elements(scans, "findings", [*members, "severity", "status"])
+    return findings.select("finding_key", *members, known_severity(), is_active())
 
 
 def exposure(scans: DataFrame) -> DataFrame:
     """One row per current finding, with its asset, justification and open tickets."""
-    findings = current_findings(scans, "host_id", "finding_number")
-    justified = current_elements(scans, "justifications", ["finding_key"]).selectExpr(
-        "finding_key", "true AS is_justified", "0 AS open_issues"
-    )
-    issues = current_elements(scans, "externalIssues", ["finding_key", "issue_status"]).selectExpr(
-        "finding_key", "false AS is_justified", "if(issue_status = 'Done', 0, 1) AS open_issues"
+    current = materialize(current_elements_of_feeds(scans, _EXPOSURE_MEMBERS))
+    findings, justifications, issues, assets = (F.col("feed") == name for name in _EXPOSURE_MEMBERS)
+    key = F.col("key").alias("finding_key")
+    own = current.where(findings).select(
+        key, "host_id", "finding_number", known_severity(), is_active()
     )
     follow_up = (
-        justified.unionByName(issues)
+        current.where(justifications | issues)
         .groupBy("finding_key")
-        .agg(F.max("is_justified").alias("is_justified"), F.sum("open_issues").alias("open_issues"))
-    )
-    assets = current_elements(scans, "asset", ["asset_name", "asset_criticality"]).selectExpr(
-        "asset_id AS host_id", "asset_name", "asset_criticality"
+        .agg(
+            F.bool_or(justifications).alias("is_justified"),
+            F.count_if(issues & ~F.col("issue_status").eqNullSafe("Done")).alias("open_issues"),
+        )
     )
+    hosts = current.where(assets).selectExpr("key AS host_id", "asset_name", "asset_criticality")
     return (
-        lookup(findings.join(follow_up, "finding_key", "left"), assets, "host_id")
+        lookup(own.join(follow_up, "finding_key", "left"), hosts, "host_id")
         .fillna({"is_justified": False, "open_issues": 0})
-        .select(*findings.columns, "asset_name", "asset_criticality", "is_justified", "open_issues")
+        .select(*own.columns, "asset_name", "asset_criticality", "is_justified", "open_issues")
     )
 
 

@@ -1,10 +1,10 @@
 """Checks on what the scanner really delivers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewharf.functions.aggregates import count_total
-from tidewharf.functions.json_text import is_object, json_type
+from tidewharf.functions.json_text import is_object, json_type, unmarked, with_marked_strings
 from tidewharf.plans.scanner.feeds import FEEDS, elements, per_feed, routed_files
 
 _COMPLIANCE_FEEDS = ("compliance-findings", "compliance-instances")
@@ -48,17 +48,25 @@ def key_problems(scans: DataFrame) -> DataFrame:
 
 
 def field_profile(files: DataFrame) -> DataFrame:
-    """Which members and JSON types occur under which roots, how often, and from when to when."""
-    document = F.when(is_object("content"), F.try_parse_json("content"))
-    roots = F.explode(document.try_cast("map<string, variant>"))
-    entries = F.explode(F.col("root").try_cast("array<variant>"))
-    members = F.explode(F.col("entry").try_cast("map<string, variant>"))
+    """Which members and JSON types occur under which roots, how often, and from when to when.
+
+    A member name that an object repeats counts each time.
+    """
+
+    def parts(value: str, kind: str, layout: str) -> Column:
+        return F.explode(F.when(json_type(value) == kind, F.from_json(value, layout)))
+
+    document = F.when(is_object("content"), F.expr(with_marked_strings("content")))
+    roots = F.explode(F.from_json(document, "map<string, string>"))
+    entries = parts("root", "array", "array<string>")
+    members = parts("entry", "object", "map<string, string>")
+    names = [unmarked(name).alias(name) for name in ("root_name", "member_name")]
     return (
         routed_files(files, list(FEEDS))
         .select("feed", "load_timestamp", roots.alias("root_name", "root"))
         .select("feed", "load_timestamp", "root_name", entries.alias("entry"))
         .select("feed", "load_timestamp", "root_name", members.alias("member_name", "value"))
-        .groupBy("feed", "root_name", "member_name", json_type("value").alias("json_type"))
+        .groupBy("feed", *names, json_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("occurrences"),
             F.min("load_timestamp").alias("first_loaded"),

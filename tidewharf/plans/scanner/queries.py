@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewharf.functions.times import timestamp
-from tidewharf.plans.scanner import assets, loads, mart, quality
+from tidewharf.plans.scanner import assets, loads, mart, quality, trend
 from tidewharf.run import Run
 from tidewharf.sources.inputs import Inputs
 
@@ -69,6 +69,11 @@ def vuln_exposure_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.store_exposure(Run.scratch(spark, data_dir), _files(spark, data_dir))
 
 
+def vuln_backlog_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table of how the backlog of active findings changed month by month."""
+    return trend.store_backlog_trend(Run.scratch(spark, data_dir), _files(spark, data_dir))
+
+
 def vuln_team_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each remediation team's findings."""
     return mart.team_backlog(_files(spark, data_dir))

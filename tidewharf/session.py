@@ -15,7 +15,6 @@ SESSION_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A speculative copy of a sending task would repeat its requests.
     "spark.speculation": "false",
     # Recording the Python call site of every column makes wide plans slow to build.
