@@ -1,12 +1,14 @@
 """Descriptions and comment statements. The model's answers are made up."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from tests.support import assert_same_rows, outage, run_sql, values
+from tidewharf.operators.dispatch import Response
 from tidewharf.plans.catalog import comments, descriptions, inventory
-from tidewharf.plans.catalog.queries import catalog_description_generate
+from tidewharf.run import Run
 from tidewharf.sources.landing import quarantined
 from tidewharf.sources.table import Table
 
@@ -21,6 +23,17 @@ def result(table: str, **members) -> str:
     return json.dumps({"TABLE": [entry, {"name": "ignored"}], **members})
 
 
+@pytest.fixture
+def model():
+    def echo(request):
+        prompt = json.loads(request.body)
+        table = prompt | {"name": prompt["table_name"], "description": "A table"}
+        columns = [{"name": name, "description": "A column"} for name in prompt["columns"]]
+        return Response(200, json.dumps({"TABLE": [table], "COLUMNS": columns}))
+
+    return echo
+
+
 @pytest.fixture
 def run(sandbox):
     table = {"table_type": "BASE TABLE", "table_owner": "ME", "content_definition": "It's 100%s"}
@@ -64,25 +77,43 @@ def test_unusable_results_are_quarantined_and_no_file_is_appended_twice(sandbox,
     assert len(set(values(stored, "run_id", "row_cre_dt", "row_cre_usr_id"))) == 1
 
 
-def test_every_describable_object_gets_a_description(spark, data_dir):
-    generated = catalog_description_generate(spark, data_dir).where("description != ''")
+def test_every_live_inventoried_object_gets_one_description(spark, data_dir, model):
+    generated = descriptions.generate_descriptions(Run.scratch(spark, data_dir), model)
     expected = run_sql(data_dir, "describable_objects")
     assert_same_rows(generated.select(*expected.column_names), expected)
 
 
-def test_a_wide_table_is_asked_about_in_parts(run):
-    requests = descriptions.description_requests(run.inputs["catalog_objects"], per_request=10)
-    parts = [json.loads(body)["columns"] for body in values(requests, "request_json")]
-    assert len(parts) == 3
-    assert sorted(name for part in parts for name in part) == sorted(f"C{nbr}" for nbr in range(30))
+def test_a_wide_table_without_a_schema_row_is_asked_in_parts_and_described_once(sandbox, model):
+    names, objects = sorted(f"C{nbr}" for nbr in range(450)), on_both_sides("TABLE", table_name="T")
+    for name in names:
+        objects += on_both_sides("COLUMN", table_name="T", column_name=name)
+    run = sandbox.fill(catalog_objects=objects)
+    described = descriptions.generate_descriptions(run, sandbox.recording(model))
+    expected = [*(("COLUMN", name) for name in names), ("TABLE", "T")]
+    assert values(described, "object_domain", "object_name") == expected
+    first, *others = (json.loads(request.body) for request in sorted(sandbox.requests_sent()))
+    assert first["columns"] + first["other_columns"] == names and len(others) == 2
+    assert values(descriptions.generate_descriptions(run, model)) == []
 
 
-def test_a_restart_does_not_ask_the_model_again(sandbox, run):
-    model = sandbox.recording(descriptions.describe_from_names)
+def test_a_restart_does_not_ask_the_model_again(sandbox, run, model):
     with outage(Table, "append", when=lambda table, *_: table.folder.path.endswith("catalog")):
-        descriptions.generate_descriptions(run, model)
-    assert descriptions.generate_descriptions(run, model).count() == 31
-    assert sandbox.keys_sent() == ["D/S/T"]
+        descriptions.generate_descriptions(run, sandbox.recording(model))
+    assert descriptions.generate_descriptions(run, sandbox.recording(model)).count() == 31
+    assert sandbox.keys_sent() == ["D/S/T/0"]
+
+
+def test_a_refused_request_is_reported_and_asked_again_on_its_own(sandbox, model):
+    def refusing(request):
+        return Response(403, "forbidden") if "/U/" in request.key else model(request)
+
+    objects = [row for name in "TU" for row in on_both_sides("TABLE", table_name=name)]
+    run = sandbox.fill(catalog_objects=objects)
+    with pytest.raises(descriptions.DescriptionsMissing, match="1 requests .* D/S/U/0 .* 403"):
+        descriptions.generate_descriptions(run, refusing)
+    descriptions.generate_descriptions(run, sandbox.recording(model))
+    assert sandbox.keys_sent() == ["D/S/U/0"]
+    assert values(descriptions.description_catalog(run).read(), "table_name") == ["T", "U"]
 
 
 def test_comment_statements_are_stored_for_the_given_owner(run):
@@ -92,3 +123,18 @@ def test_comment_statements_are_stored_for_the_given_owner(run):
     ]
     comments.write_table_comments(run, "me")
     assert values(run.table("table_comment_statements").read()) == []
+
+
+def test_comments_take_the_newest_description_of_each_object(sandbox, run):
+    def load(day: int, *columns: tuple) -> None:
+        described = [{"name": name, "description": text} for name, text in columns]
+        files = sandbox.files({f"descriptions/{9 - day}": result("T", COLUMNS=described)})
+        descriptions.load_descriptions(run.at_time(datetime(2026, 1, day)), files)
+
+    load(1, ("C0", "Old"), ("C1", "Kept"))
+    load(2, ("C0", "The payer's"), ("C1", None))
+    assert values(comments.write_description_comments(run), "comment_statement") == [
+        "alter table D.S.T MODIFY COLUMN C0 comment 'The payers';",
+        "alter table D.S.T MODIFY COLUMN C1 comment 'Kept';",
+        "alter table D.S.T set comment = 'A table';",
+    ]

@@ -1,12 +1,11 @@
 """The descriptions catalog, filled from result files or by asking a language model."""
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewharf.errors import JobError
 from tidewharf.functions.json_text import compact_json, parse_object
-from tidewharf.operators.dispatch import Delivery, Request, Response, Sender, dispatch
+from tidewharf.operators.dispatch import Delivery, Sender, dispatch
 from tidewharf.operators.joins import lookup, not_seen
 from tidewharf.plans.catalog.inventory import (
     SCHEMA_NAMES,
@@ -22,6 +21,8 @@ from tidewharf.sources.landing import LOADED, files_under, loaded
 from tidewharf.sources.table import Table
 
 COLUMNS_PER_REQUEST = 200
+# The batch of the tables whose schema is itself not both live and inventoried.
+STRAY_BATCH = 0
 INSTRUCTION = (
     "Describe this warehouse table and each listed column in one sentence. Answer with JSON only: "
     '{"TABLE": [{"name", "database_name", "schema_name", "description"}], '
@@ -32,6 +33,9 @@ _RESULT_SCHEMA = """
     `TABLE` array<struct<name: string, database_name: string, schema_name: string,
                          description: string>>,
     COLUMNS array<struct<name: string, description: string>>"""
+_ANSWER_SCHEMA = """
+    run_id string, schema_batch int, describes_table boolean, request_key string,
+    request_json string, tries int, response_status int, response_json string"""
 _CATALOG_SCHEMA = """
     file_path string, entry_nbr int, object_domain string, database_name string,
     schema_name string, table_name string, object_name string, description string,
@@ -39,15 +43,20 @@ _CATALOG_SCHEMA = """
     row_cre_usr_id string"""
 
 
+class DescriptionsMissing(JobError):
+    """The model did not answer some requests. A restart asks for those only."""
+
+
 def description_catalog(run: Run) -> Table:
     """The descriptions and, in folders beside them, the quarantined results."""
     return run.table("description_catalog", _CATALOG_SCHEMA, ("outcome",))
 
 
-def description_rows(results: DataFrame, objects: DataFrame) -> DataFrame:
+def description_rows(results: DataFrame, tables: DataFrame) -> DataFrame:
     """A row for the table and one per column of each usable result (`file_path`, `content`).
 
-    An unusable result gives one row, with its content and the reason as `outcome`.
+    A result that is broken, or is about none of the `tables`, gives one row with its content and
+    the reason as `outcome`.
     """
     parsed = results.withColumn("result", parse_object("content", _RESULT_SCHEMA))
     described = parsed.selectExpr(
@@ -57,7 +66,7 @@ def description_rows(results: DataFrame, objects: DataFrame) -> DataFrame:
         "get(result.TABLE, 0) AS entry",
         "coalesce(result.COLUMNS, array()) AS columns",
     ).selectExpr("*", "entry.database_name", "entry.schema_name", "entry.name AS table_name")
-    known = describable_tables(objects).withColumn("is_known", F.lit(True))
+    known = tables.withColumn("is_known", F.lit(True))
     outcome = (
         F.when(F.col("is_known"), LOADED)
         .when(F.col("is_malformed"), "malformed")
@@ -84,78 +93,88 @@ def description_rows(results: DataFrame, objects: DataFrame) -> DataFrame:
 
 def load_descriptions(run: Run, files: DataFrame) -> DataFrame:
     """Append the result files that have not been seen yet, and return their descriptions."""
-    return _append_results(run, files_under(files, "descriptions"))
+    catalog, tables = description_catalog(run), describable_tables(run.inputs["catalog_objects"])
+    results = _unseen(catalog, files_under(files, "descriptions"))
+    return _append(run, catalog, description_rows(results, tables))
 
 
 def description_requests(objects: DataFrame, per_request: int = COLUMNS_PER_REQUEST) -> DataFrame:
-    """The prompts for all describable tables, each with the `schema_batch` that it belongs to.
+    """The prompts for all live, inventoried tables, each with its `schema_batch`.
 
-    The columns of a wide table are dealt out to several prompts of about `per_request` each.
+    The columns of a table are dealt out to parts of about `per_request`, so that answers stay
+    short. The first part `describes_table`, and is also told the names of the `other_columns`.
     """
-    tables = lookup(current_tables(objects), schema_batches(objects), SCHEMA_NAMES, "inner")
+    tables = lookup(current_tables(objects), schema_batches(objects), SCHEMA_NAMES)
     listed = objects.where(at_level("COLUMN") & is_inventory())
-    columns = listed.select(*TABLE_NAMES, "column_name").dropna()
-    widths = columns.groupBy(*TABLE_NAMES).agg(F.ceil(F.count("*") / per_request).alias("parts"))
-    parts = (
-        lookup(columns, widths.where(F.col("parts") > 1), TABLE_NAMES)
-        .groupBy(*TABLE_NAMES, F.pmod(F.xxhash64("column_name"), "parts").alias("part"))
-        .agg(F.sort_array(F.collect_set("column_name")).alias("columns"))
+    columns = listed.groupBy(*TABLE_NAMES).agg(
+        F.sort_array(F.collect_set("column_name")).alias("names")
     )
-    prompt = F.struct(F.lit(INSTRUCTION).alias("instruction"), *TABLE_NAMES, "columns")
-    return tables.join(parts, TABLE_NAMES, "left").select(
-        F.col("batch_nbr").alias("schema_batch"),
-        F.concat_ws("/", *TABLE_NAMES, "part").alias("request_key"),
-        compact_json(prompt).alias("request_json"),
+    names, part = F.coalesce("names", F.array()), F.col("part")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(names), F.lit(1)), F.lit(per_request))
+    others = F.slice(names, per_request + 1, F.size(names))
+    prompt = F.struct(
+        F.lit(INSTRUCTION).alias("instruction"),
+        *TABLE_NAMES,
+        F.slice(names, F.col("start"), per_request).alias("columns"),
+        F.when((part == 0) & (F.size(others) > 0), others).alias("other_columns"),
+    )
+    return (
+        tables.join(columns, TABLE_NAMES, "left")
+        .select("*", F.posexplode(starts).alias("part", "start"))
+        .select(
+            F.coalesce("batch_nbr", F.lit(STRAY_BATCH)).alias("schema_batch"),
+            (part == 0).alias("describes_table"),
+            F.concat_ws("/", *map(F.url_encode, TABLE_NAMES), part).alias("request_key"),
+            compact_json(prompt).alias("request_json"),
+        )
     )
 
 
 def generate_descriptions(
     run: Run,
     sender: Sender,
-    first_batch: int = 1,
+    first_batch: int = STRAY_BATCH,
     last_batch: int | None = None,
     max_parallel: int = 15,
 ) -> DataFrame:
-    """Have the model behind `sender` describe a range of schema batches, and return the rows.
+    """Have the model behind `sender` describe a range of schema batches, and return the new rows.
 
-    The answers are stored before they are parsed, so a restart does not pay for them again.
+    The answers are stored before they are parsed, so a restart does not pay for them again. If
+    requests fail, the others' descriptions are stored and `DescriptionsMissing` is raised.
     """
-    batch = F.col("schema_batch")
+    batch, is_answer = F.col("schema_batch"), F.col("response_status").between(200, 299)
     wanted = batch >= first_batch if last_batch is None else batch.between(first_batch, last_batch)
+    run_id, table = run.label("generated"), run.table("description_answers", _ANSWER_SCHEMA)
+
+    def answers() -> DataFrame:
+        return table.read().where((F.col("run_id") == run_id) & is_answer)
+
     requests = description_requests(run.inputs["catalog_objects"]).where(wanted)
+    due = requests.join(answers(), "request_key", "left_anti").withColumn("run_id", F.lit(run_id))
     delivery = Delivery(sender, max_parallel=max_parallel, retry_pauses=(1, 3))
-    answers = run.table("description_answers").append(
-        dispatch(requests, delivery), run.label(f"batches-{first_batch}-{last_batch}")
-    )
-    path = F.concat(F.lit(run.label("generated") + "/"), "request_key")
-    return _append_results(
-        run, answers.select(path.alias("file_path"), F.col("response_json").alias("content"))
-    )
-
+    failed = table.append(dispatch(due, delivery)).where(~is_answer.eqNullSafe(True))
 
-def describe_from_names(request: Request) -> Response:
-    """A stand-in for a language model, for dry runs: it only spells out the names it is given."""
+    kind = F.when(F.col("describes_table"), "table").otherwise("columns")
+    path = F.concat_ws("/", F.lit(run_id), "request_key", kind).alias("file_path")
+    catalog = description_catalog(run)
+    results = _unseen(catalog, answers().select(path, F.col("response_json").alias("content")))
+    rows = description_rows(results, current_tables(run.inputs["catalog_objects"]))
+    repeats_table = F.col("file_path").endswith("/columns") & (F.col("object_domain") == "TABLE")
+    added = _append(run, catalog, rows.where(~repeats_table | (F.col("outcome") != LOADED)))
+    if example := failed.select("request_key", "response_status").first():
+        raise DescriptionsMissing(
+            f"{failed.count()} requests failed, such as {example.request_key} "
+            f"with status {example.response_status}"
+        )
+    return added
 
-    def words(name: str) -> str:
-        return name.replace("_", " ").lower()
 
-    prompt = json.loads(request.body)
-    name = prompt["table_name"]
-    table = {key: prompt[key] for key in SCHEMA_NAMES} | {
-        "name": name,
-        "description": f"Holds the {words(name)} rows of {words(prompt['schema_name'])}.",
-    }
-    columns = [
-        {"name": column, "description": f"The {words(column)} of a {words(name)} row."}
-        for column in prompt.get("columns", [])
-    ]
-    return Response(200, json.dumps({"TABLE": [table], "COLUMNS": columns}))
+def _unseen(catalog: Table, results: DataFrame) -> DataFrame:
+    # Every result leaves its first entry in the catalog, or else its second.
+    seen = catalog.read().where(F.col("entry_nbr") <= 1)
+    return not_seen(results, seen, "file_path")
 
 
-def _append_results(run: Run, results: DataFrame) -> DataFrame:
-    catalog = description_catalog(run)
-    seen = catalog.read().where(F.col("entry_nbr") == 0).select("file_path")
-    unseen = not_seen(results, seen, "file_path")
-    rows = description_rows(unseen, run.inputs["catalog_objects"])
+def _append(run: Run, catalog: Table, rows: DataFrame) -> DataFrame:
     stamped = run.stamp(rows.withColumn("run_id", F.lit(run.label("descriptions"))))
     return loaded(catalog.append(stamped)).drop("content")

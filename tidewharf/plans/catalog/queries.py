@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewharf.operators.dispatch import UNLIMITED
 from tidewharf.plans.catalog import comments, descriptions, inventory
 from tidewharf.run import Run
 from tidewharf.sources.inputs import Inputs
@@ -35,15 +34,6 @@ def catalog_description_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return descriptions.load_descriptions(run, run.inputs["landed_files"]).drop(*_RUN_COLUMNS)
 
 
-def catalog_description_generate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A description of every live, inventoried table and its columns, from a stand-in model."""
-    run = Run.scratch(spark, data_dir)
-    generated = descriptions.generate_descriptions(
-        run, descriptions.describe_from_names, max_parallel=UNLIMITED
-    )
-    return generated.drop(*_RUN_COLUMNS)
-
-
 def catalog_description_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements that put the descriptions from result files on their tables and columns."""
     run = Run.scratch(spark, data_dir)

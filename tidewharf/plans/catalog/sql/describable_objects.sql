@@ -1,7 +1,5 @@
--- The objects that catalog_description_generate must describe.
-WITH tables AS (
-    FROM ({{current_tables}}) SEMI JOIN ({{current_schemas}}) USING (database_name, schema_name)
-)
+-- The objects that generate_descriptions must describe.
+WITH tables AS ({{current_tables}})
 SELECT 'TABLE' AS object_domain, *, table_name AS object_name FROM tables
 UNION
 SELECT 'COLUMN', database_name, schema_name, table_name, column_name
