@@ -72,6 +72,23 @@ def test_a_new_alert_is_inserted_once_despite_a_stop_and_a_rerun(run):
     assert alert_table(run, MONITORING).read().count() == 4
 
 
+def test_a_rule_is_staged_under_every_code_of_the_systems_that_it_names(sandbox, run):
+    systems = {3: "Claims", 4: "Claims", 5: "cards", 6: "Cards", 7: None}
+    sandbox.fill(
+        ref_codes=[
+            {"code_set": "source_system", "code": code, "name": name}
+            for code, name in systems.items()
+        ]
+    )
+    stage = stores.stage_alerts(run, source_systems=["Cards", "Claims", "Cards", "Gone", None])
+    assert values(stage, "source_system_id") == [3, 3, 4, 4, 6, 6]
+    assert values(stage.where("NOT is_new"), "src_uniq_cd", "row_cre_dt") == [(FIRST_KEY, MARCH)]
+    assert stores.insert_staged_alerts(run).count() == 5
+    assert stores.insert_staged_alerts(run).count() == 0
+    stores.stage_alerts(run, source_systems=["Gone"])
+    assert stores.alert_stage(run).read().count() == 0
+
+
 def test_an_upsert_is_all_or_nothing_and_repeatable_and_drops_its_stage(spark, run):
     table = alert_table(run, MONITORING)
     stages_before = shared_folder(spark).names("tidewharf-stage-*")
@@ -155,3 +172,26 @@ def test_an_alert_counts_once_for_a_provider_with_several_of_its_cases(sandbox):
     ).inputs
     alerted = audits.alerted_providers(inputs["stored_alerts"], inputs["providers"])
     assert values(alerted, "provider_id", "alert_count") == [(1, 3), (2, 2)]
+
+
+def test_a_rings_exposure_is_the_money_paid_to_its_members_without_an_alert(spark, sandbox):
+    def provider(nbr, tax_id):
+        case = {"source_system_id": 6, "case_provider_id": f"case-{nbr}"}
+        return {"provider_id": nbr, "tax_id": tax_id, "monitor_ids": [case]}
+
+    def about(nbr, flag):
+        refs = [{"type": "PROVIDER", "id": f"case-{nbr}"}]
+        return alert(nbr, f"key-{nbr}", refs=refs, exclusion_flag=flag)
+
+    payments = [(1, "Settled", 10), (2, "Settled", 5), (3, "Declined", 99), (4, "Settled", 70)]
+    sandbox.fill(
+        providers=[provider(1, "12"), provider(2, "0012"), provider(3, "1-2"), provider(4, "34")],
+        stored_alerts=[about(1, "N"), about(2, "Y"), about(4, "N")],
+        card_activity=[
+            {"provider_id": nbr, "auth_status": status, "pymt_amt": Decimal(amount)}
+            for nbr, status, amount in payments
+        ],
+    )
+    assert values(queries.ring_alert_exposure(spark, sandbox.data_dir)) == [
+        (1, 3, 1, MAY.date(), 15, 5)
+    ]

@@ -1,5 +1,6 @@
 """Building one nested alert per provider from its virtual-card activity."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,11 @@ from tidewharf.plans.providers.identity import enrollments
 
 
 class Rule(NamedTuple):
+    """A rule files its alerts under each source system that it names, or else the card system."""
+
     id: str
     name: str
+    source_systems: Sequence[str | None] | None = None
 
 
 CARD_RULE = Rule("EXT-PMT-0002", "Provider Reviews Based on VCC Activity")

@@ -1,5 +1,6 @@
 """One-off runs of the alert jobs and reports. The tables start as the stored_alerts input."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,29 @@ def card_alert_build(
     return card_alerts(inputs["card_activity"], inputs["providers"], inputs["ref_codes"], rule)
 
 
+def alert_source_stage(
+    spark: SparkSession, data_dir: str, source_systems: Sequence[str] | None = None
+) -> DataFrame:
+    """The stage of the card rule under the named source systems.
+
+    By default these are the systems with the codes 3 and 6, and one that has been retired.
+    """
+    run = _run_with_stores(spark, data_dir, MONITORING)
+    if source_systems is None:
+        usual = run.inputs["ref_codes"].where("code_set = 'source_system' AND code IN (3, 6)")
+        source_systems = [*(row.name for row in usual.collect()), "Retired System"]
+    return stores.stage_alerts(run, source_systems=source_systems).select(
+        "src_uniq_cd",
+        "source_system_id",
+        "id",
+        "rule_name",
+        "refs",
+        "other_info",
+        "is_new",
+        "row_cre_dt",
+    )
+
+
 def alert_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring table after adding the newly triggered card alerts."""
     run = _run_with_stores(spark, data_dir, MONITORING)

@@ -50,15 +50,30 @@ def take_over_alerts(run: Run, stores: Sequence[str] = STORES) -> None:
             table.replace(rows.select(*table.read().columns))
 
 
+def alert_stage(run: Run) -> Table:
+    """The candidates of the rule that was staged last, each marked as new or known."""
+    return run.table("alerts_stage", f"{ALERT_SCHEMA}, is_new boolean")
+
+
+def source_system_ids(codes: DataFrame, rule: Rule) -> list[int]:
+    """Every code with exactly one of the rule's source system names; other names add nothing."""
+    if rule.source_systems is None:
+        return [CARD_SOURCE_SYSTEM]
+    systems = codes.where(F.col("code_set") == "source_system")
+    named = systems.where(F.col("name").isin(list(rule.source_systems))).select("code")
+    return sorted({row.code for row in named.collect()})
+
+
 def candidate_alerts(run: Run, rule: Rule) -> DataFrame:
     """The rule's alerts as they would be stored if all were new, without surrogate ids."""
     inputs, now = run.inputs, timestamp(run.at)
     alerts = card_alerts(inputs["card_activity"], inputs["providers"], inputs["ref_codes"], rule)
-    return alerts.drop("provider_id").withColumns(
+    systems = F.lit(source_system_ids(inputs["ref_codes"], rule)).cast("array<bigint>")
+    filed = alerts.drop("provider_id").withColumn("source_system_id", F.explode(systems))
+    return filed.withColumns(
         {
             "triggered_at": now,
-            "source_system_id": F.lit(CARD_SOURCE_SYSTEM).cast("bigint"),
-            NATURAL_KEY: F.concat(F.lit(f"{CARD_SOURCE_SYSTEM}_"), "id"),
+            NATURAL_KEY: F.concat_ws("_", "source_system_id", "id"),
             "row_cre_dt": now,
             "row_mod_dt": now,
             "exclusion_flag": F.lit("N"),
@@ -66,20 +81,56 @@ def candidate_alerts(run: Run, rule: Rule) -> DataFrame:
     )
 
 
-def insert_new_alerts(
-    run: Run, rule_id: str = CARD_RULE.id, rule_name: str = CARD_RULE.name
+def stage_alerts(
+    run: Run,
+    rule_id: str = CARD_RULE.id,
+    rule_name: str = CARD_RULE.name,
+    source_systems: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add the card alerts whose key the monitoring table lacks, and return them."""
+    """Replace the stage with a rule's alerts under the source systems of these names.
+
+    An alert `is_new` if the monitoring table lacks its key; a known one keeps its earliest
+    creation time.
+    """
+    stored = alert_table(run, MONITORING).read()
+    known = stored.groupBy(NATURAL_KEY).agg(
+        F.min("row_cre_dt").alias("earlier_creation"), F.lit(False).alias("is_new")
+    )
+    candidates = candidate_alerts(run, Rule(rule_id, rule_name, source_systems))
+    created = F.coalesce("earlier_creation", "row_cre_dt")
+    return alert_stage(run).replace(
+        candidates.join(known, NATURAL_KEY, "left")
+        .withColumns({"triggered_at": created, "row_cre_dt": created})
+        .fillna({"is_new": True})
+        .drop("earlier_creation")
+    )
+
+
+def insert_staged_alerts(run: Run) -> DataFrame:
+    """Add the staged alerts whose key the monitoring table still lacks, and return them."""
     table = alert_table(run, MONITORING)
     stored = table.read()
-    with staged(candidate_alerts(run, Rule(rule_id, rule_name))) as candidates:
-        new = candidates.join(_keys(stored), NATURAL_KEY, "left_anti")
-        new = new.withColumn("alert_id", new_ids(stored, "alert_id"))
-        return table.append(new.select(*stored.columns))
+    new = alert_stage(run).read().where("is_new").join(_keys(stored), NATURAL_KEY, "left_anti")
+    new = new.withColumn("alert_id", new_ids(stored, "alert_id"))
+    return table.append(new.select(*stored.columns))
+
+
+def insert_new_alerts(
+    run: Run,
+    rule_id: str = CARD_RULE.id,
+    rule_name: str = CARD_RULE.name,
+    source_systems: Sequence[str] | None = None,
+) -> DataFrame:
+    """Stage a rule's alerts, add the new ones to the monitoring table, and return those."""
+    stage_alerts(run, rule_id, rule_name, source_systems)
+    return insert_staged_alerts(run)
 
 
 def upsert_alerts(
-    run: Run, rule_id: str = CARD_RULE.id, rule_name: str = CARD_RULE.name
+    run: Run,
+    rule_id: str = CARD_RULE.id,
+    rule_name: str = CARD_RULE.name,
+    source_systems: Sequence[str] | None = None,
 ) -> DataFrame:
     """Replace retriggered card alerts and add new ones; return the table with each `row_action`.
 
@@ -91,7 +142,7 @@ def upsert_alerts(
         F.min("alert_id").alias("earlier_id"), F.min("row_cre_dt").alias("earlier_creation")
     )
     created = F.coalesce("earlier_creation", "row_cre_dt")
-    with staged(candidate_alerts(run, Rule(rule_id, rule_name))) as candidates:
+    with staged(candidate_alerts(run, Rule(rule_id, rule_name, source_systems))) as candidates:
         kept = lookup(stored, candidates.select(NATURAL_KEY), NATURAL_KEY, "left_anti")
         written = candidates.join(earlier, NATURAL_KEY, "left").withColumns(
             {
