@@ -1,15 +1,13 @@
 """The closing report and the freight run."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
-import pytest
-from pyspark.errors import AnalysisException
-
-from tests.support import frame, values
+from tests.support import frame, outage, values
 from tidewharf.plans.chain import chain_log
-from tidewharf.plans.reports import closing, freight
+from tidewharf.plans.reports import closing, freight, parcels
+from tidewharf.sources.table import Table
 
 HEADER = "TABLE,DATE,RECORD_COUNT,AMOUNT\n"
 MAY_1, MAY_2 = datetime(2025, 5, 1), datetime(2025, 5, 2)
@@ -46,28 +44,35 @@ def test_the_freight_run_stops_at_a_failure_and_then_prices_every_parcel(spark,
         free_freight_from=Decimal(100),
         charge_per_unit=Decimal("0.25"),
     )
-    with pytest.raises(AnalysisException):
-        freight.run_freight_costs(run, tariff)
-    assert values(chain_log(run, freight.FREIGHT_CHAIN), "job", "outcome") == [
-        ("parcel_master", "failed")
-    ]
-
-    orders = [(1, "5-LOW"), (2, "5-LOW"), (3, "1-URGENT")]
+    orders = [(1, "5-LOW", 100.0), (2, "5-LOW", 50.0), (3, "1-URGENT", None)]
     lines = [
-        (1, 7, MAY_1, 10.0, 90.0, "N"),
-        (1, 7, MAY_1, 6.0, 10.0, "R"),
-        (2, 7, MAY_2, 4.0, 50.0, "N"),
-        (3, None, MAY_2, 1.0, None, None),
-        (4, 7, None, None, None, None),
+        (1, 7, MAY_1, 10.0, "N"),
+        (1, 7, MAY_1, 6.0, "R"),
+        (2, 7, MAY_2, 4.0, "N"),
+        (3, None, MAY_2, 1.0, None),
+        (4, 7, None, None, None),
     ]
+    order_schema = "o_orderkey bigint, o_orderpriority string, o_totalprice double"
     line_schema = """
         l_orderkey bigint, l_suppkey bigint, l_shipdate timestamp_ntz, l_quantity double,
-        l_extendedprice double, l_returnflag string"""
-    frame(spark, "o_orderkey bigint, o_orderpriority string", orders).write.parquet(
-        run.inputs.path("orders")
-    )
+        l_returnflag string"""
+    frame(spark, order_schema, orders).write.parquet(run.inputs.path("orders"))
     frame(spark, line_schema, lines).write.parquet(run.inputs.path("lineitem"))
 
+    def versions() -> list[int]:
+        return [run.table(f"freight_{step}").version for step in freight.freight_jobs(tariff)]
+
+    with outage(Table, "replace", when=lambda table, _: table.folder.path.endswith("parcel_cost")):
+        freight.run_freight_costs(run, tariff)
+    assert values(chain_log(run, freight.FREIGHT_CHAIN), "entry_nbr", "job", "outcome") == [
+        (1, "route_matrix", "succeeded"),
+        (2, "parcel_master", "succeeded"),
+        (3, "own_shipper_adjustment", "succeeded"),
+        (4, "customer_charge_adjustment", "succeeded"),
+        (5, "parcel_cost", "failed"),
+    ]
+    assert versions() == [1] * 4 + [0] * 6 and not run.warehouse.holds("exports")
+
     # The busy route costs (20 + 8) / 2 for 20 units, so 0.70 each. The express parcel costs 10.
     assert values(freight.run_freight_costs(run, tariff).lines()) == [
         (1, "freight_cost_audit", "2025-05-02", "2", "1.20"),
@@ -77,3 +82,43 @@ def test_the_freight_run_stops_at_a_failure_and_then_prices_every_parcel(spark,
         (5, "freight_sales_audit", "2025-05-01", "1", "11.20"),
     ]
     assert run.table("freight_cost_audit").read().count() == 4
+    assert versions() == [1] * 10
+
+
+def test_parcels_are_priced_by_the_route_of_their_day_and_the_band_of_their_weight(sandbox):
+    route = {"depot_id": 1, "dest_area": "N1"}
+    sale = route | {"doc_type": "SALE", "service": "Ground", "ship_date": date(2025, 5, 1)}
+    sale |= {"recorded_at": MAY_2, "weight_grams": 500}
+    variants = [
+        {"customer_charge": Decimal(1)},
+        {"weight_grams": 501, "doc_type": "CREDIT"},
+        {"ship_date": date(2025, 7, 1)},
+        {"ship_date": date(2024, 12, 31)},
+        {"weight_grams": 1001},
+        {"own_shipper": True, "dest_area": None},
+        {"doc_type": "sale"},
+    ]
+    zones = [(date(2025, 1, 1), 9), (date(2025, 1, 1), 1), (date(2025, 7, 1), 2)]
+    bands = [(1, 500, 99), (1, 500, 4), (1, 1000, 6), (1, None, 7), (2, 500, 8)]
+    run = sandbox.fill(
+        freight_parcels=[sale | {"parcel_id": nbr} | other for nbr, other in enumerate(variants)]
+        + [sale | {"parcel_id": 0, "recorded_at": MAY_1, "weight_grams": 900}],
+        freight_routes=[
+            route | {"route_id": nbr, "valid_from": day, "zone_nbr": zone}
+            for nbr, (day, zone) in enumerate(zones)
+        ],
+        freight_tariffs=[
+            {"tariff_id": nbr, "service": "Ground", "zone_nbr": z, "max_grams": g, "price": price}
+            for nbr, (z, g, price) in enumerate(bands)
+        ],
+    )
+    costs = parcels.rate_parcels(run)
+    assert values(costs, "parcel_id", "outcome", "freight_cost", "net_cost") == [
+        (0, "priced", 4, 3),
+        (1, "priced", -6, -6),
+        (2, "priced", 8, 8),
+        (3, "no_route", None, None),
+        (4, "no_price", None, None),
+        (5, "own_shipper", 0, 0),
+        (6, "unknown_document", None, None),
+    ]

@@ -52,43 +52,46 @@ class FreightSteps:
     run: Run
     tariff: Tariff
 
-    def parcel_master(self) -> DataFrame:
-        """Each parcel's units, returned units and goods value."""
-        measures = ("units", "returned_units", "goods_value")
-        totals = (_amount(F.sum(name)).alias(name) for name in measures)
-        return self._lines().groupBy(*_PARCEL).agg(*totals)
-
     def route_matrix(self) -> DataFrame:
-        """Each route's volume."""
-        parcels = self.stored("parcel_master")
-        return parcels.groupBy(*_ROUTE).agg(money_total("units").alias("route_units"))
+        """The volume on each supplier's routes."""
+        return self._lines().groupBy("supplier_id").agg(money_total("units").alias("route_units"))
+
+    def parcel_master(self) -> DataFrame:
+        """Each parcel's units and returned units, with its order's service level and value."""
+        orders = self.run.inputs["orders"].selectExpr(
+            "o_orderkey AS order_id", "o_orderpriority AS service_level", "o_totalprice AS value"
+        )
+        totals = (_amount(F.sum(name)).alias(name) for name in ("units", "returned_units"))
+        return (
+            lookup(self._lines(), orders, "order_id")
+            .fillna("unknown", ["service_level"])
+            .groupBy(*_PARCEL, _amount("value").alias("order_value"))
+            .agg(*totals)
+        )
 
     def own_shipper_adjustment(self) -> DataFrame:
-        """The routes that are busy enough for the own fleet, with its share of a carrier's cost."""
+        """The suppliers busy enough for the own fleet, with its share of a carrier's cost."""
         routes = self.stored("route_matrix")
         busy = routes.where(F.col("route_units") >= self.tariff.own_fleet_from_units)
-        return busy.select(*_ROUTE, F.lit(self.tariff.own_fleet_factor).alias("fleet_factor"))
+        return busy.select("supplier_id", F.lit(self.tariff.own_fleet_factor).alias("fleet_factor"))
 
     def customer_charge_adjustment(self) -> DataFrame:
-        """The orders that are too small for free freight, with what they pay per unit."""
-        return (
-            self.stored("parcel_master")
-            .groupBy("order_id")
-            .agg(F.sum("goods_value").alias("order_value"))
-            .where(F.col("order_value") < self.tariff.free_freight_from)
-            .select("order_id", F.lit(self.tariff.charge_per_unit).alias("charge_per_unit"))
-        )
+        """What the customer pays for each parcel; nothing if the order earns free freight."""
+        pays = F.col("order_value") < self.tariff.free_freight_from
+        charge = _amount(F.when(pays, F.col("units") * self.tariff.charge_per_unit))
+        charged = self.stored("parcel_master").withColumn("customer_charge", charge)
+        return charged.drop("order_value")
 
     def parcel_cost(self) -> DataFrame:
         """Each parcel at the tariff."""
-        tariff, parcels = self.tariff, self.stored("parcel_master")
+        tariff, parcels = self.tariff, self.stored("customer_charge_adjustment")
         is_express = F.col("service_level").isin(*tariff.express_levels)
         cost = (
             (F.col("units") * tariff.per_unit + tariff.per_parcel)
             * F.when(is_express, tariff.express_factor).otherwise(Decimal(1))
             * F.coalesce("fleet_factor", F.lit(Decimal(1)))
         )
-        adjusted = lookup(parcels, self.stored("own_shipper_adjustment"), _ROUTE)
+        adjusted = lookup(parcels, self.stored("own_shipper_adjustment"), "supplier_id")
         return adjusted.select(*parcels.columns, _amount(cost).alias("cost"))
 
     def standard_rate(self) -> DataFrame:
@@ -108,13 +111,8 @@ class FreightSteps:
 
     def sales_audit(self) -> DataFrame:
         """The standard freight of each parcel that its customer's charge does not cover."""
-        charges = self.stored("customer_charge_adjustment")
-        charge = _valued("units", "charge_per_unit")
-        return lookup(self.stored("standard_cost"), charges, "order_id").select(
-            *_PARCEL,
-            charge.alias("customer_charge"),
-            _amount(F.col("standard_cost") - charge).alias("net_freight"),
-        )
+        uncovered = _amount(F.col("standard_cost") - F.col("customer_charge")).alias("net_freight")
+        return self.stored("standard_cost").select(*_PARCEL, "customer_charge", uncovered)
 
     def credit_audit(self) -> DataFrame:
         """The standard freight of returned units."""
@@ -125,20 +123,14 @@ class FreightSteps:
         return self.run.table(f"freight_{step}").read()
 
     def _lines(self) -> DataFrame:
-        """All order lines; those without a supplier or service level form routes of their own."""
-        inputs = self.run.inputs
-        levels = inputs["orders"].selectExpr(
-            "o_orderkey AS order_id", "o_orderpriority AS service_level"
-        )
-        lines = inputs["lineitem"].select(
+        """All order lines; those without a supplier form routes of their own."""
+        return self.run.inputs["lineitem"].select(
             F.col("l_orderkey").alias("order_id"),
             F.coalesce("l_suppkey", F.lit(-1)).alias("supplier_id"),
             day_of("l_shipdate").alias("ship_date"),
             _amount("l_quantity").alias("units"),
             _amount(F.expr("if(l_returnflag = 'R', l_quantity, 0)")).alias("returned_units"),
-            _amount("l_extendedprice").alias("goods_value"),
         )
-        return lookup(lines, levels, "order_id").fillna("unknown", ["service_level"])
 
 
 def freight_jobs(tariff: Tariff) -> Jobs:
@@ -148,8 +140,8 @@ def freight_jobs(tariff: Tariff) -> Jobs:
         run.table(f"freight_{step.__name__}").replace(step(FreightSteps(run, tariff)))
 
     steps = (
-        FreightSteps.parcel_master,
         FreightSteps.route_matrix,
+        FreightSteps.parcel_master,
         FreightSteps.own_shipper_adjustment,
         FreightSteps.customer_charge_adjustment,
         FreightSteps.parcel_cost,

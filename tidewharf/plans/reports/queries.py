@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewharf.plans.reports.closing import publish_final_report
 from tidewharf.plans.reports.freight import run_freight_costs
 from tidewharf.plans.reports.grids import normalised_grid
+from tidewharf.plans.reports.parcels import rate_parcels
 from tidewharf.plans.reports.recipients import mail_recipients
 from tidewharf.run import Run
 from tidewharf.sources.inputs import Inputs
@@ -21,6 +22,11 @@ def freight_cost_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_freight_costs(Run.scratch(spark, data_dir)).lines()
 
 
+def parcel_tariff_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipped parcel at the carrier's tariff, or the reason why it has no price."""
+    return rate_parcels(Run.scratch(spark, data_dir))
+
+
 def report_grid_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all landed report grids as four trimmed texts."""
     return normalised_grid(files_under(Inputs(spark, data_dir)["landed_files"], "reports"))
