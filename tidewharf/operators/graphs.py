@@ -17,6 +17,7 @@ from tidewharf.sources.scratch import checkpoint, counting, materialize
 
 EDGES_IN_MEMORY = 2_000_000
 
+_LEVELS_PER_PLAN = 32
 _ENDS = ("src", "dst")
 _STAR_SCHEMA = "node bigint, centre bigint, centre_rank bigint"
 
@@ -54,26 +55,23 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
 def breadth_first(edges: DataFrame, start: DataFrame) -> DataFrame:
     """Every `node` that the edges (`src`, `dst`) lead to from the distinct nodes of `start`.
 
-    `hops` is the fewest steps, and `parent` the least node one step closer that leads to it.
+    `hops` is the fewest steps, and `parent` the least node one step closer that leads to it. Each
+    pass writes only the nodes that it newly reaches.
     """
     edges = materialize(edges)
     no_parent = F.lit(None).cast(start.schema["node"].dataType).alias("parent")
-    found = start.select("node", F.lit(0).alias("hops"), no_parent)
-    for hops in count():
-        is_frontier = F.col("hops") == hops
-        reached, frontier_size = counting(checkpoint, found, is_frontier)
-        if not frontier_size:
+    frontier, size = counting(checkpoint, start.select("node", F.lit(0).alias("hops"), no_parent))
+    reached = frontier
+    for hops in count(1):
+        if not size:
             return reached
-        frontier = reached.where(is_frontier).selectExpr("node AS src")
-        steps = edges.join(broadcast_if_small(frontier, frontier_size), "src", "left_semi")
-        found = (
-            reached.unionByName(steps.withColumnRenamed("dst", "node"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.expr(f"coalesce(min(hops), {hops + 1}) AS hops"),
-                F.expr("if(min(hops) IS NULL, min(src), min(parent)) AS parent"),
-            )
-        )
+        sources = broadcast_if_small(frontier.selectExpr("node AS src"), size)
+        steps = edges.join(sources, "src", "left_semi").groupBy(F.col("dst").alias("node"))
+        ahead = steps.agg(F.lit(hops).alias("hops"), F.min("src").alias("parent"))
+        frontier, size = counting(checkpoint, ahead.join(reached, "node", "left_anti"))
+        reached = reached.unionByName(frontier)
+        if hops % _LEVELS_PER_PLAN == 0:
+            reached = materialize(reached)
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -89,14 +87,14 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         onward = paths.selectExpr(
             "node AS target", "target AS next_target", "hops AS next_hops", "ended AS next_ended"
         )
-        doubled = lookup(paths, onward, "target").selectExpr(
+        doubled = lookup(paths.where("NOT ended"), onward, "target").selectExpr(
             "node",
             "coalesce(next_target, target) AS target",
             "hops + coalesce(next_hops, 0) AS hops",
             "coalesce(next_ended, true) AS ended",
         )
         ended_before = ended
-        paths, ended = counting(materialize, doubled, F.col("ended"))
+        paths, ended = counting(materialize, doubled.union(paths.where("ended")), F.col("ended"))
     return paths.selectExpr(
         "node", "if(ended, target, NULL) AS target", "if(ended, hops, NULL) AS hops"
     )

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewharf.functions.aggregates import money_total
 from tidewharf.functions.text import clean_tax_id
-from tidewharf.operators.joins import broadcast_if_small, decode, lookup
+from tidewharf.operators.joins import decode, lookup
 from tidewharf.sources.inputs import Inputs
-from tidewharf.sources.scratch import checkpoint, counting
 
 # The roles in which a provider can appear on a claim, by role id.
 ROLE_COLUMNS = {
@@ -86,29 +85,18 @@ def role_activity(
 ) -> DataFrame:
     """Each known provider's distinct claims, billers, amount and date range in each role.
 
-    Most claim ids occur once, and their rows can simply be counted. Only repeated ids are carried
-    through a shuffle to be counted distinctly, so the rest is summed before it leaves its task.
+    The claims are read once, and every shuffle is preceded by a partial aggregation, so neither a
+    hot provider nor a hot claim id ends up in one task.
     """
-    repeated_ids = claims.groupBy("claim_id").count().where(F.col("count") > 1).select("claim_id")
-    repeated_ids = broadcast_if_small(*counting(checkpoint, repeated_ids))
-    single = lookup(claims, repeated_ids, "claim_id", "left_anti").withColumn("once", F.lit(1))
-    repeated = lookup(claims, repeated_ids, "claim_id", "left_semi").distinct()
-    distinct_rows = single.unionByName(repeated.withColumn("once", F.lit(0)))
-
-    role = ["provider_id", "role_id"]
     summary = (
-        per_role(with_transaction_date(distinct_rows, codes, load_date))
-        .groupBy(*role)
+        per_role(with_transaction_date(claims.distinct(), codes, load_date))
+        .groupBy("provider_id", "role_id")
         .agg(
-            F.sum("once").alias("claim_count"),
+            F.count_distinct("claim_id").alias("claim_count"),
             F.count_distinct("billing_provider_id").alias("biller_count"),
             money_total("billed_amount").alias("billed_amount"),
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
         )
     )
-    more = per_role(repeated).groupBy(*role).agg(F.count_distinct("claim_id").alias("more"))
-    counted = summary.join(more, role, "left").withColumn(
-        "claim_count", F.col("claim_count") + F.coalesce("more", F.lit(0))
-    )
-    return of_known_providers(counted.drop("more"), providers)
+    return of_known_providers(summary, providers)
