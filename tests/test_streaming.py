@@ -13,9 +13,10 @@ from tidewharf.plans.feed.audit import audit_log
 from tidewharf.plans.feed.queue import queue_table
 from tidewharf.plans.feed.receivers import accept_everything
 from tidewharf.plans.scanner.loads import keyed_table
+from tidewharf.sources.inputs import SCHEMAS
 from tidewharf.sources.journal import Journal
 from tidewharf.sources.landing import read_landing_folder
-from tidewharf.streaming import batches, cards, contacts, responses, scanner
+from tidewharf.streaming import cards, contacts, responses, scanner
 from tidewharf.streaming.replay import deliver
 
 SUNDAY_NIGHT = datetime(2025, 9, 7, 23)
@@ -48,7 +49,7 @@ def test_files_in_a_landing_folder_are_ingested_once(spark, sandbox, tmp_path):
     for name, content in (("teams-1", '{"teams": [1, 2]}'), ("teams-2", "<html>"), (None, None)):
         if name:
             (folder / name).write_text(content)
-        files = read_landing_folder(spark, str(folder.parent), streaming=True)
+        files = read_landing_folder(spark, str(folder.parent), batch_bytes=1000)
         scanner.stream_scans(sandbox.run, files).awaitTermination()
     assert values(keyed_table(sandbox.run).read(), "file_path", "outcome", "payload") == [
         ("scanner/teams-1", "loaded", "1"),
@@ -60,7 +61,7 @@ def test_files_in_a_landing_folder_are_ingested_once(spark, sandbox, tmp_path):
 def test_a_batch_that_is_sent_again_is_logged_once(sandbox):
     sender = sandbox.recording(accept_everything)
     start = partial(contacts.stream_contact_feed, sender=sender, max_parallel=1)
-    with outage(Journal, "add"):
+    with outage(Journal, "add", when=lambda *_, **__: sandbox.keys_sent()):
         arrive(sandbox, start, update_queue=[{"update_id": 1}])
     arrive(sandbox, start, update_queue=[{"update_id": 2}])
     assert sandbox.keys_sent() == ["1", "1", "2"]
@@ -84,18 +85,17 @@ def test_a_change_is_queued_once_however_late_it_is_repeated(sandbox):
     assert len(set(values(queue, "update_id"))) == 2
 
 
-def test_card_metrics_count_each_row_and_acceptor_once(spark, sandbox):
+def test_card_metrics_count_each_row_and_acceptor_once(sandbox):
     paid = {"provider_id": 1, "yearmonth": 202501, "acceptor": "t", "received_at": SUNDAY_NIGHT}
     paid |= {"auth_status": "Settled", "pymt_amt": Decimal(5)}
     declined = {"provider_id": 1, "yearmonth": 202502, "auth_status": "Declined"}
     later = [paid, paid | {"received_at": SUNDAY_NIGHT + TICK}, paid | {"provider_id": None}]
     arrive_and_die(sandbox, cards.stream_card_metrics, card_activity=[paid, paid, declined])
     arrive(sandbox, cards.stream_card_metrics, card_activity=later)
-    assert values(cards.card_metrics_table(sandbox.run).read()) == [
+    assert values(cards.card_metrics(sandbox.run)) == [
         (1, 202501, 2, 0, 10, 1),
         (1, 202502, 1, 1, 0, 0),
     ]
-    assert not any(spark.conf.get(key, None) for key in batches.LARGE_STATE)
 
 
 def test_late_responses_count_in_their_own_hour(sandbox):
@@ -127,9 +127,63 @@ def test_updates_and_responses_meet_in_either_order(sandbox):
     arrive(sandbox, start, update_queue=[queued(1)], response_log=[])
     late = [answered(2, day), answered(3, day + TICK), answered(9, day)]
     arrive(sandbox, start, update_queue=[], response_log=late)
-    answers = responses.answers_table(sandbox.run).read()
+    answers = responses.update_answers(sandbox.run)
     assert values(answers, "update_id", "answered_at", "overdue") == [
         (1, SUNDAY_NIGHT + HOUR, False),
         (2, SUNDAY_NIGHT + day, False),
         (3, None, True),
     ]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, sandbox, tmp_path):
+    (tmp_path / "landing" / "scanner").mkdir(parents=True)
+    for nbr in range(3):
+        (tmp_path / "landing" / "scanner" / f"teams-{nbr}").write_text('{"teams": [1]}')
+    files = read_landing_folder(spark, str(tmp_path / "landing"), batch_bytes=20)
+    scanner.stream_scans(sandbox.run, files).awaitTermination()
+    assert keyed_table(sandbox.run).version == keyed_table(sandbox.run).read().count() == 3
+
+
+def numbered_rows(table: str, numbers: range) -> list[dict]:
+    def row(nbr: int) -> dict:
+        at, month = SUNDAY_NIGHT + nbr * TICK, {"yearmonth": 202509}
+        return {
+            "card_activity": {"provider_id": nbr, "acceptor": "t", "received_at": at, **month},
+            "contact_matrix": {"contactid": f"c{nbr}", "accountid": "A", "mkt_title": "new"},
+            "crm_mirror": {"id": f"c{nbr}", "object_type": "CONTACT"},
+            "update_queue": {"update_id": nbr, "row_cre_dt": at},
+            "response_log": {"update_id": nbr, "row_cre_dt": at, "response_status": 200},
+        }[table]
+
+    return list(map(row, numbers))
+
+
+@pytest.mark.parametrize(
+    "stream, tables",
+    [
+        (cards.stream_card_metrics, ["card_activity"]),
+        (contacts.stream_contact_changes, ["contact_matrix"]),
+        (responses.stream_answers, ["update_queue", "response_log"]),
+    ],
+)
+def test_a_batch_of_one_row_neither_shuffles_nor_rewrites_the_history(
+    spark, sandbox, event_log, tmp_path, stream, tables
+):
+    def land(numbers: range) -> None:
+        for name in tables:
+            rows = sandbox.fill(**{name: numbered_rows(name, numbers)}).inputs[name]
+            rows.write.mode("append").parquet(str(tmp_path / name))
+
+    companies = [{"company_id": "A", "mkt_relevant": "1"}]
+    sandbox.fill(company_matrix=companies, crm_mirror=numbered_rows("crm_mirror", range(10_000)))
+    land(range(0, 10_000, 2))
+    sources = (spark.readStream.load(str(tmp_path / name), schema=SCHEMAS[name]) for name in tables)
+    running = stream(sandbox.run, *sources, interval="0 seconds")
+    try:
+        running.processAllAvailable()
+        with event_log.work(spark) as rows:
+            land(range(4321, 4322))
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows["shuffled"] < 50 and len(tables) < rows["written"] < 10

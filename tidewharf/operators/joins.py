@@ -54,13 +54,6 @@ def not_seen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     return rows.join(broadcast_if_small(*counting(checkpoint, new_keys)), key, "left_semi")
 
 
-def narrowed_to(rows: DataFrame, column: str, keys: DataFrame, key_count: int) -> DataFrame:
-    """To shrink a shuffle: only the rows with one of the `keys` if those are few, else all."""
-    if key_count > BROADCAST_ROW_LIMIT:
-        return rows
-    return rows.join(F.broadcast(keys.toDF(column)), column, "left_semi")
-
-
 def decode(rows: DataFrame, codes: DataFrame, code_set: str, code: str, **added: str) -> DataFrame:
     """Look up the column `code` in a code set, adding its columns as `new_name="column"`."""
     entries = codes.where(F.col("code_set") == code_set).selectExpr(

@@ -1,27 +1,17 @@
-"""What all streams share: saved progress, labelled batches and first arrivals."""
+"""What all streams share: saved progress and labelled batches."""
 
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewharf.run import Run
 from tidewharf.session import session_settings
 
-# For state that grows with the data, and so must live on disk rather than on the executors' heap.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
-
-def state_split_into(partitions: int | None) -> dict[str, str]:
+def state_split_into(partitions: int) -> dict[str, str]:
     """The setting for a stream's number of state partitions, which its first start fixes."""
-    return {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
 def start_batches(
@@ -52,18 +42,3 @@ def start_batches(
             .trigger(**trigger)
             .start()
         )
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives; needs output mode 'update'.
-
-    `dropDuplicates` would shuffle all copies of a row to one task. An aggregation merges them in
-    the tasks that read them.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )

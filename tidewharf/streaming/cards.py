@@ -7,42 +7,61 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewharf.functions.aggregates import money_total
 from tidewharf.plans.cards.metrics import acceptor_name, is_declined, is_settled
 from tidewharf.run import Run
-from tidewharf.sources.scratch import checkpoint
 from tidewharf.sources.table import Table
-from tidewharf.streaming.batches import LARGE_STATE, first_arrivals, start_batches, state_split_into
+from tidewharf.streaming.batches import start_batches
+from tidewharf.streaming.keys import BatchKeys
 
 _KEY = ["provider_id", "yearmonth"]
 
 
-def card_metrics_table(run: Run) -> Table:
-    schema = """
-        provider_id bigint, yearmonth int, transactions bigint, declines bigint,
-        settlement_amount decimal(22,2), distinct_acceptors bigint"""
-    return run.table("card_metrics", schema, ("yearmonth",))
+def card_metrics(run: Run) -> DataFrame:
+    """Each provider's monthly metrics as of the last batch: the sums of the stored increments."""
+    increments = _metrics_table(run).read()
+    return increments.groupBy(*_KEY).agg(
+        F.sum("transactions").alias("transactions"),
+        F.sum("declines").alias("declines"),
+        money_total("settlement_amount").alias("settlement_amount"),
+        F.sum("distinct_acceptors").alias("distinct_acceptors"),
+    )
 
 
 def stream_card_metrics(
-    run: Run, activity: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    run: Run, activity: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each provider's monthly metrics current; a repeated row counts once, however late.
 
     A row states two facts: that a transaction happened, and that an acceptor was used in a month.
-    Once only new facts get through, all metrics are plain sums, and a batch is added to just the
-    months that it touches.
+    Once only new facts get through, all metrics are plain sums. The facts seen so far lie in tables
+    rather than in the stream's state, and a batch only ever appends.
     """
-    rows = activity.dropna(subset=_KEY)
-    uses = rows.select(*_KEY, acceptor_name().alias("used_acceptor")).dropna()
-    facts = first_arrivals(rows.unionByName(uses, allowMissingColumns=True))
-    table = card_metrics_table(run)
 
     def store(batch: DataFrame, label: str) -> None:
-        increments = checkpoint(_increments(batch))
-        months = [row.yearmonth for row in increments.select("yearmonth").distinct().collect()]
-        stored = table.read().where(F.col("yearmonth").isin(months))
-        table.replace_partitions(_totals(stored.unionByName(increments)), label)
+        # Copies of a row have its time of arrival, so few files can hold them.
+        transactions = _new_facts(run.table("card_transactions_seen"), batch, "received_at", label)
+        used = transactions.select(*_KEY, acceptor_name().alias("used_acceptor")).dropna()
+        hashed = used.withColumn("use_hash", F.xxhash64(*used.columns))
+        uses = _new_facts(run.table("card_acceptors_seen"), hashed, "use_hash", label)
+        facts = transactions.unionByName(uses, allowMissingColumns=True)
+        _metrics_table(run).append(_increments(facts), label)
+
+    rows = activity.dropna(subset=_KEY)
+    return start_batches(run, "card_metrics", rows, store, interval=interval)
+
+
+def _metrics_table(run: Run) -> Table:
+    schema = """
+        provider_id bigint, yearmonth int, transactions bigint, declines bigint,
+        settlement_amount decimal(22,2), distinct_acceptors bigint"""
+    return run.table("card_metrics", schema)
 
-    settings = LARGE_STATE | state_split_into(state_partitions)
-    return start_batches(run, "card_metrics", facts, store, "update", interval, settings)
+
+def _new_facts(seen: Table, facts: DataFrame, key: str, label: str) -> DataFrame:
+    """Append the distinct facts that `seen` lacks, sorted by month and `key`, and return them."""
+    new = facts.distinct()
+    if seen.exists():
+        months, keys = BatchKeys.of(facts, "yearmonth", key)
+        new = new.subtract(keys.narrow(seen.read().where(months.in_range())))
+    return seen.append(new.sortWithinPartitions("yearmonth", key), label)
 
 
 def _increments(facts: DataFrame) -> DataFrame:
@@ -52,12 +71,3 @@ def _increments(facts: DataFrame) -> DataFrame:
         money_total(F.when(is_settled(), F.col("pymt_amt"))).alias("settlement_amount"),
         F.count("used_acceptor").alias("distinct_acceptors"),
     )
-
-
-def _totals(increments: DataFrame) -> DataFrame:
-    return increments.groupBy(*_KEY).agg(
-        F.sum("transactions").alias("transactions"),
-        F.sum("declines").alias("declines"),
-        money_total("settlement_amount").alias("settlement_amount"),
-        F.sum("distinct_acceptors").alias("distinct_acceptors"),
-    )

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewharf.operators.dispatch import Delivery, Sender
-from tidewharf.operators.joins import narrowed_to
-from tidewharf.plans.crm.changes import changed_contacts
+from tidewharf.plans.crm.changes import agreed_values, company_relevances, contacts_differing
 from tidewharf.plans.entities import CONTACT
 from tidewharf.plans.feed.audit import send_and_log
 from tidewharf.plans.feed.queue import enqueue, queue_table
 from tidewharf.plans.feed.requests import record_requests
 from tidewharf.run import Run
+from tidewharf.sources.scratch import materialize
 from tidewharf.streaming.batches import start_batches
+from tidewharf.streaming.keys import BatchKeys
 
 
 def stream_contact_changes(
@@ -20,17 +21,21 @@ def stream_contact_changes(
 ) -> StreamingQuery:
     """Queue each distinct change among the arriving matrix rows once.
 
-    The queue itself is the memory of what has been queued, so the stream holds no state.
+    The queue itself is the memory of what has been queued, so the stream holds no state. The mirror
+    and the companies are condensed once per start, and a batch looks up only its own ids.
     """
+    agreed = materialize(agreed_values(run.inputs["crm_mirror"]).sortWithinPartitions("contactid"))
+    relevances = materialize(
+        company_relevances(run.inputs["company_matrix"]).sortWithinPartitions("accountid")
+    )
 
     def store(batch: DataFrame, label: str) -> None:
-        ids, row_count = batch.select("contactid"), batch.count()
-        mirror = narrowed_to(run.inputs["crm_mirror"], "id", ids, row_count)
-        queued = narrowed_to(queue_table(run, CONTACT).read(), "contactid", ids, row_count)
+        ids, accounts = BatchKeys.of(batch, "contactid", "accountid")
         update = F.struct(*CONTACT.columns).alias("update")
-        changed = changed_contacts(batch, run.inputs["company_matrix"], mirror).select(update)
-        new = changed.join(queued.select(update).distinct(), "update", "left_anti")
-        enqueue(run, CONTACT, new.select("update.*"), label)
+        changed = contacts_differing(batch, accounts.narrow(relevances), ids.narrow(agreed))
+        queued = ids.narrow(queue_table(run, CONTACT).read()).select(update).distinct()
+        new = changed.select(update).join(queued, "update", "left_anti").select("update.*")
+        enqueue(run, CONTACT, new.sortWithinPartitions("contactid"), label)
 
     rows = contacts.select(*CONTACT.columns)
     return start_batches(run, "contact_changes", rows, store, interval=interval)

@@ -54,10 +54,8 @@ def card_metrics_stream(
 ) -> DataFrame:
     """Each provider's monthly card metrics, kept current as activity arrives."""
     run = Run.scratch(spark, data_dir)
-    cores = spark.sparkContext.defaultParallelism
-    start = partial(cards.stream_card_metrics, state_partitions=cores)
-    replay(run, start, ["card_activity"], stop_at)
-    return cards.card_metrics_table(run).read()
+    replay(run, cards.stream_card_metrics, ["card_activity"], stop_at)
+    return cards.card_metrics(run)
 
 
 def response_health_stream(
@@ -73,4 +71,4 @@ def feed_ack_stream(spark: SparkSession, data_dir: str, stop_at: datetime = STOP
     """Each queued update with its first 200 response within a day, or as overdue."""
     run = Run.scratch(spark, data_dir)
     replay(run, responses.stream_answers, ["update_queue", "response_log"], stop_at)
-    return responses.answers_table(run).read().drop("week")
+    return responses.update_answers(run)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewharf.functions.times import timestamp
 from tidewharf.run import Run
+from tidewharf.sources.inputs import BATCH_BYTES
 
 # The column that tells, for each input table, when a row became known.
 ARRIVAL_TIMES = {
@@ -39,5 +40,6 @@ def deliver(run: Run, start: Callable[..., StreamingQuery], rows: Mapping[str, D
     for name, arrived in rows.items():
         inbox = (run.warehouse / "inbox" / name).path
         arrived.write.mode("append").parquet(inbox)
-        streams.append(run.spark.readStream.schema(arrived.schema).parquet(inbox))
+        reader = run.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+        streams.append(reader.schema(arrived.schema).parquet(inbox))
     start(run, *streams).awaitTermination()

@@ -2,16 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewharf.functions.times import day_of, hour_start
+from tidewharf.functions.times import hour_start
 from tidewharf.operators.joins import lookup
 from tidewharf.plans.feed.responses import OK, THROTTLED, UNAUTHORIZED, has_status
 from tidewharf.run import Run
 from tidewharf.sources.table import Table
 from tidewharf.streaming.batches import start_batches, state_split_into
+from tidewharf.streaming.keys import BatchKeys
 
 HOURLY_STATE_PARTITIONS = 4
 ANSWER_WITHIN = timedelta(hours=24)
@@ -43,11 +44,11 @@ def stream_response_health(run: Run, log: DataFrame, interval: str | None = None
     return start_batches(run, "response_health", hourly, store, "complete", interval, settings)
 
 
-def answers_table(run: Run) -> Table:
-    schema = """
-        update_id bigint, queued_at timestamp_ntz, answered_at timestamp_ntz, overdue boolean,
-        week date"""
-    return run.table("update_answers", schema, ("week",))
+def update_answers(run: Run) -> DataFrame:
+    """Each queued update as of the last batch: when it was answered, or that it is overdue."""
+    stored = _answers_table(run).read()
+    first = stored.groupBy("update_id", "queued_at").agg(F.min("answered_at").alias("answered_at"))
+    return first.withColumn("overdue", F.col("answered_at").isNull())
 
 
 def stream_answers(
@@ -56,36 +57,29 @@ def stream_answers(
     """Keep, for each queued update, its first 200 response within a day, or that it is overdue.
 
     Either side may come first and arbitrarily late, so a stream-stream join could never drop its
-    state. Both sides are kept in a table by week instead, and a batch recomputes the weeks that it
-    can affect.
+    state. Both sides are kept in a table sorted by update instead. A batch looks up its own
+    updates there, and appends only the answers that it changes.
     """
     updates = queue.selectExpr("update_id", "row_cre_dt AS queued_at")
     responses = log.where(has_status(OK) & F.col("update_id").isNotNull()).selectExpr(
         "update_id", "row_cre_dt AS answered_at"
     )
     events = updates.unionByName(responses, allowMissingColumns=True)
-    events = events.withColumn("week", _week(F.coalesce("queued_at", "answered_at")))
-    history = run.table("update_events", partition_by=("week",))
-    week = F.col("week")
+    history, answers = run.table("update_events"), _answers_table(run)
 
     def store(batch: DataFrame, label: str) -> None:
-        arrived = history.append(batch.distinct(), label)
-        earliest_week = _week(F.col("answered_at") - F.lit(ANSWER_WITHIN))
-        touched = arrived.select(F.explode(F.array(week, earliest_week))).dropna().distinct()
-        weeks = [row[0] for row in touched.collect()]
-        following = [start + timedelta(weeks=1) for start in weeks]
-        stored = history.read()
-        matched = first_answers(
-            stored.where(week.isin(weeks)).select("update_id", "queued_at", "week").dropna(),
-            stored.where(week.isin(weeks + following)).select("update_id", "answered_at").dropna(),
-        )
-        answers_table(run).replace_partitions(matched, label)
+        arrived = history.append(batch.distinct().sortWithinPartitions("update_id"), label)
+        [ids] = BatchKeys.of(arrived, "update_id")
+        known = ids.narrow(history.read())
+        queued, answered = known.drop("answered_at").dropna(), known.drop("queued_at").dropna()
+        changed = first_answers(queued, answered).subtract(ids.narrow(answers.read()))
+        answers.append(changed.sortWithinPartitions("update_id"), label)
 
     return start_batches(run, "update_answers", events, store, interval=interval)
 
 
 def first_answers(updates: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add `answered_at` and `overdue` to each update."""
+    """Add to each update the time of its first response within a day, if any, as `answered_at`."""
     queued_at = F.col("queued_at")
     first = (
         lookup(responses, updates, "update_id", "inner")
@@ -93,9 +87,9 @@ def first_answers(updates: DataFrame, responses: DataFrame) -> DataFrame:
         .groupBy("update_id")
         .agg(F.min("answered_at").alias("answered_at"))
     )
-    answered = updates.join(first, "update_id", "left")
-    return answered.withColumn("overdue", F.col("answered_at").isNull())
+    return updates.join(first, "update_id", "left")
 
 
-def _week(moment: Column) -> Column:
-    return F.trunc(day_of(moment), "week")
+def _answers_table(run: Run) -> Table:
+    schema = "update_id bigint, queued_at timestamp_ntz, answered_at timestamp_ntz"
+    return run.table("update_answers", schema)
