@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import FEED_SETTINGS, assert_same_rows, run_sql, values
+from tests.support import FEED_SETTINGS, assert_same_rows, run_sql, scans_of, values
 from tidewharf.registry import QUERIES
 from tidewharf.sql_text import has_sql
 
@@ -21,6 +21,7 @@ WITH_NEW_UPDATE_IDS = {
     "contact_sync_run",
 }
 WITH_NEW_ALERT_IDS = {"alert_insert_new", "alert_replace_upsert"}
+WITH_CLOCK_TIMES = {"staged_load_progress"}
 
 UNSCALABLE_STEPS = {
     "join without a key": r"CartesianProduct|BroadcastNestedLoopJoin",
@@ -34,8 +35,8 @@ def unscalable_steps(plans: list[str]) -> set[str]:
     return {step for step, pattern in UNSCALABLE_STEPS.items() if re.search(pattern, text)}
 
 
-def without_new_ids(name: str, result: DataFrame) -> DataFrame:
-    """Check the ids that a job is free to choose, and take them out of the comparison."""
+def without_open_values(name: str, result: DataFrame) -> DataFrame:
+    """Check the ids and times that a job is free to choose, and take them out of the comparison."""
     if name in WITH_NEW_UPDATE_IDS:
         ids = values(result, "update_id")
         assert len(set(ids)) == len(ids) and min(ids, default=1) > 0
@@ -46,12 +47,15 @@ def without_new_ids(name: str, result: DataFrame) -> DataFrame:
         highest = max(values(result.where(~is_new), "alert_id"), default=0)
         assert len(set(ids)) == len(ids) and all(new_id > highest for new_id in ids)
         return result.withColumn("alert_id", F.when(~is_new, F.col("alert_id")))
+    if name in WITH_CLOCK_TIMES:
+        assert all(values(result, "recorded_at"))
+        return result.drop("recorded_at")
     return result
 
 
 def check_against_sql(spark, data_dir: str, name: str) -> None:
     result = QUERIES[name](spark, data_dir)
-    assert_same_rows(without_new_ids(name, result), run_sql(data_dir, name))
+    assert_same_rows(without_open_values(name, result), run_sql(data_dir, name))
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +77,21 @@ def test_no_plan_has_an_unscalable_step(sample_run):
     assert sample_run.plans and not unscalable_steps(sample_run.plans)
 
 
+@pytest.mark.parametrize(
+    "name, column",
+    [
+        ("vuln_exposure_mart", "content"),
+        ("vuln_backlog_trend", "content"),
+        ("claim_role_activity", "claim_id"),
+        ("parcel_tariff_costs", "weight_grams"),
+    ],
+)
+def test_the_large_table_is_read_once(spark, event_log, data_dir, name, column):
+    with event_log.plans(spark) as plans:
+        QUERIES[name](spark, data_dir).toArrow()
+    assert scans_of(column, plans) == 1
+
+
 def test_unscalable_steps_are_noticed(spark, event_log):
     with event_log.plans(spark) as plans:
         spark.range(3).crossJoin(spark.range(3)).count()

@@ -9,10 +9,10 @@ from tidewharf.plans.catalog import comments, descriptions
 from tidewharf.plans.claims import search
 from tidewharf.plans.crm import mirror, queueing, staging, sync
 from tidewharf.plans.entities import ACCOUNT, CONTACT
-from tidewharf.plans.feed import audit, bulk, ledger, queue, retries, sending
+from tidewharf.plans.feed import audit, bulk, ledger, progress, queue, retries, sending
 from tidewharf.plans.landing import channels, database
-from tidewharf.plans.reports import closing, freight
-from tidewharf.plans.scanner import assets, loads, mart
+from tidewharf.plans.reports import closing, freight, parcels
+from tidewharf.plans.scanner import assets, loads, mart, trend
 from tidewharf.streaming import cards, contacts, responses, scanner
 
 _AREAS = (
@@ -58,6 +58,7 @@ JOBS = _by_name(
     assets.load_wide_assets,
     assets.merge_assets,
     mart.build_exposure_mart,
+    trend.build_backlog_trend,
     queue.take_over_contact_queue,
     audit.take_over_feed_history,
     queueing.queue_account_changes,
@@ -77,12 +78,15 @@ JOBS = _by_name(
     sending.send_contact_pages,
     sending.send_skipped_contacts,
     sending.resend_contact_queue,
+    progress.open_load_progress,
     ledger.close_open_load,
     retries.requeue_failed_updates,
     retries.send_retry_queue,
     bulk.export_contact_updates,
     bulk.log_bulk_results,
     stores.take_over_alerts,
+    stores.stage_alerts,
+    stores.insert_staged_alerts,
     stores.insert_new_alerts,
     stores.upsert_alerts,
     stores.refresh_downstream,
@@ -97,6 +101,7 @@ JOBS = _by_name(
     comments.write_description_comments,
     closing.publish_final_report,
     freight.run_freight_costs,
+    parcels.rate_parcels,
 )
 
 STREAMS = _by_name(
@@ -108,9 +113,13 @@ STREAMS = _by_name(
     responses.stream_answers,
 )
 
-# The tables whose current state is put together from a journal when they are read.
+# The tables whose current state is put together from a journal or increments when read.
 VIEWS = {
     "account_load_ledger": lambda run: ledger.Ledger(run, ACCOUNT).read(),
     "contact_load_ledger": lambda run: ledger.Ledger(run, CONTACT).read(),
+    "account_load_progress": lambda run: progress.ProgressLog(run, ACCOUNT).read(),
+    "contact_load_progress": lambda run: progress.ProgressLog(run, CONTACT).read(),
+    "card_metrics": cards.card_metrics,
+    "update_answers": responses.update_answers,
     "contact_stage": lambda run: staging.ContactStage(run).read(),
 }
