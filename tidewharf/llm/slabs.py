@@ -39,6 +39,11 @@ class Bytes(NamedTuple):
         buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(kind, len(self.offsets) - 1, buffers)
 
+    def words(self) -> tuple["Bytes", np.ndarray]:
+        """The stretches between ASCII white space, and the offsets of each text's among them."""
+        words, starts = self.stretches((self.data != 0x20) & (self.data - 0x09 > 0x0D - 0x09))
+        return words, np.searchsorted(starts, self.offsets)
+
     def stretches(self, chosen: np.ndarray) -> tuple["Bytes", np.ndarray]:
         """The longest stretches of chosen bytes within each text, and where they start."""
         joined = np.zeros(len(chosen) + 1, bool)

@@ -3,12 +3,14 @@
 Comparing every window of words across the corpus would shuffle several times the corpus. Instead:
 
 1. Every text is recompressed, and only the high-level symbols that anchor its windows are
-   shuffled. Equal windows have equal anchors, so symbols in two documents reveal all repeats.
-2. The windows around shared symbols are verified by naming each as a whole, with 128 bits.
+   shuffled, each with a name for the words under those windows. Equal windows have equal anchors,
+   so shared symbols reveal all repeats. Where the words agree too, the repeat is verified.
+2. Where they differ, which is at the ends of a repeat, the windows are compared one by one.
 3. The words under windows that stand in an earlier document are cut out.
 
-Each slab of texts first settles the repeats among its own documents and passes on only its earliest
-document for each name, so a passage in millions of documents does not crowd one task.
+A repeat is accepted on more than 120 bits of names. Each slab of texts first settles the repeats
+among its own documents and passes on only its earliest document for each name, so a passage in
+millions of documents does not crowd one task.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewharf.llm.recompression import stretch_names, window_anchors
@@ -28,9 +30,9 @@ from tidewharf.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 
-# A span is a range of window starts within one document; a null name marks a settled span.
-_ANCHORS = "doc_id bigint, start int, end int, name bigint"
-_WINDOWS = "doc_id bigint, text_hash bigint, start int, end int, name bigint, second_name bigint"
+# A span is a range of window starts in one text. One that its slab has settled has no name, and a
+# null `second_name` means that its windows have to be compared one by one.
+_SPANS = "doc_id bigint, text_crc bigint, start int, end int, name bigint, second_name bigint"
 _CUT = """doc_id bigint, text string, n_words bigint, n_removed bigint,
     removed array<struct<start: int, end: int>>"""
 
@@ -44,9 +46,7 @@ class _Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Words":
-        text = Bytes.of(texts)
-        spelling, starts = text.stretches((text.data != 0x20) & (text.data - 0x09 > 0x0D - 0x09))
-        offsets = np.searchsorted(starts, text.offsets)
+        spelling, offsets = Bytes.of(texts).words()
         return cls(spelling.to_arrow(), offsets, owners(offsets))
 
     def names(self) -> np.ndarray:
@@ -59,9 +59,11 @@ class _Words(NamedTuple):
         """Whether a whole window of its own text starts at each word."""
         return np.arange(len(self.row)) + window <= self.offsets[1:][self.row]
 
-    def covered(self, spans: pa.Array, overhang: int = 0) -> np.ndarray:
-        """Whether each word is in one of its text's spans, or up to `overhang` words after one."""
-        rows, items = pc.list_parent_indices(spans).to_numpy(), spans.flatten()
+    def covered(self, spans: pa.Array, repeated: bool, overhang: int = 0) -> np.ndarray:
+        """Whether each word is in a span of this kind, or up to `overhang` words after one."""
+        chosen = pc.equal(spans.flatten().field("repeated"), repeated)
+        rows = pc.list_parent_indices(spans).filter(chosen).to_numpy()
+        items = spans.flatten().filter(chosen)
         starts, ends = (
             np.minimum(self.offsets[rows] + edge, self.offsets[rows + 1])
             for edge in (items.field("start").to_numpy(), items.field("end").to_numpy() + overhang)
@@ -92,79 +94,101 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     if window < 1:
         raise ValueError(f"a window must hold at least one word, not {window}")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    suspects = materialize(_spans_with_shared_anchors(texts, window))
+    verdicts = materialize(_per_document(_judged_anchors(texts, window)))
     # Both joins shuffle the same texts by the same key, so Spark shuffles them once.
-    repeats = _repeated_windows(texts.join(suspects, "doc_id", "left"), window)
-    own_spans = F.try_element_at("spans_by_text", F.xxhash64("text")).alias("spans")
-    marked = texts.join(repeats, "doc_id", "left").select("doc_id", "text", own_spans)
-    return marked.mapInArrow(partial(_cut, window), _CUT)
+    repeats = _per_document(_repeated_windows(_with_spans(texts, verdicts), window))
+    return _with_spans(texts, repeats).mapInArrow(partial(_cut, window), _CUT)
 
 
-def _spans_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
-    alike = _rows_of_a_name("name")
-    is_shared = F.min("doc_id").over(alike) < F.max("doc_id").over(alike)
+def _judged_anchors(texts: DataFrame, window: int) -> DataFrame:
+    """The spans that are `repeated`, and those whose anchor also stands among other words."""
+    same_anchor = Window.partitionBy("meeting")
+    words_name, is_settled = F.col("second_name"), F.col("name").isNull()
+    some_name = F.zeroifnull(words_name)
+    words_differ = F.min(some_name).over(same_anchor) < F.max(some_name).over(same_anchor)
     return (
         texts.where(F.col("doc_id").isNotNull())
-        .mapInArrow(partial(_anchors, window), _ANCHORS)
-        .withColumn("shared", F.col("name").isNull() | is_shared)
-        .where("shared")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .select("doc_id", _text_crc(), "text")
+        .mapInArrow(partial(_anchors, window), _SPANS)
+        .withColumn("meeting", _meeting())
+        .withColumns({"rows": F.count("*").over(same_anchor), "differ": words_differ})
+        .where(is_settled | (F.col("rows") > 1))
+        .withColumn("repeated", words_name.isNotNull() & (is_settled | _is_later()))
+        .where(is_settled | F.col("repeated") | F.col("differ"))
     )
 
 
-def _repeated_windows(suspects: DataFrame, window: int) -> DataFrame:
-    is_later = F.col("doc_id") > F.min("doc_id").over(_rows_of_a_name("name", "second_name"))
-    suspect_text = F.when(F.col("spans").isNotNull(), F.col("text")).alias("text")
+def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     return (
-        suspects.select("doc_id", F.xxhash64("text").alias("text_hash"), suspect_text, "spans")
-        .mapInArrow(partial(_windows, window), _WINDOWS)
-        .withColumn("repeated", F.col("name").isNull() | is_later)
+        texts.mapInArrow(partial(_windows, window), _SPANS)
+        .withColumn("meeting", _meeting())
+        .withColumn("repeated", F.col("name").isNull() | _is_later())
         .where("repeated")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("text_hash", "spans")).alias("texts"))
-        .select("doc_id", F.map_from_entries("texts").alias("spans_by_text"))
     )
 
 
-def _rows_of_a_name(name: str, *more: str) -> WindowSpec:
-    """Settled spans have nobody to meet, and are spread by their document."""
-    return Window.partitionBy(F.coalesce(name, "doc_id"), *more)
+def _meeting() -> Column:
+    """Spans meet by their name. Settled ones have nobody to meet, and are spread by document."""
+    return F.coalesce("name", "doc_id")
+
+
+def _is_later() -> Column:
+    return F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("meeting", "second_name"))
+
+
+def _text_crc() -> Column:
+    """Tells apart texts that have the same id."""
+    return F.crc32(F.col("text").cast("binary")).alias("text_crc")
+
+
+def _per_document(spans: DataFrame) -> DataFrame:
+    span = F.struct("text_crc", "start", "end", "repeated")
+    return spans.groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
+
+
+def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    own = F.filter("spans", lambda span: span["text_crc"] == F.col("text_crc"))
+    return texts.join(spans, "doc_id", "left").select("*", _text_crc()).withColumn("spans", own)
 
 
 def _anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for slab in slabs(batches, "text"):
-        words, ids = _Words.of(slab["text"]), slab.select(["doc_id"])
+    for slab in map(_distinct_rows, slabs(batches, "text")):
+        words = _Words.of(slab["text"])
         if not len(places := np.flatnonzero(words.window_starts(window))):
             continue
-        anchors = window_anchors(words.names()[:, 0].copy(), window)
+        first_names, second_names = words.names().T.copy()
+        anchors = window_anchors(first_names, window)
         starts, ends = words.spans(places, anchors[places])
+        name, lengths = anchors[starts], ends - starts
+        second = _span_names(stretch_names(second_names, window)[places], lengths)
         doc_ids = slab["doc_id"].to_numpy()[words.row[starts]]
-        earliest, latest = _id_range(doc_ids, anchors[starts])
-        leads, settled = doc_ids == earliest, np.repeat(earliest < latest, ends - starts)
-        yield _span_rows(ids, words, starts[leads], ends[leads], name=anchors[starts[leads]])
-        yield _span_rows(ids, words, *words.spans(places[settled]), name=None)
+
+        repeated = doc_ids > _least(doc_ids, name + second, name)
+        differ = _least(second, name) != ~_least(~second, name)
+        leads, rows = doc_ids == _least(doc_ids, name), partial(_span_rows, slab, words)
+        yield rows(starts[leads], ends[leads], name[leads], second[leads], unsure=differ[leads])
+        yield rows(*words.spans(places[np.repeat(repeated, lengths)]))
+        yield rows(*words.spans(places[np.repeat(differ & ~repeated, lengths)]), unsure=True)
 
 
 def _windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    suspects = (batch.filter(batch["spans"].is_valid()) for batch in batches)
-    for slab in slabs(suspects, "text"):
-        words, ids = _Words.of(slab["text"]), slab.select(["doc_id", "text_hash"])
-        places = np.flatnonzero(words.covered(slab["spans"]) & words.window_starts(window))
+    judged = (batch.filter(batch["spans"].is_valid()) for batch in batches)
+    for slab in map(_distinct_rows, slabs(judged, "text")):
+        words = _Words.of(slab["text"])
+        repeated, unsure = (words.covered(slab["spans"], verdict) for verdict in (True, False))
+        places = np.flatnonzero(unsure & words.window_starts(window))
         name, second = stretch_names(words.names(), window)[places].T
         doc_ids = slab["doc_id"].to_numpy()[words.row[places]]
-        leads = doc_ids == _id_range(doc_ids, name, second)[0]
-        starts = places[leads]
-        yield _span_rows(ids, words, starts, starts + 1, name=name[leads], second_name=second[leads])
-        yield _span_rows(ids, words, *words.spans(places[~leads]), name=None, second_name=None)
+        leads = doc_ids == _least(doc_ids, name, second)
+        repeated[places[~leads]] = True
+        yield _span_rows(slab, words, places[leads], places[leads] + 1, name[leads], second[leads])
+        yield _span_rows(slab, words, *words.spans(np.flatnonzero(repeated)))
 
 
 def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches, "text"):
         words = _Words.of(slab["text"])
-        removed = words.covered(slab["spans"], overhang=window - 1)
+        removed = words.covered(slab["spans"], repeated=True, overhang=window - 1)
         kept_offsets = offsets_of(~removed)[words.offsets]
         kept = lists(kept_offsets, words.spelling.filter(~removed))
         starts, ends = words.spans(np.flatnonzero(removed))
@@ -180,25 +204,38 @@ def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
 
 
-def _id_range(doc_ids: np.ndarray, *names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each occurrence of a name, the smallest and the greatest id that has this name."""
+def _distinct_rows(slab: pa.RecordBatch) -> pa.RecordBatch:
+    keys = np.column_stack([slab["doc_id"], slab["text_crc"]])
+    return slab.take(np.unique(keys, axis=0, return_index=True)[1])
+
+
+def _span_names(window_names: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Spans that hold the same windows get the same name."""
+    return np.add.reduceat(window_names, offsets_of(lengths)[:-1])
+
+
+def _least(values: np.ndarray, *names: np.ndarray) -> np.ndarray:
+    """For each occurrence of a name, the least of the values that have this name."""
     order = np.argsort(names[0])
     begins = changes(*(name[order] for name in names))
-    group = np.empty(len(order), np.int64)
-    group[order] = np.cumsum(begins) - 1
-    ids, firsts = doc_ids[order], np.flatnonzero(begins)
-    return np.minimum.reduceat(ids, firsts)[group], np.maximum.reduceat(ids, firsts)[group]
+    least = np.empty_like(values)
+    least[order] = np.minimum.reduceat(values[order], np.flatnonzero(begins))[np.cumsum(begins) - 1]
+    return least
 
 
 def _span_rows(
-    ids: pa.RecordBatch,
+    slab: pa.RecordBatch,
     words: _Words,
     starts: np.ndarray,
     ends: np.ndarray,
-    **names: np.ndarray | None,
+    name: np.ndarray | None = None,
+    second_name: np.ndarray | None = None,
+    unsure: np.ndarray | bool = False,
 ) -> pa.RecordBatch:
-    owner = ids.take(words.row[starts])
-    columns = dict(zip(owner.schema.names, owner.columns)) | words.in_own_text(starts, ends)
-    for column, name in names.items():
-        columns[column] = pa.nulls(len(starts), pa.int64()) if name is None else name.view(np.int64)
-    return pa.record_batch(columns)
+    def column(values: np.ndarray | None, is_null: np.ndarray | bool) -> pa.Array:
+        filled = np.zeros(len(starts), np.int64) if values is None else values.view(np.int64)
+        return pa.array(filled, mask=np.full(len(starts), is_null))
+
+    owner = {key: slab[key].take(words.row[starts]) for key in ("doc_id", "text_crc")}
+    names = {"name": column(name, name is None), "second_name": column(second_name, unsure)}
+    return pa.record_batch(owner | words.in_own_text(starts, ends) | names)
