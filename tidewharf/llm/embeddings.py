@@ -41,7 +41,7 @@ class PivotIndex:
     is described by its `described_by` nearest ones, and posted under every `list_pivots` of its
     `posted_under` nearest. Candidates share at least `min_shared` of the describing pivots.
 
-    The defaults find about 99 in 100 pairs at a cosine of 0.95, and give 2 million lists. For
+    The defaults find about 97 in 100 pairs at a cosine of 0.95, and give 2 million lists. For
     billions of vectors take `pivots=8192, posted_under=9, list_pivots=3`. `part_rows`, the size of
     the parts of a long list, changes the plan and not the result.
     """
@@ -126,6 +126,7 @@ def choose_pivots(distinct: DataFrame, count: int, min_cosine: float) -> np.ndar
     """Unit vectors from a sample of `count` rows, no two within twice the angle of a link.
 
     Pivots out of one group of near copies would be ranked by noise, which would part that group.
+    Vectors that all lie in a narrow cone get few pivots, and so long lists: centre them first.
     """
     picked = distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(count).select("first_id")
     sample = distinct.join(F.broadcast(picked), "first_id").toArrow().sort_by("first_id")
