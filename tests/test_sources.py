@@ -170,7 +170,7 @@ def test_rows_are_counted_even_if_the_optimiser_finds_that_there_are_none(spark)
 
 
 def test_a_folder_tree_reads_like_the_landed_files(spark, tmp_path):
-    contents = {"channels/region=north/a b%20#1.csv": "é\r\n", "scanner/x.json": "{}"}
+    contents = {"channels/region=north/a b%20#1.csv": "é\r\n", "scanner/x.json": "{}", "y/z": ""}
     for path, content in contents.items():
         file = tmp_path / "the landing" / path
         file.parent.mkdir(parents=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -38,6 +39,13 @@ class Folder:
         """The bytes of all files in and below the folder."""
         return self._fs.getContentSummary(self._location).getLength()
 
+    def empty_files(self) -> Iterator[tuple[str, int]]:
+        """The path, and the time of change in epoch milliseconds, of all files without content."""
+        files = self._fs.listFiles(self._location, True)
+        while files.hasNext():
+            if not (status := files.next()).getLen():
+                yield status.getPath().toString(), status.getModificationTime()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open((self / name)._location)
         try:

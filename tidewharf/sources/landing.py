@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +20,17 @@ def read_landing_folder(
 ) -> DataFrame:
     """Read a tree of UTF-8 files into the layout of the landed_files table.
 
-    Paths are relative to `path`, and folder names such as `region=north` add no column. As
-    always, Spark passes over empty files and names that start with a dot or an underscore. With
-    `batch_bytes`, the files are a stream whose batches have about that size.
+    Paths are relative to `path`, and folder names such as `region=north` add no column. As always
+    in Spark, names that start with a dot or an underscore are passed over. With `batch_bytes`, the
+    files are a stream whose batches have about that size; only a stream passes over empty files.
     """
+    root = Folder(spark, path)
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes) if batch_bytes else spark.read
     files = reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    if not batch_bytes:
+        files = files.unionByName(_empty_files(root))
     return files.select(
-        _relative(F.col("path"), Folder(spark, path)).alias("file_path"),
+        _relative(F.col("path"), root).alias("file_path"),
         as_utc(F.col("modificationTime")).alias("load_timestamp"),
         F.col("content").cast("string").alias("content"),
     )
@@ -72,5 +76,16 @@ def quarantined(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("outcome") != LOADED)
 
 
+def _empty_files(root: Folder) -> DataFrame:
+    """Spark's readers give no row for an empty file, which would never reach the quarantine."""
+    columns = pa.schema({"path": pa.string(), "millis": pa.int64()})
+    found = [dict(zip(columns.names, file)) for file in root.empty_files()]
+    return (
+        root.spark.createDataFrame(pa.Table.from_pylist(found, columns))
+        .where(~_relative(F.col("path"), root).rlike("(^|/)[._]"))
+        .selectExpr("path", "timestamp_millis(millis) modificationTime", "0L length", "X'' content")
+    )
+
+
 def _relative(path: Column, root: Folder) -> Column:
     return F.substr(path, F.lit(len(root.qualified.rstrip("/") + "/") + 1))
