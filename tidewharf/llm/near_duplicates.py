@@ -4,32 +4,27 @@ Two fingerprints that differ in at most `max_distance` bits agree on one of `max
 blocks. Distinct fingerprints are joined on their blocks and verified, so copies cost one row.
 """
 
-import string
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.llm import hamming
 from tidewharf.llm.clusters import with_component_id
-from tidewharf.llm.columns import distinct_documents, document_key, words
-from tidewharf.llm.simhash import bit_votes, shingles, winning_bits
-from tidewharf.llm.slabs import slabs
+from tidewharf.llm.columns import distinct_documents, document_key
+from tidewharf.llm.slabs import Bytes, lists, owners, slabs, with_slab_results
 from tidewharf.operators.graphs import least_connected
 from tidewharf.operators.joins import lookup
 from tidewharf.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-
-
-def shingle_simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The bits set in over half of the shingles' XXH64 hashes, with A to Z in lower case."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return winning_bits(bit_votes(shingles(words(lowered), shingle_words, F.xxhash64)))
+HASH_SEED = 42
 
 
 def near_duplicate_classes(
@@ -40,6 +35,9 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `fingerprint` and `component_id`.
 
+    A fingerprint has the bits that are set in over half of the XXH64 hashes of the text's shingles,
+    with A to Z in lower case; a text with fewer words is one shingle.
+
     The component id is the smallest id that a chain of close fingerprints leads to. Null and
     empty texts have the fingerprint 0 and link like any other. A row without an id is linked too,
     but never names a class that has an id. `bucket_rows` changes the plan, not the result.
@@ -60,8 +58,10 @@ def drop_near_duplicates(
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows: int) -> DataFrame:
     """Each row's document `key`, its `fingerprint` and the key of its class's `keeper`."""
     hamming.check_radius(max_distance)
-    fingerprint = shingle_simhash("text", shingle_words).alias("fingerprint")
-    prints = materialize(docs.select(document_key(), fingerprint))
+    keyed, compute = docs.select(document_key(), "text"), partial(_fingerprints, shingle_words)
+    prints = materialize(
+        with_slab_results(keyed, F.col("text"), "fingerprint bigint", compute, replacing=["text"])
+    )
     seniority = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
 
@@ -77,6 +77,32 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows
     return lookup(prints, keepers, "fingerprint")
 
 
+def _fingerprints(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
+    rows, hashes = _shingle_hashes(texts, shingle_words)
+    # Counting each text's byte values first is much cheaper than spreading every hash into bits.
+    byte_values = np.arange(256, dtype=np.uint8)[:, None]
+    votes_of_value = np.unpackbits(byte_values, axis=1, bitorder="little") * 2.0 - 1
+    votes = [
+        np.bincount(rows * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ votes_of_value
+        for byte in hashes.view(np.uint8).reshape(-1, 8).T
+    ]
+    return [np.packbits(np.hstack(votes) > 0, bitorder="little").view("<i8")]
+
+
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every shingle of the texts, the row that it is from and its hash."""
+    words, offsets = Bytes.of(pc.ascii_lower(texts)).words()
+    rows, places = owners(offsets), np.arange(offsets[-1])
+    stops = np.minimum(places + shingle_words, offsets[rows + 1])
+    is_shingle = (stops - places == shingle_words) | (places == offsets[rows])
+    [spaced] = pc.binary_join(lists(offsets[[0, -1]], words.to_arrow()), b" ").to_pylist()
+    word_starts = words.offsets + np.arange(len(words.offsets))
+    starts, ends = word_starts[places[is_shingle]], word_starts[stops[is_shingle]] - 1
+    digest = xxhash.xxh64_intdigest
+    hashes = [digest(spaced[a:b], HASH_SEED) for a, b in zip(starts.tolist(), ends.tolist())]
+    return rows[is_shingle], np.array(hashes, "<u8")
+
+
 def _spanning_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges that connect what the neighbour lists connect, at most one per fingerprint and slab."""
     for slab in slabs(batches, "neighbours"):

@@ -1,81 +1,19 @@
-"""SimHash (Charikar, 2002) as a column expression: hashes vote on each of 64 bits."""
-
-from collections.abc import Callable
+"""64-bit fingerprints as bigint columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewharf.llm.columns import div, let
-
 BITS = 64
 
-# Eight counters share one bigint, a byte each. 127 hashes cannot overflow the signed top byte.
-_LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
-_HASHES_PER_COUNT = 127
-
-
-def shingles(words: Column, length: int, describe: Callable[[Column], Column]) -> Column:
-    """`describe` each `length` consecutive words, joined by spaces; fewer words make one."""
-
-    def of(words: Column) -> Column:
-        def shingle(start: Column) -> Column:
-            return describe(F.concat_ws(" ", *(F.get(words, start + n) for n in range(length))))
-
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - length, F.lit(0)))
-        return F.transform(F.slice(starts, 1, F.size(words)), shingle)
-
-    return let(words, of)
-
-
-def bit_votes(hashes: Column) -> Column:
-    """For each bit, lowest first, how many more of the `hashes` have it set than clear."""
-
-    def packed_counts(some: Column) -> Column:
-        return F.transform(
-            F.lit(list(range(8))),
-            lambda bit: F.aggregate(
-                some,
-                F.lit(0).cast("bigint"),
-                lambda count, one: count + shift_right(one, bit).bitwiseAND(_LOW_BIT_OF_EACH_BYTE),
-            ),
-        )
-
-    def add(votes: Column, packed: Column) -> Column:
-        return F.transform(
-            votes,
-            lambda vote, bit: vote + 2 * shift_right(packed[bit % 8], bit - bit % 8).bitwiseAND(255),
-        )
-
-    def count(hashes: Column) -> Column:
-        def add_part(votes: Column, part: Column) -> Column:
-            some = F.slice(hashes, part * _HASHES_PER_COUNT + 1, _HASHES_PER_COUNT)
-            return let(packed_counts(some), lambda packed: add(votes, packed))
-
-        parts = F.sequence(F.lit(0), div(F.size(hashes), _HASHES_PER_COUNT).cast("int"))
-        return F.aggregate(parts, F.array_repeat(-F.size(hashes).cast("bigint"), BITS), add_part)
-
-    return let(hashes, count)
-
-
-def winning_bits(votes: Column) -> Column:
-    """The bigint that has the bits with a positive vote."""
-    return bit_mask(F.transform(votes, lambda vote, bit: F.when(vote > 0, bit)))
-
 
 def bit_mask(bits: Column) -> Column:
-    """The bigint that has the listed bits; null entries are passed over."""
+    """The bigint that has the listed bits."""
     one = F.lit(1).cast("bigint")
     return F.aggregate(
-        F.array_compact(bits),
-        one - 1,
-        lambda mask, bit: mask.bitwiseOR(F.call_function("shiftleft", one, bit)),
+        bits, one - 1, lambda mask, bit: mask.bitwiseOR(F.call_function("shiftleft", one, bit))
     )
 
 
-def shift_right(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftrightunsigned", value, bits)
-
-
 def distance(one: Column, other: Column) -> Column:
     """The number of bits in which two fingerprints differ."""
     return F.bit_count(one.bitwiseXOR(other))
