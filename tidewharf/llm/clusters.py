@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tidewharf.operators.graphs import connected_components
 from tidewharf.operators.joins import lookup
-from tidewharf.sources.scratch import materialize
+from tidewharf.sources.scratch import counting, materialize
+
+_EDGES_PER_TASK = 500_000
 
 
 def with_component_id(nodes: DataFrame, node: str, least_id: str, edges: DataFrame) -> DataFrame:
@@ -13,7 +15,11 @@ def with_component_id(nodes: DataFrame, node: str, least_id: str, edges: DataFra
 
     `nodes` has one row per value of `node`, and the edges (`src`, `dst`) hold such values.
     """
-    components = connected_components(edges).withColumnRenamed("node", node)
+    # Stored first, so that finding the edges and merging them do not each hold a Python worker.
+    # The more edges a task holds, the fewer passes the merging takes.
+    stored, edge_count = counting(materialize, edges)
+    packed = stored.coalesce(edge_count // _EDGES_PER_TASK + 1)
+    components = connected_components(packed, _EDGES_PER_TASK).withColumnRenamed("node", node)
     linked = materialize(components.join(nodes.select(*sorted({node, least_id})), node))
     names = linked.groupBy("component").agg(F.min(least_id).alias("component_id"))
     named = lookup(linked, names, "component").select(node, "component_id")

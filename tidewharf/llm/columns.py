@@ -44,7 +44,9 @@ def ceil_div(dividend: Column, divisor: int) -> Column:
 
 def document_key() -> Column:
     """A join key for a document that also holds where ids are null or shared by two texts."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # The type that it has once stored; a join would otherwise cast it, and shuffle again.
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>").alias("key")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
+_LINKS_PER_SLAB = 200_000
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -105,7 +107,7 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
 
 def _spanning_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges that connect what the neighbour lists connect, at most one per fingerprint and slab."""
-    for slab in slabs(batches, "neighbours"):
+    for slab in slabs(batches, "neighbours", _LINKS_PER_SLAB):
         own = slab["fingerprint"].take(pc.list_parent_indices(slab["neighbours"]))
         ends = np.concatenate([own, slab["neighbours"].flatten()])
         nodes, numbers = np.unique(ends, return_inverse=True)
