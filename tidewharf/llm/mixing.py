@@ -36,7 +36,7 @@ from tidewharf.sources.scratch import materialize
 Weighting = Callable[[DataFrame], DataFrame]
 
 _DRAWS_PER_ROW = 4096
-_SHUFFLE_ROUNDS = 48
+_SHUFFLE_ROUNDS = 32
 
 
 @dataclass(frozen=True)
@@ -182,13 +182,16 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which fits any size.
     """
 
-    def swap_or_not(index: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - index, size)
-        swaps = F.xxhash64(key, step, F.greatest(index, partner)) < 0
-        return F.when(swaps, partner).otherwise(index)
+    def swap_or_not(index: Column, round_key: Column) -> Column:
+        def choose(partner: Column) -> Column:
+            swaps = F.xxhash64(round_key, F.greatest(index, partner)) < 0
+            return F.when(swaps, partner).otherwise(index)
+
+        return let(F.pmod(round_key % size - index, size), choose)
 
     steps = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
-    return F.aggregate(steps, index.cast("bigint"), swap_or_not)
+    round_keys = let(key, lambda key: F.transform(steps, lambda step: F.xxhash64(key, step)))
+    return F.aggregate(round_keys, index.cast("bigint"), swap_or_not)
 
 
 def _with_targets(weighed: DataFrame, settings: MixSettings) -> DataFrame:
@@ -232,8 +235,7 @@ def _draws_per_shard(sources: DataFrame, settings: MixSettings) -> DataFrame:
     tickets = F.explode(F.sequence("start", F.least(F.col("start") + _DRAWS_PER_ROW - 1, last)))
     position = permuted(F.col("ticket"), F.lit(draw_count), F.lit(settings.seed))
     return (
-        ranges.withColumn("start", starts)
-        .repartition(sources.sparkSession.sparkContext.defaultParallelism, "start")
+        _spread(ranges.withColumn("start", starts), "start")
         .select("origin", tickets.alias("ticket"))
         .groupBy("origin", div(position, settings.shard_blocks).alias("shard"))
         .agg(F.count("*").alias("draws"))
@@ -254,7 +256,7 @@ def _slots(draws: DataFrame, sources: DataFrame, settings: MixSettings) -> DataF
         F.xxhash64("origin", "draw", seed), "origin", "draw"
     )
     return (
-        lookup(counted, sources, "origin")
+        _spread(lookup(counted, sources, "origin"), "origin", "shard")
         .withColumn("draw", draw)
         .select(
             "shard",
@@ -281,3 +283,8 @@ def _pieces(documents: DataFrame, slots: DataFrame, block_words: int) -> DataFra
         .where(F.col("length") > 0)
         .drop("block", "block_length")
     )
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to be multiplied; by their size they would get one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
