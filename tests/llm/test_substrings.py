@@ -83,6 +83,13 @@ def test_odd_rows_have_defined_results(spark):
     assert_matches_brute_force(with_clashing_columns(documents(spark, rows)), rows)
 
 
+def test_texts_that_repeat_themselves_send_each_name_once(spark, event_log):
+    rows = [(doc_id, f"w{doc_id} " + "tick tock " * (500 + doc_id)) for doc_id in range(12)]
+    with event_log.work(spark) as work:
+        assert_matches_brute_force(documents(spark, rows).repartition(4), rows)
+    assert work["shuffled"] < 500
+
+
 def test_removed_spans_are_word_positions(spark, tmp_path):
     passage = prose(random.Random(4), 15)
     documents(spark, [(1, passage), (2, f"a b {passage} c")]).write.parquet(f"{tmp_path}/docs")

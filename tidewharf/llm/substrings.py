@@ -13,7 +13,7 @@ among its own documents and passes on only its earliest document for each name,
 millions of documents does not crowd one task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -31,8 +31,10 @@ from tidewharf.sources.scratch import materialize
 WINDOW_WORDS = 13
 
 # A span is a range of window starts in one text. One that its slab has settled has no name, and a
-# null `second_name` means that its windows have to be compared one by one.
-_SPANS = "doc_id bigint, text_crc bigint, start int, end int, name bigint, second_name bigint"
+# null `second_name` means that its windows have to be compared one by one. `echoes` are further
+# spans of the same text with the same names.
+_SPANS = """doc_id bigint, text_crc bigint, start int, end int, name bigint, second_name bigint,
+    echoes array<struct<start: int, end: int>>"""
 _CUT = """doc_id bigint, text string, n_words bigint, n_removed bigint,
     removed array<struct<start: int, end: int>>"""
 
@@ -76,9 +78,11 @@ class _Words(NamedTuple):
         begins = changes(places - np.arange(len(places)), self.row[places], *equal)
         return places[begins], places[np.roll(begins, -1)] + 1
 
-    def in_own_text(self, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+    def in_own_text(self, starts: np.ndarray, ends: np.ndarray) -> pa.StructArray:
+        """The spans as `start` and `end`, counted from the beginning of their text."""
         before = self.offsets[self.row[starts]]
-        return {"start": np.int32(starts - before), "end": np.int32(ends - before)}
+        edges = [np.int32(starts - before), np.int32(ends - before)]
+        return pa.StructArray.from_arrays(edges, ["start", "end"])
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -102,15 +106,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
 def _judged_anchors(texts: DataFrame, window: int) -> DataFrame:
     """The spans that are `repeated`, and those whose anchor also stands among other words."""
+    identified = texts.dropna(subset="doc_id").select("*", _text_crc())
     same_anchor = Window.partitionBy("meeting")
     words_name, is_settled = F.col("second_name"), F.col("name").isNull()
     some_name = F.zeroifnull(words_name)
     words_differ = F.min(some_name).over(same_anchor) < F.max(some_name).over(same_anchor)
     return (
-        texts.where(F.col("doc_id").isNotNull())
-        .select("doc_id", _text_crc(), "text")
-        .mapInArrow(partial(_anchors, window), _SPANS)
-        .withColumn("meeting", _meeting())
+        _spans_of(identified, partial(_anchors, window))
         .withColumns({"rows": F.count("*").over(same_anchor), "differ": words_differ})
         .where(is_settled | (F.col("rows") > 1))
         .withColumn("repeated", words_name.isNotNull() & (is_settled | _is_later()))
@@ -119,17 +121,18 @@ def _judged_anchors(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    return (
-        texts.mapInArrow(partial(_windows, window), _SPANS)
-        .withColumn("meeting", _meeting())
-        .withColumn("repeated", F.col("name").isNull() | _is_later())
-        .where("repeated")
-    )
+    spans = _spans_of(texts, partial(_windows, window))
+    return spans.withColumn("repeated", F.col("name").isNull() | _is_later()).where("repeated")
+
 
+def _spans_of(texts: DataFrame, find: Callable) -> DataFrame:
+    """The spans that `find` gives, with the key of their `meeting`: a name, or else the document.
 
-def _meeting() -> Column:
-    """Spans meet by their name. Settled ones have nobody to meet, and are spread by document."""
-    return F.coalesce("name", "doc_id")
+    What a slab settles depends on who is in it. Sorting makes a task that is redone after the loss
+    of an executor give exactly the same rows.
+    """
+    spans = texts.sortWithinPartitions("doc_id", "text_crc").mapInArrow(find, _SPANS)
+    return spans.withColumn("meeting", F.coalesce("name", "doc_id"))
 
 
 def _is_later() -> Column:
@@ -142,8 +145,12 @@ def _text_crc() -> Column:
 
 
 def _per_document(spans: DataFrame) -> DataFrame:
-    span = F.struct("text_crc", "start", "end", "repeated")
-    return spans.groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
+    with_echoes = F.array_append(F.coalesce("echoes", F.array()), F.struct("start", "end"))
+    return (
+        spans.select("doc_id", "text_crc", "repeated", F.inline(with_echoes))
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("text_crc", "start", "end", "repeated")).alias("spans"))
+    )
 
 
 def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -165,10 +172,11 @@ def _anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
         repeated = doc_ids > _least(doc_ids, name + second, name)
         differ = _least(second, name) != ~_least(~second, name)
-        leads, rows = doc_ids == _least(doc_ids, name), partial(_span_rows, slab, words)
-        yield rows(starts[leads], ends[leads], name[leads], second[leads], unsure=differ[leads])
-        yield rows(*words.spans(places[np.repeat(repeated, lengths)]))
-        yield rows(*words.spans(places[np.repeat(differ & ~repeated, lengths)]), unsure=True)
+        leads = doc_ids == _least(doc_ids, name)
+        leading = (values[leads] for values in (starts, ends, name, second, differ))
+        yield _named_rows(slab, words, *leading)
+        for verdict, settled in ((True, repeated), (False, differ & ~repeated)):
+            yield _settled_rows(slab, words, places[np.repeat(settled, lengths)], verdict)
 
 
 def _windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +189,8 @@ def _windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         doc_ids = slab["doc_id"].to_numpy()[words.row[places]]
         leads = doc_ids == _least(doc_ids, name, second)
         repeated[places[~leads]] = True
-        yield _span_rows(slab, words, places[leads], places[leads] + 1, name[leads], second[leads])
-        yield _span_rows(slab, words, *words.spans(np.flatnonzero(repeated)))
+        yield _named_rows(slab, words, places[leads], places[leads] + 1, name[leads], second[leads])
+        yield _settled_rows(slab, words, np.flatnonzero(repeated), repeated=True)
 
 
 def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +200,7 @@ def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         kept_offsets = offsets_of(~removed)[words.offsets]
         kept = lists(kept_offsets, words.spelling.filter(~removed))
         starts, ends = words.spans(np.flatnonzero(removed))
-        spans = pa.record_batch(words.in_own_text(starts, ends)).to_struct_array()
+        spans = words.in_own_text(starts, ends)
         yield pa.record_batch(
             {
                 "doc_id": slab["doc_id"],
@@ -223,19 +231,43 @@ def _least(values: np.ndarray, *names: np.ndarray) -> np.ndarray:
     return least
 
 
-def _span_rows(
+def _named_rows(
     slab: pa.RecordBatch,
     words: _Words,
     starts: np.ndarray,
     ends: np.ndarray,
-    name: np.ndarray | None = None,
-    second_name: np.ndarray | None = None,
-    unsure: np.ndarray | bool = False,
+    name: np.ndarray,
+    second_name: np.ndarray,
+    unsure: np.ndarray | None = None,
 ) -> pa.RecordBatch:
-    def column(values: np.ndarray | None, is_null: np.ndarray | bool) -> pa.Array:
-        filled = np.zeros(len(starts), np.int64) if values is None else values.view(np.int64)
-        return pa.array(filled, mask=np.full(len(starts), is_null))
+    """One row for each text and pair of names, however often the text repeats itself."""
+    rows = words.row[starts]
+    order = np.argsort(name + second_name + rows.astype(np.uint64))
+    is_first = changes(name[order], second_name[order], rows[order])
+    first, later = order[is_first], order[~is_first]
+    echo_counts = np.diff(np.flatnonzero(is_first), append=len(order)) - 1
+    echoes = pa.ListArray.from_arrays(
+        pa.array(offsets_of(echo_counts), pa.int32()),
+        words.in_own_text(starts[later], ends[later]),
+        mask=pa.array(echo_counts == 0),
+    )
+    names = pa.array(name.view(np.int64)), pa.array(second_name.view(np.int64), mask=unsure)
+    return _rows(slab, words, starts[first], ends[first], *(n.take(first) for n in names), echoes)
+
+
+def _settled_rows(
+    slab: pa.RecordBatch, words: _Words, places: np.ndarray, repeated: bool
+) -> pa.RecordBatch:
+    starts, ends = words.spans(places)
+    no_name = pa.nulls(len(starts), pa.int64())
+    no_echoes = pa.nulls(len(starts), pa.list_(words.in_own_text(starts, ends).type))
+    second_name = no_name.fill_null(0) if repeated else no_name
+    return _rows(slab, words, starts, ends, no_name, second_name, no_echoes)
+
 
-    owner = {key: slab[key].take(words.row[starts]) for key in ("doc_id", "text_crc")}
-    names = {"name": column(name, name is None), "second_name": column(second_name, unsure)}
-    return pa.record_batch(owner | words.in_own_text(starts, ends) | names)
+def _rows(
+    slab: pa.RecordBatch, words: _Words, starts: np.ndarray, ends: np.ndarray, *described: pa.Array
+) -> pa.RecordBatch:
+    owner = slab.select(["doc_id", "text_crc"]).take(words.row[starts])
+    columns = [*owner.columns, *words.in_own_text(starts, ends).flatten(), *described]
+    return pa.record_batch(columns, "doc_id text_crc start end name second_name echoes".split())
