@@ -9,7 +9,9 @@ from tidewharf.session import build_session
 
 @pytest.fixture(scope="session")
 def event_log(tmp_path_factory) -> EventLog:
-    return EventLog(tmp_path_factory.mktemp("events"))
+    folder = tmp_path_factory.getbasetemp() / "events"
+    folder.mkdir(exist_ok=True)
+    return EventLog(folder)
 
 
 @pytest.fixture(scope="session")
