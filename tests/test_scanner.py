@@ -4,7 +4,6 @@ import json
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import values
 from tidewharf.plans.scanner import assets, loads, mart, quality, trend
@@ -217,10 +216,9 @@ def test_the_field_profile_counts_a_repeated_member_and_entries_stay_json(sandbo
 
 @pytest.mark.thorough
 def test_a_file_of_140_megabytes_is_profiled(sandbox):
-    entry = json.dumps({"note": "x" * 1000}) + ","
-    content = F.concat("content", F.repeat(F.lit(entry), 140_000), F.lit("null]}"))
-    start = sandbox.files({"scanner/teams-1": '{"teams": ['}).repartition(1)
-    profile = quality.field_profile(start.withColumn("content", content))
+    content = export("teams", *[{"note": "x" * 1000}] * 140_000)
+    run = sandbox.fill(landed_files=[{"file_path": "scanner/teams-1", "content": content}])
+    profile = quality.field_profile(run.inputs["landed_files"])
     assert values(profile, "member_name", "occurrences") == [("note", 140_000)]
 
 
