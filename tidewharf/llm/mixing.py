@@ -270,6 +270,7 @@ def _slots(draws: DataFrame, sources: DataFrame, settings: MixSettings) -> DataF
 
 
 def _pieces(documents: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
+    """Spark would size the slots by the few counts that they came from, and broadcast them."""
     offset, end = F.col("offset"), F.col("offset") + F.col("size")
     block = F.explode(F.sequence(div(offset, block_words), div(end - 1, block_words)))
     block_start = F.col("block") * block_words
@@ -278,7 +279,7 @@ def _pieces(documents: DataFrame, slots: DataFrame, block_words: int) -> DataFra
     return (
         documents.where(F.col("size") > 0)
         .withColumn("block", block)
-        .join(slots, ["origin", "block"])
+        .join(slots.hint("merge"), ["origin", "block"])
         .withColumns({"start": (first - offset).cast("int"), "length": length.cast("int")})
         .where(F.col("length") > 0)
         .drop("block", "block_length")
