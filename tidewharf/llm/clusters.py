@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewharf.llm.steps import store_narrow
 from tidewharf.operators.graphs import connected_components
 from tidewharf.operators.joins import lookup
-from tidewharf.sources.scratch import counting, materialize
+from tidewharf.sources.scratch import counting
 
 _EDGES_PER_TASK = 500_000
 
@@ -17,10 +18,10 @@ def with_component_id(nodes: DataFrame, node: str, least_id: str, edges: DataFra
     """
     # Stored first, so that finding the edges and merging them do not each hold a Python worker.
     # The more edges a task holds, the fewer passes the merging takes.
-    stored, edge_count = counting(materialize, edges)
+    stored, edge_count = counting(store_narrow, edges)
     packed = stored.coalesce(edge_count // _EDGES_PER_TASK + 1)
     components = connected_components(packed, _EDGES_PER_TASK).withColumnRenamed("node", node)
-    linked = materialize(components.join(nodes.select(*sorted({node, least_id})), node))
+    linked = store_narrow(components.join(nodes.select(*sorted({node, least_id})), node))
     names = linked.groupBy("component").agg(F.min(least_id).alias("component_id"))
     named = lookup(linked, names, "component").select(node, "component_id")
     return nodes.join(named, node, "left").withColumn(

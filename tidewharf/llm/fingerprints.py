@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tidewharf.llm import hamming
 from tidewharf.llm.columns import div, exactly, words
 from tidewharf.llm.simhash import BITS, distance
+from tidewharf.llm.steps import store_narrow
 from tidewharf.operators.joins import lookup
-from tidewharf.sources.scratch import materialize
 
 TERM_WORDS = 2
 RADIUS = 3
@@ -80,7 +80,7 @@ def fingerprints_within(
     hamming.check_radius(radius)
     blocks = hamming.block_edges(radius + leading_blocks)
     tables = (_table_bucket(blocks, front) for front in combinations(blocks, leading_blocks))
-    distinct = materialize(rows.select("fingerprint").dropna().distinct())
+    distinct = store_narrow(rows.select("fingerprint").dropna().distinct())
     postings = distinct.select("fingerprint", F.explode(F.array(*tables)).alias("bucket"))
     return hamming.neighbours_in_buckets(postings, radius, bucket_rows)
 
@@ -90,7 +90,7 @@ def with_near_count(rows: DataFrame, radius: int = RADIUS) -> DataFrame:
 
     The rows are read several times, so they should be stored.
     """
-    copies = materialize(rows.groupBy("fingerprint").agg(F.count("*").alias("copies")))
+    copies = store_narrow(rows.groupBy("fingerprint").agg(F.count("*").alias("copies")))
     neighbours = lookup(fingerprints_within(copies, radius), copies, "fingerprint")
     # Being close is mutual, so a fingerprint tells its neighbours about its further copies.
     counts = (

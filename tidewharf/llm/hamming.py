@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tidewharf.llm.columns import let
 from tidewharf.llm.simhash import BITS, bit_mask, distance
+from tidewharf.llm.steps import store_narrow
 from tidewharf.operators.joins import lookup
-from tidewharf.sources.scratch import counting, materialize
+from tidewharf.sources.scratch import counting
 
 BUCKET_ROWS = 1024
 
@@ -49,7 +50,7 @@ def neighbours_in_buckets(postings: DataFrame, radius: int, bucket_rows: int) ->
     found, crowded_count = [], None
     while crowded_count != 0:
         posted, crowded_count = counting(
-            materialize,
+            store_narrow,
             lookup(postings, _shared_buckets(postings, radius, bucket_rows), "bucket", "inner"),
             F.col("blocks").isNotNull(),
         )

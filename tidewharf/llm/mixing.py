@@ -29,6 +29,7 @@ from tidewharf.llm.columns import (
     words,
 )
 from tidewharf.llm.ordering import with_earlier_totals
+from tidewharf.llm.steps import store_narrow
 from tidewharf.operators.joins import lookup
 from tidewharf.sources.scratch import materialize
 
@@ -112,9 +113,9 @@ def plan_mix(docs: DataFrame, weigh: Weighting, settings: MixSettings = MixSetti
         ).withColumn("place", F.xxhash64("key", F.lit(settings.seed)))
     )
     packed = with_earlier_totals(sized, ["origin"], ["place", "key"], offset=F.col("size"))
-    documents = materialize(packed.drop("place"))
-    sizes = materialize(sized.groupBy("origin.source").agg(F.sum("size").alias("source_size")))
-    sources = materialize(_with_targets(weigh(sizes), settings))
+    documents = store_narrow(packed.drop("place"))
+    sizes = store_narrow(sized.groupBy("origin.source").agg(F.sum("size").alias("source_size")))
+    sources = store_narrow(_with_targets(weigh(sizes), settings))
     slots = _slots(_draws_per_shard(sources, settings), sources, settings)
     return Mix(documents, sources, _pieces(documents, slots, settings.block_words))
 
@@ -201,7 +202,7 @@ def _with_targets(weighed: DataFrame, settings: MixSettings) -> DataFrame:
     the others as unlimited gives a level that is never too high, and right for one of them.
     """
     weight, supply = F.col("weight"), F.col("source_size") * settings.max_epochs
-    weighed = materialize(
+    weighed = store_narrow(
         weighed.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     )
     corpus_words, all_weights = weighed.agg(F.sum("source_size"), F.sum(weight)).first()
@@ -244,7 +245,7 @@ def _draws_per_shard(sources: DataFrame, settings: MixSettings) -> DataFrame:
 
 def _slots(draws: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
     """Which `block` of which `origin` each `slot` of a `shard` takes, and how many of its words."""
-    counted = with_earlier_totals(materialize(draws), ["origin"], ["shard"], first=F.col("draws"))
+    counted = with_earlier_totals(store_narrow(draws), ["origin"], ["shard"], first=F.col("draws"))
     size, length, seed = F.col("source_size"), settings.block_words, F.lit(settings.seed)
     draw = F.explode(F.sequence("first", F.col("first") + F.col("draws") - 1))
     blocks, full_blocks = ceil_div(size, length), div(size, length)

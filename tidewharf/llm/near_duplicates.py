@@ -18,6 +18,7 @@ from tidewharf.llm import hamming
 from tidewharf.llm.clusters import with_component_id
 from tidewharf.llm.columns import distinct_documents, document_key
 from tidewharf.llm.slabs import Bytes, lists, owners, slabs, with_slab_results
+from tidewharf.llm.steps import store_narrow
 from tidewharf.operators.graphs import least_connected
 from tidewharf.operators.joins import lookup
 from tidewharf.sources.scratch import materialize
@@ -65,7 +66,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, bucket_rows
         with_slab_results(keyed, F.col("text"), "fingerprint bigint", compute, replacing=["text"])
     )
     seniority = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
+    distinct = store_narrow(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
 
     blocks = F.array(*map(hamming.mask_of, hamming.block_edges(max_distance + 1)))
     everything = hamming.bucket(hamming.mask_of(), hamming.mask_of(), F.slice(blocks, 1, 0))

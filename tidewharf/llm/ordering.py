@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewharf.sources.scratch import materialize
+from tidewharf.llm.steps import store_narrow
 
 
 def with_earlier_totals(
@@ -20,7 +20,7 @@ def with_earlier_totals(
     The slices' borders come from a sample, so `rows` is computed twice and should be cheap.
     """
     group = F.struct(*group_by) if group_by else F.lit(0)
-    sliced = materialize(
+    sliced = store_narrow(
         rows.withColumn("_reader", F.spark_partition_id())
         .repartitionByRange(*group_by, *order_by, "_reader")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"), group.alias("_group"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewharf.llm.sentences import Sentences, SentenceSplitter
 from tidewharf.llm.slabs import Bytes, changes, lists, slabs, valid_text, with_slab_results
+from tidewharf.llm.steps import store_narrow
 from tidewharf.operators.joins import broadcast_if_small
 from tidewharf.sources.scratch import materialize
 
@@ -137,7 +138,7 @@ def _telling_terms(
     examples: DataFrame, splitter: SentenceSplitter, training: Training
 ) -> tuple[str, ...]:
     """The terms that toxic documents hold more often than their share of all terms suggests."""
-    counts = materialize(
+    counts = store_narrow(
         examples.mapInArrow(partial(_term_counts, splitter), "term string, toxic long, seen long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
