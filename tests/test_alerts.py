@@ -1,5 +1,6 @@
 """Building, storing and snapshotting alerts."""
 
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -174,6 +175,43 @@ def test_an_alert_counts_once_for_a_provider_with_several_of_its_cases(sandbox):
     assert values(alerted, "provider_id", "alert_count") == [(1, 3), (2, 2)]
 
 
+def alert_counts(sandbox, cases_of_alerts: list[set], cases_of_providers: list[set]) -> dict:
+    inputs = sandbox.fill(
+        stored_alerts=[
+            alert(nbr, f"key-{nbr}", exclusion_flag="N", refs=[("PROVIDER", one) for one in cases])
+            for nbr, cases in enumerate(cases_of_alerts)
+        ],
+        providers=[
+            {"provider_id": nbr, "monitor_ids": [(6, one) for one in cases]}
+            for nbr, cases in enumerate(cases_of_providers)
+        ],
+    ).inputs
+    alerted = audits.alerted_providers(inputs["stored_alerts"], inputs["providers"])
+    return dict(values(alerted, "provider_id", "alert_count"))
+
+
+def test_alert_counts_over_overlapping_cases_match_brute_force(sandbox):
+    chance = random.Random(1)
+    alerts, providers = (
+        [set(chance.sample("abcdefghijkl", chance.randrange(6))) for _ in range(count)]
+        for count in (80, 60)
+    )
+    expected = {
+        nbr: count
+        for nbr, cases in enumerate(providers)
+        if (count := sum(bool(cases & named) for named in alerts))
+    }
+    assert alert_counts(sandbox, alerts, providers) == expected
+
+
+def test_widely_shared_cases_do_not_pair_alerts_with_providers(spark, sandbox, event_log):
+    size = 1000
+    cases = [{"shared", "also shared", f"own-{nbr}"} for nbr in range(size)]
+    with event_log.work(spark) as rows:
+        assert alert_counts(sandbox, cases, cases) == dict.fromkeys(range(size), size)
+    assert rows["shuffled"] < 50 * size
+
+
 def test_a_rings_exposure_is_the_money_paid_to_its_members_without_an_alert(spark, sandbox):
     def provider(nbr, tax_id):
         case = {"source_system_id": 6, "case_provider_id": f"case-{nbr}"}

@@ -1,6 +1,6 @@
 """Reports on the alert tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewharf.functions.aggregates import money, money_total
@@ -10,6 +10,7 @@ from tidewharf.operators.numbering import max_of_earlier_rows
 from tidewharf.plans.alerts.stores import DOWNSTREAM, MONITORING, NATURAL_KEY
 from tidewharf.plans.cards.metrics import settled_per_provider
 from tidewharf.plans.providers.identity import case_ids
+from tidewharf.sources.scratch import materialize
 
 
 def copy_states(alerts: DataFrame) -> DataFrame:
@@ -74,30 +75,30 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
 def alerted_providers(alerts: DataFrame, providers: DataFrame) -> DataFrame:
     """The providers that open alerts concern, with `alert_count` and `first_alert_date`.
 
-    Many providers and many alerts may share a case id. Alerts that name a single case are therefore
-    counted per case before the join; only those that name several are matched one by one.
+    Many providers and many alerts may share a case id, so the two are never paired. A provider's
+    cases are ranked by their number of alerts, and each adds the alerts that name none of the
+    busier ones. That number is found once for all providers whose rankings begin alike.
     """
     is_open = (F.col("exclusion_flag") == "N") & F.col(NATURAL_KEY).isNotNull()
-    mentions = (
+    mentions = materialize(
         alerts.where(is_open)
         .select(NATURAL_KEY, "row_cre_dt", F.inline("refs").alias("type", "case_id"))
         .where((F.col("type") == "PROVIDER") & F.col("case_id").isNotNull())
         .groupBy("case_id", NATURAL_KEY)
         .agg(F.min("row_cre_dt").alias("created"))
     )
-    spanning = mentions.groupBy(NATURAL_KEY).count().where(F.col("count") > 1)
-    spanning_key = F.when(F.col("count").isNotNull(), F.col(NATURAL_KEY)).alias("spanning_key")
-    per_case = (
-        lookup(mentions, spanning, NATURAL_KEY)
-        .groupBy("case_id", spanning_key)
-        .agg(F.count_if(F.col("count").isNull()).alias("alerts"), F.min("created").alias("created"))
+    per_case = mentions.groupBy("case_id").agg(
+        F.count("*").alias("alerts"), F.min("created").alias("created")
     )
     cases = providers.select("provider_id", F.explode(case_ids()).alias("case_id"))
+    by_alerts = Window.partitionBy("provider_id").orderBy(F.desc("alerts"), "case_id")
+    busier = F.collect_list("case_id").over(by_alerts.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = materialize(lookup(cases, per_case, "case_id", "inner").withColumn("busier", busier))
     return (
-        lookup(cases, per_case, "case_id", "inner")
+        lookup(ranked, _counted_before(ranked, mentions), ["case_id", "busier"])
         .groupBy("provider_id")
         .agg(
-            (F.sum("alerts") + F.count_distinct("spanning_key")).alias("alert_count"),
+            F.sum(F.col("alerts") - F.zeroifnull("counted_before")).alias("alert_count"),
             day_of(F.min("created")).alias("first_alert_date"),
         )
     )
@@ -146,3 +147,15 @@ def ring_totals(rings: DataFrame, alerted: DataFrame, activity: DataFrame) -> Da
             money_total(F.when(~is_alerted, F.col("settled"))).alias("unalerted_amount"),
         )
     )
+
+
+def _counted_before(ranked: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Per case and list of `busier` cases, the number of its alerts that name one of those too."""
+    steps = ranked.where(F.size("busier") > 0).select("case_id", "busier").distinct()
+    return (
+        lookup(mentions, steps, "case_id", "inner")
+        .withColumn("other", F.explode("busier"))
+        .join(mentions.withColumnRenamed("case_id", "other"), ["other", NATURAL_KEY], "left_semi")
+        .groupBy("case_id", "busier")
+        .agg(F.count_distinct(NATURAL_KEY).alias("counted_before"))
+    )
