@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import threading
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -91,6 +92,10 @@ class EventLog:
         """A list that, after the block, holds the physical plan of each action inside it."""
         return self._events(spark, b"SQLExecutionStart", "physicalPlanDescription")
 
+    def stage_attempts(self, spark: SparkSession):
+        """A list that, after the block, holds for each task how often its stage had run before."""
+        return self._events(spark, b"TaskEnd", "Stage Attempt ID")
+
     @contextmanager
     def work(self, spark: SparkSession):
         """A counter that, after the block, holds the rows `read`, `shuffled` and `written`."""
@@ -135,6 +140,33 @@ def outage(owner: type, method: str, when=lambda *args, **kwargs: True):
         yield
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession, pause: float):
+    """A block in which Spark keeps losing all shuffle output, as it would with its executors.
+
+    Losses are `pause` seconds apart or more. Each job is hit at most once, since Spark gives up on
+    a stage that fails again and again.
+    """
+    context, over = spark.sparkContext, threading.Event()
+    outputs, status = context._jsc.sc().env().mapOutputTracker(), context.statusTracker()
+
+    def lose() -> None:
+        hit = set()
+        while not over.wait(0.005):
+            if (running := set(status.getActiveJobsIds())) and running.isdisjoint(hit):
+                outputs.removeOutputsOnExecutor("driver")
+                hit |= running
+                over.wait(pause)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        over.set()
+        thread.join()
+
+
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A DataFrame of tuples, or of plain values if it has one column."""
     fields = StructType.fromDDL(schema)
@@ -168,6 +200,17 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert not unexpected and not missing, f"unexpected {unexpected[:2]}, missing {missing[:2]}"
 
 
+def assert_survives_lost_shuffles(spark: SparkSession, event_log: EventLog, query) -> None:
+    """Disturb `query()` ever more often, until a stage is redone; its rows must not change."""
+    undisturbed = values(query())
+    for pause in (0.4, 0.1, 0, 0, 0):
+        with event_log.stage_attempts(spark) as attempts, losing_shuffles(spark, pause):
+            assert values(query()) == undisturbed
+        if any(attempts):
+            return
+    pytest.fail("no stage was hit by a loss")
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution."""
     rows.collect()
