@@ -7,17 +7,19 @@ last return the columns of the documents. `sf_dir` also holds the toxicity label
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewharf.llm import bpe, tables
+from tidewharf.llm.columns import or_empty
 from tidewharf.llm.mixing import mixed_documents, plan_mix
 from tidewharf.llm.near_duplicates import drop_near_duplicates
 from tidewharf.llm.pseudonyms import pseudonymized
 from tidewharf.llm.toxicity import drop_toxic, train_toxicity
 from tidewharf.session import build_session
-from tidewharf.sources.scratch import materialize
+from tidewharf.sources.scratch import materialize, staged
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +47,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `source`, `token_ids` and `n_tokens`. A null text has no tokens."""
-    tokenizer = tables.standard_tokenizer()
-    encoded = bpe.encode(docs.select("doc_id", "source", "text"), tokenizer, offsets=False)
-    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Each row's `doc_id`, `source`, `token_ids` and `n_tokens`. A null text has no tokens.
+
+    The ids are decoded again, and `round_trip` tells whether that gives back the text's bytes. It
+    is false only for a text that is not valid UTF-8.
+    """
+    texts = docs.select("doc_id", "source", "text")
+    return bpe.encode(texts, tables.standard_tokenizer(), offsets=False, decoded=True).select(
+        "doc_id",
+        "source",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded") == or_empty("text").cast("binary")).alias("round_trip"),
+    )
 
 
 STAGES = [
@@ -61,11 +72,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, each reading the Parquet that the one before it wrote."""
+    """Apply all stages to the documents, each reading the Parquet that the one before it wrote.
+
+    A stage's table is dropped once the next is written, so at most two copies of the corpus exist.
+    """
     docs = tables.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as newest_table:
+        for stage in earlier:
+            with newest_table.pop_all():
+                docs = newest_table.enter_context(staged(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def main() -> None:
