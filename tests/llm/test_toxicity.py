@@ -50,6 +50,12 @@ def test_sentences_combine_by_noisy_or_and_are_located_in_code_points(spark):
     assert [found.sentence for found in second.offending] == ["meh.", "meh?"]
 
 
+def test_a_stem_catches_unseen_word_forms_but_not_words_that_only_begin_alike(spark):
+    model = ToxicityModel(terms=("grobnak-",), weights=(9.0,), leak=0.01)
+    docs = documents(spark, enumerate(["Grobnakish!", "two grobnaks", "a grobnet", "grob"]))
+    assert values(drop_toxic(docs, model), "doc_id") == [2, 3]
+
+
 def test_odd_rows_are_scored_and_only_toxic_ones_are_dropped(spark):
     rows = [(1, None, None), (2, ""), (3, "?!"), (None, "fine"), (4, "fine"), (4, "fine")]
     docs = with_clashing_columns(documents(spark, [*rows, (4, "grobnak"), (None, "a grobnak")]))

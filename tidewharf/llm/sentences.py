@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from tidewharf.llm.slabs import WHITE_SPACE, Bytes, CharacterClasses, changes
 
-STEM_LENGTH = 5
+STEM_LENGTHS = (5, 7)
 
 _WORD, _BLANK, _STOP, _BREAK = range(1, 5)
 # A stop ends a sentence if white space follows it; a break always does.
@@ -29,8 +29,9 @@ class Sentences:
 class SentenceSplitter:
     """Terms are the words, which are runs of letters and numbers, and the stems of long words.
 
-    A stem such as `disgu-` lets what is learned of one word form count for the others. A sentence
-    starts with its first word.
+    Stems such as `disgu-` and `disgust-` let what is learned of one word form count for the others;
+    the longer one tells it from harmless words that begin alike. A sentence starts with its first
+    word.
     """
 
     def __init__(self):
@@ -47,11 +48,15 @@ class SentenceSplitter:
         is_first = changes(closed_at)
         starts = word_starts[is_first]
         words, sentence = pc.utf8_lower(spelling.to_arrow(pa.string())), np.cumsum(is_first) - 1
-        is_long = pc.utf8_length(words).to_numpy() > STEM_LENGTH
-        stems = pc.utf8_slice_codeunits(words.filter(is_long), 0, STEM_LENGTH)
+        terms, sentences, lengths = [words], [sentence], pc.utf8_length(words).to_numpy()
+        for stem_length in STEM_LENGTHS:
+            is_long = lengths > stem_length
+            stems = pc.utf8_slice_codeunits(words.filter(is_long), 0, stem_length)
+            terms.append(pc.binary_join_element_wise(stems, "-", ""))
+            sentences.append(sentence[is_long])
         return Sentences(
-            terms=pa.concat_arrays([words, pc.binary_join_element_wise(stems, "-", "")]),
-            sentence_of_term=np.concatenate([sentence, sentence[is_long]]),
+            terms=pa.concat_arrays(terms),
+            sentence_of_term=np.concatenate(sentences),
             row=np.searchsorted(texts.offsets, starts, "right") - 1,
             starts=starts,
             ends=borders[closed_at[is_first]],
