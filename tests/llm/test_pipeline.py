@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import corpus_pipeline
 from tests.llm.corpora import documents, prose, with_clashing_columns, words_of
@@ -40,10 +42,36 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert all(n_chars == len(text) for _, text, _, n_chars in mixed)
     decoded = values(decode(after["bpe"], standard_tokenizer()), "doc_id", "string(decoded)")
     assert decoded == [row[:2] for row in mixed]
+    assert all(values(after["bpe"], "round_trip"))
+
+
+def test_only_a_text_with_broken_bytes_fails_its_round_trip(spark):
+    # The last text is deliberately corrupted for the test.
+    rows = enumerate([None, b"", "né 語".encode(), b"cut \xe8\xaa"])
+    docs = frame(spark, "doc_id bigint, raw binary", rows)
+    docs = docs.selectExpr("doc_id", "string(raw) AS text", "'web' AS source")
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    assert values(tokens.where("round_trip"), "doc_id") == [0, 1, 2] and tokens.count() == 4
+
+
+def test_a_stages_table_is_dropped_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "text")]).write.parquet(f"{tmp_path}/documents.parquet")
+    inputs, existing = [], []
+
+    def passing_on(spark, docs, sf_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        existing[:] = [file.exists() for file in inputs]
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("pass", passing_on)] * 4)
+    assert values(corpus_pipeline.run(spark, str(tmp_path)), "text") == ["text"]
+    assert existing == [True, False, False, True]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "source", "token_ids", "n_tokens"] and not result.count()
+    assert result.columns == ["doc_id", "source", "token_ids", "n_tokens", "round_trip"]
+    assert not result.count()
