@@ -20,13 +20,14 @@ STORY_TEXT = f"{FIRST}\nYes.\nNo.\nHm.\nLater\n{SECOND}\nEnd."
 
 
 @pytest.mark.parametrize(
-    "page",
+    "page, dense_text_above",
     [
         pytest.param(
             f"""<div><div>The Daily Site</div>{MENU}</div><div>Buy one, get one.</div>
             <div><h1>Title</h1><div>{STORY}</div></div>
             <div><p>Nice post!</p><p>I disagree with this.</p></div>
             <div>All rights reserved</div>""",
+            "",
             id="density alone",
         ),
         pytest.param(
@@ -35,6 +36,7 @@ STORY_TEXT = f"{FIRST}\nYes.\nNo.\nHm.\nLater\n{SECOND}\nEnd."
             <article><header><h1>Title</h1></header><aside>{FIRST}</aside>{STORY}{MENU}
             <form><label>Mail</label><input></form><footer>Tags</footer></article>
             <section id=comments><article>{SECOND * 9}</article></section></main>""",
+            f"{FIRST * 3}\n",
             id="semantic elements",
         ),
         pytest.param(
@@ -42,18 +44,64 @@ STORY_TEXT = f"{FIRST}\nYes.\nNo.\nHm.\nLater\n{SECOND}\nEnd."
             <div class="layout with-sidebar"><div class="entry-header"><h1>Title</h1></div>
             <div>{STORY.replace("<h2>", '<div class="ad-slot">Buy!</div><h2>')}</div>
             <div class='sidebar'>About me</div></div><p hidden>Secret</form>""",
+            "",
             id="named boxes inside a page-wide form",
         ),
         pytest.param(
             f"<table><tr><td>{MENU}<td><h1>Title</h1>{STORY}<td>Weather<br>Sunny</table>",
+            "",
             id="table layout",
         ),
     ],
 )
-def test_the_article_is_kept_whole_and_nothing_else(page):
+def test_the_dense_text_is_kept_whole_and_nothing_else(page, dense_text_above):
+    assert main_text(page) == f"{dense_text_above}Title\n{STORY_TEXT}"
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        pytest.param(
+            f"<article><h1>Title</h1>{STORY}</article>{MENU}<article>{STORY}</article>",
+            f"Title\n{STORY_TEXT}\n{STORY_TEXT}",
+            id="story in two articles",
+        ),
+        pytest.param(
+            f"<article><h1>Title</h1><p>A teaser.</article><div>{STORY}</div>",
+            f"Title\nA teaser.\n{STORY_TEXT}",
+            id="story beside a teaser",
+        ),
+        pytest.param(
+            f"<main><h1>Title</h1>{STORY}</main>{MENU}<div><p>{SECOND[:239]}</div>",
+            f"Title\n{STORY_TEXT}\n{SECOND[:239]}",
+            id="story that goes on less densely after main",
+        ),
+    ],
+)
+def test_dense_text_is_kept_whichever_element_holds_it(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("tag", ["div", "article", "main"])
+@pytest.mark.parametrize("between", ["", MENU], ids=["box edges", "links"])
+def test_the_text_ends_at_a_dive_within_any_element(tag, between):
+    page = f"<{tag}><div><h1>Title</h1>{STORY}</div>{between}<div>Weather<br>Sunny</div></{tag}>"
     assert main_text(page) == f"Title\n{STORY_TEXT}"
 
 
+def test_an_article_keeps_its_headline_byline_and_short_sections():
+    page = f"""<article><header><h1>Title</h1><p>By us</header><div><section>{STORY}</section>
+        <section><h2>Outlook</h2><p>Fine.</section></div></article>"""
+    assert main_text(page) == f"Title\nBy us\n{STORY_TEXT}\nOutlook\nFine."
+
+
+@pytest.mark.parametrize("tag, is_kept", [("div", False), ("article", True), ("main", True)])
+def test_marked_content_surges_sooner(tag, is_kept):
+    note = SECOND[:79]
+    page = f"<div>{STORY}</div><{tag}><p>{note}</{tag}>"
+    assert main_text(page) == (f"{STORY_TEXT}\n{note}" if is_kept else STORY_TEXT)
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

@@ -20,12 +20,16 @@ from tidewharf.llm.slabs import valid_text, with_slab_results
 class LineBlocks:
     """`window` lines are summed. A surge reaches `surge_share` of the page's highest sum, or else
     `surge_length` characters. A line counts as blank if over `max_link_share` of it is links.
+
+    Lines in an article or main element count `content_weight` times towards a surge. The threshold
+    is set without that weight, so it never costs other lines their place.
     """
 
     window: int = 3
     surge_share: float = 0.4
     surge_length: int = 600
     max_link_share: float = 0.6
+    content_weight: int = 3
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -38,19 +42,17 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     """A page's article, one block per line, with references decoded and white space collapsed."""
     lines = list(page_lines(page, blocks.window))
-    has_article = any(line.in_article for line in lines)
-    lengths = [
-        len(line.text)
-        if line.link_share <= blocks.max_link_share and line.in_article == has_article
-        else 0
-        for line in lines
+    lengths = [len(line.text) if line.link_share <= blocks.max_link_share else 0 for line in lines]
+    highest = max(_window_sums(lengths, blocks.window), default=0)
+    surge = min(blocks.surge_share * highest, blocks.surge_length)
+    weighted = [
+        length * blocks.content_weight if line.in_content else length
+        for line, length in zip(lines, lengths)
     ]
-    sums = _window_sums(lengths, blocks.window)
-    # Inside what the page itself calls its article, any text is a surge.
-    enough = 1 if has_article else blocks.surge_length
-    surge = min(blocks.surge_share * max(sums, default=0), enough)
     kept, taken_to = [], 0
-    for start, end in _dense_stretches(lengths, sums, surge):
+    for start, end in _dense_stretches(lengths, _window_sums(weighted, blocks.window), surge):
+        if lines[start].tag != "h1":
+            start -= _lead_length(lines[taken_to:start])
         if lines[start].tag != "h1":
             kept += _headings_above(lines[taken_to:start])
         kept += (
@@ -78,11 +80,21 @@ def _dense_stretches(
             yield next(place for place in rise if lengths[place]), rise[-1] + 1
 
 
+def _lead_length(lines: list[Line]) -> int:
+    """How many of the last lines are an article's headline and the byline or teaser under it."""
+    for count, line in enumerate(reversed(lines), 1):
+        if line.text and not line.in_content:
+            break
+        if line.tag == "h1":
+            return count
+    return 0
+
+
 def _headings_above(lines: list[Line]) -> list[Line]:
     """A headline is too short to surge, and belongs to the text that follows it."""
     headings = []
     for line in reversed(lines):
-        if line.tag in HEADINGS and (line.in_article or not line.link_share):
+        if line.tag in HEADINGS and (line.in_content or not line.link_share):
             headings.append(line)
         if line.text and (line.tag == "h1" or line.tag not in HEADINGS):
             break

@@ -52,12 +52,12 @@ _ENDED_BY |= {"th": ("td", "th"), "tr": ("td", "th", "tr")}
 
 
 class Line(NamedTuple):
-    """`tag` is that of the line's block; `in_article` tells that the page marks it as content."""
+    """`tag` is that of the line's block; `in_content` tells that an article or main holds it."""
 
     text: str = ""
     tag: str = ""
     link_share: float = 0
-    in_article: bool = False
+    in_content: bool = False
 
 
 @dataclass(slots=True, eq=False)
@@ -71,7 +71,6 @@ class _Element:
     in_content: bool = False
     holds_headline: bool = False
     is_dropped: bool = False
-    in_article: bool = False
     prose: int = 0
     lines: int = 0
 
@@ -80,7 +79,6 @@ def page_lines(page: str, margin: int) -> Iterator[Line]:
     """A page's lines in order, with up to `margin` blank ones at each edge of a layout box."""
     elements, flow = _Reader().read(page)
     _drop_furniture(elements, flow)
-    _mark_article(elements)
     held: list[tuple[_Element, str]] = []
     for element, text in flow:
         if text is not None:
@@ -89,11 +87,10 @@ def page_lines(page: str, margin: int) -> Iterator[Line]:
             continue
         if line := " ".join("".join(text for _, text in held).split()):
             in_links = sum(len(text.strip()) for holder, text in held if holder.in_link)
-            yield Line(line, held[0][0].block.tag, in_links / len(line), held[0][0].in_article)
+            yield Line(line, held[0][0].block.tag, in_links / len(line), held[0][0].in_content)
         held = []
-        if element.in_article and not element.parent.in_article:
-            yield from [Line()] * margin
-        elif element.tag in BOXES and not (element.in_article or element.is_dropped):
+        is_chapter = element.tag == "section" and element.parent.in_content
+        if element.tag in BOXES and not (is_chapter or element.is_dropped):
             yield from [Line()] * min(element.lines - 1, margin)
 
 
@@ -207,18 +204,3 @@ def _measure(elements: list[_Element], flow: list[tuple[_Element, str | None]])
         element.parent.prose += element.prose
         element.parent.lines += element.lines
         element.parent.holds_headline |= element.holds_headline
-
-
-def _mark_article(elements: list[_Element]) -> None:
-    """Trust an article element, or else a main one, that has the headline or much of the text."""
-    credible = [
-        element
-        for element in elements
-        if not element.marks.isdisjoint(("article", "main"))
-        and element.prose
-        and (element.holds_headline or element.prose > elements[0].prose / 4)
-    ]
-    if credible:
-        best = max(credible, key=lambda e: ("article" in e.marks, e.holds_headline, e.prose))
-        for element in elements[1:]:
-            element.in_article = element is best or element.parent.in_article
