@@ -1,5 +1,7 @@
 """The descriptions catalog, filled from result files or by asking a language model."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,6 +144,20 @@ def generate_descriptions(
     The answers are stored before they are parsed, so a restart does not pay for them again. If
     requests fail, the others' descriptions are stored and `DescriptionsMissing` is raised.
     """
+    delivery = Delivery(sender, max_parallel=max_parallel, retry_pauses=(1, 3))
+    return describe_tables(run, lambda due: dispatch(due, delivery), first_batch, last_batch)
+
+
+def describe_tables(
+    run: Run,
+    ask: Callable[[DataFrame], DataFrame],
+    first_batch: int = STRAY_BATCH,
+    last_batch: int | None = None,
+) -> DataFrame:
+    """`generate_descriptions` for any source of answers, such as a table of recorded ones.
+
+    `ask` gives back every request, with `tries`, `response_status` and `response_json` added.
+    """
     batch, is_answer = F.col("schema_batch"), F.col("response_status").between(200, 299)
     wanted = batch >= first_batch if last_batch is None else batch.between(first_batch, last_batch)
     run_id, table = run.label("generated"), run.table("description_answers", _ANSWER_SCHEMA)
@@ -151,8 +167,7 @@ def generate_descriptions(
 
     requests = description_requests(run.inputs["catalog_objects"]).where(wanted)
     due = requests.join(answers(), "request_key", "left_anti").withColumn("run_id", F.lit(run_id))
-    delivery = Delivery(sender, max_parallel=max_parallel, retry_pauses=(1, 3))
-    failed = table.append(dispatch(due, delivery)).where(~is_answer.eqNullSafe(True))
+    failed = table.append(ask(due)).where(~is_answer.eqNullSafe(True))
 
     kind = F.when(F.col("describes_table"), "table").otherwise("columns")
     path = F.concat_ws("/", F.lit(run_id), "request_key", kind).alias("file_path")
