@@ -88,6 +88,38 @@ def test_every_label_outlasts_compaction_and_an_append_writes_only_its_own_entry
     assert (values(reopened.rows_of("batch-0")), reopened.read().count()) == ([0], 70)
 
 
+def test_compaction_moves_labels_from_the_journal_to_parquet(spark, sandbox):
+    table = sandbox.run.table("numbers")
+    for label, rows in (("first", spark.range(2)), ("without-rows", spark.range(0))):
+        table.append(rows, label)
+        table.compact()
+    entry = sandbox.run.journal("numbers/versions").latest()
+    assert entry["labels"] == [] and len(entry["folders"]) == 1
+    in_use = (table.folder / entry["label_folder"]).path
+    assert values(spark.read.parquet(in_use)) == ["first", "without-rows"]
+    superseded = [path for path in table.unused_folders() if "/labels=" in path]
+    assert len(superseded) == 1 and in_use not in superseded
+
+    reopened = Run(spark, "", sandbox.run.warehouse_dir, RUN_TIME).table("numbers")
+    assert values(reopened.append(spark.range(5, 6), "new")) == [5]
+    assert values(reopened.append(spark.range(9), "first")) == [0, 1]
+    assert values(reopened.append(spark.range(9), "without-rows")) == []
+    assert values(reopened.read()) == [0, 1, 5]
+    reopened.replace(spark.range(1))
+    assert not reopened.has("first") and not reopened.has("new")
+
+
+def test_labels_outlast_the_replacement_of_partitions(spark, sandbox):
+    rows = spark.range(4).selectExpr("id", "id < 2 AS is_small")
+    table = sandbox.run.table("numbers", partition_by=("is_small",))
+    table.append(rows, "first")
+    table.replace_partitions(rows.where("id = 0"))
+    table.compact()
+    assert sandbox.run.journal("numbers/versions").latest()["labels"] == []
+    table.append(rows, "first")
+    assert values(table.read(), "id") == [0, 2, 3]
+
+
 def test_the_greatest_id_is_known_without_reading_the_table(spark, sandbox, event_log):
     table = sandbox.run.table("numbers", "id bigint", id_column="id")
     assert table.greatest_id() is None

@@ -23,6 +23,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Every row is stored with the label of its write, by which it can be found after compaction.
 _LABEL = "_label"
+_LABEL_SCHEMA = f"{_LABEL} string"
 
 
 class Table:
@@ -65,7 +66,12 @@ class Table:
         return self.version > 0
 
     def has(self, label: str | None) -> bool:
-        return label in self._versions.refreshed().folders_of_label
+        """Whether the label is taken. Spark looks up those from before the last compaction."""
+        if label in self._versions.refreshed().folders_of_label:
+            return True
+        if not (label and self._versions.label_folder):
+            return False
+        return not self._stored_labels().where(F.col(_LABEL) == label).isEmpty()
 
     def read(self) -> DataFrame:
         self._version_read = self.version
@@ -87,7 +93,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         before = self._entry_to_change()
-        if label in self._versions.folders_of_label:
+        if self.has(label):
             return self.rows_of(label, rows.schema)
         written = self._write(rows, before, F.lit(label))
         self._commit(before, written, [label] if label else [])
@@ -113,7 +119,9 @@ class Table:
 
     def rows_of(self, label: str, schema: StructType | None = None) -> DataFrame:
         """The rows that were appended under a label."""
-        folders = self._versions.refreshed().folders_of_label[label]
+        if not self.has(label):
+            raise KeyError(label)
+        folders = self._versions.folders_of_label.get(label, self._versions.folders)
         labelled = self._scan(folders, _with_label(schema or self._schema()))
         return labelled.where(F.col(_LABEL) == label).drop(_LABEL)
 
@@ -125,7 +133,8 @@ class Table:
         written = self._write(rows, before, F.lit(None))
         stored = self._scan(written["folders"], rows.schema)
         check(stored)
-        self._commit(before, written | {"generation": before["generation"] + 1}, is_complete=True)
+        anew = {"generation": before["generation"] + 1, "label_folder": None}
+        self._commit(before, written | anew, is_complete=True)
         return stored
 
     def replace_partitions(
@@ -143,7 +152,7 @@ class Table:
             name for name, value in values.items() if not (value in replaced or also_drop(value))
         ]
         changes = written | {"folders": kept + written["folders"]}
-        self._commit(before, changes, list(self._versions.folders_of_label), is_complete=True)
+        self._commit(before, changes | self._store_labels(), is_complete=True)
         return self._scan(written["folders"], rows.schema)
 
     def compact(self) -> None:
@@ -152,7 +161,7 @@ class Table:
         self._partition_by = before["partition_by"]
         rows = self._scan(self._versions.folders, _with_label(schema))
         written = self._write(rows.hint("rebalance", *self._partition_by), before, F.col(_LABEL))
-        self._commit(before, written, list(self._versions.folders_of_label), is_complete=True)
+        self._commit(before, written | self._store_labels(), is_complete=True)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which may be removed while no job runs."""
@@ -162,6 +171,7 @@ class Table:
         for write in self.folder.names("write=*"):
             names = self._partitions(write) if write in used_in_part else [write]
             unused += [name for name in names if name not in used]
+        unused += sorted(set(self.folder.names("labels=*")) - {self._versions.label_folder})
         return [(self.folder / name).path for name in unused]
 
     def _schema(self) -> StructType:
@@ -200,6 +210,24 @@ class Table:
             "greatest_id": _greatest(before["greatest_id"], greatest),
         }
 
+    def _stored_labels(self) -> DataFrame:
+        spark, name = self.folder.spark, self._versions.label_folder
+        if not name:
+            return no_rows(spark, _LABEL_SCHEMA)
+        return spark.read.schema(_LABEL_SCHEMA).parquet((self.folder / name).path)
+
+    def _store_labels(self) -> Entry:
+        """Write all labels to a new folder, so that the journal need only name that."""
+        recent = [(label,) for label in self._versions.folders_of_label]
+        if not recent:
+            return {}
+        labels = self.folder.spark.createDataFrame(recent, _LABEL_SCHEMA)
+        name = f"labels=w{uuid4().hex}"
+        labels.union(self._stored_labels()).hint("rebalance").write.parquet(
+            (self.folder / name).path, compression="snappy"
+        )
+        return {"label_folder": name}
+
     def _commit(
         self, before: Entry, changes: Entry, labels: Sequence[str] = (), is_complete: bool = False
     ) -> None:

@@ -14,9 +14,9 @@ _UNWRITTEN: Entry = {
 class Versions:
     """What a table holds now, brought up to date by reading only the entries that are new.
 
-    An entry lists the `folders` and `labels` that it adds. One that `is_complete` lists all of
-    them, and makes the earlier entries needless. So an append costs the same however many came
-    before it.
+    An entry lists the `folders` and `labels` that it adds. One that `is_complete` lists all
+    folders, names the Parquet `label_folder` with the labels so far, and makes the earlier entries
+    needless. So only the labels since then are held in memory.
     """
 
     def __init__(self, journal: Journal):
@@ -29,6 +29,10 @@ class Versions:
     def number(self) -> int:
         return self.latest["entry_nbr"]
 
+    @property
+    def label_folder(self) -> str | None:
+        return self.latest.get("label_folder")
+
     def refreshed(self) -> "Versions":
         unread = []
         for entry in self._journal.newest_first(after=self.number):
