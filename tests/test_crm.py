@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import FEED_SETTINGS, RUN_TIME, outage, values
-from tidewharf.operators.dispatch import Response
+from tidewharf.operators.dispatch import UNLIMITED, Delivery, Response
 from tidewharf.plans.crm import changes, mirror, queries, queueing, staging, sync
 from tidewharf.plans.entities import ACCOUNT, CONTACT
 from tidewharf.plans.feed import audit, retries
 from tidewharf.plans.feed.audit import audit_log, take_over_feed_history
-from tidewharf.plans.feed.feeds import LoadFailed
+from tidewharf.plans.feed.feeds import LoadFailed, RecordFeed
 from tidewharf.plans.feed.ledger import FIRST_MARK, Ledger, LoadInProgress
 from tidewharf.plans.feed.progress import ProgressLog, open_load_progress
 from tidewharf.plans.feed.queue import queue_table, take_over_contact_queue
@@ -195,6 +195,39 @@ def test_each_staged_batch_is_one_load_whose_parts_are_sent_once(
     assert open_load_progress(run, CONTACT) is None
 
 
+def test_a_further_part_of_a_staged_batch_costs_one_spark_action(ten_changes, event_log):
+    def actions(run, part_size):
+        staging.stage_contact_changes(run, batch_size=5)
+        feed = RecordFeed(run, CONTACT, Delivery(check_contact, step_size=part_size))
+        with event_log.plans(run.spark) as plans:
+            staging.ContactStage(run).move_batches(feed.send_newest)
+        return len(plans)
+
+    assert actions(ten_changes, part_size=2) - actions(ten_changes, part_size=5) == 6 - 2
+
+
+def test_parts_count_the_same_when_sent_and_when_found_logged(ten_changes):
+    def refuse_some(request):
+        if '"c7"' in request.body:
+            raise TimeoutError("no answer")
+        return Response(400 if int(request.key) % 3 == 0 else 200, "")
+
+    def send():
+        staging.send_staged_contacts(ten_changes, refuse_some, None, UNLIMITED, 2, 0, 0)
+
+    staging.stage_contact_changes(ten_changes, batch_size=4)
+    with outage(ProgressLog, "record", when=lambda log, load_nbr, *_: load_nbr == 3):
+        send()
+    send()
+    assert values(ProgressLog(ten_changes, CONTACT).read().drop("recorded_at")) == [
+        (1, 1, 2, 0, 2),
+        (1, 2, 4, 1, 0),
+        (2, 1, 2, 1, 2),
+        (2, 2, 4, 2, 0),
+        (3, 1, 2, 1, 0),
+    ]
+
+
 def test_the_crm_is_left_alone_between_parts_and_between_batches(ten_changes, monkeypatch):
     pauses = []
     for module in (staging, audit):

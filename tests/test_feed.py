@@ -105,6 +105,16 @@ def test_a_resend_restarted_across_the_step_size_logs_each_update_once(sandbox,
     assert len(sandbox.keys_sent()) == rows_at_first
 
 
+def test_a_send_in_steps_does_not_open_what_earlier_sends_have_logged(sandbox):
+    run = with_queue(sandbox, *map(update, range(3)))
+    first, second = (
+        sending.resend_contact_queue(run.at_time(day(nbr)), accept_everything, step_size=2)
+        for nbr in (5, 6)
+    )
+    assert values(second, "update_id", "row_cre_dt") == [(nbr, day(6)) for nbr in range(3)]
+    assert not set(first.inputFiles()) & set(second.inputFiles())
+
+
 def test_pages_keep_their_rows_when_the_queue_grows_before_a_restart(sandbox):
     def send_pages(*updates):
         run, sender = with_queue(sandbox, *updates), sandbox.recording(accept_everything)

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from tidewharf.plans.crm.queueing import contact_sources
 from tidewharf.plans.entities import CONTACT
 from tidewharf.plans.feed.feeds import RecordFeed
 from tidewharf.plans.feed.progress import Progress
-from tidewharf.plans.feed.queue import enqueue_in_batches
+from tidewharf.plans.feed.queue import Batch, enqueue_in_batches
 from tidewharf.run import Run
 from tidewharf.sources.journal import Entry
 
@@ -28,13 +27,6 @@ BATCH_SIZE = 5000
 COOL_DOWN = 120
 
 
-class Batch(NamedTuple):
-    """A batch that has just been queued, with its queue rows."""
-
-    batch_id: int
-    rows: DataFrame
-
-
 class BatchFailed(JobError):
     """A batch could not be queued or handed over, and is flagged E."""
 
@@ -90,14 +82,14 @@ class ContactStage:
             progress = self._record(progress, next_flag=PROCESSING, error=None)
             try:
                 queue_batch = queue_batch or self._prepare_queueing(first)
-                hand_over(Batch(batch_id, queue_batch(batch_id)))
+                hand_over(queue_batch(batch_id))
             except Exception as error:
                 self._record(progress, next_flag=ERROR, error=str(error))
                 raise BatchFailed(batch_id, str(error)) from error
             progress = self._record(progress, complete_through=batch_id, next_flag=NEW)
             log.info("batch %d of %d is complete", batch_id, progress["batch_count"])
 
-    def _prepare_queueing(self, first_batch: int) -> Callable[[int], DataFrame]:
+    def _prepare_queueing(self, first_batch: int) -> Callable[[int], Batch]:
         waiting = self._table.read().where(F.col("batch_id") >= first_batch)
         name = f"stage-{self._table.generation}"
         return enqueue_in_batches(self._run, CONTACT, waiting, "stg_id", first_batch, name)
@@ -151,7 +143,7 @@ def send_staged_contacts(
     def hand_over(batch: Batch) -> None:
         nonlocal is_caught_up
         if is_caught_up:
-            feed.send_newest(batch.rows)
+            feed.send_newest(batch)
             return
         covered_through = timestamp(feed.ledger.covered_through())
         if not batch.rows.where(F.col("row_cre_dt") > covered_through).isEmpty():

@@ -1,11 +1,11 @@
 """The audit log, and sending requests so that each is logged exactly once."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewharf.operators.dispatch import Delivery, dispatch, pause
@@ -13,6 +13,7 @@ from tidewharf.operators.numbering import number_rows
 from tidewharf.plans.entities import CONTACT, Entity
 from tidewharf.plans.feed.queue import take_over_contact_queue
 from tidewharf.run import Run
+from tidewharf.session import session_settings
 from tidewharf.sources.journal import Entry
 from tidewharf.sources.scratch import materialize
 from tidewharf.sources.table import Table
@@ -22,14 +23,29 @@ _SCHEMA = """
     batch_nbr bigint, wave_nbr int, chunk_nbr bigint, page_nbr bigint, first_update_id bigint,
     record_count int, request_key string, request_json string, tries int, response_status int,
     response_json string, row_cre_dt timestamp_ntz, row_cre_usr_id string"""
+_RECORD_COUNTS = """
+    struct(
+        coalesce(sum(record_count), 0) AS sent,
+        coalesce(sum(if(response_status BETWEEN 200 AND 299, record_count, 0)), 0) AS accepted
+    ) AS records"""
+# Code is generated anew for the bounds of every step, which takes longer than a small step runs.
+_SMALL_STEP = 20_000
+_SMALL_STEP_SETTINGS = {"spark.sql.codegen.wholeStage": "false"}
 
 
 class Step(NamedTuple):
-    """One step of a send, with its audit rows."""
+    """One step of a send, with its audit rows and what was `observed` if it was sent just now."""
 
     send_id: str
     step_nbr: int
     logged: DataFrame
+    observed: Observation | None = None
+
+    def record_counts(self) -> tuple[int, int]:
+        """How many records were sent, and how many of them were accepted."""
+        if self.observed:
+            return self.observed.get["records"]
+        return self.logged.selectExpr(_RECORD_COUNTS).first()["records"]
 
 
 def audit_log(run: Run, entity: Entity) -> Table:
@@ -51,6 +67,7 @@ def send_and_log(
     send_id: str,
     at_most: int | None = None,
     after_step: Callable[[Step], object] = lambda step: None,
+    positions: Sequence[int] | None = None,
     **columns: Column,
 ) -> DataFrame:
     """Send and log the requests, with `columns` added, except those logged under `send_id` before.
@@ -58,26 +75,34 @@ def send_and_log(
     They are sent and logged in steps of the delivery's step size, in order of their `position`, so
     that a stop or a lost executor repeats no more than one step. The first start records where the
     steps end, and restarts keep to that. Knowing that there are `at_most` so many saves a count.
+    Requests for rows that are stored in the order of known `positions` need no numbering and no
+    sorted copy, which leaves a single Spark job for each step.
     """
+    size = delivery.step_size
 
     def find_step_ends() -> Entry:
+        if positions is not None:
+            return {"ends": list(positions[size - 1 : -1 : size])}
         limit = requests.count() if at_most is None else at_most
-        return {"ends": _ends(requests, delivery.step_size) if limit > delivery.step_size else []}
+        return {"ends": _ends(requests, size) if limit > size else []}
 
-    audit, position = audit_log(run, entity), F.col("position")
+    audit, labels = audit_log(run, entity), []
+    added = {"send_id": F.lit(send_id), **columns, **run.stamps}
+    settings = _SMALL_STEP_SETTINGS if size <= _SMALL_STEP else {}
     ends = as_at_first_start(run, entity, f"{send_id}-steps", find_step_ends)["ends"]
-    if ends:
-        requests = materialize(requests.repartitionByRange(position))
+    if ends and positions is None:
+        requests = materialize(requests.repartitionByRange("position"))
     for step_nbr, (after, through) in enumerate(pairwise([None, *ends, None]), 1):
-        step = requests if after is None else requests.where(position > after)
-        step = step if through is None else step.where(position <= through)
-        label = f"{send_id}-step-{step_nbr}"
+        step = requests if after is None else requests.where(f"position > {after}")
+        step = step if through is None else step.where(f"position <= {through}")
+        labels.append(label := f"{send_id}-step-{step_nbr}")
         if step_nbr > 1 and not audit.has(label):
             pause(delivery.batch_pause)
-        responses = dispatch(step, delivery).withColumns({"send_id": F.lit(send_id), **columns})
-        logged = audit.append(run.stamp(responses), label)
-        after_step(Step(send_id, step_nbr, logged))
-    return audit.read().where(F.col("send_id") == send_id) if ends else logged
+        responses = dispatch(step, delivery).withColumns(added)
+        with session_settings(requests.sparkSession, settings):
+            logged, observed = _log_once(audit, responses, label)
+        after_step(Step(send_id, step_nbr, logged, observed))
+    return audit.rows_of_all(labels) if ends else logged
 
 
 def as_at_first_start(run: Run, entity: Entity, name: str, decide: Callable[[], Entry]) -> Entry:
@@ -86,6 +111,16 @@ def as_at_first_start(run: Run, entity: Entity, name: str, decide: Callable[[],
     return journal.latest() or journal.add(decide(), after=None)
 
 
+def _log_once(
+    audit: Table, responses: DataFrame, label: str
+) -> tuple[DataFrame, Observation | None]:
+    """The audit rows of a label, and their counts if they were written by this call."""
+    counts, written = Observation(), []
+    counted = responses.observe(counts, F.expr(_RECORD_COUNTS))
+    logged = audit.append(counted, label, lambda: written.append(label))
+    return logged, counts if written else None
+
+
 def _ends(requests: DataFrame, size: int) -> list[int]:
     """The last position of every step but the last one."""
     numbered, request_count = number_rows(requests.select("position"), ["position"], "nbr")

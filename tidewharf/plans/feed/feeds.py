@@ -2,9 +2,10 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tidewharf.plans.entities import Entity
 from tidewharf.plans.feed.audit import Step, audit_log, send_and_log
 from tidewharf.plans.feed.ledger import Ledger, Load
 from tidewharf.plans.feed.progress import Progress, ProgressLog
-from tidewharf.plans.feed.queue import committed_before, queue_table
+from tidewharf.plans.feed.queue import Batch, committed_before, queue_table
 from tidewharf.plans.feed.requests import chunk_requests, record_requests, wave_requests
 from tidewharf.plans.feed.responses import body_as_json, is_acknowledgement
 from tidewharf.run import Run
@@ -39,7 +40,7 @@ class Feed(ABC):
     run: Run
     entity: Entity
 
-    @property
+    @cached_property
     def ledger(self) -> Ledger:
         return Ledger(self.run, self.entity)
 
@@ -53,18 +54,14 @@ class Feed(ABC):
         load = self.ledger.open_load() if resume else None
         if load is None:
             load = self.ledger.open(committed_before(queue, as_of))
-        return self._finish(load, queue)
-
-    def send_newest(self, rows: DataFrame) -> Load:
-        """Send a load without reading the queue, if `rows` are known to be all after the mark."""
-        return self._finish(self.ledger.open(rows), rows)
+        self.deliver(load, load.rows(queue))
+        return self._close(load)
 
     @abstractmethod
     def deliver(self, load: Load, rows: DataFrame) -> None:
         """Pass on a load's rows. What an earlier call has recorded must not be done again."""
 
-    def _finish(self, load: Load, queue: DataFrame) -> Load:
-        self.deliver(load, load.rows(queue))
+    def _close(self, load: Load) -> Load:
         log.info("%s load %d passed on %d rows", self.entity.name, load.load_nbr, load.row_count)
         return self.ledger.close(load)
 
@@ -76,13 +73,20 @@ class RequestFeed(Feed):
     delivery: Delivery
     on_progress: Callable[[Progress], object] | None = field(default=None, kw_only=True)
 
+    @cached_property
+    def _progress_log(self) -> ProgressLog:
+        return ProgressLog(self.run, self.entity)
+
     def _send(
-        self, load: Load, requests: DataFrame, suffix: str = "", **columns: Column
+        self,
+        load: Load,
+        requests: DataFrame,
+        suffix: str = "",
+        positions: Sequence[int] | None = None,
+        **columns: Column,
     ) -> DataFrame:
-        progress_log = ProgressLog(self.run, self.entity)
-
         def record(step: Step) -> None:
-            progress = progress_log.record(load.load_nbr, step, load.row_count)
+            progress = self._progress_log.record(load.load_nbr, step, load.row_count)
             if progress and self.on_progress:
                 self.on_progress(progress)
 
@@ -94,6 +98,7 @@ class RequestFeed(Feed):
             _send_id(load) + suffix,
             at_most=load.row_count,
             after_step=record,
+            positions=positions,
             load_nbr=_load_nbr(load),
             **columns,
         )
@@ -102,9 +107,15 @@ class RequestFeed(Feed):
 class RecordFeed(RequestFeed):
     """One request per record. The load closes whatever the answers are."""
 
-    def deliver(self, load: Load, rows: DataFrame) -> None:
+    def send_newest(self, batch: Batch) -> Load:
+        """Send a load without reading the queue, if `batch` is known to be all after the mark."""
+        load = self.ledger.open(batch.rows, batch.extent)
+        self.deliver(load, batch.rows, batch.update_ids)
+        return self._close(load)
+
+    def deliver(self, load: Load, rows: DataFrame, update_ids: range | None = None) -> None:
         if load.row_count:
-            self._send(load, record_requests(rows, self.entity))
+            self._send(load, record_requests(rows, self.entity), positions=update_ids)
 
 
 class StrictFeed(RequestFeed):
@@ -172,4 +183,4 @@ def _send_id(load: Load) -> str:
 
 
 def _load_nbr(load: Load) -> Column:
-    return F.lit(load.load_nbr).cast("bigint")
+    return F.expr(f"{load.load_nbr}L")

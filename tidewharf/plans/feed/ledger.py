@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from tidewharf.sources.journal import Entry
 
 FIRST_MARK = datetime(1990, 1, 1)
 OPEN, CLOSED = 0, 1
+# The aggregates that give the `Extent` of queue rows.
+EXTENT = ("max(row_cre_dt)", "max(committed_at)", "count(*)")
 
 _SCHEMA = """
     load_nbr bigint, delta_start timestamp_ntz, delta_end timestamp_ntz,
@@ -29,6 +32,14 @@ class LoadInProgress(JobError):
     """An earlier load is still open and must be resumed or closed first."""
 
 
+class Extent(NamedTuple):
+    """The last creation time, the last commit time and the number of some queue rows."""
+
+    newest: datetime | None
+    seen_through: datetime | None
+    row_count: int
+
+
 @dataclass(frozen=True)
 class Load:
     """A ledger row. `seen_through` is the last commit time that the load saw when it opened."""
@@ -83,8 +94,11 @@ class Ledger:
         load = self.latest()
         return max(load.delta_start, load.delta_end) if load else FIRST_MARK
 
-    def open(self, queue: DataFrame) -> Load:
-        """Record a new load that covers the rows of `queue` after the mark."""
+    def open(self, queue: DataFrame, pending: Extent | None = None) -> Load:
+        """Record a new load that covers the rows of `queue` after the mark.
+
+        They are not read if the caller has already measured them as `pending`.
+        """
         entry = self._journal.latest()
         previous = _as_load(entry)
         if previous and previous.load_status == OPEN:
@@ -93,10 +107,9 @@ class Ledger:
                 "if its run has stopped, resume or close it"
             )
         mark = _mark_after(previous)
-        pending = queue.where(F.col("row_cre_dt") > timestamp(mark))
-        newest, seen_through, row_count = pending.selectExpr(
-            "max(row_cre_dt)", "max(committed_at)", "count(*)"
-        ).first()
+        if not (pending and pending.row_count and pending.newest > mark):
+            pending = queue.where(F.col("row_cre_dt") > timestamp(mark)).selectExpr(*EXTENT).first()
+        newest, seen_through, row_count = pending
         load = Load(
             load_nbr=previous.load_nbr + 1 if previous else 1,
             delta_start=mark,

@@ -5,9 +5,7 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidewharf.functions.aggregates import count_total
 from tidewharf.plans.entities import Entity
 from tidewharf.plans.feed.audit import Step
 from tidewharf.plans.feed.ledger import Ledger
@@ -56,8 +54,7 @@ class ProgressLog:
                 return None
             rows_to_send = before["remaining_rows"]
 
-        accepted = F.when(F.col("response_status").between(200, 299), F.col("record_count"))
-        sent, good = step.logged.agg(count_total("record_count"), count_total(accepted)).first()
+        sent, good = step.record_counts()
         progress = Progress(
             load_nbr,
             part_nbr=before["part_nbr"] + 1,

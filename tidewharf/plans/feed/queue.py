@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,22 @@ from pyspark.sql import functions as F
 from tidewharf.functions.times import timestamp
 from tidewharf.operators.surrogates import ids_above
 from tidewharf.plans.entities import CONTACT, Entity
-from tidewharf.plans.feed.ledger import Ledger
+from tidewharf.plans.feed.ledger import EXTENT, Extent, Ledger
 from tidewharf.run import Run
 from tidewharf.sources.table import Table
 
 _TICK = timedelta(microseconds=1)
 
 
+class Batch(NamedTuple):
+    """A queued batch, whose rows share one creation time and have the consecutive `update_ids`."""
+
+    batch_id: int
+    rows: DataFrame
+    extent: Extent
+    update_ids: range
+
+
 def queue_table(run: Run, entity: Entity) -> Table:
     """An entity's queue. `reason` and `batch_id` are filled by the jobs that have one."""
     values = ", ".join(f"{name} string" for name in entity.columns)
@@ -41,17 +51,27 @@ def enqueue(run: Run, entity: Entity, updates: DataFrame, label: str) -> DataFra
 
 def enqueue_in_batches(
     run: Run, entity: Entity, updates: DataFrame, order: str, first_batch: int, name: str
-) -> Callable[[int], DataFrame]:
+) -> Callable[[int], Batch]:
     """Write updates that have a `batch_id` in one job; the function returned queues one batch.
 
-    Their ids follow the positive numbers in the column `order`. Each batch is created a microsecond
-    after the one before it, so that it lies beyond the mark of that one's load.
+    Their ids follow the positive numbers in the column `order`, which have no gaps within a batch.
+    Each batch is created a microsecond after the one before it, so that it lies beyond the mark of
+    that one's load. All batches are measured together, so queueing one starts no Spark job.
     """
     queue, batch = queue_table(run, entity), F.col("batch_id")
     ids = F.col(order) + max(queue.greatest_id() or 0, 0)
     rows = _as_queued(run, entity, updates, ids, batch - first_batch).drop(order)
     append = queue.prepare_appends(rows, F.concat(F.lit(f"{name}-batch-"), batch))
-    return lambda batch_id: append(f"{name}-batch-{batch_id}")
+    measures = _measure_batches(rows)
+
+    def queue_batch(batch_id: int) -> Batch:
+        label = f"{name}-batch-{batch_id}"
+        # A batch that an earlier start has queued keeps the ids and times that it got then.
+        was_queued, queued = queue.has(label), append(label)
+        extent, update_ids = (_measure_batches(queued) if was_queued else measures)[batch_id]
+        return Batch(batch_id, queued, extent, update_ids)
+
+    return queue_batch
 
 
 def committed_before(queue: DataFrame, moment: datetime | None) -> DataFrame:
@@ -59,6 +79,14 @@ def committed_before(queue: DataFrame, moment: datetime | None) -> DataFrame:
     return queue.where(F.col("committed_at") < timestamp(moment)) if moment else queue
 
 
+def _measure_batches(rows: DataFrame) -> dict[int, tuple[Extent, range]]:
+    aggregates = map(F.expr, ("min(update_id)", "max(update_id)", *EXTENT))
+    return {
+        batch_id: (Extent(*extent), range(first, last + 1))
+        for batch_id, first, last, *extent in rows.groupBy("batch_id").agg(*aggregates).collect()
+    }
+
+
 def _as_queued(
     run: Run, entity: Entity, updates: DataFrame, ids: Column, ticks_later: Column
 ) -> DataFrame:

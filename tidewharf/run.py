@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewharf.functions.times import timestamp
@@ -49,6 +50,11 @@ class Run:
     def warehouse(self) -> Folder:
         return Folder(self.spark, self.warehouse_dir)
 
+    @cached_property
+    def stamps(self) -> dict[str, Column]:
+        """The creation time and user of the rows that this run writes."""
+        return {"row_cre_dt": timestamp(self.at), "row_cre_usr_id": F.lit(self.user)}
+
     def at_time(self, at: datetime) -> Run:
         """Another run on the same warehouse."""
         return replace(self, at=at)
@@ -74,6 +80,4 @@ class Run:
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add the creation time and user."""
-        return rows.withColumns(
-            {"row_cre_dt": timestamp(self.at), "row_cre_usr_id": F.lit(self.user)}
-        )
+        return rows.withColumns(self.stamps)

@@ -26,6 +26,7 @@ class Journal:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._known_through = 0
 
     def latest(self) -> Entry | None:
         return next(self.newest_first(), None)
@@ -43,6 +44,7 @@ class Journal:
             self.folder.create_text(_file_name(entry["entry_nbr"]), text)
         except FileExistsError as error:
             raise ConcurrentRunError(f"another run has changed {self.folder.path}") from error
+        self._known_through = entry["entry_nbr"]
         return json.loads(text)
 
     def read(self, schema: str) -> DataFrame:
@@ -54,11 +56,12 @@ class Journal:
 
     def _last_entry_nbr(self, at_least: int) -> int:
         """Found by doubling and halving, since listing a long journal would take ever longer."""
-        last, step = at_least, 1
+        last, step = max(at_least, self._known_through), 1
         while self._has(last + step):
             last, step = last + step, 2 * step
         while step := step // 2:
             last += step * self._has(last + step)
+        self._known_through = last
         return last
 
     def _has(self, entry_nbr: int) -> bool:

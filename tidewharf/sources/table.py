@@ -24,6 +24,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Every row is stored with the label of its write, by which it can be found after compaction.
 _LABEL = "_label"
 _LABEL_SCHEMA = f"{_LABEL} string"
+# The journal tells which writes have finished, so they need no marker file.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Table:
@@ -91,12 +93,19 @@ class Table:
             existing = {"folders": [Folder(self.folder.spark, path).qualified]}
             self._commit(self._versions.latest, existing | self._layout(self._declared))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def append(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        on_written: Callable[[], object] = lambda: None,
+    ) -> DataFrame:
+        """Add the rows. `on_written` is called if that computed them, so not for a taken label."""
         before = self._entry_to_change()
         if self.has(label):
             return self.rows_of(label, rows.schema)
         written = self._write(rows, before, F.lit(label))
         self._commit(before, written, [label] if label else [])
+        on_written()
         return self._scan(written["folders"], rows.schema)
 
     def prepare_appends(self, rows: DataFrame, label: Column) -> Callable[[str], DataFrame]:
@@ -119,11 +128,18 @@ class Table:
 
     def rows_of(self, label: str, schema: StructType | None = None) -> DataFrame:
         """The rows that were appended under a label."""
-        if not self.has(label):
-            raise KeyError(label)
-        folders = self._versions.folders_of_label.get(label, self._versions.folders)
-        labelled = self._scan(folders, _with_label(schema or self._schema()))
-        return labelled.where(F.col(_LABEL) == label).drop(_LABEL)
+        return self.rows_of_all([label], schema)
+
+    def rows_of_all(self, labels: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of several labels. Only their own folders are opened, unless compacted since."""
+        for label in labels:
+            if not self.has(label):
+                raise KeyError(label)
+        own, schema = self._versions.folders_of_label, schema or self._schema()
+        if all(label in own for label in labels):
+            return self._scan([folder for label in labels for folder in own[label]], schema)
+        labelled = self._scan(self._versions.folders, _with_label(schema))
+        return labelled.where(F.col(_LABEL).isin(*labels)).drop(_LABEL)
 
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], None] = lambda stored: None
@@ -203,7 +219,8 @@ class Table:
             rows = rows.observe(ids, F.max(self._id_column).alias("greatest"))
         write = f"write=w{uuid4().hex}"
         path = (self.folder / write).path
-        rows.write.parquet(path, partitionBy=partition_by, compression="snappy")
+        writer = rows.write.options(**_NO_MARKER)
+        writer.parquet(path, partitionBy=partition_by, compression="snappy")
         greatest = ids.get["greatest"] if self._id_column else None
         return layout | {
             "folders": self._partitions(write) if partition_by else [write],
