@@ -206,6 +206,16 @@ def test_a_further_part_of_a_staged_batch_costs_one_spark_action(ten_changes, ev
     assert actions(ten_changes, part_size=2) - actions(ten_changes, part_size=5) == 6 - 2
 
 
+def test_a_further_staged_batch_costs_one_spark_action(ten_changes, event_log):
+    def actions(run, batch_size):
+        staging.stage_contact_changes(run, batch_size)
+        with event_log.plans(run.spark) as plans:
+            staging.send_staged_contacts(run, check_contact, batch_pause=0)
+        return len(plans)
+
+    assert actions(ten_changes, batch_size=2) - actions(ten_changes, batch_size=5) == 5 - 2
+
+
 def test_parts_count_the_same_when_sent_and_when_found_logged(ten_changes):
     def refuse_some(request):
         if '"c7"' in request.body:

@@ -17,7 +17,8 @@ from tidewharf.errors import JobError
 from tidewharf.run import Run
 from tidewharf.sources import scratch
 from tidewharf.sources.csv_files import export_csv, read_csv
-from tidewharf.sources.journal import ConcurrentRunError
+from tidewharf.sources.folders import Folder
+from tidewharf.sources.journal import ConcurrentRunError, Journal
 from tidewharf.sources.landing import read_landing_folder
 
 
@@ -156,6 +157,21 @@ def test_partition_values_may_hold_any_character(spark, sandbox):
     assert values(table.read(), "name") == sorted(set(names) - {"a/b=c"})
 
 
+def test_a_journal_entry_on_a_mounted_disk_is_a_single_file(spark, tmp_path):
+    folder = tmp_path / "50% é" / "log"
+    Journal(Folder(spark, f"file:{folder}")).add({"note": "first"}, after=None)
+    assert os.listdir(folder) == ["0000000001.json"]
+
+
+def test_a_journal_works_in_a_store_that_only_hadoop_reaches(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.journals.link./store", tmp_path.as_uri())
+    first, second = (Journal(Folder(spark, "viewfs://journals/store/log")) for _ in range(2))
+    second.add({"note": "b"}, after=first.add({"note": "a"}, after=None))
+    assert first.latest() == {"note": "b", "entry_nbr": 2}
+    assert values(first.read("note string")) == [(1, "a"), (2, "b")]
+
+
 def test_of_two_runs_that_read_the_same_entry_only_one_may_write(sandbox):
     first, second = sandbox.run.journal("log"), sandbox.run.journal("log")
     seen = first.add({"at": datetime(2025, 1, 1, 0, 0, 0, 7)}, after=None)

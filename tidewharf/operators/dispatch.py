@@ -9,13 +9,18 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 # Statuses after which another try can succeed: expired token, throttling and server trouble.
 RETRYABLE_STATUSES = (401, 429, 500, 502, 503, 504)
 UNLIMITED = 0
 
-_RESULT_SCHEMA = "tries int, response_status int, response_json string"
+_RESULT_FIELDS = [
+    StructField("tries", IntegerType()),
+    StructField("response_status", IntegerType()),
+    StructField("response_json", StringType()),
+]
+_STEERING_COLUMNS = ("lane", "position", "context")
 
 
 class Request(NamedTuple):
@@ -71,11 +76,10 @@ def dispatch(requests: DataFrame, delivery: Delivery) -> DataFrame:
         lanes = requests
     else:
         lanes = requests.repartition(delivery.max_parallel, "request_key")
-    if "position" in lanes.columns:
+    if "position" in requests.columns:
         lanes = lanes.sortWithinPartitions("position").drop("position")
-    kept = [field for field in lanes.schema if field.name != "context"]
-    schema = StructType(kept + StructType.fromDDL(_RESULT_SCHEMA).fields)
-    return lanes.mapInArrow(partial(_send_lane, delivery), schema)
+    kept = [field for field in requests.schema if field.name not in _STEERING_COLUMNS]
+    return lanes.mapInArrow(partial(_send_lane, delivery), StructType(kept + _RESULT_FIELDS))
 
 
 def pause(seconds: float) -> None:

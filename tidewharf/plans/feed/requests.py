@@ -1,5 +1,7 @@
 """Queue rows as request bodies: singly, in waves, in chunks, or nested by account."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,7 @@ def payload(entity: Entity) -> Column:
 
 def record_requests(rows: DataFrame, entity: Entity, as_array: bool = False) -> DataFrame:
     """One request per row; `as_array` wraps the payload in an array of one."""
-    body = _bracketed(payload(entity)) if as_array else payload(entity)
-    return rows.select(*_record_columns(entity, body), F.col("update_id").alias("position"))
+    return rows.select(*_single_request_columns(entity, as_array))
 
 
 def wave_requests(rows: DataFrame, entity: Entity, batch_size: int, wave_size: int) -> DataFrame:
@@ -53,6 +54,13 @@ def page_requests(rows: DataFrame, page_size: int) -> tuple[DataFrame, int]:
     return grouped.withColumn("request_json", body).drop("contacts"), row_count
 
 
+@cache
+def _single_request_columns(entity: Entity, as_array: bool) -> tuple[Column | str, ...]:
+    """Built once, since a staged send asks for them again with every batch."""
+    body = _bracketed(payload(entity)) if as_array else payload(entity)
+    return *_record_columns(entity, body), F.col("update_id").alias("position")
+
+
 def _record_columns(entity: Entity, body: Column) -> list[Column | str]:
     return [
         "update_id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,8 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._matching(pattern))
 
     def holds(self, name: str) -> bool:
+        if self._on_disk:
+            return (self._on_disk / name).exists()
         return self._fs.exists((self / name)._location)
 
     def size(self) -> int:
@@ -55,18 +58,26 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all, unless the name is taken."""
-        draft = self / f"_draft-{uuid4().hex}"
-        stream = self._fs.create(draft._location, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self._rename(draft, self / name)
+        draft = f"_draft-{uuid4().hex}"
+        self._write(draft, text.encode())
+        self._rename(self / draft, self / name)
 
     def publish_as(self, target: Folder) -> None:
         """Give a finished draft folder its final name, unless the name is taken."""
         self._rename(self, target)
 
+    def _write(self, name: str, content: bytes) -> None:
+        # On a mounted disk Hadoop may start a process for each file, just to set its permissions.
+        if self._on_disk:
+            self._on_disk.mkdir(parents=True, exist_ok=True)
+            (self._on_disk / name).write_bytes(content)
+            return
+        stream = self._fs.create((self / name)._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def _rename(self, source: Folder, target: Folder) -> None:
         if self._fs.exists(target._location) or not self._fs.rename(
             source._location, target._location
@@ -76,6 +87,12 @@ class Folder:
     def _matching(self, pattern: str):
         return self._fs.globStatus((self / pattern)._location) or []
 
+    @cached_property
+    def _on_disk(self) -> Path | None:
+        """The folder as the operating system knows it, if Hadoop resolves it to a mounted disk."""
+        uri = self._fs.makeQualified(self._location).toUri()
+        return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

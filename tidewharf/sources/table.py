@@ -211,7 +211,7 @@ class Table:
     ) -> Entry:
         """Write the rows to a new folder, and describe it or its partitions for the journal."""
         self._check_types(rows.schema)
-        layout, ids = self._layout(rows.drop(_LABEL).schema), Observation()
+        layout, ids = self._layout(_without_label(rows.schema)), Observation()
         rows, partition_by = rows.withColumn(_LABEL, label.cast("string")), self._partition_by
         if by_label:
             rows, partition_by = rows.withColumn("append", label), ["append"]
@@ -280,6 +280,10 @@ def _with_label(schema: StructType) -> StructType:
     return StructType([*schema]).add(_LABEL, "string")
 
 
+def _without_label(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name != _LABEL])
+
+
 def _greatest(*ids: int | None) -> int | None:
     return max((value for value in ids if value is not None), default=None)
 
