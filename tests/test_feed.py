@@ -1,6 +1,7 @@
 """The ledger and the ways of sending. All contacts are made up."""
 
 import json
+import tracemalloc
 from datetime import datetime
 from io import BytesIO
 from pathlib import Path
@@ -127,6 +128,21 @@ def test_pages_keep_their_rows_when_the_queue_grows_before_a_restart(sandbox):
     assert sandbox.keys_sent() == values(sent.logged, "request_key") == ["1-2-2", "3-4-2", "5-5-1"]
 
 
+def test_a_task_holds_only_a_few_large_chunks_at_a_time(sandbox):
+    def report_memory(request):
+        if request.key == "0-1-2":
+            tracemalloc.start()
+        _, peak = tracemalloc.get_traced_memory()
+        if request.key == "898-899-2":
+            tracemalloc.stop()
+        return Response(200, str(peak))
+
+    run = with_queue(sandbox, *(update(nbr, mkt_title="x" * 100_000) for nbr in range(900)))
+    sending.send_contact_chunks(run, report_memory, chunk_size=2, max_parallel=1)
+    peaks = values(audit_log(run, CONTACT).read(), "bigint(response_json)")
+    assert len(peaks) == 450 and 0 < max(peaks) < 8_000_000
+
+
 def test_an_open_load_can_be_given_up(sandbox):
     run = with_queue(sandbox, update(1))
     with outage(Table, "append"):

@@ -14,6 +14,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 # Statuses after which another try can succeed: expired token, throttling and server trouble.
 RETRYABLE_STATUSES = (401, 429, 500, 502, 503, 504)
 UNLIMITED = 0
+# A sending task holds several copies of the requests that Spark hands it at a time.
+SENDING_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 _RESULT_FIELDS = [
     StructField("tries", IntegerType()),
@@ -68,7 +70,8 @@ def dispatch(requests: DataFrame, delivery: Delivery) -> DataFrame:
     `position` orders the rows within it, and `context` is handed to the sender.
 
     Computing the result sends the requests, so write it once and read it from there. A task that
-    is lost is sent again: delivery is at least once.
+    is lost is sent again: delivery is at least once. Write it under `SENDING_SETTINGS`, which
+    keep a task's memory small however many large requests it has.
     """
     if "lane" in requests.columns:
         lanes = requests.repartitionById(delivery.max_parallel, "lane").drop("lane")

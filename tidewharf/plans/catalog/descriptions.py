@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewharf.errors import JobError
 from tidewharf.functions.json_text import compact_json, parse_object
-from tidewharf.operators.dispatch import Delivery, Sender, dispatch
+from tidewharf.operators.dispatch import SENDING_SETTINGS, Delivery, Sender, dispatch
 from tidewharf.operators.joins import lookup, not_seen
 from tidewharf.plans.catalog.inventory import (
     SCHEMA_NAMES,
@@ -19,6 +19,7 @@ from tidewharf.plans.catalog.inventory import (
     schema_batches,
 )
 from tidewharf.run import Run
+from tidewharf.session import session_settings
 from tidewharf.sources.landing import LOADED, files_under, loaded
 from tidewharf.sources.table import Table
 
@@ -145,7 +146,8 @@ def generate_descriptions(
     requests fail, the others' descriptions are stored and `DescriptionsMissing` is raised.
     """
     delivery = Delivery(sender, max_parallel=max_parallel, retry_pauses=(1, 3))
-    return describe_tables(run, lambda due: dispatch(due, delivery), first_batch, last_batch)
+    with session_settings(run.spark, SENDING_SETTINGS):
+        return describe_tables(run, lambda due: dispatch(due, delivery), first_batch, last_batch)
 
 
 def describe_tables(

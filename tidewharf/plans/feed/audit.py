@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidewharf.operators.dispatch import Delivery, dispatch, pause
+from tidewharf.operators.dispatch import SENDING_SETTINGS, Delivery, dispatch, pause
 from tidewharf.operators.numbering import number_rows
 from tidewharf.plans.entities import CONTACT, Entity
 from tidewharf.plans.feed.queue import take_over_contact_queue
@@ -88,7 +88,7 @@ def send_and_log(
 
     audit, labels = audit_log(run, entity), []
     added = {"send_id": F.lit(send_id), **columns, **run.stamps}
-    settings = _SMALL_STEP_SETTINGS if size <= _SMALL_STEP else {}
+    settings = SENDING_SETTINGS | (_SMALL_STEP_SETTINGS if size <= _SMALL_STEP else {})
     ends = as_at_first_start(run, entity, f"{send_id}-steps", find_step_ends)["ends"]
     if ends and positions is None:
         requests = materialize(requests.repartitionByRange("position"))
