@@ -72,6 +72,35 @@ def test_a_claim_counts_once_per_role_however_many_rows_it_has(spark, run):
     ]
 
 
+def test_role_rows_are_not_copied_for_each_distinct_count(spark, event_log, run):
+    with event_log.plans(spark) as plans:
+        queries.claim_role_activity(spark, run.data_dir).collect()
+    assert plans and not any("Expand" in plan for plan in plans)
+
+
+def test_role_activity_with_missing_values_and_repeated_ids(spark, sandbox, run):
+    last_year, load_date = date(2024, 12, 31), date(2026, 1, 1)
+    twice = {"claim_id": 1, "rendering_provider_id": 1, "attending_provider_id": 1}
+    billed = {"rendering_provider_id": 1, "billing_provider_id": 99, "billed_amount": Decimal(5)}
+    sandbox.fill(
+        claims=[
+            twice,
+            twice,
+            billed | {"claim_id": 1, "received_date_key": 1},
+            billed | {"claim_id": 2, "payer_key": 1},
+            billed | {"claim_id": 2, "payer_key": 2},
+            billed | {"referring_provider_id": 2},
+            {"claim_id": 3},
+        ]
+    )
+    assert values(queries.claim_role_activity(spark, run.data_dir)) == [
+        (1, 3, 2, 1, 15, last_year, load_date),
+        (1, 4, 1, 0, 0, load_date, load_date),
+    ]
+    sandbox.fill(claims=[])
+    assert values(queries.claim_role_activity(spark, run.data_dir)) == []
+
+
 def test_placeholders_and_values_of_different_kinds_link_no_providers(spark, sandbox):
     identifiers = [
         {"npi": "1234567890", "tax_id": "0"},

claim_role_activity: count claims and billers apart to hold less per task

Symptom: Aggregation tasks build very large hash tables and spill to disk as the claims table grows.
Evidence: Two distinct counts in one aggregation make Spark copy every role row three times; 1.2 million claims became 9.9 million wide hash entries, up to 155 MB in a task.
Fix: Checkpoint the eight needed columns of the distinct claims once, count claims and billers in separate aggregations, and add the two up per provider and role.
Effect: at 1 GB of input CPU 873 -> 633 s, shuffle 3.66 -> 2.73 GB, spill 1.85 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 990 -> 503 MB; at 6 GB of input CPU 4324 -> 2609 s, shuffle 27.20 -> 19.61 GB, spill 13.95 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 41 -> 19 s, peak JVM execution memory of a task 2047 -> 671 MB; with hot keys, at 1 GB of input CPU 870 -> 673 s, shuffle 3.50 -> 2.72 GB, spill 1.84 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 990 -> 503 MB.

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewharf.functions.aggregates import money_total
+from tidewharf.functions.aggregates import count_total, money_total
 from tidewharf.functions.text import clean_tax_id
 from tidewharf.operators.joins import decode, lookup
 from tidewharf.sources.inputs import Inputs
+from tidewharf.sources.scratch import checkpoint
 
 # The roles in which a provider can appear on a claim, by role id.
 ROLE_COLUMNS = {
@@ -86,17 +87,29 @@ def role_activity(
     """Each known provider's distinct claims, billers, amount and date range in each role.
 
     The claims are read once, and every shuffle is preceded by a partial aggregation, so neither a
-    hot provider nor a hot claim id ends up in one task.
+    hot provider nor a hot claim id ends up in one task. Claims and billers are counted apart: for
+    two distinct counts in one aggregation, Spark makes three widened copies of every row and holds
+    them in one hash table.
     """
+    dated = with_transaction_date(claims.distinct(), codes, load_date).select(
+        "claim_id", *ROLE_COLUMNS.values(), "billed_amount", "transaction_date"
+    )
+    roles, keys = per_role(checkpoint(dated)), ("provider_id", "role_id")
+    claim_counts = roles.groupBy(*keys).agg(F.count_distinct("claim_id").alias("claim_count"))
+    per_biller = roles.groupBy(*keys, "billing_provider_id").agg(
+        F.sum("billed_amount").alias("billed_amount"),
+        F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"),
+    )
     summary = (
-        per_role(with_transaction_date(claims.distinct(), codes, load_date))
-        .groupBy("provider_id", "role_id")
+        per_biller.unionByName(claim_counts, allowMissingColumns=True)
+        .groupBy(*keys)
         .agg(
-            F.count_distinct("claim_id").alias("claim_count"),
-            F.count_distinct("billing_provider_id").alias("biller_count"),
+            count_total("claim_count").alias("claim_count"),
+            F.count("billing_provider_id").alias("biller_count"),
             money_total("billed_amount").alias("billed_amount"),
-            F.min("transaction_date").alias("first_date"),
-            F.max("transaction_date").alias("last_date"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
         )
     )
     return of_known_providers(summary, providers)
