@@ -98,13 +98,17 @@ class EventLog:
 
     @contextmanager
     def work(self, spark: SparkSession):
-        """A counter that, after the block, holds the rows `read`, `shuffled` and `written`."""
+        """A counter that, after the block, holds the rows `read`, `shuffled` and `written`.
+
+        `shuffled_bytes` is the size of the shuffled rows on disk.
+        """
         rows = Counter()
         with self._events(spark, b"TaskEnd", "Task Metrics") as tasks:
             yield rows
         for task in filter(None, tasks):
             rows["read"] += task["Input Metrics"]["Records Read"]
             rows["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            rows["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             rows["written"] += task["Output Metrics"]["Records Written"]
 
     @contextmanager

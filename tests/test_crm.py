@@ -1,6 +1,9 @@
 """Change detection, queues, staging and the sync. All contacts and accounts are made up."""
 
+import itertools
 import json
+import random
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -99,6 +102,50 @@ def test_copies_on_both_sides_are_not_compared_pair_by_pair(sandbox):
     assert changes.changed_accounts(companies, crm).count() == 0
 
 
+def test_matches_differ_exactly_when_a_field_does(sandbox):
+    texts = [None, "", "a", "|", "a|", "|a", "||", "\\", "\\\\", "\\|", "|\\"]
+    pairs = list(itertools.product(texts, repeat=2))
+    run = sandbox.fill(
+        company_matrix=[COMPANY],
+        contact_matrix=[contact("c", mkt_email=email, mkt_title=title) for email, title in pairs],
+        crm_mirror=[version("c", mkt_email__c=email, mkt_title__c=title) for email, title in pairs],
+    )
+    expected = Counter(
+        ours
+        for ours, theirs in itertools.product(pairs, repeat=2)
+        if [text or "" for text in ours] != [text or "" for text in theirs]
+    )
+    matches = changes.changed_matches(*queueing.contact_sources(run))
+    assert Counter(values(matches, "mkt_email", "mkt_title")) == expected
+
+
+def test_matches_are_compared_byte_for_byte(sandbox):
+    run = sandbox.fill(
+        company_matrix=[COMPANY], contact_matrix=[contact("c")], crm_mirror=[version("c")]
+    )
+    contacts, companies, crm = queueing.contact_sources(run)
+    # Two titles that are made up for the test, and deliberately not valid UTF-8.
+    ours, other = (F.lit(title).cast("string") for title in (b"\xfc", b"\xe4"))
+    contacts = contacts.withColumn("mkt_title", ours)
+    for held, count in ((ours, 0), (other, 1)):
+        versions = crm.withColumn("mkt_title__c", held)
+        assert changes.changed_matches(contacts, companies, versions).count() == count
+
+
+def test_mirror_versions_take_little_room_in_a_shuffle(spark, event_log, sandbox):
+    choice, count = random.Random(1), 4000
+    versions = [
+        version(f"c{nbr}", **{f"{name}__c": "x" * choice.randrange(4) for name in CONTACT.fields})
+        for nbr in range(count)
+    ]
+    run = sandbox.fill(
+        company_matrix=[COMPANY], contact_matrix=[contact("c0")], crm_mirror=versions
+    )
+    with event_log.work(spark) as work:
+        assert staging.stage_contact_changes(run) == 1
+    assert work["shuffled_bytes"] < 70 * count
+
+
 def test_a_restart_queues_nothing_twice_and_leaves_earlier_rows(sandbox, ten_changes):
     run = sandbox.fill(update_queue=[queued(500, "earlier")])
     take_over_contact_queue(run)

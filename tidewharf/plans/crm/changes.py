@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from tidewharf.functions.times import timestamp
 from tidewharf.operators.groups import first_per_group, repeat_rows
 from tidewharf.operators.joins import broadcast_if_small, lookup
-from tidewharf.plans.crm.records import IRRELEVANT, RELEVANT, comparable, in_text_form, mirror_rows
+from tidewharf.plans.crm.records import (
+    IRRELEVANT,
+    RELEVANT,
+    comparable,
+    comparable_text,
+    in_text_form,
+    mirror_rows,
+)
 from tidewharf.plans.entities import ACCOUNT, CONTACT
 
 CONTACT_ORDER = ("contactid", "accountid", *CONTACT.fields)
@@ -84,12 +91,12 @@ def changed_matches(
     """One update per contact row, company row and mirror version that differ in `fields`."""
     versions = (
         mirror_rows(mirror, CONTACT)
-        .groupBy(F.col("id").alias("contactid"), comparable(fields).alias("crm_values"))
+        .groupBy(F.col("id").alias("contactid"), comparable_text(fields).alias("crm_values"))
         .agg(F.count("*").alias("mirror_rows"))
     )
     owners = _classified(companies).groupBy("accountid").agg(F.count("*").alias("company_rows"))
     changed = lookup(in_text_form(contacts, CONTACT), versions, "contactid", "inner").where(
-        comparable(fields) != F.col("crm_values")
+        comparable_text(fields) != F.col("crm_values")
     )
     matches = lookup(changed, owners, "accountid", "inner").selectExpr(
         *CONTACT.columns, "mirror_rows * company_rows AS copies"

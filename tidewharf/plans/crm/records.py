@@ -1,6 +1,6 @@
 """Matrix rows and mirror rows in the form in which they are compared."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,3 +37,18 @@ def comparable(fields: Iterable[str]) -> Column:
     """Text fields as an array in which null has become empty text; it compares exactly."""
     values = ", ".join(f"coalesce({name}, '')" for name in fields)
     return F.expr(f"array({values})")
+
+
+def comparable_text(fields: Sequence[str]) -> Column:
+    """`comparable` as one text, which is far smaller in a shuffle than an array of short texts.
+
+    The separator is escaped within the values, so two texts are equal only if all fields are.
+    """
+
+    def escaped(value: Column) -> Column:
+        for special in ("\\", "|"):
+            value = F.replace(value, F.lit(special), F.lit("\\" + special))
+        return value
+
+    values = comparable(fields)
+    return F.concat_ws("|", *(escaped(values[place]) for place in range(len(fields))))
