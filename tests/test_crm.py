@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.support import FEED_SETTINGS, RUN_TIME, outage, values
 from tidewharf.operators.dispatch import UNLIMITED, Delivery, Response
+from tidewharf.operators.groups import COPIES_PER_BLOCK
+from tidewharf.operators.numbering import number_rows
 from tidewharf.plans.crm import changes, mirror, queries, queueing, staging, sync
 from tidewharf.plans.entities import ACCOUNT, CONTACT
 from tidewharf.plans.feed import audit, retries
@@ -22,6 +24,7 @@ from tidewharf.plans.feed.progress import ProgressLog, open_load_progress
 from tidewharf.plans.feed.queue import queue_table, take_over_contact_queue
 from tidewharf.plans.feed.receivers import check_account, check_contact
 from tidewharf.plans.feed.settings import FeedNotConfigured
+from tidewharf.session import session_settings
 from tidewharf.sources.journal import Journal
 
 JUNE = datetime(2025, 6, 1)
@@ -146,6 +149,48 @@ def test_mirror_versions_take_little_room_in_a_shuffle(spark, event_log, sandbox
     assert work["shuffled_bytes"] < 70 * count
 
 
+def test_single_matches_are_not_shuffled_to_be_repeated(spark, event_log, ten_changes):
+    matches = changes.changed_matches(*queueing.contact_sources(ten_changes))
+    with event_log.work(spark) as work:
+        assert len(matches.collect()) == 10
+    assert work["shuffled"] == 0
+
+
+def test_equal_matches_of_a_hot_contact_are_numbered_by_many_tasks(spark, sandbox):
+    count = 2 * COPIES_PER_BLOCK
+    run = sandbox.fill(
+        company_matrix=[COMPANY],
+        contact_matrix=[contact("hot", mkt_title="x")] * count + [contact("other", mkt_title="x")],
+        crm_mirror=[version("hot"), version("other")],
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        matches = changes.changed_matches(*queueing.contact_sources(run))
+        numbered = number_rows(matches, changes.CONTACT_ORDER, "stg_id").rows
+        sizes = values(numbered.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == count + 1
+    assert max(sizes) < 0.3 * count
+
+
+def test_the_stage_keeps_repeats_and_leaves_out_rows_without_ids(sandbox):
+    run = sandbox.fill(
+        company_matrix=[COMPANY, *[COMPANY | {"company_id": "B"}] * 2, {"mkt_relevant": "1"}],
+        contact_matrix=[
+            contact("once", mkt_title="x"),
+            *[contact("twice", mkt_title="x")] * 2,
+            contact("six times", accountid="B", mkt_title="x"),
+            contact("once", accountid=None, mkt_title="x"),
+            contact(None, mkt_title="x"),
+        ],
+        crm_mirror=[version("once"), version("twice"), *[version("six times")] * 3, version(None)],
+    )
+    assert staging.stage_contact_changes(run, batch_size=4) == 3
+    expected = enumerate(["once", *["six times"] * 6, *["twice"] * 2], 1)
+    assert values(staging.ContactStage(run).read(), "stg_id", "contactid") == list(expected)
+    sandbox.fill(contact_matrix=[])
+    assert staging.stage_contact_changes(run) == 0
+    assert values(staging.ContactStage(run).read()) == []
+
+
 def test_a_restart_queues_nothing_twice_and_leaves_earlier_rows(sandbox, ten_changes):
     run = sandbox.fill(update_queue=[queued(500, "earlier")])
     take_over_contact_queue(run)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewharf.functions.times import timestamp
-from tidewharf.operators.groups import first_per_group, repeat_rows
+from tidewharf.operators.groups import COPIES_PER_BLOCK, first_per_group, repeat_rows
 from tidewharf.operators.joins import broadcast_if_small, lookup
 from tidewharf.plans.crm.records import (
     IRRELEVANT,
@@ -22,6 +22,7 @@ from tidewharf.plans.crm.records import (
     mirror_rows,
 )
 from tidewharf.plans.entities import ACCOUNT, CONTACT
+from tidewharf.sources.scratch import checkpoint, counting, materialize
 
 CONTACT_ORDER = ("contactid", "accountid", *CONTACT.fields)
 
@@ -101,7 +102,7 @@ def changed_matches(
     matches = lookup(changed, owners, "accountid", "inner").selectExpr(
         *CONTACT.columns, "mirror_rows * company_rows AS copies"
     )
-    return repeat_rows(matches, "copies")
+    return _repeat_matches(materialize(matches))
 
 
 def backfill_contacts(
@@ -139,6 +140,19 @@ def _classified(companies: DataFrame) -> DataFrame:
     return classified.withColumnRenamed("company_id", "accountid")
 
 
+def _repeat_matches(matches: DataFrame) -> DataFrame:
+    """Give each stored match `copies` times, dealing out to all tasks only those that need it.
+
+    These are the matches with several copies, and all matches of a hot contact: they may be equal
+    rows, which can only be numbered by many tasks if they come from many.
+    """
+    hot = matches.groupBy("contactid").count().where(F.col("count") > COPIES_PER_BLOCK)
+    marked = matches.join(broadcast_if_small(*counting(checkpoint, hot)), "contactid", "left")
+    stays = (F.col("copies") == 1) & F.col("count").isNull()
+    dealt = repeat_rows(marked.where(~stays).drop("count"), "copies")
+    return marked.where(stays).drop("count", "copies").unionByName(dealt)
+
+
 def _initial_load(contacts: DataFrame, companies: DataFrame, mirror: DataFrame) -> DataFrame:
     """First loads send the contacts of irrelevant companies whether or not they have changed."""
     compared = _compared_contacts(contacts, company_relevances(companies), agreed_values(mirror))
